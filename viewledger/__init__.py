@@ -1,3 +1,10 @@
 """Analytics for a network of video channels, from raw CSV exports to reports, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the few Python helpers they need with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

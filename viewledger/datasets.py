@@ -32,6 +32,16 @@ class Dataset:
     folder_prefixes: tuple[str, ...]
     exact_folder: bool
 
+    @property
+    def key(self) -> str:
+        """The column that says what a row is about."""
+        return self.columns[0]
+
+    @property
+    def label(self) -> str | None:
+        """The key, unless the dataset has just one row per day."""
+        return None if self.key == "date" else self.key
+
     @property
     def schema(self) -> str:
         """The declared schema of the warehouse table."""

@@ -10,10 +10,12 @@ are possessive, so matching takes linear time and no stack, however long the fil
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
 _CELL_BEFORE_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
@@ -31,9 +33,9 @@ def first_line(text: Column) -> Column:
     return F.regexp_extract(text, _LINE, 0)
 
 
-def split_lines(text: Column) -> Column:
-    """All non-empty lines. A line break inside quotes does not end a line."""
-    return F.regexp_extract_all(text, F.lit(_LINE), 0)
+def record_lines(text: Column) -> Column:
+    """The non-empty lines below the first. A line break inside quotes does not end a line."""
+    return F.slice(F.regexp_extract_all(text, F.lit(_LINE), 0), 2, F.octet_length(text))
 
 
 def is_well_formed(text: Column, width: Column) -> Column:
@@ -71,6 +73,38 @@ def cell_at(cells: Column, position: Column) -> Column:
     return F.when(is_filled(raw), unquote(raw))
 
 
+def named_cells(header: Column, cells: Column) -> Column:
+    """A record as a map from column name to text. Of columns with equal names the leftmost counts."""
+    names = F.array_distinct(header)
+    return F.map_from_arrays(names, F.transform(names, lambda name: cell_at(cells, position_of(header, name))))
+
+
+def position_of(values: Column, value: Column | str | bool) -> Column:
+    """Where a value first stands in an array, counted from 1; null if it is not there."""
+    return F.nullif(F.array_position(values, value), F.lit(0)).cast("int")
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Inside a lambda, Spark does not share subexpressions."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def any_cell(lines: Column, position: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether any record's cell at a position passes a test. Stops at the first that does."""
+    return F.exists(lines, lambda line: read_cell(line, position, test))
+
+
+def read_cell(line: Column, position: Column, reader: Callable[[Column], Column]) -> Column:
+    """``reader`` applied to the text of one cell of a line."""
+    return with_value(split_cells(line), lambda cells: with_value(cell_at(cells, position), reader))
+
+
+def rewrite_records(lines: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """The lines after ``rewrite`` has turned each one's raw cells into new ones, or into null to drop it."""
+    rewritten = F.transform(lines, lambda line: join_cells(with_value(split_cells(line), rewrite)))
+    return F.filter(rewritten, lambda line: line.isNotNull())
+
+
 def join_cells(cells: Column) -> Column:
     """The line for raw cells, null ones left empty. A lone empty cell is quoted to stay a record."""
     return F.regexp_replace(F.array_join(cells, ",", ""), r"\A\z", '""')

@@ -26,6 +26,12 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.when(_column(whole) > 0, F.try_divide(part, whole))
 
 
+def weighted_mean(values: Column | str, weights: Column | str) -> Column:
+    """Aggregate: the mean over the rows that have a value and a weight above 0."""
+    weight = F.when(_column(values).isNotNull() & (_column(weights) > 0), _column(weights).cast("double"))
+    return F.sum(_column(values) * weight) / F.sum(weight)
+
+
 def chart_share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` for a chart, which needs a figure for every bar: a whole of 0 counts as 1."""
     return F.coalesce(F.try_divide(part, whole), _column(part).cast("double"))
@@ -51,9 +57,14 @@ def week_of(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def utc_day(moment: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
 def delivery_delay(day: Column | str, exported_at: Column | str) -> Column:
-    """Days from the reported day to the UTC date of its export, whatever the session's time zone."""
-    return (F.floor(F.unix_seconds(exported_at) / _SECONDS_PER_DAY) - F.unix_date(day)).cast("int")
+    """Days from the reported day to the UTC date of its export."""
+    return F.datediff(utc_day(exported_at), day)
 
 
 def latest(value: str) -> Column:
@@ -67,5 +78,10 @@ def peak(value: str, day: str = "date") -> Column:
     return F.max(best)
 
 
+def leader(label: str, value: str = "views") -> Column:
+    """Aggregate: the label of the row with the largest value, the smallest label among equals."""
+    return F.min(F.struct(-F.col(value), label))[label]
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

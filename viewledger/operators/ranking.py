@@ -1,4 +1,4 @@
-"""Ranks, running totals, predecessors and medians.
+"""Ranks, running totals, predecessors, percentiles and medians.
 
 A plain window sorts each group in one task. That is right for a group with a natural bound (a
 channel's days, its traffic sources) and for a top N, which Spark cuts in every task before the
@@ -58,23 +58,26 @@ def running_totals(
     return sliced.join(offsets, [*by, "_slice"]).withColumns(running).drop("_slice")
 
 
-def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, by: Sequence[str], period: Column, order: Sequence[Column], value: Column
+) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the row before in its group, null for the first row.
 
-    The first row of a slice takes it from the last row of the slice before.
+    ``period`` cuts a group into pieces that follow ``order``, such as days. Each piece is sorted on
+    its own, and its first row takes the value from the last row of the piece before.
     """
-    this_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    sliced = _slices(rows.withColumn("_value", value), by, order).withColumns(
-        {"previous": F.lag("_value").over(this_slice), "_is_last": F.lead("_value").over(this_slice).isNull()}
-    )
-    handed_on = sliced.where("_is_last").select(
-        *by, "_slice", F.lag("_value").over(Window.partitionBy(*by).orderBy("_slice")).alias("_handed_on")
+    piece = [*by, "_period"]
+    in_order = Window.partitionBy(*piece).orderBy(*order)
+    linked = materialize(
+        rows.withColumns({"_period": period, "_value": value}).withColumns(
+            {"previous": F.lag("_value").over(in_order), "_is_last": F.lead("_value").over(in_order).isNull()}
+        )
     )
-    return (
-        sliced.join(handed_on, [*by, "_slice"])
-        .withColumn("previous", F.coalesce("previous", "_handed_on"))
-        .drop("_slice", "_value", "_is_last", "_handed_on")
+    handed_on = linked.where("_is_last").select(
+        *piece, F.lag("_value").over(Window.partitionBy(*by).orderBy("_period")).alias("previous")
     )
+    firsts = linked.where(F.col("previous").isNull()).drop("previous").join(handed_on, piece)
+    return linked.where(F.col("previous").isNotNull()).unionByName(firsts).drop("_period", "_value", "_is_last")
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -96,6 +99,15 @@ def distribution_median(value: str) -> Column:
     return F.avg(F.when(holds_middle, F.col(value)))
 
 
+def with_percentile(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add ``percentile``, the share of its group's other rows that a row exceeds, and the group's ``median``."""
+    rows = materialize(rows)
+    spread = distribution(rows, by, value)
+    percentile = F.coalesce(F.try_divide("smaller", F.col("group_size") - 1), F.lit(0.0))
+    medians = spread.groupBy(*by).agg(distribution_median(value).alias("median"))
+    return rows.join(spread.select(*by, value, percentile.alias("percentile")), [*by, value]).join(medians, list(by))
+
+
 def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Cut the sorted rows into ranges of even size, numbered in ``_slice``.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewledger.functions.measures import latest
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -20,7 +24,12 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def dated(rows: DataFrame, column: str = "date") -> DataFrame:
     """The rows whose parsed day is real, which leaves out 'Total' lines and repeated headers."""
-    return computed_once(rows, column, F.col(column)).dropna(subset=[column])
+    return computed_once(rows, column, F.col(column)).where(F.col(column).isNotNull())
+
+
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
 def daily_totals(rows: DataFrame, by: Sequence[str] = ("channel_id",)) -> DataFrame:
@@ -29,9 +38,32 @@ def daily_totals(rows: DataFrame, by: Sequence[str] = ("channel_id",)) -> DataFr
     The result has at most one row per key and calendar day, so a window over one key's days stays
     small however many rows that key had.
     """
-    return dated(rows.dropna(subset=["views"])).groupBy(*by, "date").agg(F.sum("views").alias("views"))
+    return dated(having(rows, "views")).groupBy(*by, "date").agg(F.sum("views").alias("views"))
+
+
+def daily_figures(rows: DataFrame, by: Sequence[str] = ("channel_id",)) -> DataFrame:
+    """Like ``daily_totals``, but a restated view count replaces the earlier ones instead of adding to them."""
+    return dated(having(rows, "views")).groupBy(*by, "date").agg(latest("views").alias("views"))
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``order`` columns, null lowest. Tasks pick their own before the shuffle."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row")).select(*keys, "_row.*")
+
+
+def for_each(rows: DataFrame, name: str, values: Iterable[str]) -> DataFrame:
+    """Each row once for each of a few fixed values, which stand in a new column."""
+    return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of text and numbers as a constant in the plan, so that no Python worker has to serve them."""
+    names = StructType.fromDDL(schema).names
+    records = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))

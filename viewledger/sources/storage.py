@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def child(location: str, *names: str) -> str:
     """The path of something inside a folder."""
-    return "/".join([location.rstrip("/"), *names])
+    return "/".join([str(location).rstrip("/"), *names])
 
 
 def escape_glob(location: str) -> str:
@@ -31,20 +34,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def find(spark: SparkSession, location: str, pattern: str) -> list[str]:
-    """The paths inside a folder that match a glob pattern, relative to it and sorted."""
-    filesystem, path = _open(spark, child(escape_glob(location), pattern))
-    depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in filesystem.globStatus(path) or ())
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
-
-
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
     filesystem, path = _open(spark, location)
     filesystem.create(path).close()
 
 
+def read_table(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file or folder. The declared schema saves the job that would infer it."""
+    return spark.read.schema(schema).parquet(escape_glob(location))
+
+
+def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Replace the Parquet table ``<folder>/<name>`` and return its rows as stored."""
+    location = child(folder, name)
+    rows.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", list(partition_by))
+    return read_table(rows.sparkSession, location, rows.schema).select(*rows.columns)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
@@ -66,6 +73,18 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return child(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, removed when the block ends."""
+    folder = new_run_folder(spark, "scratch")
+    filesystem, path = _open(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -73,5 +92,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _open(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewledger.datasets import DATASETS
 from viewledger.functions import cells
 from viewledger.rules import ColumnRules
-from viewledger.sources.storage import child, escape_glob
+from viewledger.sources.storage import child, escape_glob, read_table
 
 _DAILY = "channel_id bigint, report_date string, {}, source_folder string, exported_at timestamp"
 
@@ -56,6 +56,11 @@ def standard_rows(dataset: str, delivered: DataFrame) -> DataFrame:
     return delivered.withColumns(derived).withColumnsRenamed(_WAREHOUSE_NAMES)
 
 
+def as_delivered(rows: DataFrame) -> DataFrame:
+    """Standard rows without the columns that ``standard_rows`` derived."""
+    return rows.drop("date", "published", "avg_view_duration", "subs_gained")
+
+
 class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
 
@@ -69,7 +74,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        return read_table(self.spark, self.location(name), SCHEMAS[name])
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """A table as a stream of arriving files. ``options`` go to Spark's file source."""
@@ -81,6 +86,14 @@ class Tables:
         """A dataset's daily rows in the form that the reports take; see ``standard_rows``."""
         return standard_rows(dataset, self.read(DATASETS[dataset].daily_table))
 
+    def daily_stream(self, dataset: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Like ``daily``, as a stream."""
+        return standard_rows(dataset, self.stream(DATASETS[dataset].daily_table, options))
+
+    def all_daily(self) -> dict[str, DataFrame]:
+        """The daily rows of all five datasets, by dataset name."""
+        return {dataset: self.daily(dataset) for dataset in DATASETS}
+
     def rules(self) -> ColumnRules:
         """The network's column-name settings."""
         return ColumnRules.from_table(self.read("column_rules"))
