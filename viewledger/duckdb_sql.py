@@ -7,12 +7,20 @@ from __future__ import annotations
 
 from pathlib import Path
 
+_ROOT = Path(__file__).parent
+_PACKAGES = ("jobs", "models", "plans", "streaming")
+
 
 def statements() -> dict[str, str]:
-    """The SQL by query name. Each may use the tables that ``sources/sql/_typed_rows.sql`` defines."""
-    package = Path(__file__).parent
-    typed_rows = (package / "sources" / "sql" / "_typed_rows.sql").read_text(encoding="utf-8")
+    """The SQL by query name."""
     return {
-        path.stem: f"{typed_rows}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(package.glob("*/sql/[!_]*.sql"))
+        path.stem: over_typed_rows(path.read_text(encoding="utf-8"))
+        for package in _PACKAGES
+        for path in sorted((_ROOT / package / "sql").glob("*.sql"))
     }
+
+
+def over_typed_rows(select: str) -> str:
+    """A statement in which ``select`` may use the tables that ``sources/sql/typed_rows.sql`` defines."""
+    typed_rows = (_ROOT / "sources" / "sql" / "typed_rows.sql").read_text(encoding="utf-8")
+    return f"{typed_rows}SELECT * FROM (\n{select})"
