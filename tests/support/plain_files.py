@@ -40,7 +40,7 @@ class Csv(NamedTuple):
 def parse(body: str) -> Csv | None:
     """The header and the padded records of a file, None if it is broken."""
     lines, line, cell, state = [], [], "", "start"
-    for symbol in re.findall(r"\r\n|.", body.removeprefix("\ufeff"), re.DOTALL) + ["\n"]:
+    for symbol in re.findall(r"\r*\n|.", body.removeprefix("\ufeff") + "\n", re.DOTALL):
         if state == "quoted":
             cell, state = (cell, "closed") if symbol == '"' else (cell + symbol, state)
         elif symbol == '"':
@@ -49,11 +49,11 @@ def parse(body: str) -> Csv | None:
             cell, state = cell + '"' * (state == "closed"), "quoted"
         elif symbol == ",":
             line, cell, state = [*line, cell], "", "start"
-        elif symbol in ("\n", "\r\n"):
+        elif symbol.endswith("\n"):
             if line or state != "start":
                 lines.append([*line, cell])
             line, cell, state = [], "", "start"
-        elif state == "closed":
+        elif state == "closed" or symbol == "\r":
             return None
         else:
             cell, state = cell + symbol, "plain"

@@ -1,116 +1,94 @@
-"""Split and join CSV text with Spark's string functions.
+"""CSV text to cells and back.
 
 Spark's CSV reader takes one schema per scan, binds it by position and repairs bad quoting without
 saying so. Exports differ in their header from file to file, and a damaged one must be refused as a
-whole, so a file is handled as a value instead: text, then lines, then cells.
-
-A *raw* cell still has its quotes and can be written back as it is. All repetitions in the patterns
-are possessive, so matching takes linear time and no stack, however long the file.
+whole, so tasks split them with Python's ``csv`` module. What the cells mean is left to Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import csv
+import io
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
-_LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
-_CELL_BEFORE_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
-_RECORD = f"{_CELL}(?:,{_CELL}){{0,%1$s}}+"
-_FILE = rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"
-
-
-def without_bom(body: Column) -> Column:
-    """The text of a file without its byte order mark."""
-    return F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-
-
-def first_line(text: Column) -> Column:
-    """The first non-empty line, or the empty string."""
-    return F.regexp_extract(text, _LINE, 0)
-
-
-def record_lines(text: Column) -> Column:
-    """The non-empty lines below the first. A line break inside quotes does not end a line."""
-    return F.slice(F.regexp_extract_all(text, F.lit(_LINE), 0), 2, F.octet_length(text))
-
-
-def is_well_formed(text: Column, width: Column) -> Column:
-    """Whether every quote stands where it may and no line has more than ``width`` cells."""
-    return F.rlike(text, F.format_string(_FILE, width - 1))
-
-
-def split_cells(line: Column) -> Column:
-    """The raw cells of a line."""
-    return F.when(
-        line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_BEFORE_COMMA), 1)
-    ).otherwise(F.split(line, ","))
+# Quotes may only enclose a whole cell, or stand doubled inside one.
+_WELL_QUOTED = re.compile(r'[^"]*+(?:(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n])[^"]*+)*+')
 
 
-def unquote(raw: Column) -> Column:
-    """The text of a raw cell."""
-    inner = F.substr(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+def split_file(content: bytes) -> tuple[list[str], list[list[str]]] | tuple[None, None]:
+    """A file's header and records without its empty lines, or None twice if it is broken.
 
+    It is broken if it is not UTF-8 or has no header, an unclosed or misplaced quote, or a record longer than the header.
+    """
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    try:
+        text = content.removeprefix(BOM_UTF8).decode()
+        header, *records = filter(None, csv.reader(io.StringIO(text)))
+    except (ValueError, csv.Error):
+        return None, None
+    intact = _WELL_QUOTED.fullmatch(text) and max(map(len, records), default=0) <= len(header)
+    return (header, records) if intact else (None, None)
 
-def quote(text: Column) -> Column:
-    """The raw cell for a text."""
-    escaped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(f'[",\r\n{_BYTE_ORDER_MARK}]'), escaped).otherwise(text)
 
+def cut_file(stream: BinaryIO, size: int) -> Iterator[bytes]:
+    """A file as one or more files of about ``size`` bytes, each under its header.
 
-def is_filled(raw: Column) -> Column:
-    """Whether a raw cell holds any text; null for a cell that a short record lacks."""
-    return ~raw.isin("", '""')
+    All that follows an unclosed quote becomes an empty file, which is broken like the whole.
+    """
+    stream.seek(len(BOM_UTF8) if stream.read(len(BOM_UTF8)) == BOM_UTF8 else 0)
+    try:
+        header = _whole_records(stream, 0)
+        while header and not header.strip(b"\r\n"):
+            header = _whole_records(stream, 0)
+        yield BOM_UTF8 + header + _whole_records(stream, size)
+        while records := _whole_records(stream, size):
+            yield BOM_UTF8 + header + records
+    except EOFError:
+        yield b""
 
 
-def cell_at(cells: Column, position: Column) -> Column:
-    """The text at a position counted from 1; null if the position is null or the cell is empty."""
-    raw = F.get(cells, position - 1)
-    return F.when(is_filled(raw), unquote(raw))
-
-
-def named_cells(header: Column, cells: Column) -> Column:
-    """A record as a map from column name to text. Of columns with equal names the leftmost counts."""
-    names = F.array_distinct(header)
-    return F.map_from_arrays(names, F.transform(names, lambda name: cell_at(cells, position_of(header, name))))
+def cell_at(record: Column, position: Column) -> Column:
+    """The text at a position counted from 1; null if the position is null or the cell is empty or missing."""
+    return F.nullif(F.try_element_at(record, position), F.lit(""))
 
 
 def position_of(values: Column, value: Column | str | bool) -> Column:
     """Where a value first stands in an array, counted from 1; null if it is not there."""
-    return F.nullif(F.array_position(values, value), F.lit(0)).cast("int")
-
+    return F.nullifzero(F.array_position(values, value)).cast("int")
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda, Spark does not share subexpressions."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
 
-
-def any_cell(lines: Column, position: Column, test: Callable[[Column], Column]) -> Column:
-    """Whether any record's cell at a position passes a test. Stops at the first that does."""
-    return F.exists(lines, lambda line: read_cell(line, position, test))
-
-
-def read_cell(line: Column, position: Column, reader: Callable[[Column], Column]) -> Column:
-    """``reader`` applied to the text of one cell of a line."""
-    return with_value(split_cells(line), lambda cells: with_value(cell_at(cells, position), reader))
+def named_cells(header: Column, record: Column) -> Column:
+    """A record as a map from column name to text. Of columns with equal names the leftmost counts."""
+    names = F.array_distinct(header)
+    return F.map_from_arrays(names, F.transform(names, lambda name: cell_at(record, position_of(header, name))))
 
 
-def rewrite_records(lines: Column, rewrite: Callable[[Column], Column]) -> Column:
-    """The lines after ``rewrite`` has turned each one's raw cells into new ones, or into null to drop it."""
-    rewritten = F.transform(lines, lambda line: join_cells(with_value(split_cells(line), rewrite)))
-    return F.filter(rewritten, lambda line: line.isNotNull())
+def join_lines(records: Column) -> Column:
+    """The CSV text of an array of records. A lone empty cell is quoted, so that it stays a record."""
+    lines = F.transform(records, lambda record: F.array_join(F.transform(record, _quoted_if_needed), ",", ""))
+    return F.concat_ws("\n", F.transform(lines, lambda line: F.when(line == "", '""').otherwise(line)), F.lit(""))
 
 
-def join_cells(cells: Column) -> Column:
-    """The line for raw cells, null ones left empty. A lone empty cell is quoted to stay a record."""
-    return F.regexp_replace(F.array_join(cells, ",", ""), r"\A\z", '""')
+def _quoted_if_needed(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A[^",\r\n\x{FEFF}]*+\z'), text).otherwise(quoted)
 
 
-def join_file(header: Column, lines: Column) -> Column:
-    """The text of a file with the given column names and record lines."""
-    header_line = join_cells(F.transform(header, quote))
-    return F.concat(F.concat_ws("\n", header_line, lines), F.lit("\n"))
+def _whole_records(stream: BinaryIO, size: int) -> bytes:
+    """The next ``size`` bytes and the rest of the record in which they end."""
+    start = stream.read(size)
+    quotes, rest = start.count(b'"'), 0
+    for line in stream:
+        quotes, rest = quotes + line.count(b'"'), rest + len(line)
+        if quotes % 2 == 0:
+            break
+    if quotes % 2:
+        raise EOFError("the file ends inside quotes")
+    stream.seek(-rest, io.SEEK_CUR)
+    return start + stream.read(rest)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewledger.functions.csv_text import position_of
-
 # Shorter names, such as 'id' or '#', would be contained in too many others.
 MIN_PARTIAL_LENGTH = 3
 
+_IGNORED_IN_NAMES = "[^a-z0-9]+"
+
 
 def for_dataset(settings: Mapping[str, Mapping], value_type: str) -> Column:
     """The map that ``settings`` holds for a row's ``dataset``, or null. It is a constant of the plan."""
@@ -20,14 +21,19 @@ def for_dataset(settings: Mapping[str, Mapping], value_type: str) -> Column:
     return F.try_element_at(by_dataset, F.col("dataset"))
 
 
-def simplified(names: Column) -> Column:
-    """Names in lower case with only their ASCII letters and digits, so that 'Video  ID' equals 'video_id'."""
-    return F.transform(names, lambda name: F.regexp_replace(F.lower(name), "[^a-z0-9]+", ""))
+def simplified_name(name: str) -> str:
+    """A name in lower case with only its ASCII letters and digits, so that 'Video  ID' equals 'video_id'."""
+    return re.sub(_IGNORED_IN_NAMES, "", name.lower())
+
+
+def simplified(header: Column) -> Column:
+    """The ``simplified_name`` of each column."""
+    return F.transform(header, lambda name: F.regexp_replace(F.lower(name), _IGNORED_IN_NAMES, ""))
 
 
 def first_equal(header: Column, candidates: Column) -> Column:
     """The leftmost column that bears the first candidate name present."""
-    return _first(F.transform(candidates, lambda candidate: position_of(header, candidate)))
+    return _first_found(F.transform(candidates, lambda candidate: F.array_position(header, candidate)))
 
 
 def first_overlapping(header: Column, candidates: Column) -> Column:
@@ -35,13 +41,13 @@ def first_overlapping(header: Column, candidates: Column) -> Column:
 
     def overlap(name: Column, candidate: Column) -> Column:
         long_enough = F.least(F.length(name), F.length(candidate)) >= MIN_PARTIAL_LENGTH
-        return long_enough & (name.contains(candidate) | candidate.contains(name))
+        return (name.contains(candidate) | candidate.contains(name)) & long_enough
 
     def leftmost(candidate: Column) -> Column:
-        return position_of(F.transform(header, lambda name: overlap(name, candidate)), True)
+        return F.array_position(F.transform(header, lambda name: overlap(name, candidate)), True)
 
-    return _first(F.transform(candidates, leftmost))
+    return _first_found(F.transform(candidates, leftmost))
 
 
-def _first(positions: Column) -> Column:
-    return F.get(F.filter(positions, lambda position: position.isNotNull()), 0)
+def _first_found(positions: Column) -> Column:
+    return F.get(F.array_remove(positions, 0), 0).cast("int")

@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.countries import default_country_names
 from viewledger.jobs.notices import log, warn_of_files
-from viewledger.operators.csv_files import FILE, TypedFiles, position, typed_files
+from viewledger.operators.csv_files import FILE
+from viewledger.operators.typed_records import TypedFiles, position, typed_files
 from viewledger.plans import charts, headlines
 from viewledger.plans.files import file_state, for_every_dataset
 from viewledger.plans.kpis import KPI_TYPES, kpi_rows
 from viewledger.plans.resolution import resolution_report, resolved
 from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
 from viewledger.session import concurrently
-from viewledger.sources.folders import read_processed
 from viewledger.sources.reports import Reports
 
 # Where the daily chart finds its views, unless the rules say otherwise.
@@ -28,24 +28,24 @@ _TRACKED = ("video_id", "date", "views")
 
 
 def analyze(
-    spark: SparkSession,
-    processed: str,
+    pieces: DataFrame,
     reports: str,
     rules: ColumnRules = DEFAULT_RULES,
     country_names: DataFrame | None = None,
     channels: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the analysis reports and return the KPI rows, one for each channel that has any file.
+    """Write the reports on parsed processed files and return the KPI rows, one for each channel that has any.
 
     Columns are found leniently. A channel that lacks a dataset or a column gets default KPIs and no
     lines in the series concerned; ``datasets``, ``resolved_columns`` and ``dropped_rows`` tell why.
     """
+    spark = pieces.sparkSession
     folder = Reports(spark, reports)
     names = default_country_names(spark) if country_names is None else country_names
     candidates = {**rules.resolve, "dates": {"views": DAILY_VIEWS_NAMES, **rules.resolve.get("dates", {})}}
     tracked = {f"has_{target}": position(target).isNotNull() for target in _TRACKED}
-    files = resolved(read_processed(spark, processed), candidates).withColumns({"state": file_state(), **tracked})
-    with typed_files(files, keep=list(tracked)) as typed:
+    located = resolved(pieces, candidates).withColumns({"state": file_state(), **tracked})
+    with typed_files(located, about_file=["state", "header", "positions"], keep=list(tracked)) as typed:
         charted = {dataset: records.where("has_views") for dataset, records in typed.records.items()}
         written = _write_all(
             folder,

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.jobs.notices import log, warn_of_files
-from viewledger.operators.csv_files import FILE, parsed
+from viewledger.operators.csv_files import FILE
 from viewledger.operators.rows import dated, literal_rows
 from viewledger.plans.files import column_types
 from viewledger.plans.kpis import KPI_TYPES, kpi_lines, kpi_rows
 from viewledger.plans.summaries import KPIS_UNAVAILABLE, executive_summaries
 from viewledger.session import concurrently
-from viewledger.sources.folders import read_processed, write_files
+from viewledger.sources.folders import write_files
 from viewledger.sources.reports import Reports
 from viewledger.sources.storage import materialize
 
@@ -23,13 +23,13 @@ _HEADLINES = "channel_id bigint, insight string, headline string, subtitle strin
 _KPI_LINES = "kpi string, position int, value double, line string"
 
 
-def write_data_dictionary(spark: SparkSession, processed: str, reports: str) -> DataFrame:
-    """Write and return every column of every processed file with its type; ``description`` is left to fill in.
+def write_data_dictionary(pieces: DataFrame, reports: str) -> DataFrame:
+    """Write and return every column of parsed processed files with its type; ``description`` is left to fill in.
 
     Files that cannot be read are listed in the report ``broken_files``.
     """
-    folder = Reports(spark, reports)
-    columns = materialize(column_types(parsed(read_processed(spark, processed))))
+    folder = Reports(pieces.sparkSession, reports)
+    columns = materialize(column_types(pieces))
     readable = F.col("position").isNotNull()
     broken = folder.write("broken_files", columns.where(~readable).select(*FILE, F.lit("broken").alias("state")))
     warn_of_files("document", broken, "state", "ready")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import is_broken, is_csv, parsed, typed_files, with_positions
+from viewledger.operators.csv_files import is_broken, is_csv, parsed
 from viewledger.operators.rows import greatest_per_key, having
+from viewledger.operators.typed_records import typed_files, with_positions
 from viewledger.sources.folders import read_raw
 from viewledger.sources.storage import write_table
 
@@ -31,10 +32,10 @@ def merge_geography_snapshots(spark: SparkSession, raw: str, output: str) -> Dat
     files = files.withColumns(
         {
             "status": F.when(is_broken(), "broken").when(incomplete, "lacks_column").otherwise("used"),
-            "lines": F.when(~incomplete, F.col("lines")),
+            "records": F.when(~incomplete, F.col("records")),
         }
     )
-    with typed_files(files, keep=_SNAPSHOT) as typed:
+    with typed_files(files, about_file=["status"], keep=_SNAPSHOT, targets=list(_HEADERS["geography"])) as typed:
         skipped = typed.files.where(F.col("status") != "used").select("channel_id", *_SNAPSHOT, "status")
         warn_of_files("history", write_table(skipped, output, "skipped_snapshots"), "status", "used")
         return write_table(_newest_figures(typed.records["geography"]), output, "geography_history")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.rows import dated, having
 from viewledger.plans.traffic import monthly_source_views
-from viewledger.sources.storage import child, write_table
-from viewledger.sources.stored import StoredTable, month_number
+from viewledger.sources.storage import cached, child, write_table
+from viewledger.sources.stored import StoredTable, by_month
 
 RECENT_DAYS = 28
 
@@ -31,7 +31,7 @@ def current_content(spark: SparkSession, location: str) -> StoredTable:
         child(location, "current_content"),
         "channel_id bigint, video_id string, date date, title string, views bigint, "
         "exported_at timestamp, first_exported_at timestamp",
-        month_number("date"),
+        by_month("date"),
     )
 
 
@@ -59,7 +59,7 @@ def traffic_summary(spark: SparkSession, location: str) -> StoredTable:
         child(location, "traffic_summary"),
         "channel_id bigint, month date, traffic_source string, views bigint, previous_views bigint, "
         "exported_at timestamp",
-        month_number("month"),
+        by_month("month"),
     )
 
 
@@ -72,7 +72,8 @@ def refresh_traffic_summary(traffic: DataFrame, location: str) -> DataFrame:
     table = traffic_summary(traffic.sparkSession, location)
     included = table.read().agg(F.max(F.unix_micros("exported_at"))).first()[0]
     is_new = F.lit(True) if included is None else F.col("exported_at") > F.timestamp_micros(F.lit(included))
-    table.merge(monthly_source_views(traffic.where(is_new)), _with_added_views)
+    with cached(monthly_source_views(traffic.where(is_new))) as added:
+        table.merge(added, _with_added_views, all_or_none=True)
     return table.read().select(
         *_SOURCE_MONTH,
         "views",

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions import csv_text
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import FILE, is_broken, is_csv, parsed, record_count
+from viewledger.operators.csv_files import FILE, is_broken, is_csv, parsed, per_file, piece_text
 from viewledger.operators.ranking import ranked
+from viewledger.operators.rows import having, stack
 from viewledger.plans.files import for_every_dataset
 from viewledger.sources.folders import read_raw, write_processed
-from viewledger.sources.storage import materialize, write_table
+from viewledger.sources.storage import cached, materialize, write_table
 
 SOURCE_COLUMN = "source"
 
@@ -24,20 +24,20 @@ def ingest(channels: DataFrame, raw: str, processed: str) -> DataFrame:
     not made up for with an older one, which would pass stale figures off as new. The result is also
     kept in ``<processed>/ingest_log``.
     """
-    files = parsed(latest_exports(channels, read_raw(channels.sparkSession, raw)))
-    found = materialize(
-        files.select(
-            *FILE,
-            F.when(~is_csv(), "missing").when(is_broken(), "error").otherwise("ok").alias("status"),
-            "folder",
-            F.when(is_csv(), F.col("file_name")).alias("file_name"),
-            F.when(is_csv(), record_count()).alias("row_count"),
-            F.when(is_csv() & ~is_broken(), _tagged_body()).alias("body"),
-        )
+    chosen = materialize(latest_exports(channels, read_raw(channels.sparkSession, raw)))
+    pieces = _tagged(parsed(chosen.where(is_csv()))).select(
+        *FILE,
+        F.when(is_broken(), "error").otherwise("ok").alias("status"),
+        "folder",
+        "file_name",
+        F.col("record_count").alias("row_count"),
+        "piece",
+        piece_text().alias("body"),
     )
-    write_processed(found.where(F.col("status") == "ok"), processed)
-    outcome = for_every_dataset(channels, found.drop("body")).fillna({"status": "missing"})
-    outcome = write_table(outcome, processed, "ingest_log")
+    with cached(pieces):
+        write_processed(having(pieces, "body"), processed)
+        found = stack([per_file(pieces).drop("piece", "body"), chosen.where(~is_csv()).select(*FILE, "folder")])
+        outcome = write_table(for_every_dataset(channels, found).fillna({"status": "missing"}), processed, "ingest_log")
     warn_of_files("ingest", outcome, "status", "ok")
     return outcome
 
@@ -51,7 +51,7 @@ def latest_exports(channels: DataFrame, exports: DataFrame) -> DataFrame:
     folder = ["channel_id", "folder"]
     newest_first = [is_csv().desc(), F.col("modified_at").desc(), F.col("file_name").asc()]
     newest = ranked(exports, folder, newest_first, limit=1).drop("rank")
-    return newest.join(_dataset_folders(channels, exports.select(*folder).distinct()), folder)
+    return newest.join(_dataset_folders(channels, exports.select(*folder).distinct()).hint("merge"), folder)
 
 
 def _dataset_folders(channels: DataFrame, folders: DataFrame) -> DataFrame:
@@ -77,18 +77,14 @@ def _dataset_folders(channels: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def _tagged_body() -> Column:
-    """The file's text with its folder's name in a source column, which is added unless there is one."""
-    header = F.col("header")
-    header = F.when(F.array_contains(header, SOURCE_COLUMN), header).otherwise(F.array_append(header, SOURCE_COLUMN))
-
-    def tagged(file: Column) -> Column:
-        def tag(cells: Column) -> Column:
-            return F.transform(
-                file["header"],
-                lambda name, index: F.when(name == SOURCE_COLUMN, file["tag"]).otherwise(F.get(cells, index)),
-            )
+def _tagged(pieces: DataFrame) -> DataFrame:
+    """Put the folder's name into every record's source column, which is added unless there is one."""
 
-        return csv_text.join_file(file["header"], csv_text.rewrite_records(F.col("lines"), tag))
+    def tag(record: Column) -> Column:
+        return F.transform(
+            "header", lambda name, index: F.when(name == SOURCE_COLUMN, F.col("folder")).otherwise(F.get(record, index))
+        )
 
-    return csv_text.with_value(F.struct(header.alias("header"), csv_text.quote(F.col("folder")).alias("tag")), tagged)
+    header = F.col("header")
+    header = F.when(F.array_contains(header, SOURCE_COLUMN), header).otherwise(F.array_append(header, SOURCE_COLUMN))
+    return pieces.withColumn("header", header).withColumn("records", F.transform("records", tag))

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.datasets import COLUMN_TYPES
-from viewledger.functions import cells, csv_text
+from viewledger.functions import cells
+from viewledger.functions.csv_text import cell_at
 from viewledger.functions.measures import total_if
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import FILE, has_iso_days, parsed, position, typed_files, typed_value, with_positions
-from viewledger.operators.rows import dated, having
+from viewledger.operators.csv_files import FILE, is_broken
+from viewledger.operators.rows import dated
+from viewledger.operators.typed_records import position, typed_files, typed_value, with_day_form, with_positions
 from viewledger.plans.files import file_state
 from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
-from viewledger.sources.folders import read_processed
 from viewledger.sources.storage import child, materialize, read_table, write_table
 from viewledger.sources.warehouse import Warehouse
 
@@ -26,18 +27,16 @@ class FractionalCountError(ValueError):
     """A count such as views has a fractional value, and strict mode was asked for."""
 
 
-def build_warehouse(
-    spark: SparkSession, processed: str, warehouse: str, rules: ColumnRules = DEFAULT_RULES
-) -> DataFrame:
-    """Replace the five tables with the records of the processed files, and return each file's ``state``.
+def build_warehouse(pieces: DataFrame, warehouse: str, rules: ColumnRules = DEFAULT_RULES) -> DataFrame:
+    """Replace the five tables with the records of parsed processed files, and return each file's ``state``.
 
     Cells that do not fit their column's type become null; ``audit_cells`` lists them. Broken files
     load nothing. The result is also kept in ``<warehouse>/load_log``.
     """
-    files = with_positions(parsed(read_processed(spark, processed)), rules.warehouse)
-    with typed_files(files.withColumn("state", file_state())) as typed:
-        Warehouse(spark, warehouse).replace(typed.records)
-        outcome = write_table(typed.files.select(*FILE, "state"), warehouse, "load_log")
+    located = with_positions(pieces, rules.warehouse).withColumn("state", file_state())
+    with typed_files(located, about_file=["state"]) as typed:
+        Warehouse(pieces.sparkSession, warehouse).replace(typed.records)
+        outcome = write_table(typed.files, warehouse, "load_log")
     warn_of_files("load", outcome, "state", "ready")
     return outcome
 
@@ -55,9 +54,9 @@ def reload_warehouse(spark: SparkSession, daily: Mapping[str, DataFrame], wareho
 
 
 def audit_cells(
-    spark: SparkSession, processed: str, quarantine: str, rules: ColumnRules = DEFAULT_RULES, strict: bool = False
+    pieces: DataFrame, quarantine: str, rules: ColumnRules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
-    """Count, per file and typed column, the cells that the load accepts, finds empty, or turns into null.
+    """Count, per parsed file and typed column, the cells that the load accepts, finds empty, or turns into null.
 
     The cells turned into null go to ``<quarantine>/rejected_cells``. With ``strict``, a fractional
     count then raises ``FractionalCountError``.
@@ -67,7 +66,7 @@ def audit_cells(
     rejected = verdict.isin("fractional", "invalid")
     # One pass serves both results: a rejected cell is a group of its own, and the others are only counted.
     tallies = materialize(
-        _judged_cells(read_processed(spark, processed), rules.warehouse)
+        _judged_cells(pieces, rules.warehouse)
         .groupBy(*column, "verdict", *(F.when(rejected, F.col(name)).alias(name) for name in ("record_no", "text")))
         .count()
     )
@@ -76,26 +75,26 @@ def audit_cells(
         raise FractionalCountError(
             f"channel {cell.channel_id}, {cell.dataset}, record {cell.record_no}: {cell.column_name} is {cell.text!r}"
         )
-    return tallies.groupBy(*column).agg(*(total_if(verdict == name, "count").alias(f"{name}_cells") for name in _VERDICTS))
+    counts = (total_if(verdict == name, "count").alias(f"{name}_cells") for name in _VERDICTS)
+    return tallies.groupBy(*column).agg(*counts)
 
 
-def _judged_cells(files: DataFrame, names: Headers) -> DataFrame:
+def _judged_cells(pieces: DataFrame, names: Headers) -> DataFrame:
     """One row per record and typed target. A file without records gives rows whose ``verdict`` is null."""
     typed_names = {
         dataset: {target: headers for target, headers in targets.items() if COLUMN_TYPES[target] != "string"}
         for dataset, targets in names.items()
     }
+    about_piece = (*FILE, "header", "positions", "has_iso_days", "records_before")
     return (
-        with_positions(having(parsed(files), "header"), typed_names)
-        .withColumn("has_iso_days", has_iso_days(position("date")))
-        .select(*FILE, "header", "positions", "has_iso_days", F.posexplode_outer("lines").alias("index", "line"))
-        .withColumn("cells", csv_text.split_cells(F.col("line")))
+        with_day_form(with_positions(pieces.where(~is_broken()), typed_names), position("date"))
+        .select(*about_piece, F.posexplode_outer("records").alias("index", "cells"))
         .select("*", F.explode("positions").alias("target", "position"))
         .withColumns(
             {
                 "column_name": F.get("header", F.col("position") - 1),
-                "record_no": (F.col("index") + 1).cast("bigint"),
-                "text": csv_text.cell_at(F.col("cells"), F.col("position")),
+                "record_no": F.col("records_before") + F.col("index") + 1,
+                "text": cell_at(F.col("cells"), F.col("position")),
             }
         )
         .withColumn("verdict", F.when(F.col("record_no").isNotNull(), _verdict(F.col("text"))))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.jobs import analyze, document, history, incremental, ingest, load, refresh, standardize, validate
+from viewledger.operators.csv_files import open_processed
 from viewledger.plans.charts import subscriber_breakdown
 from viewledger.sources.reports import Reports
 from viewledger.sources.storage import new_run_folder
@@ -32,7 +33,7 @@ def standardize_processed_files(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the processed files into the five warehouse tables, and return all their rows."""
     tables, warehouse = Tables(spark, folder), new_run_folder(spark, "warehouse")
-    load.build_warehouse(spark, tables.location("processed_files"), warehouse, tables.rules())
+    load.build_warehouse(_processed(tables), warehouse, tables.rules())
     return Warehouse(spark, warehouse).all_rows()
 
 
@@ -44,20 +45,18 @@ def reload_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
 def coercion_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Count the valid, empty and rejected cells of each typed column, and quarantine the rejected ones."""
     tables = Tables(spark, folder)
-    quarantine = new_run_folder(spark, "quarantine")
-    return load.audit_cells(spark, tables.location("processed_files"), quarantine, tables.rules())
+    return load.audit_cells(_processed(tables), new_run_folder(spark, "quarantine"), tables.rules())
 
 
 def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write each channel's KPIs, chart series and headlines from its processed files, and return the KPIs."""
     tables = Tables(spark, folder)
-    return analyze.analyze(spark, tables.location("processed_files"), new_run_folder(spark, "reports"), tables.rules())
+    return analyze.analyze(_processed(tables), new_run_folder(spark, "reports"), tables.rules())
 
 
 def data_dictionary_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the name and type of every column in the processed files."""
-    processed = Tables(spark, folder).location("processed_files")
-    return document.write_data_dictionary(spark, processed, new_run_folder(spark, "reports"))
+    return document.write_data_dictionary(_processed(Tables(spark, folder)), new_run_folder(spark, "reports"))
 
 
 def kpi_summary_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,3 +122,7 @@ def incremental_traffic_refresh(spark: SparkSession, folder: str) -> DataFrame:
     earlier, recent = incremental.earlier_and_recent(Tables(spark, folder).daily("traffic"))
     incremental.refresh_traffic_summary(earlier, location)
     return incremental.refresh_traffic_summary(recent, location)
+
+
+def _processed(tables: Tables) -> DataFrame:
+    return open_processed(tables.spark, tables.location("processed_files"))

@@ -15,12 +15,12 @@ from viewledger.jobs.ingest import ingest
 from viewledger.jobs.load import build_warehouse, read_load_log
 from viewledger.jobs.notices import log
 from viewledger.jobs.standardize import standardize
-from viewledger.operators.csv_files import FILE
+from viewledger.operators.csv_files import FILE, open_processed
 from viewledger.plans.files import for_every_dataset
 from viewledger.plans.questions import channel_answers
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import concurrently
-from viewledger.sources.storage import child, exists, touch
+from viewledger.sources.storage import cached, child, exists, touch
 from viewledger.sources.warehouse import Warehouse
 
 
@@ -97,17 +97,19 @@ def full_refresh(
 def _publish(
     run: Run, processed: str, warehouse: str, reports: str, rules: ColumnRules, **lookups: DataFrame | None
 ) -> None:
-    """The warehouse, the dictionary and the analysis read the same files and need nothing of each other."""
+    """The warehouse, the dictionary and the analysis share one reading of the files, and need nothing of each other."""
+    pieces = open_processed(run.spark, processed)
 
     def analyze_and_summarize() -> None:
-        run.step(analyze, run.spark, processed, reports, rules, **lookups)
+        run.step(analyze, pieces, reports, rules, **lookups)
         run.step(write_summaries, run.spark, reports)
 
-    concurrently(
-        run.spark,
-        [
-            analyze_and_summarize,
-            partial(run.step, build_warehouse, run.spark, processed, warehouse, rules),
-            partial(run.step, write_data_dictionary, run.spark, processed, reports),
-        ],
-    )
+    with cached(pieces):
+        concurrently(
+            run.spark,
+            [
+                analyze_and_summarize,
+                partial(run.step, build_warehouse, pieces, warehouse, rules),
+                partial(run.step, write_data_dictionary, pieces, reports),
+            ],
+        )

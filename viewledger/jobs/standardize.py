@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions import cells, csv_text
+from viewledger.functions.cells import number
+from viewledger.functions.csv_text import cell_at, position_of
 from viewledger.functions.headers import for_dataset
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import FILE, has_iso_days, is_broken, parsed, record_count, typed_value
+from viewledger.operators.csv_files import FILE, is_broken, parsed, piece_text
 from viewledger.operators.rows import computed_once
+from viewledger.operators.typed_records import typed_value, with_day_form
 from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
 from viewledger.sources.folders import read_processed, write_processed
 from viewledger.sources.storage import materialize, write_table
@@ -24,73 +28,70 @@ def standardize(
     whose records cannot be checked. A second run changes nothing. All files are read before the first
     is replaced. The result is also kept in ``standardize_log`` beside the written files.
     """
-    target = target or processed
-    files = materialize(standardized(read_processed(spark, processed), rules.standardize))
-    write_processed(files.where(F.col("status") != "error"), target)
-    outcome = write_table(files.drop("body"), target, "standardize_log")
+    pieces = materialize(_standardized(read_processed(spark, processed), rules.standardize))
+    readable = pieces.where(F.col("status") != "error")
+    write_processed(readable if target else readable.where("changed"), target or processed)
+    outcome = pieces.groupBy(*FILE, "status", "header").agg(
+        *(F.sum(figure).alias(figure) for figure in ("rows_kept", "rows_dropped", "subs_gained"))
+    )
+    outcome = write_table(outcome, target or processed, "standardize_log")
     warn_of_files("standardize", outcome, "status", "ok")
     return outcome
 
 
-def standardized(files: DataFrame, synonyms: Headers) -> DataFrame:
-    """Each file's new ``body``, with its status, its header, and what became of its records."""
-    files = _with_clean_days(_renamed(parsed(files), synonyms).withColumn("rows_read", record_count()))
-    dateless = (F.col("dataset") == "dates") & F.col("date_at").isNull()
-    gain = F.aggregate(
-        "lines", F.lit(0.0), lambda so_far, line: so_far + csv_text.read_cell(line, F.col("gain_at"), cells.number)
+def _standardized(files: DataFrame, synonyms: Headers) -> DataFrame:
+    """Each piece's new ``body``, with its file's status and header, and what became of its records."""
+    is_dates, record_count = F.col("dataset") == "dates", F.array_size("records")
+    pieces = parsed(files, rewrite=partial(_renamed, synonyms=synonyms)).withColumns(
+        {
+            "rows_read": record_count,
+            "date_at": F.when(is_dates, position_of(F.col("header"), "date")),
+            "gain_at": F.when(is_dates, position_of(F.col("header"), "subs_gained")),
+        }
     )
-    return files.select(
+    date_at, gain_at = F.col("date_at"), F.col("gain_at")
+    cleaned = F.array_compact(F.transform("records", lambda record: _cleaned(record, date_at, gain_at)))
+    pieces = computed_once(with_day_form(pieces, date_at), "records", F.when(is_dates, cleaned).otherwise(F.col("records")))
+    gain = F.aggregate("records", F.lit(0.0), lambda so_far, record: so_far + cell_at(record, gain_at).cast("double"))
+    return pieces.select(
         *FILE,
-        F.when(is_broken(), "error").when(dateless, "no_date").otherwise("ok").alias("status"),
+        "piece",
+        F.when(is_broken(), "error").when(is_dates & date_at.isNull(), "no_date").otherwise("ok").alias("status"),
         F.array_join("header", "|").alias("header"),
-        record_count().alias("rows_kept"),
-        (F.col("rows_read") - record_count()).alias("rows_dropped"),
-        F.when(F.col("gain_at").isNotNull(), gain).alias("subs_gained"),
-        F.when(~is_broken(), csv_text.join_file(F.col("header"), F.col("lines"))).alias("body"),
+        record_count.alias("rows_kept"),
+        (F.col("rows_read") - record_count).alias("rows_dropped"),
+        F.when(gain_at.isNotNull(), gain).alias("subs_gained"),
+        (is_dates | F.col("renamed")).alias("changed"),
+        piece_text().alias("body"),
     )
 
 
-def _renamed(files: DataFrame, synonyms: Headers) -> DataFrame:
+def _renamed(pieces: DataFrame, synonyms: Headers) -> DataFrame:
     """Rename synonyms. Columns that then share a name become one, which takes each record's first filled cell."""
     targets = {
         dataset: {synonym: target for target, names in by_target.items() for synonym in names}
         for dataset, by_target in synonyms.items()
     }
-    renamed = F.transform("header", lambda name: F.coalesce(F.try_element_at(for_dataset(targets, "string"), name), name))
-    files = computed_once(computed_once(files, "_names", renamed), "header", F.array_distinct("_names"))
+    names = F.transform("header", lambda name: F.coalesce(F.try_element_at(for_dataset(targets, "string"), name), name))
+    header = F.array_distinct("_names")
+    pieces = computed_once(pieces, "_names", names).withColumns({"header": header, "renamed": header != F.col("header")})
 
     def merged(record: Column) -> Column:
         def first_filled(name: Column) -> Column:
-            filled = F.filter(record, lambda raw, index: (F.get("_names", index) == name) & csv_text.is_filled(raw))
-            return F.get(filled, 0)
+            return F.get(F.filter(record, lambda text, index: (F.get("_names", index) == name) & (text != "")), 0)
 
         return F.transform("header", first_filled)
 
-    lines = F.col("lines")
-    lines = F.when(F.size("header") < F.size("_names"), csv_text.rewrite_records(lines, merged)).otherwise(lines)
-    return computed_once(files, "lines", lines).drop("_names")
-
-
-def _with_clean_days(files: DataFrame) -> DataFrame:
-    """In dates files, write days as yyyy-MM-dd, drop records without one, and make unreadable gains 0."""
-    is_dates, date_at, gain_at = F.col("dataset") == "dates", F.col("date_at"), F.col("gain_at")
-    files = files.withColumns(
-        {
-            "date_at": F.when(is_dates, csv_text.position_of(F.col("header"), "date")),
-            "gain_at": F.when(is_dates, csv_text.position_of(F.col("header"), "subs_gained")),
-        }
-    ).withColumn("has_iso_days", has_iso_days(date_at))
+    records = F.when(F.size("header") < F.size("_names"), F.transform("records", merged)).otherwise(F.col("records"))
+    return computed_once(pieces, "records", records).drop("_names")
 
-    def cleaned(record: Column) -> Column:
-        def with_day(day: Column) -> Column:
-            def cell(_: Column, index: Column) -> Column:
-                bad_gain = (index + 1).eqNullSafe(gain_at) & cells.number(csv_text.cell_at(record, gain_at)).isNull()
-                return F.when(index + 1 == date_at, day).when(bad_gain, "0").otherwise(F.get(record, index))
 
-            return F.when(date_at.isNull() | day.isNotNull(), F.transform("header", cell))
+def _cleaned(record: Column, date_at: Column, gain_at: Column) -> Column:
+    """A record of a dates file with its day as yyyy-MM-dd and an unreadable gain as 0; null if it has no day."""
+    day = typed_value(cell_at(record, date_at), "date")
 
-        day = csv_text.with_value(csv_text.cell_at(record, date_at), lambda text: typed_value(text, "date"))
-        return csv_text.with_value(day.cast("string"), with_day)
+    def cell(_: Column, index: Column) -> Column:
+        bad_gain = (index + 1).eqNullSafe(gain_at) & number(cell_at(record, gain_at)).isNull()
+        return F.when(index + 1 == date_at, day.cast("string")).when(bad_gain, "0").otherwise(F.get(record, index))
 
-    lines = F.col("lines")
-    return computed_once(files, "lines", F.when(is_dates, csv_text.rewrite_records(lines, cleaned)).otherwise(lines))
+    return F.when(date_at.isNull() | day.isNotNull(), F.transform("header", cell))

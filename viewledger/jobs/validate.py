@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions import csv_text, headers
-from viewledger.operators.csv_files import has_iso_days, parsed, records, typed_value
+from viewledger.functions.csv_text import cell_at, named_cells
+from viewledger.functions.headers import first_equal
+from viewledger.operators.csv_files import parsed, records
 from viewledger.operators.rows import computed_once, having
+from viewledger.operators.typed_records import typed_value, with_day_form
 from viewledger.plans import quality
 from viewledger.plans.files import dataset_availability
 from viewledger.sources.folders import read_processed
@@ -29,12 +31,12 @@ def register_datasets(channels: DataFrame, processed: str) -> DataFrame:
     files = read_processed(channels.sparkSession, processed)
     rows = (
         records(parsed(files), "dataset", "channel_id", "header")
-        .select("dataset", "channel_id", "record_no", csv_text.named_cells(F.col("header"), F.col("cells")).alias("cells"))
+        .select("dataset", "channel_id", "record_no", named_cells(F.col("header"), F.col("cells")).alias("cells"))
         .join(channels, "channel_id", "left_semi")
     )
     for dataset in DATASETS:
         rows.where(F.col("dataset") == dataset).drop("dataset").createOrReplaceTempView(f"processed_{dataset}")
-    return dataset_availability(channels, parsed(files))
+    return dataset_availability(channels, files)
 
 
 def clean_dates(spark: SparkSession, processed: str, output: str) -> DataFrame:
@@ -44,28 +46,28 @@ def clean_dates(spark: SparkSession, processed: str, output: str) -> DataFrame:
     to ``<output>/date_records``: those with a day to ``outcome=kept``, the others to ``outcome=rejected``.
     """
     date_at, day = F.col("date_at"), F.col("date")
-    files = parsed(read_processed(spark, processed).where(F.col("dataset") == "dates"))
+    pieces = parsed(read_processed(spark, processed).where(F.col("dataset") == "dates"))
     lower_names = F.transform("header", lambda name: F.lower(name))
-    files = having(computed_once(files, "date_at", headers.first_equal(lower_names, F.lit(DATE_NAMES))), "date_at")
-    days = F.transform("lines", lambda line: csv_text.read_cell(line, date_at, lambda text: typed_value(text, "date")))
-    files = computed_once(files.withColumn("has_iso_days", has_iso_days(date_at)), "days", days)
-    rejected = F.size(F.filter("days", lambda each: each.isNull())).cast("bigint")
+    pieces = having(computed_once(pieces, "date_at", first_equal(lower_names, F.lit(DATE_NAMES))), "date_at")
     rows = (
-        files.select("channel_id", "header", "date_at", "has_iso_days", rejected.alias("rejected"), "lines", "days")
-        .select("*", F.posexplode(F.arrays_zip("lines", "days")).alias("index", "record"))
-        .withColumns({"cells": csv_text.split_cells(F.col("record.lines")), "date": F.col("record.days")})
+        records(with_day_form(pieces, date_at), "channel_id", "header", "date_at", "has_iso_days")
+        .withColumn("raw_date", cell_at(F.col("cells"), date_at))
+        .withColumn("date", typed_value(F.col("raw_date"), "date"))
         .select(
             "channel_id",
-            (F.col("index") + 1).cast("bigint").alias("record_no"),
-            csv_text.cell_at(F.col("cells"), date_at).alias("raw_date"),
+            "record_no",
+            "raw_date",
             F.when(day.isNull(), "rejected").when(F.col("has_iso_days"), "iso").otherwise("named").alias("form"),
             day,
-            F.col("rejected").alias("rejected_in_file"),
-            csv_text.named_cells(F.col("header"), F.col("cells")).alias("cells"),
+            named_cells(F.col("header"), F.col("cells")).alias("cells"),
             F.when(day.isNull(), "rejected").otherwise("kept").alias("outcome"),
         )
     )
-    return write_table(rows, output, "date_records", "outcome").drop("cells", "outcome")
+    stored = write_table(rows, output, "date_records", "outcome")
+    rejected = stored.where(F.col("outcome") == "rejected").groupBy("channel_id").count()
+    return stored.join(rejected, "channel_id", "left").select(
+        "channel_id", "record_no", "raw_date", "form", "date", F.zeroifnull("count").alias("rejected_in_file")
+    )
 
 
 def check_daily_rows(daily: Mapping[str, DataFrame], quarantine: str) -> DataFrame:

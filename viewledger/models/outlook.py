@@ -7,14 +7,13 @@ views fell during the week, since an episode that holds its audience at first go
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import latest, total_if
 from viewledger.models.holdout import last_day
 from viewledger.operators.regression import ridge_fit
-from viewledger.operators.rows import dated, having
-from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO
+from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO, video_days
 from viewledger.sources.storage import materialize
 
 OBSERVED_DAYS = 28
@@ -44,10 +43,7 @@ def _first_weeks(content: DataFrame) -> DataFrame:
     slope_weights = F.lit((centered / (centered @ centered)).tolist())
     age = F.datediff("date", "published")
     return (
-        dated(having(content, "video_id").where(F.col("views") >= 0))
-        .groupBy(*VIDEO, "date")
-        .agg(latest("views").alias("views"), F.min("published").alias("published"))
-        .withColumn("published", F.min("published").over(Window.partitionBy(*VIDEO)))
+        video_days(content.where(F.col("views") >= 0), latest("views"))
         .groupBy(*VIDEO, "published")
         .agg(
             F.max("date").alias("last_day"),

@@ -1,33 +1,95 @@
-"""From one row per CSV file to its header, its records and their typed values, without a shuffle.
+"""From one row per CSV file to its header and its records.
 
-Files keep their own column order. A ``positions`` map on each file says where each logical column
-stands in it, so that any number of differently shaped files goes through one plan.
+A *parsed* file is one row, which needs no shuffle. Only a long file is cut into several *pieces*, so
+that many tasks share its records. Every piece knows what is true of its whole file:
+
+    piece           its number, from 0
+    records         its records, each an array of cells
+    records_before  the number of records in the file's earlier pieces
+    header          the file's column names
+    record_count    the file's number of records
+
+``header``, ``records`` and ``record_count`` are null if the file is broken anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.datasets import COLUMN_TYPES, DATASETS
-from viewledger.functions import cells, csv_text, headers
-from viewledger.operators.rows import computed_once
-from viewledger.rules import Headers
-from viewledger.sources.folders import with_bodies
-from viewledger.sources.storage import scratch_folder, write_table
+from viewledger.functions import cells
+from viewledger.functions.csv_text import cell_at, cut_file, join_lines, split_file
+from viewledger.session import task_count
+from viewledger.sources.folders import file_size, map_contents, read_processed
 
 FILE = ("channel_id", "dataset")
 
+PIECE_BYTES_SETTING = "spark.viewledger.pieceBytes"
+PIECE_BYTES = 8 << 20
+
+# Less text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 2 << 20
+
+Rewrite = Callable[[DataFrame], DataFrame]
+
+_SPLIT = "header array<string>, records array<array<string>>"
+_CELL_KINDS = {
+    "iso_day": lambda text: cells.iso_day(text).isNotNull(),
+    "non_integer": lambda text: cells.integer(text).isNull(),
+    "text": lambda text: text.isNotNull() & cells.number(text).isNull(),
+}
+
+
+def open_processed(spark: SparkSession, location: str) -> DataFrame:
+    """The parsed files of a processed folder, as the jobs that read it take them."""
+    return parsed(read_processed(spark, location))
+
+
+def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFrame:
+    """The pieces of files that have a ``body`` or a ``path``. Their other columns must identify them.
+
+    ``rewrite`` may change ``header`` and ``records`` before anything is concluded about a whole file.
+    """
+    spark, size = files.sparkSession, file_size(files)
+    limit = int(spark.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
+    sizes = files.select(size.alias("size"), F.spark_partition_id().alias("task"))
+    longest, text, last_task = (value or 0 for value in sizes.agg(F.max("size"), F.sum("size"), F.max("task")).first())
+
+    short = files.where(size <= limit)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, text // _MIN_TASK_BYTES)
+    if last_task + 1 < useful_tasks:
+        short = short.repartition(useful_tasks, *_file_key(files))
+    short = rewrite(map_contents(short, _split, _SPLIT)).withColumns(
+        {
+            "piece": F.lit(0),
+            "records_before": F.lit(0).cast("bigint"),
+            "record_count": F.array_size("records").cast("bigint"),
+            **{f"{kind}_columns": F.lit(None).cast("array<int>") for kind in _CELL_KINDS},
+        }
+    )
+    return short if longest <= limit else short.unionByName(_pieces(files.where(size > limit), limit, rewrite))
 
-class TypedFiles(NamedTuple):
-    """``files`` has one row per file, without its lines; ``records`` has each dataset's typed records."""
 
-    files: DataFrame
-    records: dict[str, DataFrame]
+def inspected(files: DataFrame) -> DataFrame:
+    """Just the ``header`` and ``record_count`` of files, counted while each streams by. Takes a stream too."""
+    return map_contents(files, _inspect, "header array<string>, record_count bigint")
+
+
+def per_file(pieces: DataFrame) -> DataFrame:
+    """One row for each parsed file."""
+    return pieces.where(F.col("piece") == 0)
+
+
+def records(pieces: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per record, with ``record_no`` from 1 within its file, its ``cells`` and the kept columns."""
+    pieces = pieces.select(*keep, "records_before", "records")
+    kept = pieces.columns[:-2]
+    rows = pieces.select(*kept, "records_before", F.posexplode("records").alias("index", "cells"))
+    return rows.select(*kept, (F.col("records_before") + F.col("index") + 1).alias("record_no"), "cells")
 
 
 def is_csv() -> Column:
@@ -36,93 +98,70 @@ def is_csv() -> Column:
 
 
 def is_broken() -> Column:
-    """Whether a parsed file has no header, a misplaced or unclosed quote, or a record longer than the header."""
+    """Whether a parsed or inspected file could not be read."""
     return F.col("header").isNull()
 
 
-def record_count() -> Column:
-    """The number of records in a parsed file, null if it is broken."""
-    return F.array_size("lines").cast("bigint")
-
-
-def position(target: str) -> Column:
-    """Where a logical column stands in a file that has ``positions``."""
-    return F.try_element_at("positions", F.lit(target))
+def column_has(kind: str, position: Column) -> Column:
+    """Whether any cell in a file's column is an 'iso_day', a 'non_integer' (empty ones too) or 'text', not a number."""
+    in_long_file = F.array_contains(f"{kind}_columns", position)
+    return position.isNotNull() & F.coalesce(in_long_file, _piece_has(kind, position))
 
 
-def has_iso_days(at: Column) -> Column:
-    """Whether a parsed file has any ISO day at a position, which rules out reading month names there."""
-    return at.isNotNull() & csv_text.any_cell(F.col("lines"), at, lambda text: cells.iso_day(text).isNotNull())
+def is_numeric(position: Column) -> Column:
+    """Whether a file has records, and nothing but numbers and empty cells in a column."""
+    return (F.col("record_count") > 0) & ~column_has("text", position)
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Check each file and add its ``header``, the column names; it is null for a broken file."""
-    body, head = F.col("body"), F.col("_head")
-    files = with_bodies(files).withColumn("body", csv_text.without_bom(body))
-    files = computed_once(files, "_head", csv_text.split_cells(csv_text.first_line(body)))
-    intact = (head != F.array(F.lit(""))) & csv_text.is_well_formed(body, F.size(head))
-    return computed_once(files, "header", F.when(intact, F.transform(head, csv_text.unquote))).drop("_head")
+def piece_text() -> Column:
+    """A piece as CSV text again; the first one begins with the header."""
+    lines = F.when(F.col("piece") == 0, F.concat(F.array("header"), "records")).otherwise(F.col("records"))
+    return F.when(~is_broken(), join_lines(lines))
 
 
-def parsed(files: DataFrame) -> DataFrame:
-    """Replace each file's ``body`` with its ``header`` and the ``lines`` of its records, both null if broken."""
-    lines = F.when(~is_broken(), csv_text.record_lines(F.col("body")))
-    return computed_once(with_header(files), "lines", lines).drop("body")
+def _pieces(files: DataFrame, size: int, rewrite: Rewrite) -> DataFrame:
+    """The task that reads a long file only cuts it. The pieces are parsed apart, and their findings joined back."""
+    key = _file_key(files)
+    cut = map_contents(files, lambda stream: enumerate(cut_file(stream, size)), "piece int, body binary")
+    spread = cut.repartition(task_count(files.sparkSession), *key, "piece")
+    pieces = rewrite(map_contents(spread, _split, _SPLIT))
 
+    positions = F.sequence(F.lit(1), F.array_size("header"))
+    findings = pieces.select(
+        *key,
+        "piece",
+        F.array_size("records").alias("count"),
+        *(F.filter(positions, partial(_piece_has, kind)).alias(kind) for kind in _CELL_KINDS),
+    )
+    file = Window.partitionBy(*key)
+    about_file = findings.select(
+        *key,
+        "piece",
+        (F.sum("count").over(file.orderBy("piece")) - F.col("count")).alias("records_before"),
+        F.when(F.every(F.col("count").isNotNull()).over(file), F.sum("count").over(file)).alias("record_count"),
+        *(F.flatten(F.collect_set(kind).over(file)).alias(f"{kind}_columns") for kind in _CELL_KINDS),
+    )
+    intact = F.col("record_count").isNotNull()
+    informed = pieces.join(about_file, [*key, "piece"], "left")
+    return informed.withColumns({name: F.when(intact, F.col(name)) for name in ("header", "records")})
 
-def with_positions(files: DataFrame, names: Headers) -> DataFrame:
-    """Add ``positions`` to parsed files: each target at the first of its exact ``names`` that a file has."""
-    wanted = headers.for_dataset(names, "array<string>")
-    found = F.transform_values(wanted, lambda _, candidates: headers.first_equal(F.col("header"), candidates))
-    return computed_once(files, "positions", found)
 
+def _piece_has(kind: str, position: Column) -> Column:
+    return F.exists("records", lambda record: _CELL_KINDS[kind](cell_at(record, position)))
 
-def typed_value(text: Column, kind: str) -> Column:
-    """A cell as a value of a declared type, null if it does not fit. Days need the column ``has_iso_days``."""
-    if kind == "date":
-        return cells.day_cell(text, F.col("has_iso_days"))
-    return {"string": F.lit, "bigint": cells.whole_number, "double": cells.number}[kind](text)
 
+def _file_key(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name not in ("body", "path", "size")]
 
-def records(files: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per record of parsed files, with ``record_no`` from 1, its raw ``cells`` and the kept columns."""
-    files = files.select(*keep, "lines")
-    kept = files.columns[:-1]
-    return files.select(*kept, F.posexplode("lines")).select(
-        *kept, (F.col("pos") + 1).cast("bigint").alias("record_no"), csv_text.split_cells(F.col("col")).alias("cells")
-    )
 
+def _split(stream: BinaryIO) -> Iterator[tuple]:
+    yield split_file(stream.read())
 
-@contextmanager
-def typed_files(files: DataFrame, keep: Sequence[str] = ()) -> Iterator[TypedFiles]:
-    """Type the records of files that have ``positions``, and hold the result as Parquet while a block runs.
 
-    Parsing is the costly step, so it happens once however many tables and reports follow. Each file
-    gives one extra row ahead of its records, which carries what is known about the file itself.
-    Records also get the file's columns named in ``keep``.
-    """
-    about_file = [name for name in files.columns if name not in (*FILE, *keep, "lines")]
-    blank_first = F.concat(F.array(F.lit("")), F.coalesce("lines", F.array()))
-    rows = records(
-        files.withColumns({"has_iso_days": has_iso_days(position("date")), "lines": blank_first}),
-        *FILE,
-        *keep,
-        *about_file,
-        "has_iso_days",
-        *(position(target).alias(target) for target in COLUMN_TYPES),
-    ).withColumns({target: csv_text.cell_at(F.col("cells"), F.col(target)) for target in COLUMN_TYPES})
-    is_file_row = F.col("record_no") == 1
-    rows = rows.select(
-        *FILE,
-        *keep,
-        *(F.when(is_file_row, F.col(name)).alias(name) for name in about_file),
-        (F.col("record_no") - 1).alias("record_no"),
-        *(typed_value(F.col(target), kind).alias(target) for target, kind in COLUMN_TYPES.items()),
-        F.when(is_file_row, "files").when(F.col("dataset").isin(*DATASETS), F.col("dataset")).alias("part"),
-    )
-    with scratch_folder(files.sparkSession) as scratch:
-        stored, part = write_table(rows, scratch, "records", "part"), F.col("part")
-        yield TypedFiles(
-            stored.where(part == "files").select(*FILE, *keep, *about_file),
-            {name: stored.where(part == name).drop("dataset", "part", *about_file) for name in DATASETS},
-        )
+def _inspect(stream: BinaryIO) -> Iterator[tuple]:
+    count = 0
+    for header, found in map(split_file, cut_file(stream, PIECE_BYTES)):
+        if header is None:
+            break
+        count += len(found)
+    yield header, header and count

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.cells import named_day
@@ -29,6 +29,18 @@ def views_by_age(content: DataFrame) -> DataFrame:
     return aged.where(F.col("age_days") >= 0).groupBy(*VIDEO, "age_days").agg(F.sum("views").alias("views"))
 
 
+def video_days(content: DataFrame, views: Column) -> DataFrame:
+    """One row per video and day with the aggregate ``views``, and the video's earliest ``published`` date."""
+    used = dated(having(content, "video_id", "views"))
+    releases = (
+        used.select(*VIDEO, "video_publish_time")
+        .distinct()
+        .groupBy(*VIDEO)
+        .agg(F.min(named_day(F.col("video_publish_time"))).alias("published"))
+    )
+    return used.groupBy(*VIDEO, "date").agg(views.alias("views")).join(releases, list(VIDEO), "left")
+
+
 def episode_catalog(content: DataFrame) -> DataFrame:
     """One row per video with the last title, publish date and length that any export gave it."""
     variants = (
@@ -63,12 +75,7 @@ def launch_decay_curve(content: DataFrame) -> DataFrame:
 
 def episode_scorecard(content: DataFrame) -> DataFrame:
     """Each video's views, first week and best day, with its rank and share within its channel."""
-    days = (
-        dated(having(content, "video_id", "views"))
-        .groupBy(*VIDEO, "date")
-        .agg(F.sum("views").alias("views"), F.min("published").alias("published"))
-        .withColumn("published", F.min("published").over(Window.partitionBy(*VIDEO)))
-    )
+    days = video_days(content, F.sum("views"))
     in_first_week = F.datediff("date", "published").between(0, FIRST_WEEK_DAYS - 1)
     videos = days.groupBy(*VIDEO, "published").agg(
         F.sum("views").alias("views"),

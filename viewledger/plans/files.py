@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions import cells, csv_text
 from viewledger.functions.measures import utc_day
-from viewledger.operators.csv_files import FILE, is_broken, is_csv, record_count, with_header
+from viewledger.operators.csv_files import FILE, column_has, inspected, is_broken, is_csv, per_file
 from viewledger.operators.ranking import with_previous
-from viewledger.operators.rows import for_each
+from viewledger.operators.rows import computed_once, for_each
 
 
 def file_state() -> Column:
-    """'broken', 'empty' or 'ready', for a parsed file."""
-    return F.when(is_broken(), "broken").when(record_count() == 0, "empty").otherwise("ready")
+    """'broken', 'empty' or 'ready', for a parsed or inspected file."""
+    return F.when(is_broken(), "broken").when(F.col("record_count") == 0, "empty").otherwise("ready")
 
 
 def for_every_dataset(channels: DataFrame, found: DataFrame) -> DataFrame:
@@ -24,48 +23,38 @@ def for_every_dataset(channels: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def dataset_availability(channels: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``state`` of each channel's five datasets among parsed files, and the size of the readable ones."""
-    found = files.select(
-        *FILE,
-        file_state().alias("state"),
-        F.array_size("header").alias("column_count"),
-        record_count().alias("record_count"),
+    """The ``state`` of each channel's five datasets among processed files, and the size of the readable ones."""
+    found = inspected(files).select(
+        *FILE, file_state().alias("state"), F.array_size("header").alias("column_count"), "record_count"
     )
     return for_every_dataset(channels, found).fillna({"state": "missing"})
 
 
-def column_types(files: DataFrame) -> DataFrame:
+def column_types(pieces: DataFrame) -> DataFrame:
     """One row per column of parsed files with its ``dtype``; a broken file gives one row without a position.
 
     The names are those that pandas would infer. As there, integers with gaps count as 'float64'.
     """
-    cell = F.col("cell")
-    return (
-        files.select(*FILE, "header", F.explode_outer("lines").alias("line"))
-        .select(*FILE, "header", csv_text.split_cells(F.col("line")).alias("cells"))
-        .select(*FILE, "cells", F.posexplode_outer("header").alias("index", "column_name"))
-        .withColumn("position", F.col("index") + 1)
-        .withColumn("cell", csv_text.cell_at(F.col("cells"), F.col("position")))
-        .groupBy(*FILE, "position", "column_name")
-        .agg(
-            F.max(
-                F.when(F.col("cells").isNull(), 2)
-                .when(cells.integer(cell).isNotNull(), 0)
-                .when(cell.isNull() | cells.number(cell).isNotNull(), 1)
-                .otherwise(2)
-            ).alias("widest")
+
+    def described(name: Column, index: Column) -> Column:
+        position = index + 1
+        dtype = (
+            F.when(F.col("record_count") == 0, "object")
+            .when(~column_has("non_integer", position), "int64")
+            .when(~column_has("text", position), "float64")
+            .otherwise("object")
         )
-        .withColumn("dtype", F.get(F.lit(["int64", "float64", "object"]), "widest"))
-        .drop("widest")
-    )
+        return F.struct(position.alias("position"), name.alias("column_name"), dtype.alias("dtype"))
+
+    files = computed_once(per_file(pieces), "columns", F.transform("header", described))
+    return files.select(*FILE, F.inline_outer("columns"))
 
 
 def export_schema_drift(exports: DataFrame) -> DataFrame:
     """Each readable snapshot whose header is not that of the one before it, with the names added and removed."""
     folder = ["channel_id", "folder"]
-    snapshots = with_header(exports.where(is_csv())).where(~is_broken())
     successive = with_previous(
-        snapshots.select(*folder, "file_name", "modified_at", "header"),
+        inspected(exports.where(is_csv())).where(~is_broken()).drop("record_count"),
         folder,
         utc_day("modified_at"),
         [F.col("modified_at").asc(), F.col("file_name").desc()],

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.countries import default_country_names
+from viewledger.operators.csv_files import parsed, per_file
 from viewledger.operators.rows import daily_totals, dated
 from viewledger.plans import (
     advice,
@@ -248,7 +249,8 @@ def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which column of each processed file the analysis takes for each logical column, and why."""
     tables = Tables(spark, folder)
     candidates = tables.rules().resolve
-    return resolution.resolution_report(resolution.resolved(tables.read("processed_files"), candidates), candidates)
+    processed = per_file(parsed(tables.read("processed_files")))
+    return resolution.resolution_report(resolution.resolved(processed, candidates), candidates)
 
 
 def export_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

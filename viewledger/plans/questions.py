@@ -18,10 +18,12 @@ TOP_N = 10
 UNKNOWN = "Unknown"
 
 
-def views_by(rows: DataFrame, label: str, by: Sequence[str] = (), limit: int | None = None) -> DataFrame:
-    """``total_views`` per label, ranked from the largest."""
-    totals = rows.groupBy(*by, label).agg(F.sum("views").alias("total_views"))
-    return ranked(totals, by, largest_first("total_views", label), limit).select(*by, "rank", label, "total_views")
+def group_summary(
+    rows: DataFrame, label: str, measure: str = "views", by: Sequence[str] = (), limit: int | None = None
+) -> DataFrame:
+    """A measure summed per label, ranked from the largest."""
+    totals = rows.groupBy(*by, label).agg(F.sum(measure).alias(measure))
+    return ranked(totals, by, largest_first(measure, label), limit).select(*by, "rank", label, measure)
 
 
 def top_video_rows(content: DataFrame, limit: int = TOP_N) -> DataFrame:
@@ -32,7 +34,7 @@ def top_video_rows(content: DataFrame, limit: int = TOP_N) -> DataFrame:
 
 def top_titles(content: DataFrame, by: Sequence[str] = (), limit: int = TOP_N) -> DataFrame:
     """The titles with the most playlist views."""
-    return views_by(content, "title", by, limit).withColumnRenamed("total_views", "playlist_views")
+    return group_summary(content, "title", "views", by, limit).withColumnRenamed("views", "playlist_views")
 
 
 def traffic_source_totals(traffic: DataFrame, by: Sequence[str] = (), merge_unknown: bool = False) -> DataFrame:
@@ -49,7 +51,7 @@ def top_countries(
 
 def audience_type_views(subscriptions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Views per subscription status."""
-    return views_by(subscriptions, "audience_type", by).withColumnRenamed("total_views", "views")
+    return group_summary(subscriptions, "audience_type", "views", by)
 
 
 def per_day(dates: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
@@ -78,4 +80,5 @@ def channel_answers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _with_unknown(rows: DataFrame, label: str, by: Sequence[str], limit: int | None, merge: bool) -> DataFrame:
     grouped = rows.fillna({label: UNKNOWN}) if merge else rows
-    return views_by(grouped, label, by, limit).fillna({label: UNKNOWN})
+    totals = group_summary(grouped, label, "views", by, limit)
+    return totals.withColumnRenamed("views", "total_views").fillna({label: UNKNOWN})

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions import cells, csv_text
-from viewledger.functions.headers import first_equal, first_overlapping, for_dataset, simplified
-from viewledger.operators.csv_files import FILE, is_broken, parsed
+from viewledger.functions.headers import first_equal, first_overlapping, for_dataset, simplified, simplified_name
+from viewledger.operators.csv_files import FILE, is_broken, is_numeric
 from viewledger.operators.rows import computed_once
 from viewledger.rules import Headers
 
@@ -19,8 +18,8 @@ from viewledger.rules import Headers
 FALLBACK_DATE_NAMES = ["dt", "timestamp"]
 
 
-def resolved(files: DataFrame, candidates: Headers) -> DataFrame:
-    """Parse processed files and add the ``positions`` of their dataset's targets."""
+def resolved(pieces: DataFrame, candidates: Headers) -> DataFrame:
+    """Add to parsed files the ``positions`` of their dataset's targets."""
     names = F.col("_names")
 
     def by_name(wanted: Column) -> Column:
@@ -28,11 +27,11 @@ def resolved(files: DataFrame, candidates: Headers) -> DataFrame:
 
     def find(target: Column, wanted: Column) -> Column:
         fallback = F.when(target == "date", by_name(F.lit(FALLBACK_DATE_NAMES))).otherwise(_by_cells(target))
-        return F.coalesce(csv_text.with_value(simplified(wanted), by_name), fallback)
+        return F.coalesce(by_name(wanted), fallback)
 
-    files = computed_once(parsed(files), "_names", simplified(F.col("header")))
-    positions = F.when(~is_broken(), F.transform_values(for_dataset(candidates, "array<string>"), find))
-    return computed_once(files, "positions", positions).drop("_names")
+    pieces = computed_once(pieces, "_names", simplified(F.col("header")))
+    positions = F.when(~is_broken(), F.transform_values(_wanted_names(candidates), find))
+    return computed_once(pieces, "positions", positions).drop("_names")
 
 
 def resolution_report(files: DataFrame, candidates: Headers) -> DataFrame:
@@ -41,10 +40,10 @@ def resolution_report(files: DataFrame, candidates: Headers) -> DataFrame:
     Content is usable with just its views, so its other targets never warn.
     """
     target, position = F.col("target"), F.col("position")
-    names, wanted = F.col("_names"), F.col("_wanted")
+    names, wanted = F.col("_names"), F.try_element_at(_wanted_names(candidates), target)
     method = (
         F.when(position.isNull(), "missing")
-        .when(first_equal(names, wanted).isNotNull(), "exact")
+        .when(F.arrays_overlap(names, wanted), "exact")
         .when(first_overlapping(names, wanted).isNotNull(), "partial")
         .otherwise("fallback")
     )
@@ -52,25 +51,30 @@ def resolution_report(files: DataFrame, candidates: Headers) -> DataFrame:
     return (
         files.withColumn("_names", simplified(F.col("header")))
         .select(*FILE, "header", "_names", F.explode("positions").alias("target", "position"))
-        .withColumn("_wanted", simplified(F.try_element_at(for_dataset(candidates, "array<string>"), target)))
         .select(*FILE, target, method.alias("method"), F.get("header", position - 1).alias("column_name"), position)
         .withColumn("warning", F.col("method").isin("fallback", "missing") & ~optional)
     )
 
 
+def _wanted_names(candidates: Headers) -> Column:
+    simple = {
+        dataset: {target: [simplified_name(name) for name in names] for target, names in targets.items()}
+        for dataset, targets in candidates.items()
+    }
+    return for_dataset(simple, "array<string>")
+
+
 def _by_cells(target: Column) -> Column:
     """The first text column for a label, and the first numeric column for a count that has a fallback."""
-    header, lines = F.col("header"), F.col("lines")
     is_gain = target == "subs_gained"
     wants_numbers = is_gain | ((F.col("dataset") == "subscriptions") & (target == "views"))
 
     def fits(position: Column) -> Column:
-        has_text = csv_text.any_cell(lines, position, lambda text: text.isNotNull() & cells.number(text).isNull())
-        is_numeric = (F.size(lines) > 0) & ~has_text
-        return (~is_gain | F.lower(F.get(header, position - 1)).contains("sub")) & (is_numeric == wants_numbers)
+        named_well = ~is_gain | F.lower(F.get("header", position - 1)).contains("sub")
+        return named_well & (is_numeric(position) == wants_numbers)
 
     first_fit = F.aggregate(
-        F.sequence(F.lit(1), F.size(header)),
+        F.sequence(F.lit(1), F.size("header")),
         F.lit(None).cast("int"),
         lambda found, position: F.coalesce(found, F.when(fits(position), position)),
     )

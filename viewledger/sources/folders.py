@@ -1,11 +1,11 @@
 """The channels' raw and processed CSV files as DataFrames, one row per file.
 
-A location is either a tree of real files,
+A location is either a tree of real files, which are known by ``path`` and ``size``,
 
     <raw>/<channel_id>/<export folder>/<file>
     <processed>/<channel_id>/<dataset>.csv
 
-or, if it ends in ``.parquet``, a table into which such files have been packed.
+or, if it ends in ``.parquet``, a table into which such files have been packed, each with its ``body``.
 
 Trees are listed, read and written by tasks, through Arrow's file systems. Spark's own file source
 would not do: it hides empty files, which are broken exports that have to be reported, it cannot read
@@ -14,27 +14,36 @@ only the files that a join has chosen, and its writer cannot replace one named f
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from viewledger.datasets import DATASETS
 from viewledger.operators.rows import literal_rows
+from viewledger.session import task_count
 from viewledger.sources.storage import exists, materialize, qualified, read_table
 from viewledger.sources.tables import SCHEMAS
 
-_ENTRY = "path string, is_file boolean, modified_micros bigint"
-_BATCH_BYTES = 32 << 20
+_ENTRY = "path string, is_file boolean, size bigint, modified_micros bigint"
+
+# A task hands on its results whenever it has read this much, so its memory does not grow with its input.
+_BATCH_BYTES = 1 << 20
+
 _FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def read_raw(spark: SparkSession, location: str) -> DataFrame:
-    """All raw files: ``channel_id``, ``folder``, ``file_name``, ``modified_at``, and ``body`` or ``path``."""
+    """All raw files, by ``channel_id``, ``folder`` and ``file_name``, with ``modified_at``."""
     if _is_packed(location):
         return read_table(spark, location, SCHEMAS["export_files"])
     return _channel_files(spark, location, depth=2).select(
@@ -43,43 +52,73 @@ def read_raw(spark: SparkSession, location: str) -> DataFrame:
         _path_part(-1).alias("file_name"),
         F.timestamp_micros("modified_micros").alias("modified_at"),
         "path",
+        "size",
     )
 
 
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
-    """All processed files: ``channel_id``, ``dataset``, and ``body`` or ``path``."""
+    """All processed files, by ``channel_id`` and ``dataset``."""
     if _is_packed(location):
         return read_table(spark, location, SCHEMAS["processed_files"])
     return (
         _channel_files(spark, location, depth=1)
         .where(_path_part(-1).isin([f"{dataset}.csv" for dataset in DATASETS]))
-        .select("channel_id", F.substring_index(_path_part(-1), ".", 1).alias("dataset"), "path")
+        .select("channel_id", F.substring_index(_path_part(-1), ".", 1).alias("dataset"), "path", "size")
     )
 
 
-def write_processed(files: DataFrame, location: str) -> int:
-    """Write each ``body`` as its channel's file for its ``dataset``, and leave all other files as they are."""
-    return write_files(files, location, F.format_string("%d/%s.csv", "channel_id", "dataset"))
+def file_size(files: DataFrame) -> Column:
+    """The size of each of these files in bytes."""
+    return F.col("size") if "size" in files.columns else F.octet_length("body")
+
+
+def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each file's body or path with the rows, of the given schema, that ``read`` makes of its content."""
+    content = "body" if "body" in files.columns else "path"
+    kept, added = files.drop(content, "size").schema, StructType.fromDDL(schema)
+    types, names = to_arrow_schema(added).types, kept.names + added.names
+
+    def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        indices, *columns = zip(*rows)
+        return pa.record_batch([*batch.drop_columns(content).take(indices).columns, *map(pa.array, columns, types)], names)
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, unsent_bytes = [], 0
+            for index, value in enumerate(batch[content]):
+                with io.BytesIO(value.as_buffer()) if content == "body" else _open(value.as_py()) as stream:
+                    for row in read(stream):
+                        rows.append((index, *row))
+                        unsent_bytes += stream.tell()
+                        if unsent_bytes >= _BATCH_BYTES:
+                            yield as_batch(batch, rows)
+                            rows, unsent_bytes = [], 0
+            if rows:
+                yield as_batch(batch, rows)
 
+    return files.drop("size").mapInArrow(read_all, StructType(kept.fields + added.fields))
 
-def with_bodies(files: DataFrame) -> DataFrame:
-    """Read the files that are so far known only by ``path``. The body of one that is not UTF-8 is null."""
-    if "body" in files.columns:
-        return files
-    loaded = files.mapInArrow(_read_files, files.withColumn("body", F.lit(b"")).schema)
-    return loaded.withColumn("body", F.try_validate_utf8(F.col("body").cast("string"))).drop("path")
 
+def write_processed(pieces: DataFrame, location: str) -> int:
+    """Write each channel's file for each ``dataset`` that is given, and leave all other files as they are."""
+    return write_files(pieces, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
 
-def write_files(files: DataFrame, location: str, name: Column) -> int:
-    """Write each row's ``body`` to ``<location>/<name>`` and return the number of files.
+
+def write_files(texts: DataFrame, location: str, name: Column, piece: Column | int = 0) -> int:
+    """Write each row's ``body`` to ``<location>/<name>``, pieces of one file in order; return the number of files.
 
     A file is written beside its place and then moved there. Readers see the old text or the new,
     never a part, and a task that runs twice just writes the same text again.
     """
     if _is_packed(location):
         raise ValueError(f"{location} is a packed table; files are written to a folder")
-    path = F.concat(F.lit(qualified(files.sparkSession, location) + "/"), name)
-    written = files.select(path.alias("path"), "body").mapInArrow(_write_files, "files bigint")
+    path = F.concat(F.lit(qualified(texts.sparkSession, location) + "/"), name)
+    written = (
+        texts.select(path.alias("path"), F.lit(piece).alias("piece"), "body")
+        .repartition("path")
+        .sortWithinPartitions("path", "piece")
+        .mapInArrow(_write_files, "files bigint")
+    )
     return written.agg(F.sum("files")).first()[0] or 0
 
 
@@ -98,10 +137,9 @@ def _channel_files(spark: SparkSession, location: str, depth: int) -> DataFrame:
     """
     if not exists(spark, location):
         raise FileNotFoundError(f"there is no folder {location}")
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def entries(folders: DataFrame) -> DataFrame:
-        return folders.select("path").mapInArrow(_list_folders, _ENTRY).repartition(tasks, "path")
+        return folders.select("path").mapInArrow(_list_folders, _ENTRY).repartition(task_count(spark), "path")
 
     is_id = _path_part(-1) == _path_part(-1).try_cast("bigint").cast("string")
     level = entries(literal_rows(spark, [[qualified(spark, location)]], "path string")).where(is_id)
@@ -112,43 +150,41 @@ def _channel_files(spark: SparkSession, location: str, depth: int) -> DataFrame:
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        rows = []
         for folder in batch["path"].to_pylist():
             filesystem, path = _locate(folder)
-            entries = filesystem.get_file_info(fs.FileSelector(path))
-            if entries:
-                yield pa.record_batch(
-                    {
-                        "path": [f"{folder}/{entry.base_name}" for entry in entries],
-                        "is_file": [entry.is_file for entry in entries],
-                        "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                    }
-                )
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bodies, size = [], 0
-        for done, location in enumerate(batch["path"].to_pylist(), start=1):
-            filesystem, path = _locate(location)
-            with filesystem.open_input_stream(path, compression=None) as stream:
-                bodies.append(stream.read())
-            size += len(bodies[-1])
-            if size >= _BATCH_BYTES or done == len(batch):
-                yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.binary()))
-                bodies, size = [], 0
+            rows += (
+                {
+                    "path": f"{folder}/{entry.base_name}",
+                    "is_file": entry.is_file,
+                    "size": entry.size or 0,
+                    "modified_micros": (entry.mtime_ns or 0) // 1000,
+                }
+                for entry in filesystem.get_file_info(fs.FileSelector(path))
+            )
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for location, body in zip(batch["path"].to_pylist(), batch["body"]):
-            filesystem, path = _locate(location)
-            folder = path.rpartition("/")[0]
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-            filesystem.create_dir(folder)
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
+    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["body"]))
+    written = 0
+    for location, of_file in groupby(pieces, key=lambda piece: piece[0]):
+        filesystem, path = _locate(location)
+        folder = path.rpartition("/")[0]
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+        filesystem.create_dir(folder)
+        with filesystem.open_output_stream(unfinished, compression=None) as stream:
+            for _, body in of_file:
                 stream.write(body.as_buffer())
-            filesystem.move(unfinished, path)
-        yield pa.record_batch({"files": [len(batch)]})
+        filesystem.move(unfinished, path)
+        written += 1
+    yield pa.record_batch({"files": [written]})
+
+
+def _open(location: str) -> BinaryIO:
+    filesystem, path = _locate(location)
+    return io.BufferedReader(filesystem.open_input_file(path))
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,40 +15,76 @@ from viewledger.sources.storage import child, exists, read_table, touch, write_t
 PARTITION = "part"
 
 
-class StoredTable:
+class Layout(NamedTuple):
     """``partition`` computes a number from a row's key. It must have few values, such as months.
 
+    In a ``scattered`` layout every task has rows for every partition, so they are gathered before a
+    write. Otherwise a change touches few partitions, and that shuffle is saved.
+    """
+
+    partition: Column
+    scattered: bool = False
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which there are rows."""
+        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
+
+
+def month_number(day: Column | str) -> Column:
+    """A day's month as a number, such as 202403."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_month(day: Column | str) -> Layout:
+    """The layout for tables by day."""
+    return Layout(month_number(day))
+
+
+def by_channel(buckets: int) -> Layout:
+    """The layout for tables by channel. The number of buckets must stay the same for a table's life."""
+    return Layout(F.pmod(F.xxhash64("channel_id"), F.lit(buckets)).cast("int"), scattered=True)
+
+
+class StoredTable:
+    """A table with one current row per key. There must be only one writer at a time.
+
     Spark replaces a partition by removing it and then moving the new files in, so a stop in between
     would lose rows that no input can bring back. Merged rows are therefore written to ``_staged``
     first and copied from there; the next use of the table finishes a copy that was cut short.
-    There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, partition: Column):
+    def __init__(self, spark: SparkSession, location: str, schema: str, layout: Layout):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
-        self.partition = partition
+        self.layout = layout
         self._staged = child(location, "_staged", "rows")
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing was ever written."""
         self._publish_staged()
-        return _read(self.spark, self.location, self.schema, partitions).select(*self.schema.names)
+        return _read(self.spark, self.location, self.schema, partitions)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which there are rows. For rows that can be computed again after a stop."""
-        _replace(rows.select(*self.schema.names, self.partition.alias(PARTITION)), self.location, PARTITION)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-        """Replace the touched partitions with ``combine(their rows, changes)``, all or none, and return them."""
-        with cached(changes):
-            touched = partitions_of(changes, self.partition)
-            if touched:
-                merged = combine(self.read(touched), changes).select(*self.schema.names)
-                write_table(merged, self.location, "_staged/rows")
-                touch(self.spark, child(self._staged, "_COMPLETE"))
-                self._publish_staged()
+        _replace(rows.select(*self.schema.names), self.location, self.layout)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], all_or_none: bool = False
+    ) -> list[int]:
+        """Replace the touched partitions with ``combine(their rows, changes)``, and return them.
+
+        If they are all new there is nothing to lose, and they are written without staging. A stop may
+        then leave only some of them, unless ``all_or_none`` is set.
+        """
+        touched = self.layout.partitions_of(changes)
+        merged = combine(self.read(touched), changes).select(*self.schema.names)
+        if any(all_or_none or exists(self.spark, child(self.location, f"{PARTITION}={part}")) for part in touched):
+            write_table(merged, self.location, "_staged/rows")
+            touch(self.spark, child(self._staged, "_COMPLETE"))
+            self._publish_staged()
+        elif touched:
+            self.replace_partitions(merged)
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[int]:
@@ -68,65 +104,39 @@ class StoredTable:
 class BatchLog:
     """Rows that are only ever added, kept by partition and ``batch``. A batch written again replaces itself."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition: Column):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, layout: Layout):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.partition = partition
+        self.layout = layout
 
     def read(self, partitions: Sequence[int]) -> DataFrame:
         """The rows of some partitions, with their ``batch``."""
-        schema = StructType([*self.schema.fields]).add("batch", "long")
-        return _read(self.spark, self.location, schema, partitions).select(*schema.names)
+        return _read(self.spark, self.location, StructType([*self.schema.fields]).add("batch", "long"), partitions)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows."""
-        stamped = rows.select(*self.schema.names, self.partition.alias(PARTITION), F.lit(batch).alias("batch"))
-        _replace(stamped, self.location, PARTITION, "batch")
+        _replace(rows.select(*self.schema.names, F.lit(batch).alias("batch")), self.location, self.layout, "batch")
 
     def add_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct rows that no earlier batch had, null counting as equal to null."""
-        touched = partitions_of(rows, self.partition)
+        touched = self.layout.partitions_of(rows)
         new = rows.select(*self.schema.names).distinct().alias("new")
         seen = self.read(touched).where(F.col("batch") < batch).alias("seen")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in self.schema.names]
-        self.add(new.join(seen, same, "left_anti"), batch)
+        same = [F.expr(f"new.{name} <=> seen.{name}") for name in self.schema.names]
+        self.add(new.join(seen.hint("merge"), same, "left_anti"), batch)
         return self.read(touched).where(F.col("batch") == batch).drop("batch")
 
 
-def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
-    """The partitions in which there are rows."""
-    return sorted(row[0] for row in rows.select(partition).distinct().collect())
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a block uses them more than once. Lost ones are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def month_number(day: Column | str) -> Column:
-    """A partition for tables by day: the month as a number, such as 202403."""
-    return F.year(day) * 100 + F.month(day)
-
-
-def channel_bucket(buckets: int) -> Column:
-    """A partition for tables by channel. The number of buckets must stay the same for a table's life."""
-    return F.pmod(F.xxhash64("channel_id"), F.lit(buckets)).cast("int")
-
-
 def _read(spark: SparkSession, location: str, schema: StructType, partitions: Sequence[int] | None) -> DataFrame:
     if not exists(spark, location):
         return spark.createDataFrame([], schema).limit(0)
     rows = read_table(spark, location, StructType([*schema.fields]).add(PARTITION, "integer"))
-    return rows if partitions is None else rows.where(F.col(PARTITION).isin(list(partitions)))
+    return (rows if partitions is None else rows.where(F.col(PARTITION).isin(list(partitions)))).drop(PARTITION)
 
 
-def _replace(rows: DataFrame, location: str, *partition_by: str) -> None:
+def _replace(rows: DataFrame, location: str, layout: Layout, *within: str) -> None:
     """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
-    writer = rows.hint("rebalance", PARTITION).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, "overwrite", list(partition_by))
+    rows = rows.withColumn(PARTITION, layout.partition)
+    writer = (rows.hint("rebalance", PARTITION) if layout.scattered else rows).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite", [PARTITION, *within])

@@ -61,6 +61,14 @@ def as_delivered(rows: DataFrame) -> DataFrame:
     return rows.drop("date", "published", "avg_view_duration", "subs_gained")
 
 
+def read_lookup(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A lookup that is kept on its own, as Parquet or as a ``.csv`` whose header lists the declared columns."""
+    if not location.endswith(".csv"):
+        return read_table(spark, location, SCHEMAS[name])
+    options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(escape_glob(location), SCHEMAS[name], **options)
+
+
 class Tables:
     """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
 

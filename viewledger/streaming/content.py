@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total, utc_day
 from viewledger.operators.rows import having, stack
-from viewledger.sources.stored import StoredTable, channel_bucket, month_number
+from viewledger.sources.storage import cached
+from viewledger.sources.stored import StoredTable, by_channel, by_month
 from viewledger.sources.tables import Tables, as_delivered
 from viewledger.streaming.job import Options, StreamJob
 
@@ -27,15 +28,15 @@ class ContentKpis(StreamJob):
         """One row per channel; ``batch`` is the last batch that was added to it."""
         sums = ", ".join(f"{name} bigint" for name in _SUMS)
         schema = f"channel_id bigint, {sums}, avg_view_duration_sec double, batch bigint"
-        return self._table("kpis", schema, channel_bucket(self.buckets))
+        return self._table("kpis", schema, by_channel(self.buckets))
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return as_delivered(tables.daily_stream("content", options))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        new_rows = self._log("seen_rows", rows, month_number(utc_day("exported_at"))).add_unseen(rows, batch)
+        new_rows = self._log("seen_rows", rows, by_month(utc_day("exported_at"))).add_unseen(rows, batch)
         videos = having(new_rows, "video_id").select("channel_id", "video_id")
-        new_videos = self._log("seen_videos", videos, channel_bucket(self.buckets)).add_unseen(videos, batch)
+        new_videos = self._log("seen_videos", videos, by_channel(self.buckets)).add_unseen(videos, batch)
         increments = stack(
             [
                 new_rows.select(
@@ -49,7 +50,8 @@ class ContentKpis(StreamJob):
                 new_videos.select("channel_id", F.lit(1).alias("total_videos")),
             ]
         )
-        self.kpis.merge(_summed(increments.withColumn("batch", F.lit(batch).cast("bigint"))), _added_once)
+        with cached(_summed(increments.withColumn("batch", F.lit(batch).cast("bigint")))) as per_channel:
+            self.kpis.merge(per_channel, _added_once)
 
     def current(self) -> DataFrame:
         return self.kpis.read().select("channel_id", *_PUBLISHED_SUMS, "avg_view_duration_sec")

@@ -12,7 +12,7 @@ from viewledger.jobs.notices import log
 from viewledger.operators.rows import dated, having
 from viewledger.plans.charts import MOVING_AVERAGE_DAYS
 from viewledger.sources.storage import write_table
-from viewledger.sources.stored import StoredTable, month_number
+from viewledger.sources.stored import StoredTable, by_month
 from viewledger.sources.tables import Tables, as_delivered
 from viewledger.streaming.job import Options, StreamJob
 
@@ -26,7 +26,7 @@ class CurrentDates(StreamJob):
     def dates(self) -> StoredTable:
         """One row per channel and day."""
         schema = "channel_id bigint, date date, views bigint, subs_gained double, exported_at timestamp"
-        return self._table("dates", schema, month_number("date"))
+        return self._table("dates", schema, by_month("date"))
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return tables.daily_stream("dates", options)
@@ -52,13 +52,13 @@ class MovingAverage(StreamJob):
     def figures(self) -> StoredTable:
         """The current views of each channel and day."""
         schema = "channel_id bigint, date date, views bigint, exported_at timestamp"
-        return self._table("figures", schema, month_number("date"))
+        return self._table("figures", schema, by_month("date"))
 
     @property
     def windows(self) -> StoredTable:
         """One row per channel and window that holds any figure."""
         schema = "channel_id bigint, window_end date, days int, mean_views double, peak_views bigint, peak_date date"
-        return self._table("windows", schema, month_number("window_end"))
+        return self._table("windows", schema, by_month("window_end"))
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return dated(having(tables.daily_stream("dates", options), "views")).select(*self.figures.schema.names)
@@ -70,7 +70,7 @@ class MovingAverage(StreamJob):
         windows = (
             self.figures.read(_with_neighbours(affected, -1))
             .withColumn("window_end", F.explode(ends))
-            .where(self.windows.partition.isin(affected))
+            .where(self.windows.layout.partition.isin(affected))
             .groupBy("channel_id", "window_end")
             .agg(F.count("*").cast("int").alias("days"), F.avg("views").alias("mean_views"), peak("views").alias("peak"))
             .withColumns({"peak_views": F.col("peak.value"), "peak_date": F.col("peak.date")})

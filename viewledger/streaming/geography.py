@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, total, total_if, week_of
 from viewledger.operators.rows import dated, having
-from viewledger.sources.stored import StoredTable
+from viewledger.sources.stored import Layout, StoredTable
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
 
@@ -21,7 +21,7 @@ class WeeklyCountryViews(StreamJob):
     def weeks(self) -> StoredTable:
         """One row per week and country; ``late_views`` came more than a week after their day."""
         schema = "week_start date, country string, row_count bigint, views bigint, late_views bigint"
-        return self._table("weeks", schema, F.year("week_start"))
+        return self._table("weeks", schema, Layout(F.year("week_start")))
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         late = delivery_delay("date", "exported_at") > ON_TIME_DAYS

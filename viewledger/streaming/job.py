@@ -12,11 +12,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.sources.storage import child
-from viewledger.sources.stored import BatchLog, StoredTable, cached
+from viewledger.sources.storage import cached, child
+from viewledger.sources.stored import BatchLog, Layout, StoredTable
 from viewledger.sources.tables import Tables
 
 Options = Mapping[str, str] | None
@@ -59,7 +59,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.location, "checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._apply_cached)
+            .foreachBatch(self.apply if self.output_mode == "append" else self._apply_cached)
             .start()
         )
 
@@ -68,12 +68,13 @@ class StreamJob(ABC):
         self.start(tables, options).awaitTermination()
         return self.current()
 
-    def _table(self, name: str, schema: str, partition: Column) -> StoredTable:
-        return StoredTable(self.spark, child(self.location, name), schema, partition)
+    def _table(self, name: str, schema: str, layout: Layout) -> StoredTable:
+        return StoredTable(self.spark, child(self.location, name), schema, layout)
 
-    def _log(self, name: str, rows: DataFrame, partition: Column) -> BatchLog:
-        return BatchLog(self.spark, child(self.location, name), rows.schema, partition)
+    def _log(self, name: str, rows: DataFrame, layout: Layout) -> BatchLog:
+        return BatchLog(self.spark, child(self.location, name), rows.schema, layout)
 
     def _apply_cached(self, rows: DataFrame, batch: int) -> None:
+        """Each use of a stateful batch would load and update the state again. Plain rows are cheaper to read twice."""
         with cached(rows):
             self.apply(rows, batch)

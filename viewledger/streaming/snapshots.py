@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import is_broken, is_csv, parsed, record_count
-from viewledger.sources.stored import StoredTable, channel_bucket
+from viewledger.operators.csv_files import inspected, is_broken, is_csv
+from viewledger.sources.stored import StoredTable, by_channel
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
 
@@ -29,15 +29,15 @@ class CurrentSnapshots(StreamJob):
             "snapshots",
             "channel_id bigint, folder string, files_seen bigint, file_name string, modified_at timestamp, "
             "status string, row_count bigint, broken_files bigint",
-            channel_bucket(self.buckets),
+            by_channel(self.buckets),
         )
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         newest_first = F.struct(
-            -F.unix_micros("modified_at"), "file_name", "modified_at", record_count().alias("row_count")
+            -F.unix_micros("modified_at"), "file_name", "modified_at", F.col("record_count").alias("row_count")
         )
         return (
-            parsed(tables.stream("export_files", options).where(is_csv()))
+            inspected(tables.stream("export_files", options).where(is_csv()))
             .groupBy(*_FOLDER)
             .agg(
                 F.count("*").alias("files_seen"),

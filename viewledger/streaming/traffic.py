@@ -11,7 +11,7 @@ from viewledger.functions.measures import total, total_if
 from viewledger.operators.nearby import with_nearby_max
 from viewledger.operators.rows import dated, having, stack
 from viewledger.plans.traffic import traffic_leaders
-from viewledger.sources.stored import StoredTable, channel_bucket, month_number, partitions_of
+from viewledger.sources.stored import Layout, StoredTable, by_channel, by_month, month_number
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
 
@@ -31,13 +31,13 @@ class TrafficLeaders(StreamJob):
     def totals(self) -> StoredTable:
         """One row per channel and source."""
         schema = "channel_id bigint, traffic_source string, row_count bigint, views bigint"
-        return self._table("source_totals", schema, channel_bucket(self.buckets))
+        return self._table("source_totals", schema, by_channel(self.buckets))
 
     @property
     def leaders(self) -> StoredTable:
         """One row per channel."""
         schema = "channel_id bigint, leader string, leader_views bigint, sources bigint, total_views bigint, share double"
-        return self._table("leaders", schema, channel_bucket(self.buckets))
+        return self._table("leaders", schema, by_channel(self.buckets))
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return (
@@ -65,7 +65,7 @@ class TrafficDailyCheck(StreamJob):
     def checks(self) -> StoredTable:
         """One row per channel and month, such as 202403."""
         counts = ", ".join(f"{name} bigint" for name in _CHECK_COUNTS)
-        return self._table("checks", f"channel_id bigint, month int, {counts}", F.col("month"))
+        return self._table("checks", f"channel_id bigint, month int, {counts}", Layout(F.col("month")))
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return stack(
@@ -76,9 +76,9 @@ class TrafficDailyCheck(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrivals = self._log("arrivals", rows, month_number("date"))
+        arrivals = self._log("arrivals", rows, by_month("date"))
         arrivals.add(rows, batch)
-        self.checks.replace_partitions(_monthly_checks(arrivals.read(partitions_of(rows, arrivals.partition))))
+        self.checks.replace_partitions(_monthly_checks(arrivals.read(arrivals.layout.partitions_of(rows))))
 
     def current(self) -> DataFrame:
         return self.checks.read().groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _CHECK_COUNTS))
