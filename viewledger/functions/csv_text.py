@@ -24,7 +24,8 @@ _WELL_QUOTED = re.compile(r'[^"]*+(?:(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n])[^"]*+
 def split_file(content: bytes) -> tuple[list[str], list[list[str]]] | tuple[None, None]:
     """A file's header and records without its empty lines, or None twice if it is broken.
 
-    It is broken if it is not UTF-8 or has no header, an unclosed or misplaced quote, or a record longer than the header.
+    A broken file is not UTF-8, or has no header, an unclosed or misplaced quote, or a record that is
+    longer than its header.
     """
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     try:

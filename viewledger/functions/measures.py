@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Exports come weekly, so a row is late when it arrives more than this many days after its day.
@@ -78,9 +78,10 @@ def peak(value: str, day: str = "date") -> Column:
     return F.max(best)
 
 
-def leader(label: str, value: str = "views") -> Column:
+def leader(label: str, value: str = "views", over: WindowSpec | None = None) -> Column:
     """Aggregate: the label of the row with the largest value, the smallest label among equals."""
-    return F.min(F.struct(-F.col(value), label))[label]
+    first = F.min(F.struct(-F.col(value), label))
+    return (first if over is None else first.over(over))[label]
 
 
 def _column(value: Column | str) -> Column:

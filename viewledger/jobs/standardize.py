@@ -51,7 +51,8 @@ def _standardized(files: DataFrame, synonyms: Headers) -> DataFrame:
     )
     date_at, gain_at = F.col("date_at"), F.col("gain_at")
     cleaned = F.array_compact(F.transform("records", lambda record: _cleaned(record, date_at, gain_at)))
-    pieces = computed_once(with_day_form(pieces, date_at), "records", F.when(is_dates, cleaned).otherwise(F.col("records")))
+    records = F.when(is_dates, cleaned).otherwise(F.col("records"))
+    pieces = computed_once(with_day_form(pieces, date_at), "records", records)
     gain = F.aggregate("records", F.lit(0.0), lambda so_far, record: so_far + cell_at(record, gain_at).cast("double"))
     return pieces.select(
         *FILE,
@@ -74,7 +75,8 @@ def _renamed(pieces: DataFrame, synonyms: Headers) -> DataFrame:
     }
     names = F.transform("header", lambda name: F.coalesce(F.try_element_at(for_dataset(targets, "string"), name), name))
     header = F.array_distinct("_names")
-    pieces = computed_once(pieces, "_names", names).withColumns({"header": header, "renamed": header != F.col("header")})
+    pieces = computed_once(pieces, "_names", names)
+    pieces = pieces.withColumns({"header": header, "renamed": header != F.col("header")})
 
     def merged(record: Column) -> Column:
         def first_filled(name: Column) -> Column:

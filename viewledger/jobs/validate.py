@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
@@ -29,11 +29,9 @@ def register_datasets(channels: DataFrame, processed: str) -> DataFrame:
     ``SELECT cells['Views'] FROM processed_traffic``.
     """
     files = read_processed(channels.sparkSession, processed)
-    rows = (
-        records(parsed(files), "dataset", "channel_id", "header")
-        .select("dataset", "channel_id", "record_no", named_cells(F.col("header"), F.col("cells")).alias("cells"))
-        .join(channels, "channel_id", "left_semi")
-    )
+    pieces = parsed(files).join(channels, "channel_id", "left_semi")
+    by_name = named_cells(F.col("header"), F.col("cells"))
+    rows = records(pieces, "dataset", "channel_id", "header").withColumn("cells", by_name).drop("header")
     for dataset in DATASETS:
         rows.where(F.col("dataset") == dataset).drop("dataset").createOrReplaceTempView(f"processed_{dataset}")
     return dataset_availability(channels, files)
@@ -50,11 +48,12 @@ def clean_dates(spark: SparkSession, processed: str, output: str) -> DataFrame:
     lower_names = F.transform("header", lambda name: F.lower(name))
     pieces = having(computed_once(pieces, "date_at", first_equal(lower_names, F.lit(DATE_NAMES))), "date_at")
     rows = (
-        records(with_day_form(pieces, date_at), "channel_id", "header", "date_at", "has_iso_days")
+        records(with_day_form(pieces, date_at), "channel_id", "piece", "header", "date_at", "has_iso_days")
         .withColumn("raw_date", cell_at(F.col("cells"), date_at))
         .withColumn("date", typed_value(F.col("raw_date"), "date"))
         .select(
             "channel_id",
+            "piece",
             "record_no",
             "raw_date",
             F.when(day.isNull(), "rejected").when(F.col("has_iso_days"), "iso").otherwise("named").alias("form"),
@@ -64,10 +63,9 @@ def clean_dates(spark: SparkSession, processed: str, output: str) -> DataFrame:
         )
     )
     stored = write_table(rows, output, "date_records", "outcome")
-    rejected = stored.where(F.col("outcome") == "rejected").groupBy("channel_id").count()
-    return stored.join(rejected, "channel_id", "left").select(
-        "channel_id", "record_no", "raw_date", "form", "date", F.zeroifnull("count").alias("rejected_in_file")
-    )
+    rejected_in_file = F.sum(F.count_if(F.col("outcome") == "rejected")).over(Window.partitionBy("channel_id"))
+    per_piece = stored.groupBy("channel_id", "piece").agg(rejected_in_file.alias("rejected_in_file"))
+    return stored.join(per_piece, ["channel_id", "piece"], "left").drop("piece", "cells", "outcome")
 
 
 def check_daily_rows(daily: Mapping[str, DataFrame], quarantine: str) -> DataFrame:

@@ -38,10 +38,10 @@ def expected_daily_views(dates: DataFrame, max_matrix_days: int = MAX_MATRIX_DAY
     )
     rows = channels.select("channel_id", "mean_log", F.inline("days"))
     one_row_per_day = _day_effects(channels, rows, max_matrix_days)
-    fitted = F.col("mean_log") + F.col("effect") - F.avg("effect").over(Window.partitionBy("channel_id"))
+    expected = F.exp(F.col("mean_log") + F.col("effect") - F.avg("effect").over(Window.partitionBy("channel_id")))
     return (
         rows.join(F.broadcast(one_row_per_day), "day")
-        .select("channel_id", F.date_from_unix_date("day").alias("date"), "views", F.exp(fitted).alias("expected_views"))
+        .select("channel_id", F.date_from_unix_date("day").alias("date"), "views", expected.alias("expected_views"))
         .withColumn("lift", F.col("views") / F.col("expected_views"))
     )
 
@@ -84,7 +84,9 @@ def _summed_channel_means(channels: DataFrame, days: np.ndarray, effects: np.nda
     return total
 
 
-def _conjugate_gradients(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """Solve ``apply(x) = target`` until no day's mean residual, its residual over its count, is of any size."""
     solution, residual = np.zeros(len(target)), target.copy()
     direction = residual / counts

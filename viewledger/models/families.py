@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total
 from viewledger.operators.components import MAX_EDGES_PER_TASK, connected_components
+from viewledger.operators.joins import salted_join
 from viewledger.plans.episodes import VIDEO
 from viewledger.sources.storage import materialize
 
@@ -23,7 +24,7 @@ def video_title_families(content: DataFrame, max_edges: int = MAX_EDGES_PER_TASK
     )
     titled = namings.where(F.col("title") != "")
     shared = titled.groupBy(*title).agg(F.min("video_id").alias("a"), F.count("*").alias("videos")).where("videos > 1")
-    links = titled.join(shared, title).withColumnRenamed("video_id", "b").where(F.col("a") != F.col("b"))
+    links = salted_join(titled, shared, title, spread="video_id").withColumnRenamed("video_id", "b").where("a != b")
     components = connected_components(links, "channel_id", max_edges).withColumnRenamed("node", "video_id")
     videos = materialize(
         namings.groupBy(*VIDEO)
@@ -34,4 +35,5 @@ def video_title_families(content: DataFrame, max_edges: int = MAX_EDGES_PER_TASK
     families = videos.groupBy(*family).agg(
         F.min("video_id").alias("family_id"), F.count("*").alias("family_size"), F.sum("views").alias("family_views")
     )
-    return videos.join(families, family).select(*VIDEO, "family_id", "family_size", "family_views")
+    members = salted_join(videos, families, family, spread="video_id")
+    return members.select(*VIDEO, "family_id", "family_size", "family_views")

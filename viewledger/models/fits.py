@@ -41,7 +41,9 @@ def view_factors(dates: DataFrame, content: DataFrame) -> DataFrame:
         "release_day": F.col("released").isNotNull(),
     }
     measured = finite(F.col("impressions_ctr")).isNotNull() & finite(F.col("average_percentage_viewed")).isNotNull()
-    days = dated(dates.where((F.col("views") > 0) & measured)).join(release_days(content), ["channel_id", "date"], "left")
+    # With a shuffle of their own on both sides, adaptive execution can split a day that has very many rows.
+    releases = release_days(content).hint("rebalance")
+    days = dated(dates.where((F.col("views") > 0) & measured)).join(releases, ["channel_id", "date"], "left")
     coefficients, observations = fit_within(days, "channel_id", list(features.values()), F.log("views"))
     fitted = zip(features, coefficients or [None] * len(features))
     return literal_rows(dates.sparkSession, fitted, "feature string, coefficient double").select(

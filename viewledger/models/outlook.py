@@ -10,10 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.measures import latest, total_if
+from viewledger.functions.measures import total_if
 from viewledger.models.holdout import last_day
 from viewledger.operators.regression import ridge_fit
-from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO, video_days
+from viewledger.operators.rows import daily_figures, having
+from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO, first_releases
 from viewledger.sources.storage import materialize
 
 OBSERVED_DAYS = 28
@@ -42,8 +43,10 @@ def _first_weeks(content: DataFrame) -> DataFrame:
     centered = log_ages - log_ages.mean()
     slope_weights = F.lit((centered / (centered @ centered)).tolist())
     age = F.datediff("date", "published")
+    used = having(content, "video_id").where(F.col("views") >= 0)
     return (
-        video_days(content.where(F.col("views") >= 0), latest("views"))
+        daily_figures(used, VIDEO)
+        .join(first_releases(used), list(VIDEO), "left")
         .groupBy(*VIDEO, "published")
         .agg(
             F.max("date").alias("last_day"),

@@ -12,6 +12,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.measures import leader
+from viewledger.operators.joins import salted_join
 from viewledger.operators.ranking import largest_first
 from viewledger.operators.rows import having
 from viewledger.sources.storage import materialize
@@ -21,6 +23,9 @@ SEGMENTS = 4
 # The search ends when at most this share of the channels has a nearer mean than its own.
 UNSETTLED_SHARE = 0.005
 
+# Means that take up more than this are joined with a shuffle instead of being broadcast.
+MAX_BROADCAST_BYTES = 8 << 20
+
 _NEARER_BY = 1e-7
 
 
@@ -29,7 +34,8 @@ def traffic_mix_segments(traffic: DataFrame, segments: int = SEGMENTS) -> DataFr
 
     Every step lowers the sum of squared distances, so the search ends, and no worse than it began.
     """
-    shares, sizes = _grouped_by_top_source(_shares(traffic), segments)
+    shares = _grouped_by_top_source(_shares(traffic), segments)
+    sizes = _sizes(shares)
     while True:
         if len(sizes) < segments:
             shares, sizes = _with_all_segments(shares, sizes, segments)
@@ -52,7 +58,7 @@ def _shares(traffic: DataFrame) -> DataFrame:
             "channel_id",
             "traffic_source",
             (F.col("views") / F.sum("views").over(channel)).alias("share"),
-            F.min_by("traffic_source", F.struct(-F.col("views"), "traffic_source")).over(channel).alias("top_source"),
+            leader("traffic_source", over=channel).alias("top_source"),
         )
     )
 
@@ -61,48 +67,55 @@ def _channels(shares: DataFrame) -> DataFrame:
     return shares.where(F.col("traffic_source") == F.col("top_source"))
 
 
-def _grouped_by_top_source(shares: DataFrame, segments: int) -> tuple[DataFrame, Counter]:
+def _sizes(shares: DataFrame) -> Counter:
+    return Counter(dict(_channels(shares).groupBy("segment").count().collect()))
+
+
+def _grouped_by_top_source(shares: DataFrame, segments: int) -> DataFrame:
     """One segment for each of the most frequent top sources, and the last one for all other channels."""
     counts = _channels(shares).groupBy("top_source").count()
     frequent = counts.orderBy(*largest_first("count", "top_source")).take(segments - 1)
     own = (F.when(F.col("top_source") == row.top_source, number) for number, row in enumerate(frequent))
-    shares = shares.withColumn("segment", F.coalesce(*own, F.lit(segments - 1)))
-    return shares, Counter(dict(_channels(shares).groupBy("segment").count().collect()))
+    return shares.withColumn("segment", F.coalesce(*own, F.lit(segments - 1)))
 
 
 def _with_all_segments(shares: DataFrame, sizes: Counter, segments: int) -> tuple[DataFrame, Counter]:
-    """Give each empty segment the channel farthest from its mean, as long as any channel differs from its mean."""
+    """Give each empty segment the mix that is farthest from its mean, as long as any segment has several mixes."""
+    mix = F.bit_xor(F.xxhash64("traffic_source", "share")).over(Window.partitionBy("channel_id"))
     for empty in [segment for segment in range(segments) if segment not in sizes]:
-        shares = _measured(shares, sizes, segments)
-        mixes = shares.groupBy("channel_id", "segment", "distance").agg(
-            F.sort_array(F.collect_list(F.struct("traffic_source", "share"))).alias("mix")
+        shares = _measured(shares, sizes, segments).withColumn("mix", mix)
+        candidates = _channels(shares).groupBy("segment").agg(
+            F.max(F.struct("distance", "mix")).alias("farthest"), (F.min("mix") < F.max("mix")).alias("mixed")
         )
-        mixed = mixes.groupBy("segment").agg((F.min("mix") != F.max("mix")).alias("mixed")).where("mixed")
-        farthest = mixes.join(mixed, "segment").orderBy(*largest_first("distance", "channel_id")).first()
+        farthest = candidates.where("mixed").agg(F.max("farthest")).first()[0]
         if farthest is None:
             break
-        moved = F.when(F.col("channel_id") == farthest.channel_id, empty).otherwise(F.col("segment"))
-        shares, sizes = shares.withColumn("segment", moved), sizes + Counter({empty: 1, farthest.segment: -1})
+        shares = shares.withColumn("segment", F.when(F.col("mix") == farthest.mix, empty).otherwise(F.col("segment")))
+        sizes = _sizes(shares)
     return shares, sizes
 
 
 def _measured(shares: DataFrame, sizes: Counter, segments: int) -> DataFrame:
     """Add each channel's ``distance`` from its segment's mean, and the ``nearest`` segment."""
-    numbers = range(segments)
-    means = materialize(
-        shares.groupBy("traffic_source").agg(
-            *(
-                (_exact_sum(F.when(F.col("segment") == number, F.col("share"))).cast("double") / max(sizes[number], 1))
-                .alias(f"mean_{number}")
-                for number in numbers
-            )
-        )
-    )
-    norms = means.agg(*(_exact_sum(F.col(f"mean_{number}") ** 2).cast("double") for number in numbers)).first()
+    numbers, share = range(segments), F.col("share")
+
+    def mean_of(number: int) -> Column:
+        summed = _exact_sum(F.when(F.col("segment") == number, share)).cast("double")
+        return (summed / max(sizes[number], 1)).alias(f"mean_{number}")
+
+    means = materialize(shares.groupBy("traffic_source").agg(*map(mean_of, numbers)))
+    size, *norms = means.agg(
+        F.sum(F.octet_length("traffic_source") + 8 * segments),
+        *(_exact_sum(F.col(f"mean_{number}") ** 2).cast("double") for number in numbers),
+    ).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        beside_means = shares.join(F.broadcast(means), "traffic_source")
+    else:
+        beside_means = salted_join(shares, means, ["traffic_source"], spread="channel_id")
 
     def distance_from(number: int) -> Column:
         """|x - m|² = |m|² + sum of x (x - 2m), in which the sources that a channel lacks add nothing."""
-        terms = F.col("share") * (F.col("share") - 2 * F.col(f"mean_{number}"))
+        terms = share * (share - 2 * F.col(f"mean_{number}"))
         squared = _exact_sum(terms).over(Window.partitionBy("channel_id")).cast("double") + norms[number]
         return F.sqrt(F.greatest(squared, F.lit(0.0))) if sizes[number] else F.lit(float("inf"))
 
@@ -110,8 +123,7 @@ def _measured(shares: DataFrame, sizes: Counter, segments: int) -> DataFrame:
     own, least = F.get(distances, "segment"), F.array_min(distances)
     nearest = F.when(least < own - _NEARER_BY, F.array_position(distances, least) - 1).otherwise(F.col("segment"))
     return materialize(
-        shares.join(means, "traffic_source")
-        .withColumn("distances", F.array(*map(distance_from, numbers)))
+        beside_means.withColumn("distances", F.array(*map(distance_from, numbers)))
         .withColumns({"distance": own, "nearest": nearest.cast("int")})
         .select("channel_id", "traffic_source", "share", "top_source", "segment", "distance", "nearest")
     )

@@ -5,29 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.measures import month_of
+from viewledger.functions.measures import month_of, total
 from viewledger.operators.heavy_hitters import heavy_hitters
 from viewledger.operators.ranking import largest_first, ranked
-from viewledger.operators.rows import dated, having, literal_rows
+from viewledger.operators.rows import dated, having
 from viewledger.plans.questions import TOP_N
 
-DISTINCT_ERROR = 0.01
+# A HyperLogLog sketch with 2 ** 14 registers has a standard error of 0.8%.
+SKETCH_BITS = 14
 PERCENTILES = (50, 90, 99)
 RANK_ERROR = 0.0005
 TITLE_COUNTERS = 100_000
 
 
 def approx_watched_videos(content: DataFrame) -> DataFrame:
-    """Distinct videos with any view per month and in 'all', to a standard error of 1%, with their exact views."""
-    periods = F.array(F.substring("report_date", 1, 7), F.lit("all"))
-    estimates = (
+    """About how many videos had any view per month and in 'all', with their exact views.
+
+    Each row goes into its month's sketch only, and 'all' is the union of the months' sketches.
+    """
+    months = (
         dated(having(content, "video_id").where(F.col("views") > 0))
-        .select(F.explode(periods).alias("period"), "video_id", "views")
-        .groupBy("period")
-        .agg(F.approx_count_distinct("video_id", DISTINCT_ERROR).alias("videos"), F.sum("views").alias("views"))
+        .groupBy(month_of("date").alias("month"))
+        .agg(F.hll_sketch_agg(F.xxhash64("video_id"), SKETCH_BITS).alias("videos"), F.sum("views").alias("views"))
     )
-    without_rows = literal_rows(content.sparkSession, [("all", 0, 0)], "period string, videos bigint, views bigint")
-    return estimates.union(without_rows).groupBy("period").sum().toDF(*estimates.columns)
+    overall = months.agg(F.lit("all"), F.hll_union_agg("videos"), total("views"))
+    periods = months.selectExpr("left(string(month), 7) AS period", "videos", "views").union(overall)
+    return periods.withColumn("videos", F.hll_sketch_estimate("videos"))
 
 
 def approx_daily_view_quantiles(dates: DataFrame) -> DataFrame:

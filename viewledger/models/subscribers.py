@@ -56,7 +56,8 @@ def _with_channel_history(days: DataFrame) -> DataFrame:
         return F.greatest(F.least(share, F.lit(1.0)), F.lit(-1.0))
 
     rate = in_training(F.sum, F.col("gain")) / in_training(F.sum, F.col("views"))
-    return days.withColumns({"baseline": F.col("views") * rate, **{f"unusual_{name}": unusual(name) for name in _SIGNALS}})
+    signals = {f"unusual_{name}": unusual(name) for name in _SIGNALS}
+    return days.withColumns({"baseline": F.col("views") * rate, **signals})
 
 
 def _median_count(mean: Column) -> Column:

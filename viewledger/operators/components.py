@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.joins import salted_join
 from viewledger.sources.storage import materialize
 
 MAX_EDGES_PER_TASK = 500_000
@@ -20,24 +21,26 @@ def connected_components(edges: DataFrame, key: str, max_edges: int = MAX_EDGES_
     chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(edges.select(key, "a", "b"))
-    large_keys = edges.groupBy(key).count().where(F.col("count") > max_edges).select(key)
+    large_keys = edges.groupBy(key).agg(F.count("*").alias("edges")).where(F.col("edges") > max_edges)
     if large_keys.isEmpty():
         return _finished(edges, key)
 
-    large = edges.join(large_keys, key, "left_semi")
+    sized = materialize(salted_join(edges, large_keys, [key], spread=F.struct("a", "b"), how="left"))
+    small, large = (sized.where(test).drop("edges") for test in ("edges IS NULL", "edges IS NOT NULL"))
     merges = materialize(_merge_targets(large, key, seed))
-    shrunk = (
-        large.join(merges.toDF(key, "a", "target_a"), [key, "a"])
-        .join(merges.toDF(key, "b", "target_b"), [key, "b"])
-        .select(key, F.least("target_a", "target_b").alias("a"), F.greatest("target_a", "target_b").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    of_targets = connected_components(shrunk, key, max_edges, seed + 1).toDF(key, "target", "component")
-    of_nodes = merges.join(of_targets, [key, "target"], "left").select(
+    of_targets = connected_components(_merged(large, merges, key), key, max_edges, seed + 1)
+    of_nodes = salted_join(merges, of_targets.toDF(key, "target", "component"), [key, "target"], "node", "left").select(
         key, "node", F.coalesce("component", "target").alias("component")
     )
-    return materialize(of_nodes.unionByName(_finished(edges.join(large_keys, key, "left_anti"), key)))
+    return materialize(of_nodes.unionByName(_finished(small, key)))
+
+
+def _merged(edges: DataFrame, merges: DataFrame, key: str) -> DataFrame:
+    """The edges that are left when both ends are replaced by their targets."""
+    for end in ("a", "b"):
+        edges = salted_join(edges, merges.toDF(key, end, f"target_{end}"), [key, end], spread=F.struct("a", "b"))
+    ends = F.least("target_a", "target_b").alias("a"), F.greatest("target_a", "target_b").alias("b")
+    return edges.select(key, *ends).where("a != b").distinct()
 
 
 def _merge_targets(edges: DataFrame, key: str, seed: int) -> DataFrame:

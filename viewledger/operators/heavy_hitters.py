@@ -34,9 +34,10 @@ def _summarize(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.
 
 
 def _trimmed(tables: list[pa.Table], counters: int) -> pa.Table:
-    """Sum by key, then lower all sums until at most ``counters`` are above 0."""
+    """Sum by key, keep the ``counters`` largest sums, and lower them by the largest sum that is dropped."""
     sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("weight", "sum")])
-    weights = sums["weight_sum"].to_numpy()
+    keys, weights = sums["key"], sums["weight_sum"].to_numpy()
     if len(weights) > counters:
-        weights = weights - np.partition(weights, -counters - 1)[-counters - 1]
-    return pa.table({"key": sums["key"], "weight": weights}).filter(weights > 0)
+        order = np.argpartition(-weights, counters)
+        keys, weights = keys.take(order[:counters]), weights[order[:counters]] - weights[order[counters]]
+    return pa.table({"key": keys, "weight": weights})

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.operators.joins import salted_join
 from viewledger.sources.storage import materialize
 
 
@@ -58,26 +59,21 @@ def running_totals(
     return sliced.join(offsets, [*by, "_slice"]).withColumns(running).drop("_slice")
 
 
-def with_previous(
-    rows: DataFrame, by: Sequence[str], period: Column, order: Sequence[Column], value: Column
-) -> DataFrame:
+def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the row before in its group, null for the first row.
 
-    ``period`` cuts a group into pieces that follow ``order``, such as days. Each piece is sorted on
-    its own, and its first row takes the value from the last row of the piece before.
+    Each slice of a group is sorted on its own, and its first row takes the value from the last row of
+    the slice before.
     """
-    piece = [*by, "_period"]
-    in_order = Window.partitionBy(*piece).orderBy(*order)
-    linked = materialize(
-        rows.withColumns({"_period": period, "_value": value}).withColumns(
-            {"previous": F.lag("_value").over(in_order), "_is_last": F.lead("_value").over(in_order).isNull()}
-        )
+    part = [*by, "_slice"]
+    in_order = Window.partitionBy(*part).orderBy(*order)
+    linked = _slices(materialize(rows), by, order).withColumns(
+        {"previous": F.lag(value).over(in_order), "_is_last": F.lead(value).over(in_order).isNull()}
     )
     handed_on = linked.where("_is_last").select(
-        *piece, F.lag("_value").over(Window.partitionBy(*by).orderBy("_period")).alias("previous")
+        *part, F.lag(value).over(Window.partitionBy(*by).orderBy("_slice")).alias("_handed_on")
     )
-    firsts = linked.where(F.col("previous").isNull()).drop("previous").join(handed_on, piece)
-    return linked.where(F.col("previous").isNotNull()).unionByName(firsts).drop("_period", "_value", "_is_last")
+    return linked.join(handed_on, part).select(*rows.columns, F.coalesce("previous", "_handed_on").alias("previous"))
 
 
 def distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -99,13 +95,18 @@ def distribution_median(value: str) -> Column:
     return F.avg(F.when(holds_middle, F.col(value)))
 
 
-def with_percentile(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``percentile``, the share of its group's other rows that a row exceeds, and the group's ``median``."""
+def with_percentile(rows: DataFrame, metric: str, value: str) -> DataFrame:
+    """Add ``percentile``, the share of its metric's other rows that a row exceeds, and the metric's ``median``.
+
+    The column ``metric`` must hold one of a few fixed names, since one row for each is broadcast.
+    """
     rows = materialize(rows)
-    spread = distribution(rows, by, value)
+    values = distribution(rows, [metric], value)
     percentile = F.coalesce(F.try_divide("smaller", F.col("group_size") - 1), F.lit(0.0))
-    medians = spread.groupBy(*by).agg(distribution_median(value).alias("median"))
-    return rows.join(spread.select(*by, value, percentile.alias("percentile")), [*by, value]).join(medians, list(by))
+    percentiles = values.select(metric, value, percentile.alias("percentile"))
+    medians = values.groupBy(metric).agg(distribution_median(value).alias("median"))
+    placed = salted_join(rows, percentiles, [metric, value], spread=F.struct(*rows.columns))
+    return placed.join(F.broadcast(medians), metric)
 
 
 def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:

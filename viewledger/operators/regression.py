@@ -37,10 +37,11 @@ def fit_within(
     """The coefficients of a fit with one intercept per group, None unless unique, and the number of rows.
 
     Fitting the intercepts is the same as measuring everything from its group's mean, so each group
-    only has to contribute its covariances.
+    only has to contribute its covariances. Those of a constant are left out, being mere rounding noise.
     """
     terms, pairs = _named_terms(features, target)
-    spreads = [F.expr(f"covar_pop({left}, {right}) * count(*)").alias(left + right) for left, right in pairs]
+    spread = "if(min({0}) < max({0}) AND min({1}) < max({1}), covar_pop({0}, {1}) * count(*), 0) AS {0}_{1}"
+    spreads = [F.expr(spread.format(*pair)) for pair in pairs]
     groups = rows.select(group, *terms).groupBy(group).agg(F.count("*").alias("rows"), *spreads).drop(group)
     count, *sums = groups.groupBy().sum().first()
     gram, moments = _normal_equations(sums, len(features))

@@ -98,18 +98,19 @@ MIN_DAYS_PER_WEEKDAY = 2
 
 def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: DataFrame) -> DataFrame:
     """Each channel's advice from the most pressing, with the finding and the figures behind it."""
+    audiences = audience_totals(daily["subscriptions"])
     measures = stack(
         [
             *_leaders(daily, country_names),
             _best_weekday(daily["dates"]),
             _engagement(daily["dates"]),
-            _measure(audience_totals(daily["subscriptions"]), "audience", 100 * ratio("subscribed_views", "total_views")),
+            _measure(audiences, "audience", 100 * ratio("subscribed_views", "total_views")),
         ]
     )
     schema = "topic string, goal string, is_strength boolean, finding string, advice string"
     topics = F.broadcast(literal_rows(measures.sparkSession, TOPICS, schema))
     sign = F.when(F.col("topic").isin([topic.topic for topic in TOPICS if topic.is_strength]), 1).otherwise(-1)
-    placed = with_percentile(having(measures, "value").withColumn("degree", sign * F.col("value")), ["topic"], "degree")
+    placed = with_percentile(having(measures, "value").withColumn("degree", sign * F.col("value")), "topic", "degree")
     raised = (
         placed.join(topics, "topic")
         .where(F.col("is_strength") | (F.col("degree") > F.col("median")))

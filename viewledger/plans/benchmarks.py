@@ -22,7 +22,7 @@ def channel_benchmarks(dates: DataFrame, subscriptions: DataFrame, traffic: Data
             _metric("external_share", having(traffic, "traffic_source"), _share(external)),
         ]
     )
-    return with_percentile(having(metrics, "value"), ["metric"], "value").select(
+    return with_percentile(having(metrics, "value"), "metric", "value").select(
         "metric", "channel_id", "value", "percentile", F.col("median").alias("network_median")
     )
 

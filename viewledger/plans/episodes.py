@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.cells import named_day
 from viewledger.functions.labels import short_title
 from viewledger.functions.measures import peak, ratio, total, total_if
 from viewledger.operators.ranking import distribution, distribution_median, largest_first, running_totals
-from viewledger.operators.rows import computed_once, dated, having
+from viewledger.operators.rows import computed_once, daily_totals, dated, having, views_per_day
 
 VIDEO = ("channel_id", "video_id")
 FIRST_WEEK_DAYS = 7
@@ -26,19 +26,18 @@ def release_days(content: DataFrame) -> DataFrame:
 def views_by_age(content: DataFrame) -> DataFrame:
     """Each video's ``views`` per ``age_days``, the days from the publish date in a row to the row's own day."""
     aged = computed_once(having(content, "video_id", "views"), "age_days", F.datediff("date", "published"))
-    return aged.where(F.col("age_days") >= 0).groupBy(*VIDEO, "age_days").agg(F.sum("views").alias("views"))
+    return views_per_day(aged.where(F.col("age_days") >= 0), VIDEO, "age_days")
 
 
-def video_days(content: DataFrame, views: Column) -> DataFrame:
-    """One row per video and day with the aggregate ``views``, and the video's earliest ``published`` date."""
-    used = dated(having(content, "video_id", "views"))
-    releases = (
-        used.select(*VIDEO, "video_publish_time")
+def first_releases(content: DataFrame) -> DataFrame:
+    """Each video's earliest ``published`` date among its rows that have a day and a view count."""
+    return (
+        dated(having(content, "video_id", "views"))
+        .select(*VIDEO, "video_publish_time")
         .distinct()
         .groupBy(*VIDEO)
         .agg(F.min(named_day(F.col("video_publish_time"))).alias("published"))
     )
-    return used.groupBy(*VIDEO, "date").agg(views.alias("views")).join(releases, list(VIDEO), "left")
 
 
 def episode_catalog(content: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def launch_decay_curve(content: DataFrame) -> DataFrame:
 
 def episode_scorecard(content: DataFrame) -> DataFrame:
     """Each video's views, first week and best day, with its rank and share within its channel."""
-    days = video_days(content, F.sum("views"))
+    days = daily_totals(having(content, "video_id"), VIDEO).join(first_releases(content), list(VIDEO), "left")
     in_first_week = F.datediff("date", "published").between(0, FIRST_WEEK_DAYS - 1)
     videos = days.groupBy(*VIDEO, "published").agg(
         F.sum("views").alias("views"),

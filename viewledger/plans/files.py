@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions.measures import utc_day
 from viewledger.operators.csv_files import FILE, column_has, inspected, is_broken, is_csv, per_file
 from viewledger.operators.ranking import with_previous
 from viewledger.operators.rows import computed_once, for_each
@@ -56,7 +55,6 @@ def export_schema_drift(exports: DataFrame) -> DataFrame:
     successive = with_previous(
         inspected(exports.where(is_csv())).where(~is_broken()).drop("record_count"),
         folder,
-        utc_day("modified_at"),
         [F.col("modified_at").asc(), F.col("file_name").desc()],
         F.struct("file_name", "header"),
     )

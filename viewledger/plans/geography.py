@@ -16,7 +16,8 @@ _ROLLUP_LEVELS = ["month_country", "month", "country", "all"]
 
 def attributable_view_coverage(dates: DataFrame, geography: DataFrame) -> DataFrame:
     """The part of a channel's monthly views that the geography export assigns to a country."""
-    totals = dated(dates).groupBy("channel_id", month_of("date").alias("month")).agg(total("views").alias("total_views"))
+    month = month_of("date").alias("month")
+    totals = dated(dates).groupBy("channel_id", month).agg(total("views").alias("total_views"))
     attributed = (
         _country_months(geography.where(~F.col("country").isin("", UNKNOWN)))
         .groupBy("channel_id", "month")

@@ -26,7 +26,8 @@ SELECT
             [if(part = 'Ai', 'AI', part) FOR part IN regexp_extract_all(subject, '[\pL\pN_]+|[^\pL\pN_]+')],
             lambda so_far, part: so_far || part, ''
         ) || ' leads playlist-sourced views'
-        WHEN 'traffic' THEN format('{} traffic drives {}% of {} views', leader, percentage, coalesce(channel_name, 'all'))
+        WHEN 'traffic'
+            THEN format('{} traffic drives {}% of {} views', leader, percentage, coalesce(channel_name, 'all'))
         ELSE format('{} accounts for {}% of attributable views', coalesce(country_name, leader), percentage)
     END AS headline
 FROM leaders LEFT JOIN channels USING (channel_id) LEFT JOIN country_names ON code = upper(leader)

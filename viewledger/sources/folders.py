@@ -80,7 +80,8 @@ def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
 
     def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         indices, *columns = zip(*rows)
-        return pa.record_batch([*batch.drop_columns(content).take(indices).columns, *map(pa.array, columns, types)], names)
+        of_files = batch.drop_columns(content).take(indices)
+        return pa.record_batch([*of_files.columns, *map(pa.array, columns, types)], names)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -72,7 +72,9 @@ class MovingAverage(StreamJob):
             .withColumn("window_end", F.explode(ends))
             .where(self.windows.layout.partition.isin(affected))
             .groupBy("channel_id", "window_end")
-            .agg(F.count("*").cast("int").alias("days"), F.avg("views").alias("mean_views"), peak("views").alias("peak"))
+            .agg(
+                F.count("*").cast("int").alias("days"), F.avg("views").alias("mean_views"), peak("views").alias("peak")
+            )
             .withColumns({"peak_views": F.col("peak.value"), "peak_date": F.col("peak.date")})
         )
         self.windows.replace_partitions(windows)

@@ -44,7 +44,8 @@ class CurrentSnapshots(StreamJob):
                 F.count_if(is_broken()).alias("broken_files"),
                 F.min(newest_first).alias("newest"),
             )
-            .select(*_FOLDER, "files_seen", "broken_files", "newest.file_name", "newest.modified_at", "newest.row_count")
+            .withColumns({name: F.col("newest")[name] for name in ("file_name", "modified_at", "row_count")})
+            .drop("newest")
             .withColumn("status", F.when(F.col("row_count").isNull(), "error").otherwise("ok"))
         )
 

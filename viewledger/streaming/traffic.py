@@ -36,8 +36,11 @@ class TrafficLeaders(StreamJob):
     @property
     def leaders(self) -> StoredTable:
         """One row per channel."""
-        schema = "channel_id bigint, leader string, leader_views bigint, sources bigint, total_views bigint, share double"
-        return self._table("leaders", schema, by_channel(self.buckets))
+        return self._table(
+            "leaders",
+            "channel_id bigint, leader string, leader_views bigint, sources bigint, total_views bigint, share double",
+            by_channel(self.buckets),
+        )
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return (
