@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from viewledger.duckdb_sql import statements
 from viewledger.sources.tables import SCHEMAS
 
 
@@ -37,6 +38,11 @@ def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(query: str, folder) -> list[tuple]:
+    """What a query's DuckDB SQL gives on a folder of tables."""
+    return rows_of(duckdb_over(folder).sql(statements()[query]).to_arrow_table())
+
+
 def file_tables(folder) -> dict[str, list[dict]]:
     """The tables that the file jobs read, as lists of dicts."""
     names = ("channels", "column_rules", "export_files", "processed_files")

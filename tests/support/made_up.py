@@ -17,20 +17,25 @@ from viewledger.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = dict(bigint=pa.int64(), double=pa.float64(), string=pa.string(), timestamp=pa.timestamp("us", "UTC"))
 _DAILY_DEFAULTS = {"channel_id": 1, "report_date": "2024-02-28", "source_folder": "made up", "exported_at": NOON}
 
 _BAD_DAYS = [None, "", "Total", "2024-02-30", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "20240105", "0000-01-01"]
 _VIEWS = [None, None, 0, 0, 1, 1, 2, 5, 5, 40, -1, -5, 999, 1000, 2469, 3_000_000_000]
 _GAINS = [None, "", "0", "3.0", " 2 ", "-1", "+6", "1.5", "1e1", "1,204", "NaN", "4d", "1e999", "\t2", ".5", "٣"]
-_PUBLISHED = [None, "Draft", "Dec 25, 2023", "dec 25, 2023", "JAN 03, 2024", "Jan 3, 2024", "Feb 30, 2024", "Jan 3,2024"]
+_PUBLISHED = [
+    None, "Draft", "Dec 25, 2023", "dec 25, 2023", "JAN 03, 2024", "Jan 3, 2024", "Feb 30, 2024", "Jan 3,2024",
+]
 _TITLES = [
-    None, "", "Ai", "ai", "AI", "Ai Ai_ Aid éAi 𝒜Ai Ai1 (Ai)", "Show | Episode 1: Ai: Tides", "Show:\u00a0 Tides\u3000\n",
-    "Ends with:", " no colon ", "Café", "Cafe\u0301", 'He said "tides, tides"', "Two\nlines", "😀 10 tips", "\uff21 wide",
+    None, "", "Ai", "ai", "AI", "Ai Ai_ Aid éAi 𝒜Ai Ai1 (Ai)", "Show | Episode 1: Ai: Tides",
+    "Show:\u00a0 Tides\u3000\n", "Ends with:", " no colon ",
+    "Café", "Cafe\u0301", 'He said "tides, tides"', "Two\nlines", "😀 10 tips", "\uff21 wide",
 ]
 _SOURCES = [None, "", "Unknown", "External", "external", "External ", "Search", "Playlists", "😀", "\uff21"]
 _COUNTRIES = [None, "", "Unknown", "NA", "na", "US", "us", "US ", "DE", "IN", "ZZ", "FR", "BR", "JP"]
-_STATUSES = [None, "", "Subscribed", "Not subscribed", "SUBSCRIBED", "Unsubscribed", "not_subscribed", 'Abonné, "oui" \\']
+_STATUSES = [
+    None, "", "Subscribed", "Not subscribed", "SUBSCRIBED", "Unsubscribed", "not_subscribed", 'Abonné, "oui" \\',
+]
 
 _HEADERS = {
     "content": ["Content", "id", "Video title", "title", "Views from playlist", "view_count", "likes", "Duration", "#"],
@@ -43,7 +48,9 @@ _NUMBER_CELLS = ["", "0", "7", "12", "-3", "12.0", "2.5", " 7 ", "1e3", "25e-1",
 _BAD_NUMBER_CELLS = ["1,234", "NaN", "1d", " "]
 _DAY_CELLS = ["2024-03-04", "2024-03-05", "2024/03/06", "20240307", "2024-03-04 08:00:00", "2024-03-08T23:59:59"]
 _OTHER_DAY_CELLS = ["Mar 4, 2024", "mar 09, 2024", "Feb 30, 2024", "2024-02-30", "Total", "", " 2024-03-04"]
-_TEXT_CELLS = ["", "NA", "null", "US", "Subscribed", "Not subscribed", "a,b", 'say "hi"', "two\r\nlines", "back\\", "é😀"]
+_TEXT_CELLS = [
+    "", "NA", "null", "US", "Subscribed", "Not subscribed", "a,b", 'say "hi"', "two\r\nlines", "back\\", "é😀",
+]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
@@ -187,7 +194,7 @@ def _body(random: Random, dataset: str) -> str:
 
     end = random.choice(["\n", "\r\n", "\n\n"])
     text = random.choice(["", "", "\ufeff"]) + end.join(",".join(map(written, line)) for line in lines)
-    damaged = ["", "\n", text + end + '"cut off', text + end + 'in"si"de', text + end + '"a"b', text + end + "," * len(header)]
+    damaged = ["", "\n", *(text + end + last for last in ('"cut off', 'in"si"de', '"a"b', "," * len(header)))]
     return random.choice(damaged) if random.random() < 0.15 else text + random.choice([end, ""])
 
 

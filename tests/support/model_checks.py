@@ -18,7 +18,7 @@ def same_rows(result: pd.DataFrame, expected: pd.DataFrame, key: list[str], tole
     pd.testing.assert_frame_equal(in_order(result), in_order(expected), check_dtype=False, rtol=tolerance, atol=1e-7)
 
 
-def error_ratio(result: pd.DataFrame, scale) -> float:
+def error_ratio(result: pd.DataFrame, scale=np.log1p) -> float:
     def error(column):
         return np.abs(scale(result[column]) - scale(result["actual"])).mean()
 
@@ -50,7 +50,7 @@ def approx_daily_view_quantiles(result, sql):
 
 
 def approx_top_titles(result, sql):
-    totals = sql("SELECT title, sum(views)::BIGINT AS total FROM content WHERE title IS NOT NULL AND views > 0 GROUP BY 1")
+    totals = sql("SELECT title, sum(views)::BIGINT AS total FROM content WHERE views > 0 GROUP BY title").dropna()
     totals = totals.set_index("title").total
     allowed = totals.sum() / 100_000
     result = result.sort_values(["estimated_views", "title"], ascending=[False, True])
@@ -124,7 +124,7 @@ def daily_views_forecast(result, sql):
     """)
     same_rows(result, expected, ["channel_id", "date"])
     assert np.isfinite(result.predicted).all() and (result.predicted >= 0).all()
-    assert len(result) < 200 or error_ratio(result, np.log1p) <= 0.9
+    assert len(result) < 200 or error_ratio(result) <= 0.9
 
 
 def subscriber_gain_model(result, sql):
@@ -132,7 +132,9 @@ def subscriber_gain_model(result, sql):
         WITH kept AS (
             SELECT channel_id, date, views, gain, date > max(date) OVER () - 28 AS tested
             FROM dates WHERE views > 0 AND date IS NOT NULL AND gain IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY channel_id, date ORDER BY exported_at DESC, views DESC, gain DESC) = 1
+            QUALIFY row_number() OVER (
+                PARTITION BY channel_id, date ORDER BY exported_at DESC, views DESC, gain DESC
+            ) = 1
         )
         SELECT channel_id, date, gain AS actual, views * rate AS baseline
         FROM kept JOIN (SELECT channel_id, sum(gain) / sum(views) AS rate FROM kept WHERE NOT tested GROUP BY ALL)
@@ -165,7 +167,7 @@ def episode_outlook(result, sql):
     """)
     same_rows(result, expected, ["channel_id", "video_id"])
     assert np.isfinite(result.predicted).all() and (result.predicted >= 0).all()
-    assert len(result) < 50 or error_ratio(result, np.log1p) <= (0.9 if len(result) >= 500 else 1)
+    assert len(result) < 50 or error_ratio(result) <= (0.9 if len(result) >= 500 else 1)
 
 
 CHECKS = {

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import compress
 from typing import NamedTuple
 
 FOLDERS = {
@@ -234,7 +235,8 @@ def coercion_rejects(tables):
                 valid, empty = len(cells) - typed(target, cells).count(None), cells.count(None)
                 fractional = sum(map(is_fractional, cells)) if target in ("views", "likes") else 0
                 name = None if index is None else csv.header[index]
-                yield channel_id, dataset, target, name, valid, empty, fractional, len(cells) - valid - empty - fractional
+                invalid = len(cells) - valid - empty - fractional
+                yield channel_id, dataset, target, name, valid, empty, fractional, invalid
 
 
 def resolve_columns(tables):
@@ -269,7 +271,7 @@ def analysis_run(tables):
             sum_or_none(columns["content", "views"]) or 0,
             sum_or_none(columns["content", "likes"]) or 0,
             sum(durations) / len(durations) if durations else None,
-            sum((gain or 0 for gain, day in zip(columns["dates", "subs_gained"], columns["dates", "date"]) if day), 0.0),
+            sum(filter(None, compress(columns["dates", "subs_gained"], columns["dates", "date"])), 0.0),
             subscribed / everybody if everybody else None,
         )
 
