@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plain_files
 from tests.support.compare import assert_rows, rows_of
-from tests.support.made_up import NOON, read_tree, write_tree
+from tests.support.made_up import NOON, deliver, read_tree, write_tree
 from viewledger.functions.csv_text import cut_file, split_file
 from viewledger.operators import csv_files
 from viewledger.sources.folders import read_processed, read_raw, write_processed
@@ -75,8 +75,18 @@ def test_files_survive_reading_and_writing(spark, set_conf, tmp_path, piece_byte
         "2/traffic.csv": "header,only\n",
     }
     pieces = csv_files.open_processed(spark, write_tree(tmp_path / "in", files))
-    assert write_processed(pieces.withColumn("body", csv_files.piece_text()), str(tmp_path / "out")) == 3
-    assert read_tree(tmp_path / "out") == files
+    for location in ("tree", "packed.parquet"):
+        write_processed(pieces.withColumn("body", csv_files.piece_text()), str(tmp_path / location))
+    assert read_tree(tmp_path / "tree") == files
+    packed = read_processed(spark, str(tmp_path / "packed.parquet")).collect()
+    assert {f"{channel_id}/{dataset}.csv": body for channel_id, dataset, body in packed} == files
+
+
+def test_a_packed_table_from_elsewhere_is_not_written_to(spark, tmp_path):
+    deliver(tmp_path, "processed_files", [{"dataset": "dates", "body": "date\n"}])
+    location = str(tmp_path / "processed_files.parquet")
+    with pytest.raises(ValueError, match="give a new location"):
+        write_processed(csv_files.open_processed(spark, location).withColumn("body", csv_files.piece_text()), location)
 
 
 def test_listing_finds_empty_and_oddly_named_files_in_channel_folders_only(spark, tmp_path):

@@ -127,8 +127,9 @@ def test_analysis_skips_what_it_cannot_chart_and_says_why(spark, tmp_path):
     assert warned == {"views": "missing", "country": "fallback", "subs_gained": "missing"}
 
 
-def test_refresh_goes_from_raw_exports_to_every_report(spark, channels, tmp_path):
-    assert_rows(refresh.full_refresh(channels, write_tree(tmp_path / "raw", RAW), str(tmp_path)), LOADED)
+@pytest.mark.parametrize("packed", [False, True])
+def test_refresh_goes_from_raw_exports_to_every_report(spark, channels, tmp_path, packed):
+    assert_rows(refresh.full_refresh(channels, write_tree(tmp_path / "raw", RAW), str(tmp_path), packed=packed), LOADED)
 
     reports = tmp_path / "reports"
     assert list(report(reports, "kpis")[0].values()) == ["1", "2", "1205", "0", "45.0", "2.0", "0.23061630218687873"]

@@ -67,11 +67,11 @@ def test_traffic_refresh_rewrites_only_touched_months_and_adds_nothing_twice(spa
 
 def test_a_stop_while_a_partition_is_replaced_loses_no_rows(spark, tmp_path, monkeypatch):
     schema = "key int, version int"
-    table = StoredTable(spark, str(tmp_path / "table"), schema, Layout(F.col("key") % 2))
+    table = StoredTable(spark, str(tmp_path / "table [1]"), schema, Layout(F.col("key") % 2))
     table.upsert(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], schema), ["key"], ["version"])
 
     def stop_with_partition_removed(*_):
-        for path in (tmp_path / "table" / "part=1").iterdir():
+        for path in (tmp_path / "table [1]" / "part=1").iterdir():
             path.unlink()
         raise InterruptedError
 
@@ -79,6 +79,9 @@ def test_a_stop_while_a_partition_is_replaced_loses_no_rows(spark, tmp_path, mon
         patch.setattr(StoredTable, "replace_partitions", stop_with_partition_removed)
         table.upsert(spark.createDataFrame([(1, 2)], schema), ["key"], ["version"])
     assert_rows(table.read(), [(1, 2), (2, 1), (3, 1)])
+    assert_rows(table.read([0]), [(2, 1)])
+    table.upsert(spark.createDataFrame([(2, 2)], schema), ["key"], ["version"])
+    assert_rows(table.read(), [(1, 2), (2, 2), (3, 1)])
 
 
 def test_undated_rows_are_quarantined_with_their_table(spark, folders, tmp_path):

@@ -37,7 +37,7 @@ _STREAMS = {
 _ARGUMENTS = {
     "--tables": {"help": "the folder with the daily tables and lookups"},
     "--raw": {"help": "the raw exports: a tree of files, or a packed .parquet table"},
-    "--processed": {"help": "the processed files: a tree, or for reading also a packed .parquet table"},
+    "--processed": {"help": "the processed files: a tree of files, or a packed .parquet table"},
     "--target": {"help": "where to write instead of in place"},
     "--warehouse": {"help": "the folder of the five warehouse tables"},
     "--reports": {"help": "the folder for the reports"},
@@ -48,6 +48,7 @@ _ARGUMENTS = {
     "--country-names": {"help": "a Parquet or .csv table of code, country_name"},
     "--strict": {"action": "store_true", "help": "fail on a fractional count"},
     "--skip-standardize": {"action": "store_true", "help": "leave the ingested files as they are"},
+    "--packed": {"action": "store_true", "help": "keep the processed files in one table instead of a tree"},
     "--run-id": {"help": "a name under which a stopped run goes on from its first unfinished step"},
     "--delivery": {"type": int, "help": "the number under which this delivery's unusable rows are kept"},
     "--every": {"help": "keep running and look for new files at this interval, such as '10 minutes'"},
@@ -131,7 +132,7 @@ def _document(spark: SparkSession, options: Namespace) -> DataFrame:
     "--channels",
     "--raw",
     "--output",
-    optional=["--rules", "--country-names", "--skip-standardize", "--run-id"],
+    optional=["--rules", "--country-names", "--skip-standardize", "--packed", "--run-id"],
 )
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest, standardize, load, analyze and document in one run."""
@@ -141,6 +142,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
         rules=_rules(spark, options),
         skip_standardize=options.skip_standardize,
         run_id=options.run_id,
+        packed=options.packed,
         **_lookups(spark, options),
     )
 

@@ -16,6 +16,7 @@ COLUMN_TYPES = {
     "avg_view_duration": "double",
     "subs_gained": "double",
 }
+CONVERTED_COLUMNS = [name for name, kind in COLUMN_TYPES.items() if kind != "string"]
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ def ingest(channels: DataFrame, raw: str, processed: str) -> DataFrame:
 
     Only 'ok' datasets are written; the others keep the processed file they had. A broken export is
     not made up for with an older one, which would pass stale figures off as new. The result is also
-    kept in ``<processed>/ingest_log``.
+    kept in ``<processed>/_logs/ingest``.
     """
     chosen = materialize(latest_exports(channels, read_raw(channels.sparkSession, raw)))
     pieces = _tagged(parsed(chosen.where(is_csv()))).select(
@@ -37,7 +37,8 @@ def ingest(channels: DataFrame, raw: str, processed: str) -> DataFrame:
     with cached(pieces):
         write_processed(having(pieces, "body"), processed)
         found = stack([per_file(pieces).drop("piece", "body"), chosen.where(~is_csv()).select(*FILE, "folder")])
-        outcome = write_table(for_every_dataset(channels, found).fillna({"status": "missing"}), processed, "ingest_log")
+        outcome = for_every_dataset(channels, found).fillna({"status": "missing"})
+        outcome = write_table(outcome, processed, "_logs/ingest")
     warn_of_files("ingest", outcome, "status", "ok")
     return outcome
 

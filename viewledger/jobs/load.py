@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.datasets import COLUMN_TYPES
+from viewledger.datasets import COLUMN_TYPES, CONVERTED_COLUMNS
 from viewledger.functions import cells
 from viewledger.functions.csv_text import cell_at
 from viewledger.functions.measures import total_if
@@ -20,7 +20,7 @@ from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
 from viewledger.sources.storage import child, materialize, read_table, write_table
 from viewledger.sources.warehouse import Warehouse
 
-_VERDICTS = ("valid", "empty", "fractional", "invalid")
+_OUTCOMES = ("valid", "empty", "fractional", "invalid")
 
 
 class FractionalCountError(ValueError):
@@ -31,19 +31,19 @@ def build_warehouse(pieces: DataFrame, warehouse: str, rules: ColumnRules = DEFA
     """Replace the five tables with the records of parsed processed files, and return each file's ``state``.
 
     Cells that do not fit their column's type become null; ``audit_cells`` lists them. Broken files
-    load nothing. The result is also kept in ``<warehouse>/load_log``.
+    load nothing. The result is also kept in ``<warehouse>/_logs/load``.
     """
     located = with_positions(pieces, rules.warehouse).withColumn("state", file_state())
     with typed_files(located, about_file=["state"]) as typed:
         Warehouse(pieces.sparkSession, warehouse).replace(typed.records)
-        outcome = write_table(typed.files, warehouse, "load_log")
+        outcome = write_table(typed.files, warehouse, "_logs/load")
     warn_of_files("load", outcome, "state", "ready")
     return outcome
 
 
 def read_load_log(spark: SparkSession, warehouse: str) -> DataFrame:
     """What the last ``build_warehouse`` returned."""
-    return read_table(spark, child(warehouse, "load_log"), "channel_id bigint, dataset string, state string")
+    return read_table(spark, child(warehouse, "_logs/load"), "channel_id bigint, dataset string, state string")
 
 
 def reload_warehouse(spark: SparkSession, daily: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
@@ -62,27 +62,27 @@ def audit_cells(
     count then raises ``FractionalCountError``.
     """
     column = [*FILE, "target", "column_name"]
-    verdict = F.col("verdict")
-    rejected = verdict.isin("fractional", "invalid")
+    outcome = F.col("outcome")
+    rejected = outcome.isin("fractional", "invalid")
     # One pass serves both results: a rejected cell is a group of its own, and the others are only counted.
     tallies = materialize(
-        _judged_cells(pieces, rules.warehouse)
-        .groupBy(*column, "verdict", *(F.when(rejected, F.col(name)).alias(name) for name in ("record_no", "text")))
+        _checked_cells(pieces, rules.warehouse)
+        .groupBy(*column, "outcome", *(F.when(rejected, F.col(name)).alias(name) for name in ("record_no", "text")))
         .count()
     )
     set_aside = write_table(tallies.where(rejected).drop("count"), quarantine, "rejected_cells")
-    if strict and (cell := set_aside.where(verdict == "fractional").first()):
+    if strict and (cell := set_aside.where(outcome == "fractional").first()):
         raise FractionalCountError(
             f"channel {cell.channel_id}, {cell.dataset}, record {cell.record_no}: {cell.column_name} is {cell.text!r}"
         )
-    counts = (total_if(verdict == name, "count").alias(f"{name}_cells") for name in _VERDICTS)
+    counts = (total_if(outcome == name, "count").alias(f"{name}_cells") for name in _OUTCOMES)
     return tallies.groupBy(*column).agg(*counts)
 
 
-def _judged_cells(pieces: DataFrame, names: Headers) -> DataFrame:
-    """One row per record and typed target. A file without records gives rows whose ``verdict`` is null."""
+def _checked_cells(pieces: DataFrame, names: Headers) -> DataFrame:
+    """One row per record and typed target. A file without records gives rows whose ``outcome`` is null."""
     typed_names = {
-        dataset: {target: headers for target, headers in targets.items() if COLUMN_TYPES[target] != "string"}
+        dataset: {target: headers for target, headers in targets.items() if target in CONVERTED_COLUMNS}
         for dataset, targets in names.items()
     }
     about_piece = (*FILE, "header", "positions", "has_iso_days", "records_before")
@@ -97,16 +97,16 @@ def _judged_cells(pieces: DataFrame, names: Headers) -> DataFrame:
                 "text": cell_at(F.col("cells"), F.col("position")),
             }
         )
-        .withColumn("verdict", F.when(F.col("record_no").isNotNull(), _verdict(F.col("text"))))
+        .withColumn("outcome", F.when(F.col("record_no").isNotNull(), _outcome(F.col("text"))))
     )
 
 
-def _verdict(text: Column) -> Column:
+def _outcome(text: Column) -> Column:
     def is_due(kind: str) -> Column:
         return F.col("target").isin([target for target, declared in COLUMN_TYPES.items() if declared == kind])
 
-    verdict = F.when(text.isNull(), "empty")
+    outcome = F.when(text.isNull(), "empty")
     for kind in ("bigint", "double", "date"):
-        verdict = verdict.when(is_due(kind) & typed_value(text, kind).isNotNull(), "valid")
+        outcome = outcome.when(is_due(kind) & typed_value(text, kind).isNotNull(), "valid")
     fractional = is_due("bigint") & cells.number(text).isNotNull() & cells.has_fraction(text)
-    return verdict.when(fractional, "fractional").otherwise("invalid")
+    return outcome.when(fractional, "fractional").otherwise("invalid")

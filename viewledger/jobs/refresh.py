@@ -20,7 +20,7 @@ from viewledger.plans.files import for_every_dataset
 from viewledger.plans.questions import channel_answers
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import concurrently
-from viewledger.sources.storage import cached, child, exists, touch
+from viewledger.sources.storage import cached, child, flag_is_set, set_flag
 from viewledger.sources.warehouse import Warehouse
 
 
@@ -40,12 +40,12 @@ class Run:
     def step(self, job: Callable, *arguments, **options) -> None:
         """Call a job unless this run has already finished it."""
         mark = self.marks and child(self.marks, job.__name__)
-        if mark and exists(self.spark, mark):
+        if mark and flag_is_set(self.spark, mark):
             log.info("refresh: %s is already done", job.__name__)
             return
         job(*arguments, **options)
         if mark:
-            touch(self.spark, mark)
+            set_flag(self.spark, mark)
 
 
 def campaign_review(
@@ -69,14 +69,17 @@ def full_refresh(
     skip_standardize: bool = False,
     run_id: str | None = None,
     country_names: DataFrame | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Fill ``processed``, ``warehouse`` and ``reports`` inside ``output`` from the raw exports.
 
     Returns what the warehouse then holds for each channel and dataset. After a stop, call it again;
-    with the same ``run_id`` it goes on from the first unfinished step.
+    with the same ``run_id`` it goes on from the first unfinished step. With ``packed``, the processed
+    files are the rows of one table, ``processed.parquet``.
     """
     spark = channels.sparkSession
-    processed, warehouse, reports = (child(output, name) for name in ("processed", "warehouse", "reports"))
+    processed = child(output, "processed.parquet" if packed else "processed")
+    warehouse, reports = child(output, "warehouse"), child(output, "reports")
     run = Run(spark, output, run_id)
     run.step(ingest, channels, raw, processed)
     if not skip_standardize:

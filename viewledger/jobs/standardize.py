@@ -26,7 +26,7 @@ def standardize(
 
     ``status`` is 'error' for a broken file, which is not written, and 'no_date' for a dates file
     whose records cannot be checked. A second run changes nothing. All files are read before the first
-    is replaced. The result is also kept in ``standardize_log`` beside the written files.
+    is replaced. The result is also kept in ``_logs/standardize`` beside the written files.
     """
     pieces = materialize(_standardized(read_processed(spark, processed), rules.standardize))
     readable = pieces.where(F.col("status") != "error")
@@ -34,7 +34,7 @@ def standardize(
     outcome = pieces.groupBy(*FILE, "status", "header").agg(
         *(F.sum(figure).alias(figure) for figure in ("rows_kept", "rows_dropped", "subs_gained"))
     )
-    outcome = write_table(outcome, target or processed, "standardize_log")
+    outcome = write_table(outcome, target or processed, "_logs/standardize")
     warn_of_files("standardize", outcome, "status", "ok")
     return outcome
 

@@ -1,4 +1,4 @@
-"""The predictive models are judged on the last stretch of the data, which they do not learn from."""
+"""The predictive models are tested on the last stretch of the data, which they do not learn from."""
 
 from __future__ import annotations
 

@@ -120,12 +120,21 @@ def piece_text() -> Column:
 
 
 def _pieces(files: DataFrame, size: int, rewrite: Rewrite) -> DataFrame:
-    """The task that reads a long file only cuts it. The pieces are parsed apart, and their findings joined back."""
+    """The task that reads a long file only cuts it, and the text of the pieces is shuffled once.
+
+    The pieces are then split twice: first to find out about their files, and then for their records.
+    """
     key = _file_key(files)
     cut = map_contents(files, lambda stream: enumerate(cut_file(stream, size)), "piece int, body binary")
     spread = cut.repartition(task_count(files.sparkSession), *key, "piece")
-    pieces = rewrite(map_contents(spread, _split, _SPLIT))
+    about_file = _about_files(rewrite(map_contents(spread, _split, _SPLIT)), key)
+    informed = spread.join(about_file.hint("shuffle_hash"), [*key, "piece"], "left")
+    intact = F.col("record_count").isNotNull()
+    return rewrite(map_contents(informed.withColumn("body", F.when(intact, F.col("body"))), _split, _SPLIT))
 
+
+def _about_files(pieces: DataFrame, key: list[str]) -> DataFrame:
+    """For each piece, what holds for its file. The windows see a few numbers per piece, not its records."""
     positions = F.sequence(F.lit(1), F.array_size("header"))
     findings = pieces.select(
         *key,
@@ -134,16 +143,13 @@ def _pieces(files: DataFrame, size: int, rewrite: Rewrite) -> DataFrame:
         *(F.filter(positions, partial(_piece_has, kind)).alias(kind) for kind in _CELL_KINDS),
     )
     file = Window.partitionBy(*key)
-    about_file = findings.select(
+    return findings.select(
         *key,
         "piece",
         (F.sum("count").over(file.orderBy("piece")) - F.col("count")).alias("records_before"),
         F.when(F.every(F.col("count").isNotNull()).over(file), F.sum("count").over(file)).alias("record_count"),
         *(F.flatten(F.collect_set(kind).over(file)).alias(f"{kind}_columns") for kind in _CELL_KINDS),
     )
-    intact = F.col("record_count").isNotNull()
-    informed = pieces.join(about_file, [*key, "piece"], "left")
-    return informed.withColumns({name: F.when(intact, F.col(name)) for name in ("header", "records")})
 
 
 def _piece_has(kind: str, position: Column) -> Column:

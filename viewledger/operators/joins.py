@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from viewledger.session import task_count
 
+# Salts are hashed to tasks, so with only one each, some task would get several and others none.
+_SALTS_PER_TASK = 8
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Column | str, how: str = "inner"
@@ -19,6 +22,7 @@ def salted_join(
     when a group's total is joined back to its members. A lookup row is copied only for the salts that
     its key has, so small groups cost little. ``rows`` is read twice and should be stored.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(task_count(rows.sparkSession))))
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

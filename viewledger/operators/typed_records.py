@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.datasets import COLUMN_TYPES, DATASETS
+from viewledger.datasets import COLUMN_TYPES, CONVERTED_COLUMNS, DATASETS
 from viewledger.functions import cells, headers
 from viewledger.functions.csv_text import cell_at
 from viewledger.operators.csv_files import FILE, column_has, records
@@ -75,8 +75,9 @@ def typed_files(
         {target: cell_at(F.col("cells"), F.col(target)) for target in targets}
     )
     # In a single projection, the conversions would make a method too long for the JVM to compile.
-    for target in (target for target in targets if COLUMN_TYPES[target] != "string"):
-        rows = computed_once(rows, target, typed_value(F.col(target), COLUMN_TYPES[target]))
+    for target in targets:
+        if target in CONVERTED_COLUMNS:
+            rows = computed_once(rows, target, typed_value(F.col(target), COLUMN_TYPES[target]))
     is_file_row = F.col("record_no") == 0
     rows = rows.select(
         *FILE,

@@ -6,6 +6,7 @@ A location is either a tree of real files, which are known by ``path`` and ``siz
     <processed>/<channel_id>/<dataset>.csv
 
 or, if it ends in ``.parquet``, a table into which such files have been packed, each with its ``body``.
+That suits a network with more files than a file system cares to list.
 
 Trees are listed, read and written by tasks, through Arrow's file systems. Spark's own file source
 would not do: it hides empty files, which are broken exports that have to be reported, it cannot read
@@ -31,7 +32,8 @@ from pyspark.sql.types import StructType
 from viewledger.datasets import DATASETS
 from viewledger.operators.rows import literal_rows
 from viewledger.session import task_count
-from viewledger.sources.storage import exists, materialize, qualified, read_table
+from viewledger.sources.storage import child, exists, flag_is_set, materialize, qualified, read_table, set_flag
+from viewledger.sources.stored import StoredTable, by_channel
 from viewledger.sources.tables import SCHEMAS
 
 _ENTRY = "path string, is_file boolean, size bigint, modified_micros bigint"
@@ -39,6 +41,9 @@ _ENTRY = "path string, is_file boolean, size bigint, modified_micros bigint"
 # A task hands on its results whenever it has read this much, so its memory does not grow with its input.
 _BATCH_BYTES = 1 << 20
 
+# The partitions of a packed table that the jobs write. A large partition has many files, so few are enough.
+_PACKED_BUCKETS = 16
+
 _FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -59,7 +64,8 @@ def read_raw(spark: SparkSession, location: str) -> DataFrame:
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
     """All processed files, by ``channel_id`` and ``dataset``."""
     if _is_packed(location):
-        return read_table(spark, location, SCHEMAS["processed_files"])
+        own = flag_is_set(spark, child(location, "_BUCKETED"))
+        return _packed_table(spark, location).read() if own else read_table(spark, location, SCHEMAS["processed_files"])
     return (
         _channel_files(spark, location, depth=1)
         .where(_path_part(-1).isin([f"{dataset}.csv" for dataset in DATASETS]))
@@ -100,9 +106,12 @@ def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
     return files.drop("size").mapInArrow(read_all, StructType(kept.fields + added.fields))
 
 
-def write_processed(pieces: DataFrame, location: str) -> int:
+def write_processed(pieces: DataFrame, location: str) -> None:
     """Write each channel's file for each ``dataset`` that is given, and leave all other files as they are."""
-    return write_files(pieces, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
+    if _is_packed(location):
+        _pack(pieces, location)
+    else:
+        write_files(pieces, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
 
 
 def write_files(texts: DataFrame, location: str, name: Column, piece: Column | int = 0) -> int:
@@ -111,8 +120,6 @@ def write_files(texts: DataFrame, location: str, name: Column, piece: Column | i
     A file is written beside its place and then moved there. Readers see the old text or the new,
     never a part, and a task that runs twice just writes the same text again.
     """
-    if _is_packed(location):
-        raise ValueError(f"{location} is a packed table; files are written to a folder")
     path = F.concat(F.lit(qualified(texts.sparkSession, location) + "/"), name)
     written = (
         texts.select(path.alias("path"), F.lit(piece).alias("piece"), "body")
@@ -127,6 +134,20 @@ def _is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _packed_table(spark: SparkSession, location: str) -> StoredTable:
+    return StoredTable(spark, location, SCHEMAS["processed_files"], by_channel(_PACKED_BUCKETS))
+
+
+def _pack(pieces: DataFrame, location: str) -> None:
+    spark, key, own = pieces.sparkSession, ["channel_id", "dataset"], child(location, "_BUCKETED")
+    if not exists(spark, location):
+        set_flag(spark, own)
+    if not flag_is_set(spark, own):
+        raise ValueError(f"{location} was not written by these jobs and cannot be changed; give a new location")
+    files = pieces.groupBy(*key).agg(F.expr("listagg(body) WITHIN GROUP (ORDER BY piece)").alias("body"))
+    _packed_table(spark, location).merge(files, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+
+
 def _path_part(position: int) -> Column:
     return F.element_at(F.split("path", "/"), position)
 

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,10 +34,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty marker file."""
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it is there."""
     filesystem, path = _open(spark, location)
-    filesystem.create(path).close()
+    filesystem.mkdirs(path)
+
+
+def set_flag(spark: SparkSession, location: str, value: bool = True) -> None:
+    """Keep a yes or no as a file with one byte or none, which a stop cannot leave half written."""
+    filesystem, path = _open(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.writeBytes("1" if value else "")
+
+
+def flag_is_set(spark: SparkSession, location: str) -> bool:
+    """The value of a flag; no if it was never set."""
+    filesystem, path = _open(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).getLen() > 0
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

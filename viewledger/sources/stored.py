@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.operators.rows import greatest_per_key
-from viewledger.sources.storage import child, exists, read_table, touch, write_table
+from viewledger.sources.storage import child, escape_glob, exists, flag_is_set, read_table, set_flag, write_table
 
 PARTITION = "part"
 
+_STAGED = "_staged/rows"
+
 
 class Layout(NamedTuple):
     """``partition`` computes a number from a row's key. It must have few values, such as months.
@@ -50,7 +52,8 @@ class StoredTable:
 
     Spark replaces a partition by removing it and then moving the new files in, so a stop in between
     would lose rows that no input can bring back. Merged rows are therefore written to ``_staged``
-    first and copied from there; the next use of the table finishes a copy that was cut short.
+    first and copied from there. If the copy is cut short, readers take its partitions from the staged
+    rows, and the next merge finishes it.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, layout: Layout):
@@ -58,12 +61,15 @@ class StoredTable:
         self.location = location
         self.schema = StructType.fromDDL(schema)
         self.layout = layout
-        self._staged = child(location, "_staged", "rows")
+        self._copying = child(location, "_COPYING")
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if nothing was ever written."""
-        self._publish_staged()
-        return _read(self.spark, self.location, self.schema, partitions)
+        rows, partition = _read(self.spark, self.location, self.schema, partitions), self.layout.partition
+        if not flag_is_set(self.spark, self._copying):
+            return rows
+        staged = self._staged() if partitions is None else self._staged().where(partition.isin(list(partitions)))
+        return rows.where(~partition.isin(self.layout.partitions_of(staged))).unionByName(staged)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which there are rows. For rows that can be computed again after a stop."""
@@ -77,13 +83,17 @@ class StoredTable:
         If they are all new there is nothing to lose, and they are written without staging. A stop may
         then leave only some of them, unless ``all_or_none`` is set.
         """
+        if flag_is_set(self.spark, self._copying):
+            self._copy_staged()
         touched = self.layout.partitions_of(changes)
+        if not touched:
+            return touched
         merged = combine(self.read(touched), changes).select(*self.schema.names)
-        if any(all_or_none or exists(self.spark, child(self.location, f"{PARTITION}={part}")) for part in touched):
-            write_table(merged, self.location, "_staged/rows")
-            touch(self.spark, child(self._staged, "_COMPLETE"))
-            self._publish_staged()
-        elif touched:
+        if all_or_none or _folders(self.spark, self.location, touched):
+            write_table(merged, self.location, _STAGED)
+            set_flag(self.spark, self._copying)
+            self._copy_staged()
+        else:
             self.replace_partitions(merged)
         return touched
 
@@ -94,11 +104,12 @@ class StoredTable:
             lambda stored, new: greatest_per_key(stored.unionByName(new), keys, version),
         )
 
-    def _publish_staged(self) -> None:
-        published = child(self._staged, "_PUBLISHED")
-        if exists(self.spark, child(self._staged, "_COMPLETE")) and not exists(self.spark, published):
-            self.replace_partitions(read_table(self.spark, self._staged, self.schema))
-            touch(self.spark, published)
+    def _staged(self) -> DataFrame:
+        return read_table(self.spark, child(self.location, _STAGED), self.schema)
+
+    def _copy_staged(self) -> None:
+        self.replace_partitions(self._staged())
+        set_flag(self.spark, self._copying, False)
 
 
 class BatchLog:
@@ -128,11 +139,18 @@ class BatchLog:
         return self.read(touched).where(F.col("batch") == batch).drop("batch")
 
 
+def _folders(spark: SparkSession, location: str, partitions: Sequence[int] | None) -> list[str]:
+    wanted = [location] if partitions is None else [child(location, f"{PARTITION}={part}") for part in partitions]
+    return [folder for folder in wanted if exists(spark, folder)]
+
+
 def _read(spark: SparkSession, location: str, schema: StructType, partitions: Sequence[int] | None) -> DataFrame:
-    if not exists(spark, location):
+    """Only the wanted partitions are listed, so a batch does not get slower as the history grows."""
+    folders = _folders(spark, location, partitions)
+    if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    rows = read_table(spark, location, StructType([*schema.fields]).add(PARTITION, "integer"))
-    return (rows if partitions is None else rows.where(F.col(PARTITION).isin(list(partitions)))).drop(PARTITION)
+    reader = spark.read.schema(schema).option("basePath", location)
+    return reader.parquet(*map(escape_glob, folders)).select(*schema.names)
 
 
 def _replace(rows: DataFrame, location: str, layout: Layout, *within: str) -> None:

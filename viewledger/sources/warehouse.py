@@ -13,7 +13,7 @@ from viewledger.datasets import COLUMN_TYPES, DATASETS
 from viewledger.functions.measures import total
 from viewledger.operators.rows import stack
 from viewledger.session import concurrently
-from viewledger.sources.storage import child, qualified
+from viewledger.sources.storage import child, make_folder, qualified
 
 
 class Warehouse:
@@ -29,6 +29,7 @@ class Warehouse:
         self.database = f"viewledger_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(self.location)}")
         for name, dataset in DATASETS.items():
+            make_folder(spark, child(self.location, name))
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({dataset.schema}) "
                 f"USING parquet LOCATION {_sql_text(child(self.location, name))}"
