@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import model_checks, plain_files
@@ -10,46 +12,66 @@ from viewledger.catalog import QUERIES
 from viewledger.duckdb_sql import over_typed_rows, statements
 from viewledger.operators.csv_files import PIECE_BYTES_SETTING
 
-NETWORKS = ("sf0.001", "awkward", "empty")
+# Each case is a network and the session settings under which it is queried.
+CASES = {
+    "sample": ("sf0.001", {}),
+    "larger sample": ("sf0.01", {}),
+    "awkward": ("awkward", {}),
+    "empty": ("empty", {}),
+    "files cut into pieces": ("awkward", {PIECE_BYTES_SETTING: "60"}),
+    "other settings": (
+        "awkward",
+        {
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        },
+    ),
+}
 
 
-def assert_equals_sql(spark, name, folder):
-    result, expected = QUERIES[name](spark, folder), duckdb_over(folder).sql(statements()[name]).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The runs for all selected tests. On so few rows Spark mostly plans and waits, so they go side by side."""
 
+    def run(name, case):
+        (network, settings), session = CASES[case], spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folders[network]).toArrow()
 
-@pytest.mark.parametrize("network", NETWORKS)
-@pytest.mark.parametrize("name", statements())
-def test_query_equals_its_sql(spark, folders, name, network):
-    assert_equals_sql(spark, name, folders[network])
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(params["name"], params["case"]): pool.submit(run, **params) for params in selected}
 
 
-@pytest.mark.parametrize("network", NETWORKS)
-@pytest.mark.parametrize("name", plain_files.RESULTS)
-def test_file_job_equals_plain_python(spark, folders, name, network):
-    assert_rows(QUERIES[name](spark, folders[network]), plain_files.RESULTS[name](file_tables(folders[network])))
+@pytest.fixture
+def result(runs, name, case):
+    return runs[name, case].result()
+
+
+@pytest.fixture
+def folder(folders, case):
+    return folders[CASES[case][0]]
+
+
+@pytest.mark.parametrize("case", ["sample", "awkward", "empty", "other settings"])
+@pytest.mark.parametrize("name", statements())
+def test_query_equals_its_sql(name, result, folder):
+    expected = duckdb_over(folder).sql(statements()[name]).to_arrow_table()
+    assert result.column_names == expected.column_names
+    assert_rows(result, rows_of(expected))
 
 
+@pytest.mark.parametrize("case", ["sample", "awkward", "empty", "files cut into pieces"])
 @pytest.mark.parametrize("name", plain_files.RESULTS)
-def test_cutting_files_into_pieces_changes_nothing(spark, folders, set_conf, name):
-    set_conf(PIECE_BYTES_SETTING, 60)
-    assert_rows(QUERIES[name](spark, folders["awkward"]), plain_files.RESULTS[name](file_tables(folders["awkward"])))
+def test_file_job_equals_plain_python(name, result, folder):
+    assert_rows(result, plain_files.RESULTS[name](file_tables(folder)))
 
 
-@pytest.mark.parametrize("network", ("sf0.01", "awkward", "empty"))
+@pytest.mark.parametrize("case", ["larger sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", model_checks.CHECKS)
-def test_model_keeps_its_promise(spark, folders, name, network):
-    connection = duckdb_over(folders[network])
-    result = QUERIES[name](spark, folders[network]).toArrow().to_pandas()
-    model_checks.CHECKS[name](result, lambda select: connection.sql(over_typed_rows(select)).df())
-
-
-@pytest.mark.parametrize(
-    "name", ["export_freshness", "weekly_monthly_trends", "peak_day_headline", "channel_kpis", "episode_catalog"]
-)
-def test_session_settings_do_not_matter(spark, folders, set_conf, name):
-    set_conf("spark.sql.session.timeZone", "Pacific/Auckland")
-    set_conf("spark.sql.ansi.enabled", "false")
-    set_conf("spark.sql.adaptive.enabled", "false")
-    assert_equals_sql(spark, name, folders["awkward"])
+def test_model_keeps_its_promise(name, result, folder):
+    connection = duckdb_over(folder)
+    model_checks.CHECKS[name](result.to_pandas(), lambda select: connection.sql(over_typed_rows(select)).df())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.operators.rows import daily_totals
+from viewledger.operators.days import daily_totals
 from viewledger.sources.storage import materialize
 
 # Up to this many days the equations are collected in one pass, as a matrix of at most 32 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.models.holdout import last_day
-from viewledger.operators.rows import daily_figures
+from viewledger.operators.days import daily_figures
 from viewledger.sources.storage import materialize
 
 HORIZON_DAYS = 7

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total_if
 from viewledger.models.holdout import last_day
+from viewledger.operators.days import LATEST, in_days
 from viewledger.operators.regression import ridge_fit
-from viewledger.operators.rows import daily_figures, having
-from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO, first_releases
+from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO, video_weeks
 from viewledger.sources.storage import materialize
 
 OBSERVED_DAYS = 28
@@ -42,14 +42,13 @@ def _first_weeks(content: DataFrame) -> DataFrame:
     log_ages = np.log1p(np.arange(FIRST_WEEK_DAYS))
     centered = log_ages - log_ages.mean()
     slope_weights = F.lit((centered / (centered @ centered)).tolist())
-    age = F.datediff("date", "published")
-    used = having(content, "video_id").where(F.col("views") >= 0)
+    age = F.col("day") - F.unix_date("published")
     return (
-        daily_figures(used, VIDEO)
-        .join(first_releases(used), list(VIDEO), "left")
+        in_days(video_weeks(content.where(F.col("views") >= 0), LATEST), "latest")
+        .withColumn("views", F.col("latest.views"))
         .groupBy(*VIDEO, "published")
         .agg(
-            F.max("date").alias("last_day"),
+            F.date_from_unix_date(F.max("day")).alias("last_day"),
             F.count_if(age.between(0, OBSERVED_DAYS - 1)).alias("days"),
             total_if(age.between(0, FIRST_WEEK_DAYS - 1), "views").alias("first_week"),
             total_if(age.between(FIRST_WEEK_DAYS, OBSERVED_DAYS - 1), "views").alias("actual"),

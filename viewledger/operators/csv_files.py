@@ -8,6 +8,7 @@ that many tasks share its records. Every piece knows what is true of its whole f
     records_before  the number of records in the file's earlier pieces
     header          the file's column names
     record_count    the file's number of records
+    <kind>_columns  in a long file, the positions of the columns that hold a kind of cell; see ``column_has``
 
 ``header``, ``records`` and ``record_count`` are null if the file is broken anywhere.
 """
@@ -52,7 +53,9 @@ def open_processed(spark: SparkSession, location: str) -> DataFrame:
 def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFrame:
     """The pieces of files that have a ``body`` or a ``path``. Their other columns must identify them.
 
-    ``rewrite`` may change ``header`` and ``records`` before anything is concluded about a whole file.
+    The files' sizes are looked at first, to see whether any has to be cut, and whether a well compressed
+    table has left cores without work. ``rewrite`` may change ``header`` and ``records`` before anything
+    is concluded about a whole file.
     """
     spark, size = files.sparkSession, file_size(files)
     limit = int(spark.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))

@@ -67,7 +67,7 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[Column], v
     """
     part = [*by, "_slice"]
     in_order = Window.partitionBy(*part).orderBy(*order)
-    linked = _slices(materialize(rows), by, order).withColumns(
+    linked = _slices(rows, by, order).withColumns(
         {"previous": F.lag(value).over(in_order), "_is_last": F.lead(value).over(in_order).isNull()}
     )
     handed_on = linked.where("_is_last").select(
@@ -112,6 +112,7 @@ def with_percentile(rows: DataFrame, metric: str, value: str) -> DataFrame:
 def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Cut the sorted rows into ranges of even size, numbered in ``_slice``.
 
-    The bounds come from a sample, so the result is stored: a retried task must see the same slices.
+    The bounds come from a sample. The rows are stored before, lest sampling compute them a second
+    time, and after, because a retried task must see the same slices.
     """
-    return materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    return materialize(materialize(rows).repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))

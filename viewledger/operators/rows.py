@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewledger.functions.measures import latest
-
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that filters on it reuse its value.
@@ -32,38 +30,6 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
-def views_per_day(rows: DataFrame, by: Sequence[str], day: str) -> DataFrame:
-    """``views`` summed per key and ``day``, a count of days; a day without any view count gives no row.
-
-    A key seldom has two rows for a day, so tasks would find nothing to add up before the shuffle. But
-    exports bring a week at a time: with a week's seven sums in one row, far fewer rows are shuffled.
-    """
-    week = F.expr(f"{day} - pmod({day}, 7)").alias("_week")
-    sums = F.array(*(F.expr(f"sum(views) FILTER (WHERE _weekday = {weekday})") for weekday in range(7)))
-    return (
-        rows.withColumn("_weekday", F.pmod(day, F.lit(7)))
-        .groupBy(*by, week)
-        .agg(F.posexplode(sums).alias("_weekday", "views"))
-        .where("views IS NOT NULL")
-        .selectExpr(*by, f"_week + _weekday AS {day}", "views")
-    )
-
-
-def daily_totals(rows: DataFrame, by: Sequence[str] = ("channel_id",)) -> DataFrame:
-    """Views summed per key and day, over the rows that have both a day and a view count.
-
-    The result has at most one row per key and calendar day, so a window over one key's days stays
-    small however many rows that key had.
-    """
-    numbered = dated(having(rows, "views")).withColumn("date", F.unix_date("date"))
-    return views_per_day(numbered, by, "date").withColumn("date", F.date_from_unix_date("date"))
-
-
-def daily_figures(rows: DataFrame, by: Sequence[str] = ("channel_id",)) -> DataFrame:
-    """Like ``daily_totals``, but a restated view count replaces the earlier ones instead of adding to them."""
-    return dated(having(rows, "views")).groupBy(*by, "date").agg(latest("views").alias("views"))
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, null lowest. Tasks pick their own before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

@@ -47,10 +47,10 @@ def with_day_form(pieces: DataFrame, date_position: Column) -> DataFrame:
 
 
 def typed_value(text: Column, kind: str) -> Column:
-    """A cell as a value of a declared type, null if it does not fit. Days need ``with_day_form``."""
+    """A cell as a 'bigint', 'double' or 'date', null if it does not fit. Days need ``with_day_form``."""
     if kind == "date":
         return cells.day_cell(text, F.col("has_iso_days"))
-    return {"string": F.lit, "bigint": cells.whole_number, "double": cells.number}[kind](text)
+    return {"bigint": cells.whole_number, "double": cells.number}[kind](text)
 
 
 @contextmanager
@@ -63,33 +63,39 @@ def typed_files(
     gives an extra record number 0, which carries its columns ``about_file``. The columns in ``keep``
     go to the files and to their records.
     """
+    rows = _typed_records(_with_record_zero(pieces), [*FILE, *keep, *about_file], targets)
+    is_file_row = F.col("record_no") == 0
+    rows = rows.withColumns(
+        {
+            **{name: F.when(is_file_row, F.col(name)) for name in about_file},
+            "part": F.when(is_file_row, "files").when(F.col("dataset").isin(*DATASETS), F.col("dataset")),
+        }
+    )
+    with scratch_folder(pieces.sparkSession) as scratch:
+        stored, part = write_table(rows, scratch, "records", "part"), F.col("part")
+        yield TypedFiles(
+            stored.where(part == "files").select(*FILE, *keep, *about_file),
+            {name: stored.where(part == name).drop("dataset", "part", *about_file) for name in DATASETS},
+        )
+
+
+def _with_record_zero(pieces: DataFrame) -> DataFrame:
+    """Put a record without cells ahead of each file's own, even if the file is empty or broken."""
     is_first, own = F.col("piece") == 0, F.coalesce("records", F.array())
-    with_file_row = with_day_form(pieces, position("date")).withColumns(
+    return pieces.withColumns(
         {
             "records": F.when(is_first, F.concat(F.array(F.array()), own)).otherwise(own),
             "records_before": F.when(is_first, -1).otherwise(F.col("records_before")),
         }
     )
+
+
+def _typed_records(pieces: DataFrame, keep: Sequence[str], targets: Sequence[str]) -> DataFrame:
     positions = (position(target).alias(target) for target in targets)
-    rows = records(with_file_row, *FILE, *keep, *about_file, "has_iso_days", *positions).withColumns(
-        {target: cell_at(F.col("cells"), F.col(target)) for target in targets}
-    )
+    rows = records(with_day_form(pieces, position("date")), *keep, "has_iso_days", *positions)
+    rows = rows.withColumns({target: cell_at(F.col("cells"), F.col(target)) for target in targets})
     # In a single projection, the conversions would make a method too long for the JVM to compile.
     for target in targets:
         if target in CONVERTED_COLUMNS:
             rows = computed_once(rows, target, typed_value(F.col(target), COLUMN_TYPES[target]))
-    is_file_row = F.col("record_no") == 0
-    rows = rows.select(
-        *FILE,
-        *keep,
-        *(F.when(is_file_row, F.col(name)).alias(name) for name in about_file),
-        "record_no",
-        *targets,
-        F.when(is_file_row, "files").when(F.col("dataset").isin(*DATASETS), F.col("dataset")).alias("part"),
-    )
-    with scratch_folder(pieces.sparkSession) as scratch:
-        stored, part = write_table(rows, scratch, "records", "part"), F.col("part")
-        yield TypedFiles(
-            stored.where(part == "files").select(*FILE, *keep, *about_file),
-            {name: stored.where(part == name).drop("dataset", "part", *about_file) for name in DATASETS},
-        )
+    return rows.drop("cells", "has_iso_days")

@@ -17,8 +17,9 @@ from viewledger.countries import with_country_label
 from viewledger.functions.cells import finite, number
 from viewledger.functions.labels import short_title
 from viewledger.functions.measures import leader, ratio, total_if, weighted_mean
+from viewledger.operators.days import daily_figures
 from viewledger.operators.ranking import largest_first, ranked, with_percentile
-from viewledger.operators.rows import daily_figures, dated, having, literal_rows, stack
+from viewledger.operators.rows import dated, having, literal_rows, stack
 from viewledger.plans.charts import audience_totals
 from viewledger.plans.questions import UNKNOWN
 
@@ -159,7 +160,7 @@ def _leaders(daily: Mapping[str, DataFrame], country_names: DataFrame) -> list[D
 
 def _best_weekday(dates: DataFrame) -> DataFrame:
     full_weeks = (
-        daily_figures(dates)
+        daily_figures(having(dates, "views"))
         .groupBy("channel_id", F.date_format("date", "EEEE").alias("weekday"))
         .agg(F.avg("views").alias("views"), F.count("*").alias("days"))
         .where(F.col("days") >= MIN_DAYS_PER_WEEKDAY)

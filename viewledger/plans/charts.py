@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from viewledger.countries import with_country_label
 from viewledger.functions.labels import percent_label, sentence, value_label, with_acronyms, with_commas
 from viewledger.functions.measures import chart_share, is_subscribed, peak, total, total_if
+from viewledger.operators.days import daily_totals
 from viewledger.operators.ranking import largest_first, ranked
-from viewledger.operators.rows import daily_totals, having
+from viewledger.operators.rows import having
 from viewledger.plans.questions import TOP_N, audience_type_views
 
 MOVING_AVERAGE_DAYS = 7

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.cells import named_day
 from viewledger.functions.labels import short_title
-from viewledger.functions.measures import peak, ratio, total, total_if
+from viewledger.functions.measures import peak, ratio, total
+from viewledger.operators.days import SUMMED, in_days, in_weeks
 from viewledger.operators.ranking import distribution, distribution_median, largest_first, running_totals
-from viewledger.operators.rows import computed_once, daily_totals, dated, having, views_per_day
+from viewledger.operators.rows import computed_once, dated, having
 
 VIDEO = ("channel_id", "video_id")
 FIRST_WEEK_DAYS = 7
@@ -26,18 +27,15 @@ def release_days(content: DataFrame) -> DataFrame:
 def views_by_age(content: DataFrame) -> DataFrame:
     """Each video's ``views`` per ``age_days``, the days from the publish date in a row to the row's own day."""
     aged = computed_once(having(content, "video_id", "views"), "age_days", F.datediff("date", "published"))
-    return views_per_day(aged.where(F.col("age_days") >= 0), VIDEO, "age_days")
+    weeks = in_weeks(aged.where(F.col("age_days") >= 0), VIDEO, F.col("age_days"), SUMMED)
+    return in_days(weeks, "views").withColumnRenamed("day", "age_days")
 
 
-def first_releases(content: DataFrame) -> DataFrame:
-    """Each video's earliest ``published`` date among its rows that have a day and a view count."""
-    return (
-        dated(having(content, "video_id", "views"))
-        .select(*VIDEO, "video_publish_time")
-        .distinct()
-        .groupBy(*VIDEO)
-        .agg(F.min(named_day(F.col("video_publish_time"))).alias("published"))
-    )
+def video_weeks(content: DataFrame, aggregate: str) -> DataFrame:
+    """The rows that have a video, a day and views, ``in_weeks``, with each video's earliest ``published`` date."""
+    used = dated(having(content, "video_id", "views"))
+    weeks = in_weeks(used, VIDEO, F.unix_date("date"), aggregate, F.min("published").alias("published"))
+    return weeks.withColumn("published", F.min("published").over(Window.partitionBy(*VIDEO)))
 
 
 def episode_catalog(content: DataFrame) -> DataFrame:
@@ -74,12 +72,18 @@ def launch_decay_curve(content: DataFrame) -> DataFrame:
 
 def episode_scorecard(content: DataFrame) -> DataFrame:
     """Each video's views, first week and best day, with its rank and share within its channel."""
-    days = daily_totals(having(content, "video_id"), VIDEO).join(first_releases(content), list(VIDEO), "left")
-    in_first_week = F.datediff("date", "published").between(0, FIRST_WEEK_DAYS - 1)
-    videos = days.groupBy(*VIDEO, "published").agg(
-        F.sum("views").alias("views"),
-        F.when(F.col("published").isNotNull(), total_if(in_first_week, "views")).alias("first_week_views"),
-        peak("views")["date"].alias("peak_date"),
+    age, best = F.col("week") - F.unix_date("published"), F.array_max("days")
+    first_week = F.filter("days", lambda _, index: (age + index).between(0, FIRST_WEEK_DAYS - 1))
+    best_date = F.date_from_unix_date(F.col("week") + F.array_position("days", best).cast("int") - 1)
+    videos = (
+        video_weeks(content, SUMMED)
+        .withColumns({"best": best, "date": best_date})
+        .groupBy(*VIDEO, "published")
+        .agg(
+            F.sum(_array_sum(F.col("days"))).alias("views"),
+            F.when(F.col("published").isNotNull(), F.sum(_array_sum(first_week))).alias("first_week_views"),
+            peak("best")["date"].alias("peak_date"),
+        )
     )
     standings = running_totals(
         videos, ["channel_id"], largest_first("views", "video_id"), {"videos": F.lit(1), "views": F.col("views")}
@@ -115,3 +119,7 @@ def views_by_video_length(content: DataFrame, band_minutes: int = BAND_MINUTES)
             distribution_median("views").alias("median_views"),
         )
     )
+
+
+def _array_sum(views: Column) -> Column:
+    return F.aggregate(views, F.lit(0).cast("bigint"), lambda so_far, each: so_far + F.coalesce(each, F.lit(0)))

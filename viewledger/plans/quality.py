@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewledger.datasets import DATASETS
 from viewledger.functions.cells import exact_day
 from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, latest, month_of, total_if
+from viewledger.operators.days import daily_figures
 from viewledger.operators.rows import dated, for_each, having, stack
 from viewledger.sources.storage import materialize
 from viewledger.sources.tables import as_delivered
@@ -67,19 +68,14 @@ def export_freshness(channels: DataFrame, daily: Mapping[str, DataFrame]) -> Dat
 def export_reconciliation(dates: DataFrame, traffic: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The channel days on which the three exports, each at its latest figures, do not give the same views."""
     exports = {
-        "daily_views": dates.withColumn("label", F.lit("")),
-        "traffic_views": traffic.withColumnRenamed("traffic_source", "label"),
-        "audience_views": subscriptions.withColumnRenamed("audience_type", "label"),
+        "daily_views": daily_figures(dates),
+        "traffic_views": daily_figures(traffic, ["channel_id", "traffic_source"]),
+        "audience_views": daily_figures(subscriptions, ["channel_id", "audience_type"]),
     }
     figures = (
-        stack(
-            dated(rows).select("channel_id", "date", F.lit(name).alias("export"), "label", "exported_at", "views")
-            for name, rows in exports.items()
-        )
-        .groupBy("channel_id", "date", "export", "label")
-        .agg(F.coalesce(latest("views"), F.lit(0)).alias("views"))
+        stack(rows.select("channel_id", "date", F.zeroifnull("views").alias(name)) for name, rows in exports.items())
         .groupBy("channel_id", "date")
-        .agg(*(F.sum(F.when(F.col("export") == name, F.col("views"))).alias(name) for name in exports))
+        .agg(*(F.sum(name).alias(name) for name in exports))
     )
     missing = F.exists(F.array(*exports), lambda views: views.isNull())
     problem = F.when(missing, "missing").when(F.least(*exports) != F.greatest(*exports), "mismatch")

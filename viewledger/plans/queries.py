@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.countries import default_country_names
 from viewledger.operators.csv_files import parsed, per_file
-from viewledger.operators.rows import daily_totals, dated
+from viewledger.operators.days import daily_totals
+from viewledger.operators.rows import dated
 from viewledger.plans import (
     advice,
     audience,

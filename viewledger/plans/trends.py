@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import month_of, ratio, total_if, week_of
-from viewledger.operators.rows import daily_totals, dated, for_each, having
+from viewledger.operators.days import daily_totals
+from viewledger.operators.rows import dated, for_each, having
 from viewledger.plans.charts import MOVING_AVERAGE_DAYS
 from viewledger.plans.episodes import release_days
 
