@@ -77,8 +77,10 @@ def join_lines(records: Column) -> Column:
 
 
 def _quoted_if_needed(text: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'\A[^",\r\n\x{FEFF}]*+\z'), text).otherwise(quoted)
+    needed = text.startswith(BOM_UTF8.decode())
+    for special in ',"\r\n':
+        needed |= text.contains(special)
+    return F.when(needed, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
 
 def _whole_records(stream: BinaryIO, size: int) -> bytes:
