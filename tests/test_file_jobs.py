@@ -14,6 +14,7 @@ from viewledger.datasets import DATASETS
 from viewledger.jobs import analyze, document, history, ingest, load, refresh, standardize, validate
 from viewledger.operators.csv_files import PIECE_BYTES_SETTING, open_processed
 from viewledger.plans.summaries import KPIS_UNAVAILABLE
+from viewledger.sources.folders import read_processed
 from viewledger.sources.tables import SCHEMAS
 from viewledger.sources.warehouse import Warehouse
 
@@ -65,6 +66,16 @@ def test_ingest_tags_the_newest_export_and_keeps_the_earlier_file_of_a_failed_on
     assert "ingest: 1 files have status 'error'" in caplog.messages
 
 
+def test_ingest_keeps_the_earlier_file_in_a_packed_table_too(spark, channels, tmp_path):
+    processed = str(tmp_path / "processed.parquet")
+    earlier = {"1/Content_Tides/a.csv": "Content\nreplaced\n", "1/Geography_Tides/a.csv": "Geography\nkept\n"}
+    for name, exports in (("earlier", earlier), ("now", RAW)):
+        ingest.ingest(channels, write_tree(tmp_path / name, exports), processed)
+    files = read_processed(spark, processed).select("dataset", "body").collect()
+    assert len(files) == 5 and "replaced" not in dict(files)["content"]
+    assert dict(files)["geography"] == "Geography,source\nkept,Geography_Tides\n"
+
+
 @pytest.mark.parametrize("piece_bytes", [60, 100_000])
 def test_standardize_writes_the_cleaned_files_and_a_second_run_changes_nothing(
     spark, folders, set_conf, tmp_path, piece_bytes
@@ -145,7 +156,10 @@ def test_refresh_goes_from_raw_exports_to_every_report(spark, channels, tmp_path
     }
     assert len(report(reports, "data_dictionary")) == 14
     assert report(reports, "kpi_lines")[1]["line"] == "total_views: 1205"
-    summary = (reports / "summaries" / "1.md").read_text(encoding="utf-8")
+    if packed:
+        summary = spark.read.parquet(str(reports / "summaries.parquet")).first().body
+    else:
+        summary = (reports / "summaries" / "1.md").read_text(encoding="utf-8")
     assert "- subscribed_view_share: 0.2306\n" in summary and "**Daily views peaked at 80 on Mar 05, 2024**" in summary
 
 

@@ -25,6 +25,7 @@ from viewledger.operators.regression import fit_within, ridge_fit
 @pytest.fixture
 def skewed(spark, set_conf):
     """400 rows, half of them under one key, in a session that cuts them into many slices."""
+    set_conf(ranking.MAX_GROUP_ROWS_SETTING, 50)
     set_conf("spark.sql.shuffle.partitions", 9)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(0)

@@ -11,6 +11,7 @@ from tests.support.compare import assert_rows, duckdb_over, file_tables, rows_of
 from viewledger.catalog import QUERIES
 from viewledger.duckdb_sql import over_typed_rows, statements
 from viewledger.operators.csv_files import PIECE_BYTES_SETTING
+from viewledger.operators.ranking import MAX_GROUP_ROWS_SETTING
 
 # Each case is a network and the session settings under which it is queried.
 CASES = {
@@ -18,7 +19,7 @@ CASES = {
     "larger sample": ("sf0.01", {}),
     "awkward": ("awkward", {}),
     "empty": ("empty", {}),
-    "files cut into pieces": ("awkward", {PIECE_BYTES_SETTING: "60"}),
+    "files cut into pieces": ("awkward", {PIECE_BYTES_SETTING: "60", MAX_GROUP_ROWS_SETTING: "1"}),
     "other settings": (
         "awkward",
         {
@@ -26,6 +27,7 @@ CASES = {
             "spark.sql.ansi.enabled": "false",
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            MAX_GROUP_ROWS_SETTING: "1",
         },
     ),
 }

@@ -14,6 +14,7 @@ from viewledger.jobs import analyze, document, history, incremental, ingest, loa
 from viewledger.operators.csv_files import open_processed
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import build_session
+from viewledger.sources.folders import is_packed
 from viewledger.sources.tables import Tables, read_lookup
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.content import ContentKpis
@@ -48,7 +49,7 @@ _ARGUMENTS = {
     "--country-names": {"help": "a Parquet or .csv table of code, country_name"},
     "--strict": {"action": "store_true", "help": "fail on a fractional count"},
     "--skip-standardize": {"action": "store_true", "help": "leave the ingested files as they are"},
-    "--packed": {"action": "store_true", "help": "keep the processed files in one table instead of a tree"},
+    "--packed": {"action": "store_true", "help": "keep processed files and summaries in tables instead of trees"},
     "--run-id": {"help": "a name under which a stopped run goes on from its first unfinished step"},
     "--delivery": {"type": int, "help": "the number under which this delivery's unusable rows are kept"},
     "--every": {"help": "keep running and look for new files at this interval, such as '10 minutes'"},
@@ -123,7 +124,7 @@ def _analyze(spark: SparkSession, options: Namespace) -> DataFrame:
 @_command("document", "--processed", "--reports")
 def _document(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the data dictionary, and each channel's executive summary from the saved analysis."""
-    document.write_summaries(spark, options.reports)
+    document.write_summaries(spark, options.reports, packed=is_packed(options.processed))
     return document.write_data_dictionary(open_processed(spark, options.processed), options.reports)
 
 

@@ -17,7 +17,7 @@ from viewledger.plans.summaries import KPIS_UNAVAILABLE, executive_summaries
 from viewledger.session import concurrently
 from viewledger.sources.folders import write_files
 from viewledger.sources.reports import Reports
-from viewledger.sources.storage import materialize
+from viewledger.sources.storage import materialize, write_table
 
 _HEADLINES = "channel_id bigint, insight string, headline string, subtitle string"
 _KPI_LINES = "kpi string, position int, value double, line string"
@@ -37,21 +37,22 @@ def write_data_dictionary(pieces: DataFrame, reports: str) -> DataFrame:
     return folder.write("data_dictionary", dictionary)
 
 
-def write_summaries(spark: SparkSession, reports: str) -> bool:
-    """Turn the saved analysis into ``kpi_lines`` and ``summaries/<channel_id>.md``; false if none is saved."""
+def write_summaries(spark: SparkSession, reports: str, packed: bool = False) -> bool:
+    """Turn the saved analysis into ``kpi_lines`` and ``summaries/<channel_id>.md``; false if none is saved.
+
+    With ``packed``, the summaries are the rows of ``summaries.parquet`` instead.
+    """
     folder = Reports(spark, reports)
     if not (folder.has("kpis") and folder.has("headlines")):
         log.warning("document: %s", KPIS_UNAVAILABLE)
         return False
     kpis = _saved_kpis(folder, "kpis", ["channel_id bigint"])
     summaries = executive_summaries(kpis, folder.read("headlines", _HEADLINES))
-    concurrently(
-        spark,
-        [
-            partial(folder.write, "kpi_lines", kpi_lines(kpis, ["channel_id"])),
-            partial(write_files, summaries, reports, F.format_string("summaries/%d.md", "channel_id")),
-        ],
-    )
+    if packed:
+        write = partial(write_table, summaries, reports, "summaries.parquet")
+    else:
+        write = partial(write_files, summaries, reports, F.format_string("summaries/%d.md", "channel_id"))
+    concurrently(spark, [write, partial(folder.write, "kpi_lines", kpi_lines(kpis, ["channel_id"]))])
     return True
 
 

@@ -52,6 +52,7 @@ def latest_exports(channels: DataFrame, exports: DataFrame) -> DataFrame:
     folder = ["channel_id", "folder"]
     newest_first = [is_csv().desc(), F.col("modified_at").desc(), F.col("file_name").asc()]
     newest = ranked(exports, folder, newest_first, limit=1).drop("rank")
+    # Going by their compressed size, Spark might otherwise broadcast the files.
     return newest.join(_dataset_folders(channels, exports.select(*folder).distinct()).hint("merge"), folder)
 
 

@@ -1,7 +1,8 @@
 """The batch jobs, each run on a folder of tables as ``job(spark, folder)``.
 
-Every call writes to a new folder inside ``spark.checkpoint.dir`` and returns the job's result. To
-choose where a job writes, call it from its own module or from the command line.
+Every call writes to a new folder inside ``spark.checkpoint.dir`` and returns the job's result.
+Processed files are written the way the folder holds them, packed into a table. To choose where a job
+writes, or to get a tree of files, call it from its own module or from the command line.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from viewledger.jobs import analyze, document, history, incremental, ingest, loa
 from viewledger.operators.csv_files import open_processed
 from viewledger.plans.charts import subscriber_breakdown
 from viewledger.sources.reports import Reports
-from viewledger.sources.storage import new_run_folder
+from viewledger.sources.storage import child, new_run_folder
 from viewledger.sources.tables import Tables
 from viewledger.sources.warehouse import Warehouse
 
@@ -20,14 +21,13 @@ from viewledger.sources.warehouse import Warehouse
 def ingest_latest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Take each channel's newest exports into a processed folder, and tell how each dataset fared."""
     tables = Tables(spark, folder)
-    return ingest.ingest(tables.read("channels"), tables.location("export_files"), new_run_folder(spark, "processed"))
+    return ingest.ingest(tables.read("channels"), tables.location("export_files"), _new_processed(spark))
 
 
 def standardize_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the processed files with agreed column names and clean days, and tell what changed in each."""
     tables = Tables(spark, folder)
-    target = new_run_folder(spark, "standardized")
-    return standardize.standardize(spark, tables.location("processed_files"), target, tables.rules())
+    return standardize.standardize(spark, tables.location("processed_files"), _new_processed(spark), tables.rules())
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,8 @@ def notebook_questions_run(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Go all the way from raw exports to reports, and tell what was loaded for each channel and dataset."""
     tables, output = Tables(spark, folder), new_run_folder(spark, "refresh")
-    return refresh.full_refresh(tables.read("channels"), tables.location("export_files"), output, tables.rules())
+    channels, raw = tables.read("channels"), tables.location("export_files")
+    return refresh.full_refresh(channels, raw, output, tables.rules(), packed=True)
 
 
 def dataset_availability(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +127,7 @@ def incremental_traffic_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def _processed(tables: Tables) -> DataFrame:
     return open_processed(tables.spark, tables.location("processed_files"))
+
+
+def _new_processed(spark: SparkSession) -> str:
+    return child(new_run_folder(spark, "processed"), "processed_files.parquet")

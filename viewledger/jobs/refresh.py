@@ -20,6 +20,7 @@ from viewledger.plans.files import for_every_dataset
 from viewledger.plans.questions import channel_answers
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import concurrently
+from viewledger.sources.folders import is_packed
 from viewledger.sources.storage import cached, child, flag_is_set, set_flag
 from viewledger.sources.warehouse import Warehouse
 
@@ -105,7 +106,7 @@ def _publish(
 
     def analyze_and_summarize() -> None:
         run.step(analyze, pieces, reports, rules, **lookups)
-        run.step(write_summaries, run.spark, reports)
+        run.step(write_summaries, run.spark, reports, packed=is_packed(processed))
 
     with cached(pieces):
         concurrently(

@@ -3,7 +3,8 @@
 A plain window sorts each group in one task. That is right for a group with a natural bound (a
 channel's days, its traffic sources) and for a top N, which Spark cuts in every task before the
 shuffle. Groups that grow with the data (a channel's videos, all channels) go through
-``running_totals`` and ``with_previous``, which spread a group over as many tasks as it needs.
+``running_totals`` and ``with_previous``. These look at the size of the largest group, and if it is
+too much for one task, cut the sorted rows into *slices* that are worked on apart.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from viewledger.operators.joins import salted_join
 from viewledger.sources.storage import materialize
 
+MAX_GROUP_ROWS_SETTING = "spark.viewledger.maxGroupRows"
+MAX_GROUP_ROWS = 50_000
+
 
 def largest_first(value: str, *ties: str) -> list[Column]:
     """The order of every ranking: by value descending, nulls last, then by label ascending, null first."""
@@ -23,8 +27,11 @@ def largest_first(value: str, *ties: str) -> list[Column]:
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int | None = None) -> DataFrame:
-    """Number each group's rows from 1 in ``rank``, keeping the first ``limit`` if one is given."""
-    if limit is not None and not by:
+    """Number all rows, or each group's, from 1 in ``rank``. Groups must be small unless a ``limit`` is given."""
+    if not by and limit is None:
+        counted = running_totals(rows, by, order, {"rows": F.lit(1)})
+        return counted.select(*rows.columns, F.col("running_rows").cast("int").alias("rank"))
+    if not by:
         rows = rows.orderBy(*order).limit(limit)
     numbered = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered if limit is None else numbered.where(F.col("rank") <= limit)
@@ -35,13 +42,21 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<name>`` (up to and with this row) and ``total_<name>`` per group for each measure.
 
-    Each slice of a group sums its own rows and starts from the sum of the slices before it.
+    Each slice of a large group sums its own rows and starts from the sum of the slices before it.
     ``by`` must not be null, measures must not be null, and ``order`` must leave no ties.
     """
-    sliced = _slices(rows, by, order)
-    group = Window.partitionBy(*by)
+    rows, group = materialize(rows), Window.partitionBy(*by)
+
+    def running(*within: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {f"running_{name}": F.sum(measure).over(so_far) for name, measure in measures.items()}
+
+    if groups_are_small(rows, by):
+        totals = {f"total_{name}": F.sum(measure).over(group) for name, measure in measures.items()}
+        return rows.withColumns({**running(*by), **totals})
+
+    sliced = in_slices(rows, by, order)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    this_slice = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
@@ -52,27 +67,25 @@ def running_totals(
             *(F.sum(name).over(group).alias(f"total_{name}") for name in measures),
         )
     )
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(measure).over(this_slice)
-        for name, measure in measures.items()
-    }
-    return sliced.join(offsets, [*by, "_slice"]).withColumns(running).drop("_slice")
+    continued = {name: F.col(name) + in_slice for name, in_slice in running(*by, "_slice").items()}
+    return sliced.join(offsets, [*by, "_slice"]).withColumns(continued).drop("_slice")
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[Column], value: Column) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the row before in its group, null for the first row.
 
-    Each slice of a group is sorted on its own, and its first row takes the value from the last row of
-    the slice before.
+    In a large group, the first row of each slice takes the value from the last row of the slice before.
     """
+    rows, group = materialize(rows), Window.partitionBy(*by)
+    if groups_are_small(rows, by):
+        return rows.withColumn("previous", F.lag(value).over(group.orderBy(*order)))
+
     part = [*by, "_slice"]
     in_order = Window.partitionBy(*part).orderBy(*order)
-    linked = _slices(rows, by, order).withColumns(
+    linked = in_slices(rows, by, order).withColumns(
         {"previous": F.lag(value).over(in_order), "_is_last": F.lead(value).over(in_order).isNull()}
     )
-    handed_on = linked.where("_is_last").select(
-        *part, F.lag(value).over(Window.partitionBy(*by).orderBy("_slice")).alias("_handed_on")
-    )
+    handed_on = linked.where("_is_last").select(*part, F.lag(value).over(group.orderBy("_slice")).alias("_handed_on"))
     return linked.join(handed_on, part).select(*rows.columns, F.coalesce("previous", "_handed_on").alias("previous"))
 
 
@@ -109,10 +122,15 @@ def with_percentile(rows: DataFrame, metric: str, value: str) -> DataFrame:
     return placed.join(F.broadcast(medians), metric)
 
 
-def _slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def groups_are_small(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether every group is small enough to be sorted by one task."""
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    return rows.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty()
+
+
+def in_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Cut the sorted rows into ranges of even size, numbered in ``_slice``.
 
-    The bounds come from a sample. The rows are stored before, lest sampling compute them a second
-    time, and after, because a retried task must see the same slices.
+    The bounds come from a sample, so the result is stored: a retried task must see the same slices.
     """
-    return materialize(materialize(rows).repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))

@@ -1 +1 @@
-"""The reports, as lazy DataFrame-to-DataFrame functions. ``queries`` runs them on a table folder."""
+"""The reports, as DataFrame-to-DataFrame functions. ``queries`` runs them on a table folder."""

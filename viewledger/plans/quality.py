@@ -68,14 +68,18 @@ def export_freshness(channels: DataFrame, daily: Mapping[str, DataFrame]) -> Dat
 def export_reconciliation(dates: DataFrame, traffic: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The channel days on which the three exports, each at its latest figures, do not give the same views."""
     exports = {
-        "daily_views": daily_figures(dates),
-        "traffic_views": daily_figures(traffic, ["channel_id", "traffic_source"]),
-        "audience_views": daily_figures(subscriptions, ["channel_id", "audience_type"]),
+        "daily_views": dates.withColumn("label", F.lit("")),
+        "traffic_views": traffic.withColumnRenamed("traffic_source", "label"),
+        "audience_views": subscriptions.withColumnRenamed("audience_type", "label"),
     }
+    delivered = stack(
+        rows.select("channel_id", "date", F.lit(name).alias("export"), "label", "exported_at", "views")
+        for name, rows in exports.items()
+    )
     figures = (
-        stack(rows.select("channel_id", "date", F.zeroifnull("views").alias(name)) for name, rows in exports.items())
+        daily_figures(delivered, ["channel_id", "export", "label"])
         .groupBy("channel_id", "date")
-        .agg(*(F.sum(name).alias(name) for name in exports))
+        .agg(*(F.sum(F.when(F.col("export") == name, F.zeroifnull("views"))).alias(name) for name in exports))
     )
     missing = F.exists(F.array(*exports), lambda views: views.isNull())
     problem = F.when(missing, "missing").when(F.least(*exports) != F.greatest(*exports), "mismatch")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.labels import subject
-from viewledger.functions.measures import utc_day
+from viewledger.operators.ranking import groups_are_small, in_slices
 from viewledger.operators.rows import having
 from viewledger.plans.episodes import VIDEO
+from viewledger.sources.storage import materialize
 
 _WORD = r"[\p{L}\p{Nd}]+"
 
@@ -39,16 +40,16 @@ def title_topic_views(content: DataFrame) -> DataFrame:
 def video_title_history(content: DataFrame) -> DataFrame:
     """One row for each stretch of exports in which a video kept its title; ``valid_to`` is null for the last.
 
-    Stretches are found within each month first and then joined across months, so no task has to
-    sort all exports of a video.
+    If a video has too many exports for one task, stretches are found within slices of them first.
     """
-    exports = (
+    exports = materialize(
         having(content, "video_id", "title")
         .groupBy(*VIDEO, F.col("exported_at").alias("valid_from"))
-        .agg(F.max("title").alias("title"))
-        .withColumns({"exports": F.lit(1), "month": F.trunc(utc_day("valid_from"), "month")})
+        .agg(F.max("title").alias("title"), F.lit(1).alias("exports"))
     )
-    stretches = _joined_stretches(_joined_stretches(exports, [*VIDEO, "month"]), VIDEO)
+    if not groups_are_small(exports, VIDEO):
+        exports = _joined_stretches(in_slices(exports, VIDEO, [F.col("valid_from")]), [*VIDEO, "_slice"])
+    stretches = _joined_stretches(exports, VIDEO)
     valid_to = F.lead("valid_from").over(Window.partitionBy(*VIDEO).orderBy("version"))
     return stretches.select(*VIDEO, "version", "title", "valid_from", valid_to.alias("valid_to"), "exports")
 

@@ -49,7 +49,7 @@ _FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 def read_raw(spark: SparkSession, location: str) -> DataFrame:
     """All raw files, by ``channel_id``, ``folder`` and ``file_name``, with ``modified_at``."""
-    if _is_packed(location):
+    if is_packed(location):
         return read_table(spark, location, SCHEMAS["export_files"])
     return _channel_files(spark, location, depth=2).select(
         "channel_id",
@@ -63,7 +63,7 @@ def read_raw(spark: SparkSession, location: str) -> DataFrame:
 
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
     """All processed files, by ``channel_id`` and ``dataset``."""
-    if _is_packed(location):
+    if is_packed(location):
         own = flag_is_set(spark, child(location, "_BUCKETED"))
         return _packed_table(spark, location).read() if own else read_table(spark, location, SCHEMAS["processed_files"])
     return (
@@ -108,7 +108,7 @@ def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
 
 def write_processed(pieces: DataFrame, location: str) -> None:
     """Write each channel's file for each ``dataset`` that is given, and leave all other files as they are."""
-    if _is_packed(location):
+    if is_packed(location):
         _pack(pieces, location)
     else:
         write_files(pieces, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
@@ -130,7 +130,8 @@ def write_files(texts: DataFrame, location: str, name: Column, piece: Column | i
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def _is_packed(location: str) -> bool:
+def is_packed(location: str) -> bool:
+    """Whether a location is a table of files rather than a tree."""
     return location.rstrip("/").endswith(".parquet")
 
 

@@ -135,6 +135,7 @@ class BatchLog:
         new = rows.select(*self.schema.names).distinct().alias("new")
         seen = self.read(touched).where(F.col("batch") < batch).alias("seen")
         same = [F.expr(f"new.{name} <=> seen.{name}") for name in self.schema.names]
+        # Going by their compressed size, Spark might otherwise broadcast millions of seen rows.
         self.add(new.join(seen.hint("merge"), same, "left_anti"), batch)
         return self.read(touched).where(F.col("batch") == batch).drop("batch")
 
