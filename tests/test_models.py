@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import model_checks
 from tests.support.compare import assert_rows, rows_of, sql_rows
 from tests.support.made_up import deliver
-from viewledger.models import day_effects, families, forecast, outlook, segments, subscribers
+from viewledger.models import day_effects, families, forecast, outlook, segments, sketches, subscribers
 from viewledger.sources.tables import Tables
 
 MONDAY = date(2024, 1, 1)
@@ -93,6 +93,12 @@ def test_segments_depend_neither_on_the_order_of_rows_nor_on_the_kind_of_join(sp
     assert rows_of(segments.traffic_mix_segments(traffic.repartition(5))) == first
 
 
+def test_video_estimates_depend_neither_on_repeats_nor_on_the_order_of_rows(spark, folders):
+    content = Tables(spark, folders["sf0.1"]).daily("content")
+    once, twice = map(sketches.approx_watched_videos, (content, content.union(content).repartition(5)))
+    assert_rows(twice.drop("views"), rows_of(once.drop("views")))
+
+
 def test_families_are_the_same_when_no_task_may_hold_a_channel(spark, folders):
     result = families.video_title_families(Tables(spark, folders["sf0.01"]).daily("content"), max_edges=3)
     assert_rows(result, sql_rows("video_title_families", folders["sf0.01"]))

@@ -95,4 +95,6 @@ def test_a_report_replaces_the_earlier_one_and_reads_back_unchanged_and_in_order
     rows = [(1, rank, text) for rank, text in enumerate(texts)]
     reports, schema = Reports(spark, str(tmp_path / "reports [1]")), "channel_id bigint, rank int, text string"
     reports.write("texts", spark.createDataFrame([(2, 1, "earlier")], schema))
-    assert reports.write("texts", spark.createDataFrame(rows[::-1], schema)).collect() == rows
+    read_back = reports.write("texts", spark.createDataFrame(rows[::-1], schema))
+    assert read_back.collect() == rows
+    assert read_back.count() == len(rows) and [row.text for row in read_back.select("text").collect()] == texts

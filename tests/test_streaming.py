@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 from random import Random
 
@@ -64,6 +65,15 @@ def test_a_correction_costs_a_source_the_lead(spark, tmp_path):
     assert_rows(job.catch_up(tables), [(1, "Feed", 3, 2, 4, 0.75)])
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, tmp_path):
+    job, tables = TrafficLeaders(spark, str(tmp_path / "job")), Tables(spark, tmp_path)
+    deliver(tmp_path, "traffic_daily", [{"traffic_source": "Ads", "views": 5}])
+    job.catch_up(tables)
+    deliver(tmp_path, "traffic_daily", [{"traffic_source": "Ads", "views": 2}])
+    os.utime(tmp_path / "traffic_daily.parquet" / "001.parquet", (0, NOON.timestamp()))
+    assert_rows(job.catch_up(tables), [(1, "Ads", 7, 1, 7, 1.0)])
+
+
 def test_a_restated_day_lowers_its_windows_in_the_next_year_too(spark, tmp_path):
     deliver(tmp_path, "channel_daily", [{"report_date": "2023-12-31", "views": 100}])
     deliver(tmp_path, "channel_daily", [{"report_date": "2023-12-31", "views": 4, "exported_at": NOON + timedelta(1)}])

@@ -30,7 +30,8 @@ def approx_watched_videos(content: DataFrame) -> DataFrame:
     )
     overall = months.agg(F.lit("all"), F.hll_union_agg("videos"), total("views"))
     periods = months.selectExpr("left(string(month), 7) AS period", "videos", "views").union(overall)
-    return periods.withColumn("videos", F.hll_sketch_estimate("videos"))
+    # A sketch that was never merged gives an estimate that depends on the order of its rows.
+    return periods.withColumn("videos", F.hll_sketch_estimate(F.hll_union("videos", "videos")))
 
 
 def approx_daily_view_quantiles(dates: DataFrame) -> DataFrame:

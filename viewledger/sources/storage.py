@@ -50,7 +50,8 @@ def set_flag(spark: SparkSession, location: str, value: bool = True) -> None:
 def flag_is_set(spark: SparkSession, location: str) -> bool:
     """The value of a flag; no if it was never set."""
     filesystem, path = _open(spark, location)
-    return filesystem.exists(path) and filesystem.getFileStatus(path).getLen() > 0
+    present = filesystem.isDirectory(path.getParent()) and filesystem.exists(path)
+    return present and filesystem.getFileStatus(path).getLen() > 0
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

@@ -88,7 +88,9 @@ class Tables:
         """A table as a stream of arriving files. ``options`` go to Spark's file source."""
         # The file source refuses a path that is a single file, but takes a pattern for a file or a folder.
         pattern = child(escape_glob(self.folder), f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**(options or {})).parquet(pattern)
+        # Left to itself, it would also skip a file whose modification time is a week before the newest one's.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        return reader.options(**(options or {})).parquet(pattern)
 
     def daily(self, dataset: str) -> DataFrame:
         """A dataset's daily rows in the form that the reports take; see ``standard_rows``."""
