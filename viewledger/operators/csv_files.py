@@ -38,6 +38,7 @@ _MIN_TASK_BYTES = 2 << 20
 Rewrite = Callable[[DataFrame], DataFrame]
 
 _SPLIT = "header array<string>, records array<array<string>>"
+_COUNTED = "header array<string>, record_count bigint"
 _CELL_KINDS = {
     "iso_day": lambda text: cells.iso_day(text).isNotNull(),
     "non_integer": lambda text: cells.integer(text).isNull(),
@@ -57,13 +58,11 @@ def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFr
     table has left cores without work. ``rewrite`` may change ``header`` and ``records`` before anything
     is concluded about a whole file.
     """
-    spark, size = files.sparkSession, file_size(files)
-    limit = int(spark.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
-    sizes = files.select(size.alias("size"), F.spark_partition_id().alias("task"))
+    sizes = files.select(file_size(files).alias("size"), F.spark_partition_id().alias("task"))
     longest, text, last_task = (value or 0 for value in sizes.agg(F.max("size"), F.sum("size"), F.max("task")).first())
 
-    short = files.where(size <= limit)
-    useful_tasks = min(spark.sparkContext.defaultParallelism, text // _MIN_TASK_BYTES)
+    short, long = _short_and_long(files)
+    useful_tasks = min(files.sparkSession.sparkContext.defaultParallelism, text // _MIN_TASK_BYTES)
     if last_task + 1 < useful_tasks:
         short = short.repartition(useful_tasks, *_file_key(files))
     short = rewrite(map_contents(short, _split, _SPLIT)).withColumns(
@@ -74,12 +73,24 @@ def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFr
             **{f"{kind}_columns": F.lit(None).cast("array<int>") for kind in _CELL_KINDS},
         }
     )
-    return short if longest <= limit else short.unionByName(_pieces(files.where(size > limit), limit, rewrite))
+    return short if longest <= _piece_bytes(files) else short.unionByName(_pieces(long, rewrite))
 
 
 def inspected(files: DataFrame) -> DataFrame:
-    """Just the ``header`` and ``record_count`` of files, counted while each streams by. Takes a stream too."""
-    return map_contents(files, _inspect, "header array<string>, record_count bigint")
+    """One row per file with just its ``header`` and ``record_count``.
+
+    A long file is counted by many tasks, except in a stream, whose one aggregation is left to the caller.
+    """
+    if files.isStreaming:
+        return map_contents(files, _inspect, _COUNTED)
+    short, long = _short_and_long(files)
+    intact = F.every(~is_broken())
+    added_up = (
+        map_contents(_cut_and_spread(long), _inspect, _COUNTED)
+        .groupBy(*_file_key(files))
+        .agg(F.when(intact, F.first("header")), F.when(intact, F.sum("record_count")))
+    )
+    return map_contents(short, _inspect, _COUNTED).union(added_up)
 
 
 def per_file(pieces: DataFrame) -> DataFrame:
@@ -122,14 +133,25 @@ def piece_text() -> Column:
     return F.when(~is_broken(), join_lines(lines))
 
 
-def _pieces(files: DataFrame, size: int, rewrite: Rewrite) -> DataFrame:
-    """The task that reads a long file only cuts it, and the text of the pieces is shuffled once.
+def _piece_bytes(files: DataFrame) -> int:
+    return int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
 
-    The pieces are then split twice: first to find out about their files, and then for their records.
-    """
-    key = _file_key(files)
+
+def _short_and_long(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_long = file_size(files) > _piece_bytes(files)
+    return files.where(~is_long), files.where(is_long)
+
+
+def _cut_and_spread(files: DataFrame) -> DataFrame:
+    """The task that reads a long file only cuts it, and the ``body`` of each ``piece`` is shuffled to another."""
+    size = _piece_bytes(files)
     cut = map_contents(files, lambda stream: enumerate(cut_file(stream, size)), "piece int, body binary")
-    spread = cut.repartition(task_count(files.sparkSession), *key, "piece")
+    return cut.repartition(task_count(files.sparkSession), *_file_key(files), "piece")
+
+
+def _pieces(files: DataFrame, rewrite: Rewrite) -> DataFrame:
+    """The pieces of long files are split twice: first to find out about their files, and then for their records."""
+    key, spread = _file_key(files), _cut_and_spread(files)
     about_file = _about_files(rewrite(map_contents(spread, _split, _SPLIT)), key)
     informed = spread.join(about_file.hint("shuffle_hash"), [*key, "piece"], "left")
     intact = F.col("record_count").isNotNull()
