@@ -175,7 +175,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = []
         for folder in batch["path"].to_pylist():
-            filesystem, path = _locate(folder)
+            filesystem, path = locate(folder)
             rows += (
                 {
                     "path": f"{folder}/{entry.base_name}",
@@ -193,7 +193,7 @@ def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["body"]))
     written = 0
     for location, of_file in groupby(pieces, key=lambda piece: piece[0]):
-        filesystem, path = _locate(location)
+        filesystem, path = locate(location)
         folder = path.rpartition("/")[0]
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
         filesystem.create_dir(folder)
@@ -206,11 +206,11 @@ def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open(location: str) -> BinaryIO:
-    filesystem, path = _locate(location)
+    filesystem, path = locate(location)
     return io.BufferedReader(filesystem.open_input_file(path))
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
+def locate(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
     scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(/.*)", location, re.DOTALL).groups("")
     uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
