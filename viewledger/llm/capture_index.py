@@ -89,7 +89,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1000) -> No
 
 
 def look_up(ranges: DataFrame, folder: str) -> DataFrame:
-    """For each distinct range from ``low`` to ``high``, both included: ``key`` and JSON ``capture`` of all within it."""
+    """For each distinct range from ``low`` to ``high``, both included: every ``key`` and JSON ``capture`` in it."""
     spark = ranges.sparkSession
     segments = read_table(spark, child(folder, "segments"), _SEGMENTS).collect()
     segments = spark.sparkContext.broadcast(sorted(map(tuple, segments)))

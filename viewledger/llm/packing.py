@@ -42,8 +42,8 @@ def pack(
     than a bin is cut, into full pieces and a rest. Pieces are dealt by hash into groups of about ``group_pieces``,
     which spreads every source and cluster. In each group the longest go first, to the fullest bin that may take them.
 
-    Returns one row per piece: ``doc_id``, ``text_hash``, ``source``, ``copy``, ``piece``, ``tokens``, ``bin_id`` and its
-    ``offset`` in the bin. Null and empty texts give one piece of no tokens, in no bin. A null source or cluster
+    Returns one row per piece: ``doc_id``, ``text_hash``, ``source``, ``copy``, ``piece``, ``tokens``, ``bin_id`` and
+    its ``offset`` in the bin. Null and empty texts give one piece of no tokens, in no bin. A null source or cluster
     conflicts with nothing. Repeated rows are numbered in ``copy`` and all placed. Ties go by id, a null id last.
     Extra columns are ignored, and an empty table gives an empty table.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.llm import domains, language, mixing, packing, pii, sharding, simhash
 from viewledger.llm.corpus import read, whole_text
 from viewledger.llm.exact_dedup import exact_duplicates
+from viewledger.llm.graph_search import VectorIndex
 from viewledger.llm.line_dedup import remove_repeated_lines
 from viewledger.llm.warc import WebArchive
 from viewledger.sources.storage import new_run_folder
@@ -97,6 +98,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector by id, the 20 others with the largest inner product, found in a neighbour graph."""
+    embeddings = read(spark, sf_dir, "embeddings")
+    return VectorIndex(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages of three or more lines that the corpus has had before."""
     return remove_repeated_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -78,8 +78,8 @@ class WebArchive:
     def read(self, urls: DataFrame) -> DataFrame:
         """Every record, once, whose URL has the key of some ``url``.
 
-        Returns ``page_id``, ``url`` (percent-encoded), ``record_type`` and the full ``payload``. For a revisit the payload
-        is read from the response, whose page is ``refers_to``.
+        Returns ``page_id``, ``url`` (percent-encoded), ``record_type`` and the full ``payload``. For a revisit the
+        payload is read from the response, whose page is ``refers_to``.
         """
         return self._fetch(urls.select(*capture_index.exactly(F.col("url"))))
 
@@ -106,7 +106,8 @@ def _write_records(records: DataFrame, folder: str, date: str, file_bytes: int)
                 offset = stream.write(warc_records.info_record(name, date))
                 for page in itertools.chain([opening], pages):
                     payload, original = page.pop("payload"), page["original"]
-                    length = stream.write(warc_records.page_record(page["page_id"], page["url"], payload, date, original))
+                    member = warc_records.page_record(page["page_id"], page["url"], payload, date, original)
+                    length = stream.write(member)
                     yield page | {"is_revisit": bool(original), "record": (name, offset, length)}
                     if (offset := offset + length) >= file_bytes:
                         break
