@@ -32,7 +32,7 @@ _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>
 
 
 def sanitise(
-    docs: DataFrame, threshold: float = 0.9, context_words: int = 10, min_texts: int = 2, stem_letters: int = 3
+    docs: DataFrame, threshold: float = 0.9, context_words: int = 10, min_texts: int = 1, stem_letters: int = 3
 ) -> DataFrame:
     """All rows with their ``text`` sanitised, and ``spans`` (start, end, kind, replacement) of the original text.
 
