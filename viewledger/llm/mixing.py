@@ -10,6 +10,7 @@ one aggregate over the posteriors.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,8 +25,9 @@ from viewledger.sources.storage import materialize
 
 _LOG = logging.getLogger(__name__)
 
-# One pass tries the gradient at all these lengths. Length 1 never makes the fit worse.
-_STEP_LENGTHS = (1, 1.5, 2, 3, 5, 10, 30, 100)
+# One pass tries all these steps. The plain gradient at length 1 never makes the fit worse. The gradient scaled
+# for just the documents whose rate is above 0 usually gets much further (Bertsekas's two-metric projection).
+_PLAIN_LENGTHS, _SCALED_LENGTHS = (1, 2, 5), (0.25, 0.5, 1, 2)
 _MIN_PROGRESS = 1e-3
 _MIN_EIGENVALUE = 1e-6
 
@@ -39,7 +41,7 @@ class Rates:
 
     def of(self, posteriors: Column) -> Column:
         """The rate of a document with these posteriors."""
-        steps = F.from_json(F.lit(str(list(self.steps))), "array<array<double>>")
+        steps = _constant(self.steps)
         return F.aggregate(steps, F.lit(self.start), lambda rate, step: _stepped(rate, posteriors, step))
 
 
@@ -85,15 +87,17 @@ def fit_rates(
     converge as fast as large ones.
     """
     domains, posteriors = len(weights), F.col("posteriors")
-    gram = _expected_tokens(rows, [posteriors[domain] for domain in range(domains)], domains)
+    gram = _expected_tokens(rows, posteriors, domains, domains)
     wanted = budget * gram.sum() * np.array(weights) / sum(weights)
-    metric = np.linalg.pinv(gram, _MIN_EIGENVALUE, hermitian=True)
-    rates, miss = Rates(float(budget)), wanted - budget * gram.sum(axis=0)
+    rates, miss, metric = Rates(float(budget)), wanted - budget * gram.sum(axis=0), _inverse(gram)
 
     while abs(miss).max() > tolerance * wanted.sum():
-        steps = [(length * metric @ miss).round(9).tolist() for length in _STEP_LENGTHS]
-        trials = [_stepped(F.col("rate"), posteriors, F.lit(step)) for step in steps]
-        misses = wanted - _expected_tokens(rows.withColumn("rate", rates.of(posteriors)), trials, domains)
+        rated = rows.withColumn("rate", rates.of(posteriors))
+        scaling = _inverse(_expected_tokens(rated.where("rate > 0"), posteriors, domains, domains))
+        steps = np.vstack([np.outer(_PLAIN_LENGTHS, metric @ miss), np.outer(_SCALED_LENGTHS, scaling @ miss)])
+        steps = steps.round(9).tolist()
+        trials = F.transform(_constant(steps), lambda step: _stepped(F.col("rate"), posteriors, step))
+        misses = wanted - _expected_tokens(rated, trials, len(steps), domains)
         losses = np.einsum("sd,de,se->s", misses, metric, misses)
         if losses.min() >= (1 - _MIN_PROGRESS) * (miss @ metric @ miss) or len(rates.steps) == max_steps:
             _LOG.warning("the mix stays %s tokens short of its targets", miss.round().tolist())
@@ -118,15 +122,23 @@ def _stepped(rate: Column, posteriors: Column, step: Column) -> Column:
     return F.greatest(F.aggregate(moves, rate, lambda moved, move: moved + move), F.lit(0.0))
 
 
-def _expected_tokens(rows: DataFrame, rates: Sequence[Column], domains: int) -> np.ndarray:
-    """For each of several ways to rate the documents, the tokens that each domain can expect."""
+def _constant(steps: Sequence[list[float]]) -> Column:
+    return F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+
+
+def _inverse(gram: np.ndarray) -> np.ndarray:
+    return np.linalg.pinv(gram, _MIN_EIGENVALUE, hermitian=True)
+
+
+def _expected_tokens(rows: DataFrame, rates: Column, ways: int, domains: int) -> np.ndarray:
+    """For an array of several ``ways`` to rate a document, the tokens that each domain can expect."""
     sums = (
-        rows.select("tokens", "posteriors", F.array(*rates).alias("rates"))
+        rows.select("tokens", "posteriors", rates.alias("rates"))
         .select("tokens", "rates", F.posexplode("posteriors").alias("domain", "posterior"))
         .groupBy("domain")
-        .agg(*(F.sum(F.col("rates")[i] * F.col("tokens") * F.col("posterior")) for i in range(len(rates))))
+        .agg(*(F.sum(F.col("rates")[i] * F.col("tokens") * F.col("posterior")) for i in range(ways)))
     )
-    totals = np.zeros((len(rates), domains))
+    totals = np.zeros((ways, domains))
     for domain, *by_rate in sums.collect():
         totals[:, domain] = by_rate
     return totals
