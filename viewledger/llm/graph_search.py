@@ -119,7 +119,7 @@ class VectorIndex:
         return walkers.join(walks, self._scored(requests, walkers, beam), advance, _WALKS)
 
     def _scored(self, requests: DataFrame, walkers: VectorBlocks, beam: int) -> DataFrame:
-        """The requested nodes that reach a walk's floor. A task holds its block's vectors and streams the requests."""
+        """The requested nodes that exist and reach a walk's floor. A task holds its block and streams the requests."""
         width, blocks = max(self._nodes.dimensions, walkers.dimensions), self._nodes.count
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +129,7 @@ class VectorIndex:
                     vectors = np.vstack([vectors, matrix(batch.filter(batch["walk"].is_null()), "vector", width)])
                 batch = batch.filter(batch["walk"].is_valid())
                 queries, (row, node) = matrix(batch, "vector", width), flat(batch, "nodes")
+                row, node = (column[node // blocks < len(vectors)] for column in (row, node))
                 score = np.empty(len(row))
                 for start in range(0, len(row), _PAIRS_AT_ONCE):
                     part = slice(start, start + _PAIRS_AT_ONCE)
