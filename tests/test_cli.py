@@ -76,7 +76,11 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared.is_dir() and not Path(scratch).exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_cluster_without_the_setting_uses_its_warehouse_unless_that_is_a_local_folder():
+    def cluster(warehouse: str) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert storage.shared_folder(cluster("hdfs://nodes/warehouse")) == "hdfs://nodes/warehouse/viewledger-shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        storage.shared_folder(cluster)
+        storage.shared_folder(cluster("file:/home/me/spark-warehouse"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +69,14 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A session that leaves the setting out gets a folder inside its SQL warehouse, which executors must reach too.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = child(spark.conf.get("spark.sql.warehouse.dir"), "viewledger-shared")
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="viewledger-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -105,6 +105,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a loop's next state as a scratch table, in the place of the state before the last.
+
+    A checkpoint would hand on its plan's size estimate, which every join multiplies. After a dozen
+    iterations that number has millions of digits, and planning stalls.
+    """
+    names = itertools.cycle(["even", "odd"])
+    with scratch_folder(spark) as scratch:
+        yield lambda rows: write_table(rows, scratch, next(names))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them more than once. Lost ones are computed again."""
