@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.nn_descent import neighbour_graph
 from viewledger.llm.skew import HotKeys
 from viewledger.llm.vector_blocks import VectorBlocks, best, flat, matrix, nested, parcels, places, usable_vectors
-from viewledger.sources.storage import materialize
+from viewledger.sources.storage import materialize, successive_tables
 
 _LOG = logging.getLogger(__name__)
 
@@ -60,15 +60,16 @@ class VectorIndex:
             return queries.sparkSession.createDataFrame([], _RESULT)
 
         walks, beam = self._start(walkers), max(beam, wanted)
-        while True:
-            walks = materialize(self._hop(walkers, walks, beam, enter=True))
-            while not walks.where(F.size("frontier") > 0).isEmpty():
-                walks = materialize(self._hop(walkers, walks, beam, enter=False))
-            recall = self._recall(walkers, walks, wanted)
-            _LOG.info("a beam of %d has a recall of %.3f", beam, recall)
-            if recall >= min_recall or beam >= self._nodes.end:
-                return self._ranked(asked, walkers, walks, k)
-            walks, beam = walks.withColumn("open", F.array_repeat(F.lit(True), F.size("nodes"))), 2 * beam
+        with successive_tables(queries.sparkSession) as store:
+            while True:
+                walks = store(self._hop(walkers, walks, beam, enter=True))
+                while walks.agg(F.max(F.size("frontier"))).first()[0]:
+                    walks = store(self._hop(walkers, walks, beam, enter=False))
+                recall = self._recall(walkers, walks, wanted)
+                _LOG.info("a beam of %d has a recall of %.3f", beam, recall)
+                if recall >= min_recall or beam >= self._nodes.end:
+                    return self._ranked(asked, walkers, materialize(walks.select("number", "nodes", "scores")), k)
+                walks, beam = walks.withColumn("open", F.array_repeat(F.lit(True), F.size("nodes"))), 2 * beam
 
     def _start(self, walkers: VectorBlocks) -> DataFrame:
         """Walks with empty beams. A query that is in the index sets out from its own node."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.vector_blocks import VectorBlocks, best, flat, matrix, nested, parcels, places
-from viewledger.sources.storage import materialize
+from viewledger.sources.storage import materialize, successive_tables
 
 # ``coarse`` is the vector in 16-bit floats. An edge is ``fresh`` until it has been in a circle, and ``mutual`` if its
 # far end is told of it, which each block does for only ``degree`` edges per node so that no hub is flooded.
@@ -37,19 +37,20 @@ def neighbour_graph(blocks: VectorBlocks, degree: int, settled: float = 0.05, ma
 
     Iterations end when one has replaced at most the share ``settled`` of all edges.
     """
-    nodes = materialize(_random_graph(blocks, degree))
-    for iteration in range(max_iterations):
-        proposals = _compare_circles(blocks, _circle_members(blocks, nodes, degree), degree, iteration)
-        nodes = materialize(_accept(blocks, nodes, proposals, degree))
-        replaced = nodes.agg(F.sum(F.size(F.filter("fresh", lambda fresh: fresh)))).first()[0]
-        if replaced <= settled * degree * blocks.total:
-            break
 
     def undirected(own: pa.Table, incoming: pa.Table) -> pa.Table:
         row, neighbour, _ = _both_directions(own, incoming, degree, only_mutual=False)
         return pa.table({"number": own["number"], **nested(row, len(own), neighbours=neighbour)})
 
-    return materialize(blocks.join(nodes, _reversed(nodes), undirected, "number long, neighbours array<long>"))
+    with successive_tables(blocks.rows.sparkSession) as store:
+        nodes = store(_random_graph(blocks, degree))
+        for iteration in range(max_iterations):
+            proposals = _compare_circles(blocks, _circle_members(blocks, nodes, degree), degree, iteration)
+            nodes = store(_accept(blocks, nodes, proposals, degree))
+            replaced = nodes.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0]
+            if replaced <= settled * degree * blocks.total:
+                break
+        return materialize(blocks.join(nodes, _reversed(nodes), undirected, "number long, neighbours array<long>"))
 
 
 def _random_graph(blocks: VectorBlocks, degree: int) -> DataFrame:
