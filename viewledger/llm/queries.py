@@ -106,7 +106,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages of three or more lines that the corpus has had before."""
-    return remove_repeated_lines(read(spark, sf_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(read(spark, sf_dir, "documents").select("doc_id", "text")).drop("removed")
 
 
 def quality_classifier(docs: DataFrame, labels: DataFrame) -> domains.DomainClassifier:
