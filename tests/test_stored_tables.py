@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of, sql_rows
+from tests.support.events import rows_moved
 from tests.support.made_up import NOON, deliver
 from viewledger.jobs import incremental, load, validate
 from viewledger.sources.reports import Reports
-from viewledger.sources.stored import Layout, StoredTable
+from viewledger.sources.stored import Layout, StoredTable, newest
 from viewledger.sources.tables import Tables
+from viewledger.sources.warehouse import Warehouse
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -43,16 +44,16 @@ def test_content_deliveries_may_come_in_any_order_and_twice(spark, folders, tmp_
     assert unkeyed.count() == content.where("video_id IS NULL OR date IS NULL").count() > 0
 
 
-def test_traffic_refresh_rewrites_only_touched_months_and_adds_nothing_twice(spark, tmp_path):
-    def refresh():
-        return incremental.refresh_traffic_summary(Tables(spark, tmp_path).daily("traffic"), str(tmp_path / "out"))
+def test_traffic_refresh_writes_only_touched_channel_months_whenever_they_were_exported(spark, tmp_path):
+    def refresh(name, week, rows):
+        if rows:
+            deliver_traffic(tmp_path, week, rows)
+            deliver_traffic(tmp_path / name, week, rows)
+        traffic, delivery = (Tables(spark, folder).daily("traffic") for folder in (tmp_path, tmp_path / name))
+        return incremental.refresh_traffic_summary(traffic, str(tmp_path / "out"), delivery)
 
     backlog = [(1, JANUARY, "Search", 1), (1, FEBRUARY, "Search", 2), (1, FEBRUARY, "Ads", 3), (2, FEBRUARY, "Ads", 4)]
-    deliver_traffic(tmp_path, 0, backlog)
-    refresh()
-    january_files = sorted((tmp_path / "out" / "traffic_summary" / "part=202401").iterdir())
-    deliver_traffic(tmp_path, 1, [(1, FEBRUARY, "Search", 10), (1, FEBRUARY, "Feed", None)])
-
+    refresh("backlog", 1, backlog)
     expected = [
         (1, JANUARY, "Search", 1, 1, False),
         (1, FEBRUARY, "Search", 12, 2, True),
@@ -60,28 +61,51 @@ def test_traffic_refresh_rewrites_only_touched_months_and_adds_nothing_twice(spa
         (1, FEBRUARY, "Feed", 0, None, True),
         (2, FEBRUARY, "Ads", 4, 4, False),
     ]
-    assert_rows(refresh(), expected)
-    assert all(path.exists() for path in january_files)
-    assert_rows(refresh(), [(*row[:4], row[3], False) for row in expected])
-
-
-def test_a_stop_while_a_partition_is_replaced_loses_no_rows(spark, tmp_path, monkeypatch):
-    schema = "key int, version int"
-    table = StoredTable(spark, str(tmp_path / "table [1]"), schema, Layout(F.col("key") % 2))
-    table.upsert(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], schema), ["key"], ["version"])
-
-    def stop_with_partition_removed(*_):
-        for path in (tmp_path / "table [1]" / "part=1").iterdir():
-            path.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "replace_partitions", stop_with_partition_removed)
-        table.upsert(spark.createDataFrame([(1, 2)], schema), ["key"], ["version"])
+    with rows_moved(spark, tmp_path / "events") as moved:
+        assert_rows(refresh("same time", 1, [(1, FEBRUARY, "Search", 10), (1, FEBRUARY, "Feed", None)]), expected)
+    assert moved["written"] == 3
+    assert_rows(refresh("same time", 1, []), [(*row[:4], row[3], row[5]) for row in expected])
+
+    late = refresh("older", 0, [(2, FEBRUARY, "Ads", 700)]).drop("previous_views", "refreshed")
+    assert_rows(late, [*(row[:4] for row in expected[:4]), (2, FEBRUARY, "Ads", 704)])
+
+
+def test_one_delivered_row_costs_one_row_however_full_the_table(spark, folders, tmp_path):
+    incremental.merge_content_delivery(Tables(spark, folders["sf0.001"]).daily("content"), str(tmp_path), 0)
+    old = incremental.current_content(spark, str(tmp_path)).read().first()
+    restated = {"channel_id": old.channel_id, "video_id": old.video_id, "report_date": str(old.date)}
+    deliver(tmp_path, "content_daily", [{**restated, "video_title": "New", "exported_at": NOON + timedelta(999)}])
+    with rows_moved(spark, tmp_path / "events") as moved:
+        incremental.merge_content_delivery(Tables(spark, tmp_path).daily("content"), str(tmp_path), 1)
+    assert moved == {"scanned": 2, "shuffled": 1, "written": 1}
+    (new,) = incremental.current_content(spark, str(tmp_path)).read().where("title = 'New'").collect()
+    assert (new[:3], new.first_exported_at) == (old[:3], old.first_exported_at)
+
+
+def test_unfinished_writes_are_ignored_and_compaction_changes_no_row(spark, tmp_path):
+    schema, folder = "key int, version int", tmp_path / "table [1]"
+    table = StoredTable(spark, str(folder), schema, Layout(F.col("key") % 2), newest(["key"], ["version"]))
+    for rows in ([(1, 1), (2, 1), (3, 1)], [(1, 2), (3, 0)], [(1, 9), (2, 9)]):
+        table.merge(spark.createDataFrame(rows, schema))
+    (folder / "write=2" / "_SUCCESS").unlink()
     assert_rows(table.read(), [(1, 2), (2, 1), (3, 1)])
-    assert_rows(table.read([0]), [(2, 1)])
-    table.upsert(spark.createDataFrame([(2, 2)], schema), ["key"], ["version"])
-    assert_rows(table.read(), [(1, 2), (2, 2), (3, 1)])
+    assert_rows(table.look_up(spark.createDataFrame([(1,), (5,)], "key int")), [(1, 2)])
+
+    unused = [path.removeprefix(f"file:{folder}/") for path in table.compact()]
+    assert unused == ["write=0/part=1", "write=1/part=1", "write=2/part=0", "write=2/part=1"]
+    with rows_moved(spark, tmp_path / "events") as moved:
+        assert_rows(table.read(), [(1, 2), (2, 1), (3, 1)])
+    assert moved == {"scanned": 3, "shuffled": 0, "written": 0}
+
+
+def test_channel_days_replace_the_earlier_table_and_are_found_again(spark, folders, tmp_path, caplog):
+    for network in ("sf0.001", "awkward"):
+        load.publish_channel_days(spark, Tables(spark, folders[network]).all_daily(), str(tmp_path))
+    undated = sum(row[3] for row in sql_rows("daily_row_quality", folders["awkward"]))
+    assert f"publish: dropped {undated} rows without a date" in caplog.messages
+    Warehouse(spark, str(tmp_path)).sql("DROP TABLE channel_days")
+    found = Warehouse(spark, str(tmp_path)).sql("SELECT * FROM channel_days")
+    assert_rows(found, sql_rows("publish_channel_days", folders["awkward"]))
 
 
 def test_undated_rows_are_quarantined_with_their_table(spark, folders, tmp_path):

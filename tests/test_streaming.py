@@ -6,11 +6,13 @@ import os
 from datetime import date, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_files
 from tests.support.compare import assert_rows, file_tables, sql_rows
+from tests.support.events import rows_moved
 from tests.support.made_up import NOON, awkward_network, deliver, write_tables
 from viewledger.sources.tables import Tables
 from viewledger.streaming.content import ContentKpis
@@ -51,12 +53,26 @@ def test_stream_resumes_after_a_stop_between_writing_a_batch_and_noting_it(spark
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         Stopping(spark, location).catch_up(tables)
     deliver_third(2)
-    result = job(spark, location).catch_up(tables)
+    result = job(spark, location, compact_every=2).catch_up(tables)
 
     by_hand = plain_files.RESULTS.get(name)
     assert_rows(result, by_hand(file_tables(tables.folder)) if by_hand else sql_rows(name, tables.folder))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_small_batch_shuffles_and_writes_little_however_much_is_stored(spark, folders, tmp_path, name):
+    job, sources = JOBS[name]
+    tables = Tables(spark, write_tables(tmp_path / "tables", {}))
+    network = {table: pq.read_table(f"{folders['sf0.01']}/{table}.parquet").to_pylist() for table in sources}
+    for table, rows in network.items():
+        deliver(tmp_path / "tables", table, rows[:-1])
+    job(spark, str(tmp_path / "job")).catch_up(tables)
+    deliver(tmp_path / "tables", sources[0], network[sources[0]][-1:])
+    with rows_moved(spark, tmp_path / "events") as moved:
+        job(spark, str(tmp_path / "job")).catch_up(tables)
+    assert moved["written"] <= 15 and moved["shuffled"] <= 500
+
+
 def test_a_correction_costs_a_source_the_lead(spark, tmp_path):
     job, tables = TrafficLeaders(spark, str(tmp_path / "job")), Tables(spark, tmp_path)
     deliver(tmp_path, "traffic_daily", [{"traffic_source": "Ads", "views": 5}, {"traffic_source": "Feed", "views": 3}])

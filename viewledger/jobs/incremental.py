@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.measures import month_of, total
+from viewledger.operators.joins import among
 from viewledger.operators.rows import dated, having
-from viewledger.plans.traffic import monthly_source_views
-from viewledger.sources.storage import cached, child, write_table
-from viewledger.sources.stored import StoredTable, by_month
+from viewledger.sources.storage import child, write_table
+from viewledger.sources.stored import StoredTable, by_month, newest
 
 RECENT_DAYS = 28
 
@@ -32,6 +33,7 @@ def current_content(spark: SparkSession, location: str) -> StoredTable:
         "channel_id bigint, video_id string, date date, title string, views bigint, "
         "exported_at timestamp, first_exported_at timestamp",
         by_month("date"),
+        _current_rows,
     )
 
 
@@ -43,69 +45,51 @@ def merge_content_delivery(content: DataFrame, location: str, delivery: int) ->
     """
     unkeyed = content.where(F.col("video_id").isNull() | F.col("date").isNull())
     write_table(unkeyed.hint("rebalance"), location, f"unkeyed_content/delivery={delivery:d}")
-    table = current_content(content.sparkSession, location)
     keyed = dated(having(content, "video_id")).withColumn("first_exported_at", F.col("exported_at"))
-    table.merge(keyed.select(*table.schema.names), _current_rows)
+    current_content(content.sparkSession, location).merge(keyed)
 
 
 def traffic_summary(spark: SparkSession, location: str) -> StoredTable:
-    """The table of views per channel, month and source.
-
-    ``exported_at`` is the last export that touched the channel's month, and ``previous_views`` the
-    row's views before the refresh that brought it.
-    """
+    """The table of views per channel, month and source. Of two sums, that over more daily rows is the newer."""
     return StoredTable(
         spark,
         child(location, "traffic_summary"),
-        "channel_id bigint, month date, traffic_source string, views bigint, previous_views bigint, "
-        "exported_at timestamp",
+        "channel_id bigint, month date, traffic_source string, views bigint, row_count bigint",
         by_month("month"),
+        newest(_SOURCE_MONTH, ["row_count"]),
     )
 
 
-def refresh_traffic_summary(traffic: DataFrame, location: str) -> DataFrame:
-    """Add the rows exported since the last refresh, and return the summary with what this refresh changed.
+def refresh_traffic_summary(traffic: DataFrame, location: str, delivery: DataFrame | None = None) -> DataFrame:
+    """Sum anew the channel months that a delivery touches, or all of them, and return the summary with the changes.
 
-    The summary itself records the last export it includes, so nothing can be added twice, and older
-    rows are skipped in the scan. An export must therefore be complete when a refresh first sees it.
+    ``traffic`` holds all daily rows so far, the delivery's too. As the delivery only tells where to look,
+    deliveries may overlap, come in any order and be repeated.
     """
     table = traffic_summary(traffic.sparkSession, location)
-    included = table.read().agg(F.max(F.unix_micros("exported_at"))).first()[0]
-    is_new = F.lit(True) if included is None else F.col("exported_at") > F.timestamp_micros(F.lit(included))
-    with cached(monthly_source_views(traffic.where(is_new))) as added:
-        table.merge(added, _with_added_views, all_or_none=True)
-    return table.read().select(
+    before = table.read().select(*_SOURCE_MONTH, F.col("views").alias("previous_views"))
+    rows = _by_month(traffic)
+    if delivery is not None:
+        rows = among(_by_month(delivery).select("channel_id", "month"))(rows)
+    sums = rows.groupBy(*_SOURCE_MONTH).agg(total("views").alias("views"), F.count("*").alias("row_count"))
+    return before.join(table.append(sums), list(_SOURCE_MONTH), "full").select(
         *_SOURCE_MONTH,
-        "views",
-        F.when(is_new, F.col("previous_views")).otherwise(F.col("views")).alias("previous_views"),
-        is_new.alias("refreshed"),
+        F.coalesce("views", "previous_views").alias("views"),
+        "previous_views",
+        F.col("row_count").isNotNull().alias("refreshed"),
     )
 
 
-def _current_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _by_month(traffic: DataFrame) -> DataFrame:
+    return dated(having(traffic, "traffic_source")).withColumn("month", month_of("date"))
+
+
+def _current_rows(versions: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(delivered)
-        .groupBy(*_VIDEO_DAY)
+        versions.groupBy(*_VIDEO_DAY)
         .agg(
             F.max(F.struct("exported_at", "views", "title")).alias("current"),
             F.min("first_exported_at").alias("first_exported_at"),
         )
         .select(*_VIDEO_DAY, "current.*", "first_exported_at")
     )
-
-
-def _with_added_views(stored: DataFrame, added: DataFrame) -> DataFrame:
-    channel_month = Window.partitionBy("channel_id", "month")
-    touched = F.count("added").over(channel_month) > 0
-    return (
-        stored.unionByName(added.withColumnRenamed("views", "added"), allowMissingColumns=True)
-        .repartition("channel_id", "month")
-        .groupBy(*_SOURCE_MONTH)
-        .agg(*(F.max(name).alias(name) for name in ("views", "previous_views", "added", "exported_at")))
-        .select(
-            *_SOURCE_MONTH,
-            (F.zeroifnull("views") + F.zeroifnull("added")).alias("views"),
-            F.when(touched, F.col("views")).otherwise(F.col("previous_views")).alias("previous_views"),
-            F.max("exported_at").over(channel_month).alias("exported_at"),
-        )
-    )

@@ -1,8 +1,8 @@
-"""Joins in which one key may have a large share of the rows, and neither side is small."""
+"""Joins in which one key may have a large share of the rows, or one side may or may not be small."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,24 @@ from viewledger.session import task_count
 # Salts are hashed to tasks, so with only one each, some task would get several and others none.
 _SALTS_PER_TASK = 8
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """A cheap side of a join, marked to be broadcast if its text is at most ``MAX_BROADCAST_BYTES`` and else shuffled.
+
+    Left to itself, Spark would start shuffling the other side before it has learned the size of this one.
+    """
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return side.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that equal a row of ``keys`` in its columns, null counting as equal to null."""
+    wanted = broadcast_if_small(keys.distinct().toDF(*(f"_{number}" for number in range(len(keys.columns)))))
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, wanted.columns)]
+    return lambda rows: rows.join(wanted, same, "left_semi")
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Column | str, how: str = "inner"

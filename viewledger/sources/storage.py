@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The length of a file that ``DataFrame.inputFiles`` names."""
+    filesystem, path = _open(spark, unquote(uri))
+    return filesystem.getFileStatus(path).getLen()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern."""
+    filesystem, path = _open(spark, child(escape_glob(folder), pattern))
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it is there."""
     filesystem, path = _open(spark, location)
@@ -69,14 +82,19 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    A session that leaves the setting out gets a folder inside its SQL warehouse, which executors must reach too.
+    A session that leaves the setting out gets a new folder on its default file system, which goes when the session's
+    process ends. A cluster whose default is the local file system is refused.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = child(spark.conf.get("spark.sql.warehouse.dir"), "viewledger-shared")
-        if folder.startswith("file:") and not context.master.startswith("local"):
+        parent = spark._jsparkSession.sessionState().newHadoopConf().get("hadoop.tmp.dir")
+        folder = qualified(spark, child(parent, f"viewledger-{uuid.uuid4().hex}"))
+        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        filesystem, path = _open(spark, folder)
+        filesystem.mkdirs(path)
+        filesystem.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

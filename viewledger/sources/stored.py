@@ -1,20 +1,28 @@
-"""Partitioned Parquet tables that take a change by writing only the partitions it touches."""
+"""Parquet tables that take a change by appending it, so that its cost does not depend on what is stored.
+
+Each change is a new folder ``write=<number>``, which counts once Spark has marked it as finished. Reading
+reduces a key's rows to the current one, but only in partitions that more than one write has touched.
+``compact`` makes that unnecessary again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewledger.operators.joins import among
 from viewledger.operators.rows import greatest_per_key
-from viewledger.sources.storage import child, escape_glob, exists, flag_is_set, read_table, set_flag, write_table
+from viewledger.sources.storage import child, escape_glob, matching, set_flag
 
 PARTITION = "part"
 
-_STAGED = "_staged/rows"
+Reduction = Callable[[DataFrame], DataFrame]
 
 
 class Layout(NamedTuple):
@@ -27,10 +35,6 @@ class Layout(NamedTuple):
     partition: Column
     scattered: bool = False
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which there are rows."""
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
-
 
 def month_number(day: Column | str) -> Column:
     """A day's month as a number, such as 202403."""
@@ -47,115 +51,89 @@ def by_channel(buckets: int) -> Layout:
     return Layout(F.pmod(F.xxhash64("channel_id"), F.lit(buckets)).cast("int"), scattered=True)
 
 
+def newest(keys: Sequence[str], version: Sequence[str]) -> Reduction:
+    """The reduction that keeps each key's row with the greatest ``version``."""
+    return lambda rows: greatest_per_key(rows, keys, version)
+
+
 class StoredTable:
     """A table with one current row per key. There must be only one writer at a time.
 
-    Spark replaces a partition by removing it and then moving the new files in, so a stop in between
-    would lose rows that no input can bring back. Merged rows are therefore written to ``_staged``
-    first and copied from there. If the copy is cut short, readers take its partitions from the staged
-    rows, and the next merge finishes it.
+    ``current`` reduces rows to one per key. It must not depend on their order, on repeats, or on whether some were
+    reduced before. Changes may then come in any order, and again after a stop.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, layout: Layout):
+    def __init__(self, spark: SparkSession, location: str, schema: str, layout: Layout, current: Reduction):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
         self.layout = layout
-        self._copying = child(location, "_COPYING")
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none if nothing was ever written."""
-        rows, partition = _read(self.spark, self.location, self.schema, partitions), self.layout.partition
-        if not flag_is_set(self.spark, self._copying):
-            return rows
-        staged = self._staged() if partitions is None else self._staged().where(partition.isin(list(partitions)))
-        return rows.where(~partition.isin(self.layout.partitions_of(staged))).unionByName(staged)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which there are rows. For rows that can be computed again after a stop."""
-        _replace(rows.select(*self.schema.names), self.location, self.layout)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], all_or_none: bool = False
-    ) -> list[int]:
-        """Replace the touched partitions with ``combine(their rows, changes)``, and return them.
-
-        If they are all new there is nothing to lose, and they are written without staging. A stop may
-        then leave only some of them, unless ``all_or_none`` is set.
-        """
-        if flag_is_set(self.spark, self._copying):
-            self._copy_staged()
-        touched = self.layout.partitions_of(changes)
-        if not touched:
-            return touched
-        merged = combine(self.read(touched), changes).select(*self.schema.names)
-        if all_or_none or _folders(self.spark, self.location, touched):
-            write_table(merged, self.location, _STAGED)
-            set_flag(self.spark, self._copying)
-            self._copy_staged()
-        else:
-            self.replace_partitions(merged)
-        return touched
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[int]:
-        """Keep each key's row with the greatest ``version``, stored or new. Repeating this changes nothing."""
-        return self.merge(
-            changes.select(*self.schema.names),
-            lambda stored, new: greatest_per_key(stored.unionByName(new), keys, version),
-        )
-
-    def _staged(self) -> DataFrame:
-        return read_table(self.spark, child(self.location, _STAGED), self.schema)
-
-    def _copy_staged(self) -> None:
-        self.replace_partitions(self._staged())
-        set_flag(self.spark, self._copying, False)
-
-
-class BatchLog:
-    """Rows that are only ever added, kept by partition and ``batch``. A batch written again replaces itself."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, layout: Layout):
-        self.spark = spark
-        self.location = location
-        self.schema = schema
-        self.layout = layout
+        self.current = current
 
-    def read(self, partitions: Sequence[int]) -> DataFrame:
-        """The rows of some partitions, with their ``batch``."""
-        return _read(self.spark, self.location, StructType([*self.schema.fields]).add("batch", "long"), partitions)
+    def read(self) -> DataFrame:
+        """The current rows as of now; later writes do not change the result."""
+        return self._current(self._folders().values(), lambda rows: rows)
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's rows."""
-        _replace(rows.select(*self.schema.names, F.lit(batch).alias("batch")), self.location, self.layout, "batch")
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``keys`` in its columns, which must determine the partition.
 
-    def add_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store and return the distinct rows that no earlier batch had, null counting as equal to null."""
-        touched = self.layout.partitions_of(rows)
-        new = rows.select(*self.schema.names).distinct().alias("new")
-        seen = self.read(touched).where(F.col("batch") < batch).alias("seen")
-        same = [F.expr(f"new.{name} <=> seen.{name}") for name in self.schema.names]
-        # Going by their compressed size, Spark might otherwise broadcast millions of seen rows.
-        self.add(new.join(seen.hint("merge"), same, "left_anti"), batch)
-        return self.read(touched).where(F.col("batch") == batch).drop("batch")
-
-
-def _folders(spark: SparkSession, location: str, partitions: Sequence[int] | None) -> list[str]:
-    wanted = [location] if partitions is None else [child(location, f"{PARTITION}={part}") for part in partitions]
-    return [folder for folder in wanted if exists(spark, folder)]
-
-
-def _read(spark: SparkSession, location: str, schema: StructType, partitions: Sequence[int] | None) -> DataFrame:
-    """Only the wanted partitions are listed, so a batch does not get slower as the history grows."""
-    folders = _folders(spark, location, partitions)
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    reader = spark.read.schema(schema).option("basePath", location)
-    return reader.parquet(*map(escape_glob, folders)).select(*schema.names)
-
-
-def _replace(rows: DataFrame, location: str, layout: Layout, *within: str) -> None:
-    """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
-    rows = rows.withColumn(PARTITION, layout.partition)
-    writer = (rows.hint("rebalance", PARTITION) if layout.scattered else rows).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite", [PARTITION, *within])
+        Only the keys' partitions are read, and other rows are dropped before any shuffle.
+        """
+        if not (folders := self._folders()):
+            return self._scan([])
+        touched = {row[0] for row in keys.select(self.layout.partition).distinct().collect()}
+        return self._current([folders[part] for part in touched & folders.keys()], among(keys))
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Store the changes, one row per key, and return these rows."""
+        return self.append(self.current(changes.select(*self.schema.names)))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Like ``merge``, for rows that have been reduced already."""
+        folder = child(self.location, f"write={self.next_write()}")
+        rows = rows.select(*self.schema.names, self.layout.partition.alias(PARTITION))
+        writer = (rows.hint("rebalance", PARTITION) if self.layout.scattered else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, partitionBy=PARTITION)
+        return self._scan([folder])
+
+    def compact(self) -> list[str]:
+        """Write the partitions that have several writes as one, and return all folders that are no longer read.
+
+        These are left for the table's owner to delete, once no reader that began earlier is running.
+        """
+        if unsettled := [folders for folders in self._folders().values() if len(folders) > 1]:
+            number = self.next_write()
+            self.append(self._current(unsettled, lambda rows: rows))
+            set_flag(self.spark, child(self.location, f"write={number}", "_COMPACTED"))
+        in_use = {folder for folders in self._folders().values() for folder in folders}
+        return sorted(set(matching(self.spark, self.location, f"write=*/{PARTITION}=*")) - in_use)
+
+    def next_write(self) -> int:
+        """A number above that of every earlier write, finished or not."""
+        return max(self._writes("write=*"), default=-1) + 1
+
+    def _writes(self, pattern: str) -> set[int]:
+        return {_number("write", path) for path in matching(self.spark, self.location, pattern)}
+
+    def _folders(self) -> dict[int, list[str]]:
+        """Each partition's folders in the finished writes, from its last compaction on."""
+        compacted, finished = self._writes("write=*/_COMPACTED"), self._writes("write=*/_SUCCESS")
+        paths, folders = matching(self.spark, self.location, f"write=*/{PARTITION}=*"), defaultdict(list)
+        for write, part, path in sorted((_number("write", path), _number(PARTITION, path), path) for path in paths):
+            if write in finished:
+                folders[part] = [path] if write in compacted else [*folders[part], path]
+        return folders
+
+    def _current(self, partitions: Collection[list[str]], wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = wanted(self._scan([folders[0] for folders in partitions if len(folders) == 1]))
+        if unsettled := [folder for folders in partitions if len(folders) > 1 for folder in folders]:
+            rows = rows.unionByName(self.current(wanted(self._scan(unsettled))))
+        return rows
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(escape_glob, folders)) if folders else reader.parquet().limit(0)
+
+
+def _number(name: str, path: str) -> int:
+    return int(re.findall(rf"/{name}=(\d+)", path)[-1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.measures import total, utc_day
 from viewledger.operators.rows import having, stack
 from viewledger.sources.storage import cached
-from viewledger.sources.stored import StoredTable, by_channel, by_month
+from viewledger.sources.stored import StoredTable, by_channel, by_month, newest
 from viewledger.sources.tables import Tables, as_delivered
 from viewledger.streaming.job import Options, StreamJob
 
@@ -19,8 +19,8 @@ _SUMS = (*_PUBLISHED_SUMS, "duration_sum", "duration_rows")
 class ContentKpis(StreamJob):
     """Maintains ``kpis`` from the rows and videos that no earlier batch has brought.
 
-    Copies of a row have the same export time. ``seen_rows`` is partitioned by the month of that time,
-    so a repeat is recognized however late it comes, without a look at the rest of the history.
+    Copies of a row have the same channel and export time. A batch looks up only the ``seen_rows`` of its own
+    exports, so a repeat is recognized however late it comes, without shuffling the rest of the history.
     """
 
     @property
@@ -28,15 +28,33 @@ class ContentKpis(StreamJob):
         """One row per channel; ``batch`` is the last batch that was added to it."""
         sums = ", ".join(f"{name} bigint" for name in _SUMS)
         schema = f"channel_id bigint, {sums}, avg_view_duration_sec double, batch bigint"
-        return self._table("kpis", schema, by_channel(self.buckets))
+        return self._table("kpis", schema, by_channel(self.buckets), newest(["channel_id"], ["batch"]))
+
+    @property
+    def seen_rows(self) -> StoredTable:
+        """Every different row, with the ``batch`` that first brought it."""
+        schema = (
+            "channel_id bigint, report_date string, video_id string, title string, video_publish_time string, "
+            "duration bigint, views bigint, likes bigint, source_folder string, exported_at timestamp, batch bigint"
+        )
+        return self._table("seen_rows", schema, by_month(utc_day("exported_at")), _first_seen)
+
+    @property
+    def seen_videos(self) -> StoredTable:
+        """Every video, with the ``batch`` that first brought it."""
+        schema = "channel_id bigint, video_id string, batch bigint"
+        return self._table("seen_videos", schema, by_channel(self.buckets), _first_seen)
+
+    def stored(self) -> list[StoredTable]:
+        return [self.kpis, self.seen_rows, self.seen_videos]
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return as_delivered(tables.daily_stream("content", options))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        new_rows = self._log("seen_rows", rows, by_month(utc_day("exported_at"))).add_unseen(rows, batch)
+        new_rows = _add_unseen(self.seen_rows, rows, ["channel_id", "exported_at"], batch)
         videos = having(new_rows, "video_id").select("channel_id", "video_id")
-        new_videos = self._log("seen_videos", videos, by_channel(self.buckets)).add_unseen(videos, batch)
+        new_videos = _add_unseen(self.seen_videos, videos, videos.columns, batch)
         increments = stack(
             [
                 new_rows.select(
@@ -51,12 +69,25 @@ class ContentKpis(StreamJob):
             ]
         )
         with cached(_summed(increments.withColumn("batch", F.lit(batch).cast("bigint")))) as per_channel:
-            self.kpis.merge(per_channel, _added_once)
+            self.kpis.append(_added_once(self.kpis.look_up(per_channel.select("channel_id")), per_channel))
 
     def current(self) -> DataFrame:
         return self.kpis.read().select("channel_id", *_PUBLISHED_SUMS, "avg_view_duration_sec")
 
 
+def _first_seen(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("batch").columns).agg(F.min("batch").alias("batch"))
+
+
+def _add_unseen(table: StoredTable, rows: DataFrame, keys: list[str], batch: int) -> DataFrame:
+    """Store and return the distinct rows that no earlier batch had, null counting as equal to null."""
+    seen = table.look_up(rows.select(*keys)).where(F.col("batch") < batch).alias("seen")
+    same = [F.expr(f"new.{name} <=> seen.{name}") for name in rows.columns]
+    # Going by their compressed size, Spark might otherwise broadcast millions of seen rows.
+    unseen = rows.distinct().alias("new").join(seen.hint("merge"), same, "left_anti")
+    return table.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")))
+
+
 def _added_once(stored: DataFrame, increments: DataFrame) -> DataFrame:
     return _summed(stored.unionByName(increments.join(stored, ["channel_id", "batch"], "left_anti")))
 

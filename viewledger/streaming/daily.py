@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.measures import peak
+from viewledger.functions.measures import peak, week_of
 from viewledger.jobs.notices import log
+from viewledger.operators.joins import among
 from viewledger.operators.rows import dated, having
 from viewledger.plans.charts import MOVING_AVERAGE_DAYS
 from viewledger.sources.storage import write_table
-from viewledger.sources.stored import StoredTable, by_month
+from viewledger.sources.stored import StoredTable, by_month, newest
 from viewledger.sources.tables import Tables, as_delivered
 from viewledger.streaming.job import Options, StreamJob
 
@@ -26,7 +25,10 @@ class CurrentDates(StreamJob):
     def dates(self) -> StoredTable:
         """One row per channel and day."""
         schema = "channel_id bigint, date date, views bigint, subs_gained double, exported_at timestamp"
-        return self._table("dates", schema, by_month("date"))
+        return self._table("dates", schema, by_month("date"), newest(_DAY, ["exported_at", "views", "subs_gained"]))
+
+    def stored(self) -> list[StoredTable]:
+        return [self.dates]
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return tables.daily_stream("dates", options)
@@ -35,7 +37,7 @@ class CurrentDates(StreamJob):
         undated = as_delivered(rows.where(F.col("date").isNull()))
         if rejected := write_table(undated, self.location, f"rejected/batch={batch}").count():
             log.warning("dates, batch %d: rejected %d rows without a date", batch, rejected)
-        self.dates.upsert(having(rows, "date"), _DAY, version=["exported_at", "views", "subs_gained"])
+        self.dates.merge(having(rows, "date"))
 
     def current(self) -> DataFrame:
         return self.dates.read()
@@ -45,48 +47,48 @@ class MovingAverage(StreamJob):
     """Maintains ``windows``, the mean and peak of the seven calendar days that end on each day.
 
     A restatement can lower a figure, which a running sum or maximum could not take back. The figures
-    are therefore kept, and the windows of the months that a batch touches are computed from them anew.
+    are therefore kept, and a channel's windows that end in a week of the batch, or in the next, are computed anew.
     """
 
     @property
     def figures(self) -> StoredTable:
         """The current views of each channel and day."""
-        schema = "channel_id bigint, date date, views bigint, exported_at timestamp"
-        return self._table("figures", schema, by_month("date"))
+        schema = "channel_id bigint, week date, date date, views bigint, exported_at timestamp"
+        return self._table("figures", schema, by_month("week"), newest(_DAY, ["exported_at", "views"]))
 
     @property
     def windows(self) -> StoredTable:
         """One row per channel and window that holds any figure."""
         schema = "channel_id bigint, window_end date, days int, mean_views double, peak_views bigint, peak_date date"
-        return self._table("windows", schema, by_month("window_end"))
+        current = newest(["channel_id", "window_end"], ["batch"])
+        return self._table("windows", f"{schema}, batch bigint", by_month("window_end"), current)
+
+    def stored(self) -> list[StoredTable]:
+        return [self.figures, self.windows]
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
-        return dated(having(tables.daily_stream("dates", options), "views")).select(*self.figures.schema.names)
+        return dated(having(tables.daily_stream("dates", options), "views")).withColumn("week", week_of("date"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changed = self.figures.upsert(rows, _DAY, version=["exported_at", "views"])
-        affected = _with_neighbours(changed, +1)
+        weeks = self.figures.merge(rows).select("channel_id", week_of("date").alias("week")).distinct()
         ends = F.sequence("date", F.date_add("date", MOVING_AVERAGE_DAYS - 1))
         windows = (
-            self.figures.read(_with_neighbours(affected, -1))
+            self.figures.look_up(_with_weeks(weeks, -1, 0, 1))
             .withColumn("window_end", F.explode(ends))
-            .where(self.windows.layout.partition.isin(affected))
+            .withColumn("week", week_of("window_end"))
+            .transform(among(_with_weeks(weeks, 0, 1)))
             .groupBy("channel_id", "window_end")
             .agg(
                 F.count("*").cast("int").alias("days"), F.avg("views").alias("mean_views"), peak("views").alias("peak")
             )
             .withColumns({"peak_views": F.col("peak.value"), "peak_date": F.col("peak.date")})
         )
-        self.windows.replace_partitions(windows)
+        self.windows.append(windows.withColumn("batch", F.lit(batch).cast("bigint")))
 
     def current(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("batch")
 
 
-def _with_neighbours(months: Iterable[int], step: int) -> list[int]:
-    """Months numbered like 202403, together with the month after (+1) or before (-1) each."""
-    found = set()
-    for month in months:
-        year, index = divmod(month // 100 * 12 + month % 100 - 1 + step, 12)
-        found |= {month, year * 100 + index + 1}
-    return sorted(found)
+def _with_weeks(weeks: DataFrame, *steps: int) -> DataFrame:
+    """For each channel and week, the weeks that lie some steps after it."""
+    return weeks.withColumn("week", F.explode(F.array(*(F.date_add("week", 7 * step) for step in steps))))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, total, total_if, week_of
 from viewledger.operators.rows import dated, having
-from viewledger.sources.stored import Layout, StoredTable
+from viewledger.sources.stored import Layout, StoredTable, newest
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
 
+_KEY = ("week_start", "country")
+
 
 class WeeklyCountryViews(StreamJob):
     """Maintains ``weeks``. The state has one entry per week and country, whatever the size of the network."""
@@ -21,7 +23,10 @@ class WeeklyCountryViews(StreamJob):
     def weeks(self) -> StoredTable:
         """One row per week and country; ``late_views`` came more than a week after their day."""
         schema = "week_start date, country string, row_count bigint, views bigint, late_views bigint"
-        return self._table("weeks", schema, Layout(F.year("week_start")))
+        return self._table("weeks", schema, Layout(F.year("week_start")), newest(_KEY, ["row_count"]))
+
+    def stored(self) -> list[StoredTable]:
+        return [self.weeks]
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         late = delivery_delay("date", "exported_at") > ON_TIME_DAYS
@@ -36,7 +41,7 @@ class WeeklyCountryViews(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.weeks.upsert(rows, ["week_start", "country"], version=["row_count"])
+        self.weeks.append(rows)
 
     def current(self) -> DataFrame:
         return self.weeks.read()

@@ -2,40 +2,55 @@
 
 Exports arrive up to weeks late and none may be dropped, so no job uses a watermark. A job whose state
 is much smaller than its input keeps it in Spark's state store and publishes the keys that changed. A
-job that has to remember its input keeps it in Parquet tables partitioned by month, of which a batch
-reads only the months it touches. Either way a batch can be applied twice without harm, which is what
-happens after a stop.
+job that has to remember its input keeps it in stored tables, in which a batch looks up only its own
+keys. Either way a batch writes only the keys it changes, and can be applied twice without harm, which
+is what happens after a stop.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viewledger.jobs.notices import log
 from viewledger.sources.storage import cached, child
-from viewledger.sources.stored import BatchLog, Layout, StoredTable
+from viewledger.sources.stored import Layout, Reduction, StoredTable
 from viewledger.sources.tables import Tables
 
 Options = Mapping[str, str] | None
 
 CHANNEL_BUCKETS = 8
+BATCHES_PER_COMPACTION = 100
 
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in ``location``. Starting it there again resumes it.
 
-    Tables by channel have ``buckets`` partitions, a number that must not change between starts.
+    Tables by channel have ``buckets`` partitions, a number that must not change between starts. The tables are
+    compacted after every ``compact_every`` batches.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = CHANNEL_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        buckets: int = CHANNEL_BUCKETS,
+        compact_every: int = BATCHES_PER_COMPACTION,
+    ):
         self.spark = spark
         self.location = location
         self.buckets = buckets
+        self.compact_every = compact_every
+
+    @abstractmethod
+    def stored(self) -> list[StoredTable]:
+        """The tables that the job maintains."""
 
     @abstractmethod
     def source(self, tables: Tables, options: Options) -> DataFrame:
@@ -59,7 +74,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.location, "checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply if self.output_mode == "append" else self._apply_cached)
+            .foreachBatch(self._process)
             .start()
         )
 
@@ -68,13 +83,16 @@ class StreamJob(ABC):
         self.start(tables, options).awaitTermination()
         return self.current()
 
-    def _table(self, name: str, schema: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.spark, child(self.location, name), schema, layout)
+    def compact(self) -> list[str]:
+        """Compact the job's tables between batches, and return the folders that may be deleted."""
+        return [folder for table in self.stored() for folder in table.compact()]
 
-    def _log(self, name: str, rows: DataFrame, layout: Layout) -> BatchLog:
-        return BatchLog(self.spark, child(self.location, name), rows.schema, layout)
+    def _table(self, name: str, schema: str, layout: Layout, current: Reduction) -> StoredTable:
+        return StoredTable(self.spark, child(self.location, name), schema, layout, current)
 
-    def _apply_cached(self, rows: DataFrame, batch: int) -> None:
+    def _process(self, rows: DataFrame, batch: int) -> None:
         """Each use of a stateful batch would load and update the state again. Plain rows are cheaper to read twice."""
-        with cached(rows):
+        with nullcontext() if self.output_mode == "append" else cached(rows):
             self.apply(rows, batch)
+        if (batch + 1) % self.compact_every == 0:
+            log.info("batch %d: compaction has left %d folders that may be deleted", batch, len(self.compact()))

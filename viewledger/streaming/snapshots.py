@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.jobs.notices import warn_of_files
 from viewledger.operators.csv_files import inspected, is_broken, is_csv
-from viewledger.sources.stored import StoredTable, by_channel
+from viewledger.sources.stored import StoredTable, by_channel, newest
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
 
@@ -30,8 +30,12 @@ class CurrentSnapshots(StreamJob):
             "channel_id bigint, folder string, files_seen bigint, file_name string, modified_at timestamp, "
             "status string, row_count bigint, broken_files bigint",
             by_channel(self.buckets),
+            newest(_FOLDER, ["files_seen"]),
         )
 
+    def stored(self) -> list[StoredTable]:
+        return [self.snapshots]
+
     def source(self, tables: Tables, options: Options) -> DataFrame:
         newest_first = F.struct(
             -F.unix_micros("modified_at"), "file_name", "modified_at", F.col("record_count").alias("row_count")
@@ -50,7 +54,7 @@ class CurrentSnapshots(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.snapshots.upsert(rows, _FOLDER, version=["files_seen"])
+        self.snapshots.append(rows)
         warn_of_files(f"snapshots, batch {batch}", rows, "status", "ok")
 
     def current(self) -> DataFrame:

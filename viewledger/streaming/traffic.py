@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total, total_if
+from viewledger.operators.joins import salted_join
 from viewledger.operators.nearby import with_nearby_max
 from viewledger.operators.rows import dated, having, stack
 from viewledger.plans.traffic import traffic_leaders
-from viewledger.sources.stored import Layout, StoredTable, by_channel, by_month, month_number
+from viewledger.sources.stored import StoredTable, by_channel, by_month, newest
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
 
 # Rows whose export times are at most this far apart come from the same export run.
 SAME_RUN = timedelta(hours=1)
 
+_DAY = ("channel_id", "date")
 _SOURCE = ("channel_id", "traffic_source")
 _CHECK_COUNTS = ("matched_rows", "unmatched_rows", "excess_rows", "unmatched_views")
 
@@ -31,16 +33,17 @@ class TrafficLeaders(StreamJob):
     def totals(self) -> StoredTable:
         """One row per channel and source."""
         schema = "channel_id bigint, traffic_source string, row_count bigint, views bigint"
-        return self._table("source_totals", schema, by_channel(self.buckets))
+        return self._table("source_totals", schema, by_channel(self.buckets), newest(_SOURCE, ["row_count"]))
 
     @property
     def leaders(self) -> StoredTable:
         """One row per channel."""
-        return self._table(
-            "leaders",
-            "channel_id bigint, leader string, leader_views bigint, sources bigint, total_views bigint, share double",
-            by_channel(self.buckets),
-        )
+        figures = "leader string, leader_views bigint, sources bigint, total_views bigint, share double"
+        schema = f"channel_id bigint, {figures}, batch bigint"
+        return self._table("leaders", schema, by_channel(self.buckets), newest(["channel_id"], ["batch"]))
+
+    def stored(self) -> list[StoredTable]:
+        return [self.totals, self.leaders]
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return (
@@ -50,25 +53,36 @@ class TrafficLeaders(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        touched = self.totals.upsert(rows, _SOURCE, version=["row_count"])
-        self.leaders.replace_partitions(traffic_leaders(self.totals.read(touched)))
+        of_channels = self.totals.look_up(self.totals.append(rows).select("channel_id"))
+        self.leaders.append(traffic_leaders(of_channels).withColumn("batch", F.lit(batch).cast("bigint")))
 
     def current(self) -> DataFrame:
-        return self.leaders.read()
+        return self.leaders.read().drop("batch")
 
 
 class TrafficDailyCheck(StreamJob):
     """Maintains ``checks``: whether traffic rows have a daily total from the same export run, and stay below it.
 
     Spark's outer join of two streams needs a watermark, and would give up on a match that comes late.
-    Both streams are logged instead, and the months that a batch touches are checked again.
+    Both streams are logged instead, and the channel days that a batch touches are checked again.
     """
 
+    @property
+    def arrivals(self) -> StoredTable:
+        """How often each batch brought each figure. Counting keeps many copies of a row from meeting in a task."""
+        figure = "dataset string, channel_id bigint, date date, exported_at timestamp, views bigint"
+        schema = f"{figure}, count bigint, batch bigint"
+        return self._table("arrivals", schema, by_month("date"), lambda rows: rows.distinct())
+
     @property
     def checks(self) -> StoredTable:
-        """One row per channel and month, such as 202403."""
+        """One row per channel and day."""
         counts = ", ".join(f"{name} bigint" for name in _CHECK_COUNTS)
-        return self._table("checks", f"channel_id bigint, month int, {counts}", Layout(F.col("month")))
+        schema = f"channel_id bigint, date date, {counts}, batch bigint"
+        return self._table("checks", schema, by_month("date"), newest(_DAY, ["batch"]))
+
+    def stored(self) -> list[StoredTable]:
+        return [self.arrivals, self.checks]
 
     def source(self, tables: Tables, options: Options) -> DataFrame:
         return stack(
@@ -79,23 +93,24 @@ class TrafficDailyCheck(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrivals = self._log("arrivals", rows, by_month("date"))
-        arrivals.add(rows, batch)
-        self.checks.replace_partitions(_monthly_checks(arrivals.read(arrivals.layout.partitions_of(rows))))
+        number = F.lit(batch).cast("bigint")
+        arrived = self.arrivals.append(rows.groupBy(*rows.columns).count().withColumn("batch", number))
+        self.checks.append(_daily_checks(self.arrivals.look_up(arrived.select(*_DAY))).withColumn("batch", number))
 
     def current(self) -> DataFrame:
         return self.checks.read().groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _CHECK_COUNTS))
 
 
-def _monthly_checks(arrivals: DataFrame) -> DataFrame:
-    """Equal rows are counted before they are matched, so that many copies of one do not meet in a task."""
-    day, views = ["channel_id", "date"], F.col("views")
-    traffic = arrivals.where(F.col("dataset") == "traffic").groupBy(*day, "exported_at", "views").count()
-    totals = arrivals.where(F.col("dataset") == "dates").groupBy(*day, "exported_at").agg(F.max(views).alias("views"))
+def _daily_checks(arrivals: DataFrame) -> DataFrame:
+    """Only a day's export times are matched. Their rows, which may be very many, get the result by a salted join."""
+    export, views = [*_DAY, "exported_at"], F.col("views")
+    traffic = arrivals.where(F.col("dataset") == "traffic")
+    totals = arrivals.where(F.col("dataset") == "dates").groupBy(*export).agg(F.max(views).alias("views"))
+    exports = with_nearby_max(traffic.select(*export).distinct(), totals, _DAY, "exported_at", "views", SAME_RUN)
     unmatched = F.col("nearby_max").isNull()
     return (
-        with_nearby_max(traffic, totals, day, "exported_at", "views", SAME_RUN)
-        .groupBy("channel_id", month_number("date").alias("month"))
+        salted_join(traffic, exports, export, spread=views)
+        .groupBy(*_DAY)
         .agg(
             total_if(~unmatched, "count").alias("matched_rows"),
             total_if(unmatched, "count").alias("unmatched_rows"),
