@@ -58,12 +58,19 @@ def test_outlook_clearly_beats_its_baseline_on_a_large_network(spark, folders):
 
 
 def test_next_week_continues_a_channels_weekly_rhythm(spark, tmp_path):
-    history = [(1, day, 150 if day % 7 == 5 else 100) for day in range(70)] + [(2, day, 5) for day in range(27)]
+    history = [(1, day, 150 if day % 7 == 5 else 100) for day in range(70)]
     predicted = {row.date: row.predicted for row in forecast.next_week(dates_of(spark, tmp_path, history)).collect()}
     expected = {MONDAY + timedelta(day): 150 if day % 7 == 5 else 100 for day in range(70, 77)}
     assert predicted == pytest.approx(expected, rel=0.05)
 
 
+def test_next_week_covers_a_new_channel_and_fades_for_a_silent_one(spark, tmp_path):
+    history = [(1, 199, 40), *((2, day, 1000) for day in range(60))]
+    rows = forecast.next_week(dates_of(spark, tmp_path, history)).drop("date")
+    new, silent = (1, 40.0, 40.0, 1, MONDAY + timedelta(199)), (2, 1000.0, 1000 * 0.5**19, 60, MONDAY + timedelta(59))
+    assert_rows(rows, [new, silent] * 7)
+
+
 @pytest.mark.parametrize("max_matrix_days", [0, 100])
 def test_day_effects_fit_channels_that_barely_overlap(spark, tmp_path, max_matrix_days):
     chain = [(channel, day, (channel + 1) * 3**day) for channel in range(6) for day in (channel, channel + 1)]

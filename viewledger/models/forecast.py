@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.measures import ON_TIME_DAYS
 from viewledger.models.holdout import last_day
 from viewledger.operators.days import daily_figures
 from viewledger.sources.storage import materialize
@@ -22,24 +23,36 @@ HALF_LIFE_DAYS = 14
 PRIOR_WEEKS = 1
 # In logarithms, the most that one day may add to its weekday's effect.
 MAX_DEVIATION = 0.7
+# A silent channel's forecast halves with every so many days that its export is overdue.
+SILENCE_HALF_LIFE_DAYS = 7
 
 
 def next_week(dates: DataFrame) -> DataFrame:
-    """The forecast for the seven days after the network's last, for each channel with enough history."""
+    """The forecast for the seven days after the network's last, for every channel that has any figure.
+
+    ``history_days`` and ``last_reported`` tell what it rests on. Once a channel has been silent for longer than
+    exports take to arrive, it may have stopped, and its forecast fades.
+    """
     figures = _figures(dates)
     last = last_day(figures)
     days = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, HORIZON_DAYS)))
-    return _predicted(_fitted(figures).withColumn("date", days)).select("channel_id", "date", "baseline", "predicted")
+    overdue = F.greatest(F.datediff(last, "last_reported") - ON_TIME_DAYS, F.lit(0))
+    return (
+        _predicted(_fitted(figures).withColumn("date", days))
+        .withColumn("predicted", F.col("predicted") * F.pow(0.5, overdue / SILENCE_HALF_LIFE_DAYS))
+        .select("channel_id", "date", "baseline", "predicted", "history_days", "last_reported")
+    )
 
 
 def backtest(dates: DataFrame) -> DataFrame:
     """The forecast for the network's last seven days as made before them, beside the actual views.
 
-    ``baseline`` is what the moving average would have said.
+    ``baseline`` is what the moving average would have said. Only channels with four weeks of figures are tested.
     """
     figures = _figures(dates)
     held_out = F.datediff(last_day(figures), "date") < HORIZON_DAYS
-    forecasts = _predicted(figures.where(held_out).join(_fitted(figures.where(~held_out)), "channel_id"))
+    fitted = _fitted(figures.where(~held_out)).where(F.col("history_days") >= MIN_HISTORY_DAYS)
+    forecasts = _predicted(figures.where(held_out).join(fitted, "channel_id"))
     return forecasts.select("channel_id", "date", F.col("views").alias("actual"), "baseline", "predicted")
 
 
@@ -60,20 +73,18 @@ def _fitted(history: DataFrame) -> DataFrame:
     ).withColumn("weight", F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
     weekdays = days.groupBy("channel_id", F.weekday("date").alias("weekday")).agg(
         F.count("*").alias("days"),
+        F.max("date").alias("last_reported"),
         (F.sum("deviation") / (F.count("*") + PRIOR_WEEKS)).alias("effect"),
         F.sum("weight").alias("weight"),
         F.sum(F.col("weight") * log_views).alias("weighted"),
         F.sum(F.when(F.col("age") < BASELINE_DAYS, F.col("views"))).alias("recent_views"),
     )
-    return (
-        weekdays.groupBy("channel_id")
-        .agg(
-            F.sum("days").alias("days"),
-            (F.sum("recent_views") / BASELINE_DAYS).alias("baseline"),
-            (F.sum(F.col("weighted") - F.col("weight") * F.col("effect")) / F.sum("weight")).alias("level"),
-            F.map_from_entries(F.collect_list(F.struct("weekday", "effect"))).alias("effects"),
-        )
-        .where(F.col("days") >= MIN_HISTORY_DAYS)
+    return weekdays.groupBy("channel_id").agg(
+        F.sum("days").alias("history_days"),
+        F.max("last_reported").alias("last_reported"),
+        (F.sum("recent_views") / F.least(F.sum("days"), F.lit(BASELINE_DAYS))).alias("baseline"),
+        (F.sum(F.col("weighted") - F.col("weight") * F.col("effect")) / F.sum("weight")).alias("level"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", "effect"))).alias("effects"),
     )
 
 
