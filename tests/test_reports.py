@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.made_up import write_tables
-from viewledger.countries import default_country_names
 from viewledger.plans import charts, queries, questions
 
 
@@ -26,7 +26,8 @@ def test_a_missing_country_joins_the_label_unknown_only_on_request(geography):
 
 @pytest.mark.parametrize(("share_of", "share"), [("shown", 1.0), ("all", 0.75)])
 def test_country_shares_are_of_the_countries_shown_or_of_all(spark, geography, share_of, share):
-    series = charts.country_share_series(geography, default_country_names(spark), limit=1, share_of=share_of)
+    names = spark.createDataFrame([("US", "United States")], "code string, country_name string")
+    series = charts.country_share_series(geography, names, limit=1, share_of=share_of)
     assert_rows(series, [(1, 1, "US", "United States", 9, share, 3, True)])
 
 
@@ -48,7 +49,16 @@ def test_chart_headlines_and_summaries_say_what_the_single_reports_say(spark, fo
         *((row[0], "peak", row[-1]) for row in sql_rows("peak_day_headline", folder)),
         *((row[0], "audience", row[-1]) for row in sql_rows("audience_split", folder)),
     }
-    assert_rows(queries.chart_headlines(spark, folder).drop("subtitle"), headlines)
+    reported = defaultdict(int, {row[0]: row[6] for row in sql_rows("country_share_series", folder)})
+    subtitles = {
+        "episode": "Top episodes by views that came from playlists",
+        "traffic": "Views by traffic source",
+        "country": "Views by viewer country  ·  top {} of {} reported",
+        "peak": "Total daily views with 7-day moving average",
+        "audience": "View share by audience type",
+    }
+    expected = [(*row, subtitles[row[1]].format(min(reported[row[0]], 10), reported[row[0]])) for row in headlines]
+    assert_rows(queries.chart_headlines(spark, folder), expected)
 
     summaries = {key: " ".join(body.split()) for key, body in queries.executive_summaries(spark, folder).collect()}
     assert all(" ".join(headline.split()) in summaries[channel_id] for channel_id, _, headline in headlines)
@@ -73,6 +83,37 @@ def test_advice_puts_first_what_sets_a_channel_apart(spark, tmp_path):
     assert finding == "0.5% of impressions lead to a click (network median 5.0%)"
 
 
+def test_advice_merges_and_names_country_codes_and_ignores_the_size_of_a_catalogue(spark, tmp_path):
+    def episode(channel_id: int, month: str, views: int) -> dict:
+        day = f"{datetime.strptime(f'{month} 7, 2024', '%b %d, %Y'):%Y-%m-%d}"
+        about = dict(video_id=month, video_title=month, video_publish_time=f"{month} 1, 2024")
+        return dict(about, channel_id=channel_id, report_date=day, views_from_playlist=views)
+
+    recent = {"May": 100, "Jun": 500, "Jul": 100, "Aug": 100}
+    catalogues = {1: recent, 2: {"Jan": 9000, "Feb": 1, "Mar": 1, "Apr": 1, **recent}}
+    tables = {
+        "content_daily": [episode(key, *each) for key, months in catalogues.items() for each in months.items()],
+        "geography_daily": [dict(geography=code, views=views) for code, views in (("US", 30), ("us", 30), ("DE", 40))],
+        "country_names": [dict(code="US", country_name="Usonia")],
+    }
+    advice = queries.campaign_recommendations(spark, write_tables(tmp_path, tables))
+    follow_up = "Make a follow-up to 'Jun' and open playlists with it"
+    country = (1, 60.0, 0.0, "Choose release hours, captions and guests for viewers in Usonia")
+    expected = [(1, 2.5, 0.0, follow_up), (2, 2.5, 0.0, follow_up), country]
+    assert_rows(advice.select("channel_id", "value", "priority", "advice"), expected)
+
+
+def test_advice_on_very_few_views_is_kept_but_counts_for_less(spark, tmp_path):
+    views = {1: (7, 0), 2: (9000, 1000), 3: (6000, 4000), 4: (6000, 4000), 5: (5500, 4500)}
+    rows = [
+        dict(channel_id=key, traffic_source=source, views=count)
+        for key, counts in views.items()
+        for source, count in zip(("Search", "Ads"), counts)
+    ]
+    advice = queries.campaign_recommendations(spark, write_tables(tmp_path, {"traffic_daily": rows}))
+    assert dict(advice.select("channel_id", "priority").collect()) == {2: 1, 1: 0.75, 3: 0.25, 4: 0.25, 5: 0}
+
+
 @pytest.mark.parametrize("network", ["sf0.001", "awkward", "empty"])
 def test_advice_is_complete_and_ranked(spark, folders, network):
     channels = defaultdict(list)

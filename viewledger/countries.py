@@ -2,51 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.rows import literal_rows
 
-# ISO 3166 two-letter codes and their English short names, for jobs that are given no table of names.
-COUNTRY_NAMES = {
-    "AE": "United Arab Emirates",
-    "AU": "Australia",
-    "BR": "Brazil",
-    "CA": "Canada",
-    "DE": "Germany",
-    "EG": "Egypt",
-    "ES": "Spain",
-    "ET": "Ethiopia",
-    "FR": "France",
-    "GB": "United Kingdom",
-    "GH": "Ghana",
-    "ID": "Indonesia",
-    "IN": "India",
-    "IT": "Italy",
-    "JP": "Japan",
-    "KE": "Kenya",
-    "KR": "South Korea",
-    "MX": "Mexico",
-    "MY": "Malaysia",
-    "NG": "Nigeria",
-    "NL": "Netherlands",
-    "PH": "Philippines",
-    "PK": "Pakistan",
-    "RU": "Russia",
-    "SA": "Saudi Arabia",
-    "SG": "Singapore",
-    "TR": "Turkey",
-    "US": "United States",
-    "ZA": "South Africa",
-}
-
-
-def default_country_names(spark: SparkSession) -> DataFrame:
-    """``COUNTRY_NAMES`` as a table."""
-    return literal_rows(spark, COUNTRY_NAMES.items(), "code string, country_name string")
-
-
-def with_country_label(rows: DataFrame, country_names: DataFrame) -> DataFrame:
-    """Add ``label``: the name of the code in ``country``, in any case, or the code itself if it is not listed."""
+def with_country_label(rows: DataFrame, country_names: DataFrame | None) -> DataFrame:
+    """Add ``label``: the name of the code in ``country``, in any case, or the code itself if no table lists it."""
+    if country_names is None:
+        return rows.withColumn("label", F.col("country"))
     named = rows.join(country_names, F.upper("country") == F.col("code"), "left")
     return named.select(*rows.columns, F.coalesce("country_name", "country").alias("label"))

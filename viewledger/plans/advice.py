@@ -3,6 +3,7 @@
 Every topic is one measure per channel. Measures have different units, so they are compared by how
 unusual they are: a topic's ``priority`` is the share of other channels in which it is less pronounced.
 A strength is always worth building on; a weakness is raised only if it is worse than the network's median.
+Few views make extreme figures by chance, so for ranking a measure is drawn towards that median the fewer it rests on.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from viewledger.countries import with_country_label
 from viewledger.functions.cells import finite, number
 from viewledger.functions.labels import short_title
-from viewledger.functions.measures import leader, ratio, total_if, weighted_mean
+from viewledger.functions.measures import latest, leader, ratio, total_if, weighted_mean
 from viewledger.operators.days import daily_figures
 from viewledger.operators.ranking import largest_first, ranked, with_percentile
-from viewledger.operators.rows import dated, having, literal_rows, stack
+from viewledger.operators.rows import computed_once, dated, having, literal_rows, stack
 from viewledger.plans.charts import audience_totals
+from viewledger.plans.episodes import FIRST_WEEK_DAYS, VIDEO
 from viewledger.plans.questions import UNKNOWN
+from viewledger.sources.storage import materialize
 
 
 class Topic(NamedTuple):
@@ -95,13 +98,17 @@ TOPICS = (
 
 # A weekday needs this many reported days before its mean says anything.
 MIN_DAYS_PER_WEEKDAY = 2
+RECENT_EPISODES = 4
+# A measure that rests on this many views keeps half its distance from the network's median.
+PRIOR_VIEWS = 1000
 
 
-def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: DataFrame) -> DataFrame:
+def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: DataFrame | None) -> DataFrame:
     """Each channel's advice from the most pressing, with the finding and the figures behind it."""
-    audiences = audience_totals(daily["subscriptions"])
+    audiences = audience_totals(daily["subscriptions"]).withColumn("evidence", F.col("total_views"))
     measures = stack(
         [
+            _best_episode(daily["content"]),
             *_leaders(daily, country_names),
             _best_weekday(daily["dates"]),
             _engagement(daily["dates"]),
@@ -111,11 +118,15 @@ def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: Data
     schema = "topic string, goal string, is_strength boolean, finding string, advice string"
     topics = F.broadcast(literal_rows(measures.sparkSession, TOPICS, schema))
     sign = F.when(F.col("topic").isin([topic.topic for topic in TOPICS if topic.is_strength]), 1).otherwise(-1)
-    placed = with_percentile(having(measures, "value").withColumn("degree", sign * F.col("value")), "topic", "degree")
+    measures = materialize(having(measures, "value").withColumn("views", F.greatest("evidence", F.lit(0))))
+    medians = measures.groupBy("topic").agg(F.percentile_approx("value", 0.5).alias("network_median"))
+    trust = F.col("views") / (F.col("views") + PRIOR_VIEWS)
+    degree = sign * trust * (F.col("value") - F.col("network_median"))
     raised = (
-        placed.join(topics, "topic")
-        .where(F.col("is_strength") | (F.col("degree") > F.col("median")))
-        .withColumns({"priority": F.col("percentile"), "network_median": sign * F.col("median")})
+        with_percentile(measures.join(F.broadcast(medians), "topic").withColumn("degree", degree), "topic", "degree")
+        .join(topics, "topic")
+        .where(F.col("is_strength") | (F.col("degree") > 0))
+        .withColumnRenamed("percentile", "priority")
     )
     figures = F.col("subject"), F.format_number("value", 1), F.format_number("network_median", 1)
     return ranked(raised, ["channel_id"], largest_first("priority", "topic")).select(
@@ -126,35 +137,49 @@ def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: Data
         "priority",
         "value",
         "network_median",
+        "views",
         F.printf("finding", *figures).alias("finding"),
         F.printf("advice", *figures).alias("advice"),
     )
 
 
-def _leaders(daily: Mapping[str, DataFrame], country_names: DataFrame) -> list[DataFrame]:
-    """The leading title against the average one, and the leading source's and country's percentage."""
+def _best_episode(content: DataFrame) -> DataFrame:
+    """The best first week among the latest episodes against their mean, so that neither age nor number counts."""
+    age = F.datediff("date", "published")
+    episodes = (
+        computed_once(having(content, "video_id", "title", "views"), "age", age)
+        .where(F.col("age").between(0, FIRST_WEEK_DAYS - 1) & (F.col("title") != ""))
+        .groupBy(*VIDEO)
+        .agg(F.sum("views").alias("views"), F.max("age").alias("age"), F.max("date").alias("date"), latest("title"))
+        .toDF(*VIDEO, "views", "age", "date", "title")
+        .where((F.col("age") == FIRST_WEEK_DAYS - 1) & (F.col("views") >= 0))
+    )
+    best = (
+        ranked(episodes, ["channel_id"], largest_first("date", "video_id"), RECENT_EPISODES)
+        .groupBy("channel_id")
+        .agg(leader("title").alias("title"), ratio(F.max("views"), F.avg("views")).alias("index"), _evidence())
+        .where(F.col("index") > 1)
+    )
+    return _measure(best, "episode", F.col("index"), short_title(F.col("title")))
+
+
+def _leaders(daily: Mapping[str, DataFrame], country_names: DataFrame | None) -> list[DataFrame]:
+    """The leading source's and country's percentage."""
 
     def leading(rows: DataFrame, label: str) -> DataFrame:
         return (
-            rows.where(~F.col(label).isin("", UNKNOWN))
+            rows.where(~F.col(label).isin("", UNKNOWN, UNKNOWN.upper()))
             .groupBy("channel_id", label)
             .agg(F.sum("views").alias("views"))
             .where(F.col("views") > 0)
             .groupBy("channel_id")
-            .agg(
-                leader(label).alias(label),
-                (F.max("views") / F.sum("views")).alias("share"),
-                F.count("*").alias("labels"),
-            )
+            .agg(leader(label).alias(label), (100 * F.max("views") / F.sum("views")).alias("percent"), _evidence())
         )
 
-    titles = leading(daily["content"], "title").where(F.col("labels") > 1)
-    countries = with_country_label(leading(daily["geography"], "country"), country_names)
-    percentage = 100 * F.col("share")
+    countries = leading(daily["geography"].withColumn("country", F.upper(F.trim("country"))), "country")
     return [
-        _measure(titles, "episode", F.col("share") * F.col("labels"), short_title(F.col("title"))),
-        _measure(leading(daily["traffic"], "traffic_source"), "traffic", percentage, F.col("traffic_source")),
-        _measure(countries, "country", percentage, F.col("label")),
+        _measure(leading(daily["traffic"], "traffic_source"), "traffic", F.col("percent"), F.col("traffic_source")),
+        _measure(with_country_label(countries, country_names), "country", F.col("percent"), F.col("label")),
     ]
 
 
@@ -162,13 +187,14 @@ def _best_weekday(dates: DataFrame) -> DataFrame:
     full_weeks = (
         daily_figures(having(dates, "views"))
         .groupBy("channel_id", F.date_format("date", "EEEE").alias("weekday"))
-        .agg(F.avg("views").alias("views"), F.count("*").alias("days"))
+        .agg(F.avg("views").alias("views"), F.sum("views").alias("total"), F.count("*").alias("days"))
         .where(F.col("days") >= MIN_DAYS_PER_WEEKDAY)
         .groupBy("channel_id")
         .agg(
             leader("weekday").alias("weekday"),
             ratio(F.max("views"), F.avg("views")).alias("index"),
             F.count("*").alias("weekdays"),
+            F.sum("total").alias("evidence"),
         )
         .where(F.col("weekdays") == 7)
     )
@@ -183,9 +209,15 @@ def _engagement(dates: DataFrame) -> DataFrame:
         "retention": weighted_mean(finite(F.col("average_percentage_viewed")), "views"),
         "conversion": 1000 * ratio(F.sum(gain), total_if(gain.isNotNull(), "views")),
     }
-    channels = dated(dates).groupBy("channel_id").agg(*(value.alias(name) for name, value in measures.items()))
-    return channels.unpivot("channel_id", list(measures), "topic", "value")
+    values = (value.alias(name) for name, value in measures.items())
+    channels = dated(dates).groupBy("channel_id").agg(*values, _evidence())
+    return channels.unpivot(["channel_id", "evidence"], list(measures), "topic", "value")
+
+
+def _evidence() -> Column:
+    return F.sum("views").alias("evidence")
 
 
 def _measure(rows: DataFrame, topic: str, value: Column, subject: Column | str = "") -> DataFrame:
-    return rows.select("channel_id", F.lit(topic).alias("topic"), value.alias("value"), F.lit(subject).alias("subject"))
+    named = F.lit(topic).alias("topic"), value.alias("value"), F.lit(subject).alias("subject")
+    return rows.select("channel_id", *named, F.col("evidence").cast("bigint"))

@@ -55,7 +55,10 @@ def traffic_share_series(traffic: DataFrame) -> DataFrame:
 
 
 def country_share_series(
-    geography: DataFrame, country_names: DataFrame, limit: int = TOP_N, share_of: Literal["shown", "all"] = "shown"
+    geography: DataFrame,
+    country_names: DataFrame | None,
+    limit: int = TOP_N,
+    share_of: Literal["shown", "all"] = "shown",
 ) -> DataFrame:
     """Each channel's top countries by name, with their share of the countries shown or of all its countries."""
     shown = F.col("rank") <= limit
@@ -122,7 +125,7 @@ def audience_split(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def all_series(datasets: Mapping[str, DataFrame], country_names: DataFrame) -> dict[str, DataFrame]:
+def all_series(datasets: Mapping[str, DataFrame], country_names: DataFrame | None) -> dict[str, DataFrame]:
     """The five series by chart name, from the five datasets."""
     return {
         "top_videos": top_videos_series(datasets["content"]),

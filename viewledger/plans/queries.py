@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.countries import default_country_names
 from viewledger.operators.csv_files import parsed, per_file
 from viewledger.operators.days import daily_totals
 from viewledger.operators.rows import dated
@@ -226,7 +225,8 @@ def channel_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's advice for more views, engagement and subscribers, the most pressing first."""
-    return advice.campaign_recommendations(Tables(spark, folder).all_daily(), default_country_names(spark))
+    tables = Tables(spark, folder)
+    return advice.campaign_recommendations(tables.all_daily(), tables.names().get("country_names"))
 
 
 def export_freshness(spark: SparkSession, folder: str) -> DataFrame:

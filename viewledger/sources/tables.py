@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewledger.datasets import DATASETS
 from viewledger.functions import cells
 from viewledger.rules import ColumnRules
-from viewledger.sources.storage import child, escape_glob, read_table
+from viewledger.sources.storage import child, escape_glob, exists, read_table
 
 _DAILY = "channel_id bigint, report_date string, {}, source_folder string, exported_at timestamp"
 
@@ -104,6 +104,11 @@ class Tables:
         """The daily rows of all five datasets, by dataset name."""
         return {dataset: self.daily(dataset) for dataset in DATASETS}
 
+    def names(self) -> dict[str, DataFrame]:
+        """The lookups by which reports name channels and countries, as far as the folder has them."""
+        lookups = ("channels", "country_names")
+        return {name: self.read(name) for name in lookups if exists(self.spark, self.location(name))}
+
     def rules(self) -> ColumnRules:
         """The network's column-name settings."""
         return ColumnRules.from_table(self.read("column_rules"))
