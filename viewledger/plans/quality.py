@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions.cells import exact_day
-from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, latest, month_of, total_if
+from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, latest, month_of, total
 from viewledger.operators.days import daily_figures
+from viewledger.operators.joins import among
 from viewledger.operators.rows import dated, for_each, having, stack
 from viewledger.sources.storage import materialize
 from viewledger.sources.tables import as_delivered
@@ -21,7 +21,8 @@ from viewledger.sources.tables import as_delivered
 
 def daily_row_quality(daily: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and channel: rows without a day, a label or views, with negative views, and exact repeats."""
-    return stack(_row_quality(dataset, rows) for dataset, rows in daily.items())
+    counts = stack([*(_faults(dataset, rows) for dataset, rows in daily.items()), _repeats(daily)])
+    return counts.groupBy("table_name", "channel_id").agg(*(total(name).alias(name) for name in counts.columns[2:]))
 
 
 def undated_rows(daily: Mapping[str, DataFrame]) -> DataFrame:
@@ -105,24 +106,26 @@ def restatement_report(dates: DataFrame) -> DataFrame:
     )
 
 
-def _row_quality(dataset: str, rows: DataFrame) -> DataFrame:
-    delivered, label = as_delivered(rows), DATASETS[dataset].label
-    faults = {
-        "undated": exact_day(F.col("report_date")).isNull(),
-        "null_labels": F.col(label).isNull() if label else F.lit(False),
-        "null_views": F.col("views").isNull(),
-        "negative_views": F.col("views") < 0,
-    }
-    return (
-        delivered.groupBy(*delivered.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(_table_name(dataset), "channel_id")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            *(total_if(fault, "copies").alias(name) for name, fault in faults.items()),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-        )
+def _faults(dataset: str, rows: DataFrame) -> DataFrame:
+    label = DATASETS[dataset].label
+    return rows.groupBy(_table_name(dataset), "channel_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("date")).alias("undated"),
+        F.count_if(F.isnull(label) if label else F.lit(False)).alias("null_labels"),
+        F.count_if(F.isnull("views")).alias("null_views"),
+        F.count_if(F.col("views") < 0).alias("negative_views"),
+    )
+
+
+def _repeats(daily: Mapping[str, DataFrame]) -> DataFrame:
+    """Only a hash of each row is shuffled to find the few rows that may be repeats. These are compared exactly."""
+    hashed = stack(
+        as_delivered(rows).select(_table_name(dataset), F.xxhash64("*").alias("row_hash"), "*")
+        for dataset, rows in daily.items()
     )
+    repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
+    copies = among(repeated)(hashed).groupBy(*hashed.columns).count()
+    return copies.select("table_name", "channel_id", (F.col("count") - 1).alias("repeats"))
 
 
 def _table_name(dataset: str) -> Column:
