@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import salted_join
-from viewledger.sources.storage import materialize
+from viewledger.sources.storage import materialize, successive_tables
 
 MAX_EDGES_PER_TASK = 500_000
 
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, key: str, max_edges: int = MAX_EDGES_
     sized = materialize(salted_join(edges, large_keys, [key], spread=F.struct("a", "b"), how="left"))
     small, large = (sized.where(test).drop("edges") for test in ("edges IS NULL", "edges IS NOT NULL"))
     merges = materialize(_merge_targets(large, key, seed))
-    of_targets = connected_components(_merged(large, merges, key), key, max_edges, seed + 1)
+    with successive_tables(edges.sparkSession) as store:
+        of_targets = connected_components(store(_merged(large, merges, key)), key, max_edges, seed + 1)
     of_nodes = salted_join(merges, of_targets.toDF(key, "target", "component"), [key, "target"], "node", "left").select(
         key, "node", F.coalesce("component", "target").alias("component")
     )
