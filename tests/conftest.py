@@ -44,12 +44,19 @@ def set_conf(spark):
         yield change
 
 
+class Folders(dict):
+    """Generated networks by name. Any other name is that of a sample, for which ``TEST_DATA_DIR`` must be set."""
+
+    def __missing__(self, size: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
+def folders(tmp_path_factory) -> Folders:
     """The sample networks by size, a small one full of odd rows, and one without any rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{size: str(samples / size) for size in ("sf0.001", "sf0.01", "sf0.1")},
-        "awkward": made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_network(seed=1)),
-        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return Folders(
+        awkward=made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_network(seed=1)),
+        empty=made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )

@@ -41,7 +41,7 @@ class Csv(NamedTuple):
 def parse(body: str) -> Csv | None:
     """The header and the padded records of a file, None if it is broken."""
     lines, line, cell, state = [], [], "", "start"
-    for symbol in re.findall(r"\r*\n|.", body.removeprefix("\ufeff") + "\n", re.DOTALL):
+    for symbol in [*re.findall(r"\r\n|.", body.removeprefix("\ufeff"), re.DOTALL), "\n"]:
         if state == "quoted":
             cell, state = (cell, "closed") if symbol == '"' else (cell + symbol, state)
         elif symbol == '"':
@@ -54,7 +54,7 @@ def parse(body: str) -> Csv | None:
             if line or state != "start":
                 lines.append([*line, cell])
             line, cell, state = [], "", "start"
-        elif state == "closed" or symbol == "\r":
+        elif state == "closed":
             return None
         else:
             cell, state = cell + symbol, "plain"
@@ -318,6 +318,51 @@ def full_refresh(tables):
             yield channel_id, dataset, False, 0, None
 
 
+def sql_script_run(tables):
+    columns = defaultdict(list)
+    for _, dataset, csv in readable_files(tables):
+        for target, values in loaded(tables, dataset, csv).items():
+            columns[dataset, target] += values
+
+    def sums(dataset, key, measure="views"):
+        groups = defaultdict(list)
+        for label, value in zip(columns[dataset, key], columns[dataset, measure]):
+            groups[label and str(label)].append(value)
+        return [(label, None, sum_or_none(values)) for label, values in groups.items()]
+
+    content = zip(*(columns["content", target] for target in ("video_id", "title", "views")))
+    answers = [
+        ([(video or "", title or "", views, None) for video, title, views in content], 10, None),
+        ([(*row, None) for row in sums("traffic", "traffic_source")], None, "Unknown"),
+        ([(*row, None) for row in sums("geography", "country")], 10, "Unknown"),
+        ([(day, None, None, gain) for day, _, gain in sums("dates", "date", "subs_gained")], None, None),
+        ([(*row, None) for row in sums("subscriptions", "audience_type")], None, None),
+    ]
+    for statement, (rows, limit, for_null) in enumerate(answers, start=1):
+        rows.sort(key=lambda row: (math.inf if row[2] is None else -row[2], row[0] or "", row[1] or ""))
+        for position, (label, *rest) in enumerate(rows[:limit], start=1):
+            yield statement, position, for_null if label is None else label, *rest
+
+
+def input_warnings(tables):
+    handles = {channel["channel_id"]: channel["handle"] for channel in tables["channels"]}
+    folders, names = defaultdict(set), defaultdict(set)
+    for file in tables["export_files"]:
+        folders[file["channel_id"]].add(file["folder"])
+        names[file["channel_id"], file["folder"]].add(file["file_name"])
+    for channel_id, dataset, folder, file in chosen_exports(tables):
+        if folder is None:
+            sought = [prefix + handles[channel_id] for prefix in FOLDERS[dataset]]
+            yield channel_id, dataset, "folder", sought, sorted(folders[channel_id])
+        elif file is None:
+            yield channel_id, dataset, "file", [folder], sorted(names[channel_id, folder])
+    for channel_id, dataset, csv in readable_files(tables):
+        for target, tried in candidates(tables, "resolve", dataset).items():
+            needed = channel_id in handles and (dataset != "content" or target == "views")
+            if needed and resolve(dataset, target, tried, csv)[0] in ("fallback", "missing"):
+                yield channel_id, dataset, target, tried, sorted(set(csv.header))
+
+
 def dataset_availability(tables):
     files = {(file["channel_id"], file["dataset"]): parse(file["body"]) for file in tables["processed_files"]}
     for key in ((channel["channel_id"], dataset) for channel in tables["channels"] for dataset in FOLDERS):
@@ -384,6 +429,8 @@ RESULTS = {
         data_dictionary_report,
         notebook_questions_run,
         full_refresh,
+        sql_script_run,
+        input_warnings,
         dataset_availability,
         clean_export_dates,
         export_schema_drift,

@@ -76,11 +76,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared.is_dir() and not Path(scratch).exists()
 
 
-def test_a_cluster_without_the_setting_uses_its_warehouse_unless_that_is_a_local_folder():
-    def cluster(warehouse: str) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
-        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+def test_without_the_setting_a_local_folder_serves_one_machine_but_not_a_cluster(spark, set_conf, tmp_path):
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+        return SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession)
 
-    assert storage.shared_folder(cluster("hdfs://nodes/warehouse")) == "hdfs://nodes/warehouse/viewledger-shared"
+    set_conf("hadoop.tmp.dir", tmp_path)
+    assert storage.shared_folder(session("local[2]")).startswith(f"file:{tmp_path}/viewledger-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        storage.shared_folder(cluster("file:/home/me/spark-warehouse"))
+        storage.shared_folder(session("yarn"))

@@ -46,6 +46,10 @@ def test_broken_files(content):
     assert split_file(content) == (None, None)
 
 
+def test_a_carriage_return_on_its_own_is_text():
+    assert split_file(b"a,b\r\nx\ry,1\r\r\n") == (["a", "b"], [["x\ry", "1\r"]])
+
+
 def test_cells_may_be_very_long():
     assert split_file(b"a\n" + b"x" * 500_000) == (["a"], [["x" * 500_000]])
 
@@ -74,19 +78,20 @@ def test_files_survive_reading_and_writing(spark, set_conf, tmp_path, piece_byte
         "1/dates.csv": 'only\n""\nx\n',
         "2/traffic.csv": "header,only\n",
     }
-    pieces = csv_files.open_processed(spark, write_tree(tmp_path / "in", files))
-    for location in ("tree", "packed.parquet"):
-        write_processed(pieces.withColumn("body", csv_files.piece_text()), str(tmp_path / location))
-    assert read_tree(tmp_path / "tree") == files
-    packed = read_processed(spark, str(tmp_path / "packed.parquet")).collect()
-    assert {f"{channel_id}/{dataset}.csv": body for channel_id, dataset, body in packed} == files
+    source = write_tree(tmp_path / "in", files)
+    for location in ("tree", "packed.parquet", "unpacked"):
+        pieces = csv_files.open_processed(spark, source)
+        write_processed(pieces.select(*csv_files.FILE, *csv_files.as_text()), source := str(tmp_path / location))
+    assert read_tree(tmp_path / "tree") == read_tree(tmp_path / "unpacked") == files
+    assert (read_processed(spark, str(tmp_path / "packed.parquet")).count() > len(files)) == (piece_bytes == 5)
 
 
 def test_a_packed_table_from_elsewhere_is_not_written_to(spark, tmp_path):
     deliver(tmp_path, "processed_files", [{"dataset": "dates", "body": "date\n"}])
     location = str(tmp_path / "processed_files.parquet")
+    pieces = csv_files.open_processed(spark, location)
     with pytest.raises(ValueError, match="give a new location"):
-        write_processed(csv_files.open_processed(spark, location).withColumn("body", csv_files.piece_text()), location)
+        write_processed(pieces.select(*csv_files.FILE, *csv_files.as_text()), location)
 
 
 def test_listing_finds_empty_and_oddly_named_files_in_channel_folders_only(spark, tmp_path):

@@ -64,6 +64,9 @@ def test_ingest_tags_the_newest_export_and_keeps_the_earlier_file_of_a_failed_on
     assert (1, "geography", "error", "Geography_Tides", "cut off.csv", None) in outcome
     assert (2, "dates", "missing", "Date_Kites", None, None) in outcome
     assert "ingest: 1 files have status 'error'" in caplog.messages
+    warnings = {row.warning for row in spark.read.parquet(f"{processed}/_logs/ingest").collect()}
+    assert 'channel 2, content: found no export folder; tried ["Content_Kites"], available ["Date_Kites"]' in warnings
+    assert 'channel 2, dates: found no .csv file; tried ["Date_Kites"], available ["readme.txt"]' in warnings
 
 
 def test_ingest_keeps_the_earlier_file_in_a_packed_table_too(spark, channels, tmp_path):
@@ -129,13 +132,15 @@ def test_analysis_skips_what_it_cannot_chart_and_says_why(spark, tmp_path):
 
     assert_rows(kpis, [(1, 0, 0, 0, None, 0.0, None)])
     assert report(tmp_path, "traffic_sources") == report(tmp_path, "top_videos") == []
-    assert [line["label"] for line in report(tmp_path, "top_countries")] == ["United States", "ZZ"]
+    assert [line["label"] for line in report(tmp_path, "top_countries")] == ["us", "ZZ"]
     assert report(tmp_path, "dropped_rows") == [{"channel_id": "1", "dropped_rows": "1"}]
     missing = [line["dataset"] for line in report(tmp_path, "datasets") if line["state"] == "missing"]
     assert missing == ["content", "subscriptions"]
     columns = report(tmp_path, "resolved_columns")
     warned = {line["target"]: line["method"] for line in columns if line["warning"] == "true"}
     assert warned == {"views": "missing", "country": "fallback", "subs_gained": "missing"}
+    explained = {(line["tried"], line["available"]) for line in columns}
+    assert ('["views","view_count"]', '["Traffic source","Clicks"]') in explained
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -163,6 +168,42 @@ def test_refresh_goes_from_raw_exports_to_every_report(spark, channels, tmp_path
     assert "- subscribed_view_share: 0.2306\n" in summary and "**Daily views peaked at 80 on Mar 05, 2024**" in summary
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_second_refresh_does_not_pass_off_earlier_files_as_loaded(spark, channels, tmp_path, packed):
+    refresh.full_refresh(channels, write_tree(tmp_path / "first", RAW), str(tmp_path), packed=packed)
+    worse = {name: body for name, body in RAW.items() if "TRAFFIC" not in name} | {"1/Date_Tides/d.csv": 'day\n"cut'}
+    outcome = refresh.full_refresh(channels, write_tree(tmp_path / "second", worse), str(tmp_path), packed=packed)
+
+    assert_rows(outcome, [(*row[:2], False, 0, None) if row[1] in ("traffic", "dates") else row for row in LOADED])
+    kept = open_processed(spark, str(tmp_path / ("processed.parquet" if packed else "processed")))
+    assert_rows(kept.select("dataset", "record_count"), [(row[1], row[3]) for row in LOADED if row[2]])
+
+
+def test_review_names_the_channel_and_the_country_and_keeps_both_readings_of_a_file(spark, channels, tmp_path):
+    files = {"1/traffic.csv": "Traffic source,Views\nAds,3\n", "1/geography.csv": "Geography,VIEWS,views\nna,1,20\n"}
+    names = spark.createDataFrame([("NA", "Namibia")], SCHEMAS["country_names"])
+    locations = write_tree(tmp_path / "processed", files), str(tmp_path / "warehouse"), str(tmp_path)
+    answers = refresh.campaign_review(spark, *locations, country_names=names, channels=channels)
+    assert_rows(answers, [(1, "traffic", 1, "Ads", 3), (1, "countries", 1, "na", 20)])
+    assert [line["views"] for line in report(tmp_path, "top_countries")] == ["1"]
+    assert {line["headline"] for line in report(tmp_path, "headlines")} == {
+        "Ads traffic drives 100% of Tide Hour views",
+        "Namibia accounts for 100% of attributable views",
+    }
+
+
+def test_input_check_logs_a_line_for_everything_amiss(spark, channels, tmp_path):
+    processed = write_tree(tmp_path / "p", {"1/traffic.csv": 'Source,"Cli\ncks"\n', "1/dates.csv": 'date\n"cut'})
+    unfound = validate.check_inputs(channels, write_tree(tmp_path / "raw", RAW), processed, str(tmp_path))
+    lines = [row.value for row in spark.read.text(str(tmp_path / "warnings")).collect()]
+    assert len(lines) == unfound.count() + 9 == 15
+    assert {
+        'channel 1, traffic: found no column for views; tried ["views","view_count"], available ["Cli\\ncks","Source"]',
+        "channel 1, dates: the processed file is broken",
+        "channel 2, dates: the processed file is missing",
+    } < set(lines)
+
+
 def test_refresh_can_leave_the_files_unstandardized(spark, channels, tmp_path):
     outcome = refresh.full_refresh(channels, write_tree(tmp_path / "raw", RAW), str(tmp_path), skip_standardize=True)
     assert {(1, "dates", True, 3, 180), (1, "traffic", True, 2, None)} <= set(rows_of(outcome))
@@ -181,7 +222,7 @@ def test_refresh_goes_on_after_a_stop(spark, channels, tmp_path, monkeypatch, ca
     caplog.set_level("INFO", "viewledger")
     assert_rows(refresh.full_refresh(channels, raw, str(tmp_path), run_id="week-10"), LOADED)
     assert "refresh: ingest is already done" in caplog.messages
-    assert "refresh: build_warehouse is already done" not in caplog.messages
+    assert "refresh: load_records is already done" not in caplog.messages
 
 
 def test_summaries_say_when_no_kpis_are_saved(spark, tmp_path):

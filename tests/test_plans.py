@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support.events import rows_moved
 from viewledger.catalog import QUERIES
 from viewledger.plans import queries
 
@@ -34,22 +36,52 @@ def test_no_report_pairs_all_rows_or_calls_python_row_by_row(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "scans", "shuffles"),
+    ("name", "shuffles"),
     [
-        ("top_video_rows", 1, 0),
-        ("top_titles", 1, 1),
-        ("audience_split", 1, 1),
-        ("monthly_engagement", 1, 1),
-        ("top_videos_series", 1, 2),
-        ("traffic_share_series", 1, 2),
-        ("daily_views_moving_average", 1, 2),
-        ("export_reconciliation", 3, 2),
-        ("resolve_columns", 1, 0),
+        ("top_video_rows", 0),
+        ("top_titles", 1),
+        ("audience_split", 1),
+        ("monthly_engagement", 1),
+        ("top_videos_series", 2),
+        ("traffic_share_series", 2),
+        ("daily_views_moving_average", 2),
+        ("export_reconciliation", 2),
     ],
 )
-def test_each_table_is_read_once_and_shuffled_sparingly(plan_of, name, scans, shuffles):
-    plan = plan_of(name)
-    assert (count("Scan parquet", plan), count("Exchange", plan)) == (scans, shuffles)
+def test_reports_shuffle_sparingly(plan_of, name, shuffles):
+    assert count("Exchange", plan_of(name)) == shuffles
+
+
+# A packed table does not hold its files' sizes, so it is read once for the short files and once for the long.
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("top_video_rows", {"content_daily": 1}),
+        ("top_titles", {"content_daily": 1}),
+        ("audience_split", {"subscription_daily": 1}),
+        ("monthly_engagement", {"channel_daily": 1}),
+        ("top_videos_series", {"content_daily": 1}),
+        ("traffic_share_series", {"traffic_daily": 1}),
+        ("daily_views_moving_average", {"channel_daily": 1}),
+        ("export_reconciliation", {"channel_daily": 1, "traffic_daily": 1, "subscription_daily": 1}),
+        ("episode_scorecard", {"content_daily": 1}),
+        ("next_week_views", {"channel_daily": 1}),
+        ("resolve_columns", {"processed_files": 2, "column_rules": 1}),
+        ("data_dictionary_report", {"processed_files": 2}),
+    ],
+)
+def test_passes_over_the_tables_in_all_of_a_querys_jobs(spark, folders, tmp_path, name, passes):
+    folder = folders["sf0.001"]
+    with rows_moved(spark, tmp_path / "events") as moved:
+        QUERIES[name](spark, folder).toArrow()
+    assert moved["scanned"] == sum(n * pq.read_metadata(f"{folder}/{t}.parquet").num_rows for t, n in passes.items())
+
+
+def test_a_datasets_view_reads_only_its_own_files(spark, folders, capsys):
+    QUERIES["dataset_availability"](spark, folders["awkward"])
+    spark.table("processed_traffic").explain("formatted")
+    of_files = re.findall(r"(PushedFilters: .*)\nReadSchema: .*body", capsys.readouterr().out)
+    assert of_files and all("EqualTo(dataset,traffic)" in filters for filters in of_files)
 
 
 def test_filters_and_columns_reach_the_scan_and_top_rows_are_cut_before_the_shuffle(plan_of):

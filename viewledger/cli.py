@@ -6,12 +6,15 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.catalog import QUERIES
 from viewledger.jobs import analyze, document, history, incremental, ingest, load, refresh, standardize, validate
+from viewledger.jobs.scripts import run_script
 from viewledger.operators.csv_files import open_processed
+from viewledger.operators.rows import literal_rows
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import build_session
 from viewledger.sources.folders import is_packed
@@ -20,6 +23,7 @@ from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.content import ContentKpis
 from viewledger.streaming.daily import CurrentDates, MovingAverage
 from viewledger.streaming.geography import WeeklyCountryViews
+from viewledger.streaming.job import BATCHES_PER_COMPACTION, CHANNEL_BUCKETS
 from viewledger.streaming.snapshots import CurrentSnapshots
 from viewledger.streaming.traffic import TrafficDailyCheck, TrafficLeaders
 
@@ -52,9 +56,14 @@ _ARGUMENTS = {
     "--packed": {"action": "store_true", "help": "keep processed files and summaries in tables instead of trees"},
     "--run-id": {"help": "a name under which a stopped run goes on from its first unfinished step"},
     "--delivery": {"type": int, "help": "the number under which this delivery's unusable rows are kept"},
+    "--delivered": {"help": "a folder whose traffic_daily.parquet holds just the rows that were added last"},
+    "--logs": {"help": "the folder for the warnings"},
+    "--buckets": {"type": int, "default": CHANNEL_BUCKETS, "help": "the partitions of a table by channel, for good"},
+    "--compact-every": {"type": int, "default": BATCHES_PER_COMPACTION, "help": "batches between two compactions"},
     "--every": {"help": "keep running and look for new files at this interval, such as '10 minutes'"},
     "--batch-bytes": {"help": "at most how many bytes of files make one batch"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+    "script": {"help": "a local file of SQL statements"},
     "stream": {"choices": _STREAMS},
     "statement": {"help": "Spark SQL over content, traffic, geography, subscriptions and dates"},
 }
@@ -148,10 +157,11 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
-@_command("review", "--processed", "--warehouse", "--reports", optional=["--rules"])
+@_command("review", "--processed", "--warehouse", "--reports", optional=["--rules", "--channels", "--country-names"])
 def _review(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load, analyze and document, then answer the five campaign questions for every channel."""
-    return refresh.campaign_review(spark, options.processed, options.warehouse, options.reports, _rules(spark, options))
+    locations = options.processed, options.warehouse, options.reports
+    return refresh.campaign_review(spark, *locations, _rules(spark, options), **_lookups(spark, options))
 
 
 @_command("sql", "statement", "--warehouse")
@@ -160,6 +170,27 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse).sql(options.statement)
 
 
+@_command("script", "script", "--warehouse", "--output")
+def _script(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a file of SQL statements on the warehouse, save each one's result, and count its rows."""
+    script = Path(options.script).read_text(encoding="utf-8-sig")
+    results = run_script(Warehouse(spark, options.warehouse), script, options.output)
+    return literal_rows(spark, enumerate((rows.count() for rows in results), 1), "statement int, row_count bigint")
+
+
+@_command("check-inputs", "--channels", "--raw", "--processed", "--logs", optional=["--rules"])
+def _check_inputs(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Log the export folders, files and columns that cannot be found, what was tried and what is there."""
+    channels = _lookups(spark, options)["channels"]
+    return validate.check_inputs(channels, options.raw, options.processed, options.logs, _rules(spark, options))
+
+
+@_command("publish-days", "--tables", "--warehouse")
+def _publish_days(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the warehouse's dashboard table channel_days."""
+    return load.publish_channel_days(spark, Tables(spark, options.tables).all_daily(), options.warehouse)
+
+
 @_command("audit-cells", "--processed", "--quarantine", optional=["--rules", "--strict"])
 def _audit_cells(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count and set aside the cells that the load turns into null."""
@@ -206,16 +237,26 @@ def _merge_content(spark: SparkSession, options: Namespace) -> DataFrame:
     return incremental.current_content(spark, options.output).read()
 
 
-@_command("refresh-traffic", "--tables", "--output")
+@_command("refresh-traffic", "--tables", "--output", optional=["--delivered"])
 def _refresh_traffic(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Add the traffic exported since the last run to the monthly summary."""
-    return incremental.refresh_traffic_summary(Tables(spark, options.tables).daily("traffic"), options.output)
+    """Bring the monthly traffic summary up to date, in the channel months of a delivery or in all."""
+    delivery = Tables(spark, options.delivered).daily("traffic") if options.delivered else None
+    return incremental.refresh_traffic_summary(Tables(spark, options.tables).daily("traffic"), options.output, delivery)
+
+
+@_command("compact", "--output")
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compact the tables of merge-content and refresh-traffic, and list the folders that may then be deleted."""
+    tables = incremental.current_content(spark, options.output), incremental.traffic_summary(spark, options.output)
+    return literal_rows(spark, ([folder] for table in tables for folder in table.compact()), "unused_folder string")
 
 
-@_command("stream", "stream", "--tables", "--output", optional=["--every", "--batch-bytes"])
+@_command(
+    "stream", "stream", "--tables", "--output", optional=["--every", "--batch-bytes", "--buckets", "--compact-every"]
+)
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Start or resume a streaming job."""
-    job = _STREAMS[options.stream](spark, options.output)
+    job = _STREAMS[options.stream](spark, options.output, options.buckets, options.compact_every)
     limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
     job.start(Tables(spark, options.tables), limits, options.every).awaitTermination()
     return job.current()

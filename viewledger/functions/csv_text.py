@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Quotes may only enclose a whole cell, or stand doubled inside one.
 _WELL_QUOTED = re.compile(r'[^"]*+(?:(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n])[^"]*+)*+')
 
+# The csv module would end a line at a carriage return on its own. It gets a character that UTF-8 cannot hold instead.
+_LONE_RETURN, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
+
 
 def split_file(content: bytes) -> tuple[list[str], list[list[str]]] | tuple[None, None]:
     """A file's header and records without its empty lines, or None twice if it is broken.
@@ -29,8 +32,11 @@ def split_file(content: bytes) -> tuple[list[str], list[list[str]]] | tuple[None
     """
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     try:
-        text = content.removeprefix(BOM_UTF8).decode()
-        header, *records = filter(None, csv.reader(io.StringIO(text)))
+        text, lone_returns = _LONE_RETURN.subn(_STAND_IN, content.removeprefix(BOM_UTF8).decode())
+        lines = filter(None, csv.reader(io.StringIO(text)))
+        if lone_returns:
+            lines = ([cell.replace(_STAND_IN, "\r") for cell in line] for line in lines)
+        header, *records = lines
     except (ValueError, csv.Error):
         return None, None
     intact = _WELL_QUOTED.fullmatch(text) and max(map(len, records), default=0) <= len(header)
@@ -45,7 +51,7 @@ def cut_file(stream: BinaryIO, size: int) -> Iterator[bytes]:
     stream.seek(len(BOM_UTF8) if stream.read(len(BOM_UTF8)) == BOM_UTF8 else 0)
     try:
         header = _whole_records(stream, 0)
-        while header and not header.strip(b"\r\n"):
+        while header in (b"\n", b"\r\n"):
             header = _whole_records(stream, 0)
         yield BOM_UTF8 + header + _whole_records(stream, size)
         while records := _whole_records(stream, size):

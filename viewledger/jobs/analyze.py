@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.countries import default_country_names
 from viewledger.jobs.notices import log, warn_of_files
 from viewledger.operators.csv_files import FILE
 from viewledger.operators.typed_records import TypedFiles, position, typed_files
@@ -39,28 +39,47 @@ def analyze(
     Columns are found leniently. A channel that lacks a dataset or a column gets default KPIs and no
     lines in the series concerned; ``datasets``, ``resolved_columns`` and ``dropped_rows`` tell why.
     """
-    spark = pieces.sparkSession
-    folder = Reports(spark, reports)
-    names = default_country_names(spark) if country_names is None else country_names
-    candidates = {**rules.resolve, "dates": {"views": DAILY_VIEWS_NAMES, **rules.resolve.get("dates", {})}}
+    with typed_leniently(pieces, rules) as typed:
+        return write_analysis(typed, reports, rules, country_names, channels)
+
+
+def typed_leniently(
+    pieces: DataFrame, rules: ColumnRules, about_file: Sequence[str] = (), second: Headers | None = None
+) -> AbstractContextManager[TypedFiles]:
+    """``typed_files`` as the analysis needs them. Each file has its ``state``."""
     tracked = {f"has_{target}": position(target).isNotNull() for target in _TRACKED}
-    located = resolved(pieces, candidates).withColumns({"state": file_state(), **tracked})
-    with typed_files(located, about_file=["state", "header", "positions"], keep=list(tracked)) as typed:
-        charted = {dataset: records.where("has_views") for dataset, records in typed.records.items()}
-        written = _write_all(
-            folder,
-            {
-                "kpis": _kpis(typed),
-                **charts.all_series(charted, names),
-                "subscriber_breakdown": charts.subscriber_breakdown(charted["subscriptions"]),
-                **_input_reports(typed, candidates),
-            },
-        )
+    located = resolved(pieces, _candidates(rules)).withColumns({"state": file_state(), **tracked})
+    return typed_files(located, ["state", "header", "positions", *about_file], list(tracked), second=second)
+
+
+def write_analysis(
+    typed: TypedFiles,
+    reports: str,
+    rules: ColumnRules,
+    country_names: DataFrame | None = None,
+    channels: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``analyze``, for files that are ``typed_leniently``."""
+    folder = Reports(typed.files.sparkSession, reports)
+    charted = {dataset: records.where("has_views") for dataset, records in typed.records.items()}
+    written = _write_all(
+        folder,
+        {
+            "kpis": _kpis(typed),
+            **charts.all_series(charted, country_names),
+            "subscriber_breakdown": charts.subscriber_breakdown(charted["subscriptions"]),
+            **_input_reports(typed, _candidates(rules)),
+        },
+    )
     write_headlines = partial(folder.write, "headlines", headlines.chart_headlines(written, channels))
-    concurrently(spark, [write_headlines, partial(_log_input_reports, written)])
+    concurrently(folder.spark, [write_headlines, partial(_log_input_reports, written)])
     return written["kpis"]
 
 
+def _candidates(rules: ColumnRules) -> Headers:
+    return {**rules.resolve, "dates": {"views": DAILY_VIEWS_NAMES, **rules.resolve.get("dates", {})}}
+
+
 def _kpis(typed: TypedFiles) -> DataFrame:
     """Without an id column every record counts as a video, and without a date column as a day."""
     video = F.when(F.col("has_video_id"), F.col("video_id")).otherwise(F.col("record_no").cast("string"))
@@ -77,7 +96,7 @@ def _input_reports(typed: TypedFiles, candidates: Headers) -> dict[str, DataFram
     undated = typed.records["dates"].where(F.col("date").isNull() & F.col("has_date"))
     return {
         "datasets": states.fillna({"state": "missing"}),
-        "resolved_columns": resolution_report(typed.files, candidates),
+        "resolved_columns": resolution_report(typed.files, candidates, explain=True),
         "dropped_rows": undated.groupBy("channel_id").agg(F.count("*").alias("dropped_rows")),
     }
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.jobs.notices import log, warn_of_files
-from viewledger.operators.csv_files import FILE
+from viewledger.operators.csv_files import FILE, per_file
 from viewledger.operators.rows import dated, literal_rows
-from viewledger.plans.files import column_types
+from viewledger.plans.files import with_column_types
 from viewledger.plans.kpis import KPI_TYPES, kpi_lines, kpi_rows
 from viewledger.plans.summaries import KPIS_UNAVAILABLE, executive_summaries
 from viewledger.session import concurrently
@@ -28,8 +28,13 @@ def write_data_dictionary(pieces: DataFrame, reports: str) -> DataFrame:
 
     Files that cannot be read are listed in the report ``broken_files``.
     """
-    folder = Reports(pieces.sparkSession, reports)
-    columns = materialize(column_types(pieces))
+    return write_dictionary(materialize(with_column_types(per_file(pieces)).select(*FILE, "columns")), reports)
+
+
+def write_dictionary(files: DataFrame, reports: str) -> DataFrame:
+    """Like ``write_data_dictionary``, for stored files ``with_column_types``."""
+    folder = Reports(files.sparkSession, reports)
+    columns = files.select(*FILE, F.inline_outer("columns"))
     readable = F.col("position").isNotNull()
     broken = folder.write("broken_files", columns.where(~readable).select(*FILE, F.lit("broken").alias("state")))
     warn_of_files("document", broken, "state", "ready")

@@ -2,84 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.datasets import DATASETS
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import FILE, is_broken, is_csv, parsed, per_file, piece_text
-from viewledger.operators.ranking import ranked
-from viewledger.operators.rows import having, stack
+from viewledger.jobs.standardize import standardized, write_standardize_log
+from viewledger.operators.csv_files import FILE, as_text, parsed, per_file
+from viewledger.operators.rows import having
+from viewledger.plans.exports import chosen_files, latest_exports, unfound_exports, warning_text
 from viewledger.plans.files import for_every_dataset
+from viewledger.rules import Headers
+from viewledger.session import concurrently
 from viewledger.sources.folders import read_raw, write_processed
-from viewledger.sources.storage import cached, materialize, write_table
+from viewledger.sources.storage import cached, child, materialize, read_table, write_table
 
 SOURCE_COLUMN = "source"
 
+_LOG = "_logs/ingest"
+
 
-def ingest(channels: DataFrame, raw: str, processed: str) -> DataFrame:
+def ingest(channels: DataFrame, raw: str, processed: str, synonyms: Headers | None = None) -> DataFrame:
     """Run the job and return one row per channel and dataset with its ``status``: 'ok', 'missing' or 'error'.
 
     Only 'ok' datasets are written; the others keep the processed file they had. A broken export is
     not made up for with an older one, which would pass stale figures off as new. The result is also
-    kept in ``<processed>/_logs/ingest``.
+    kept in ``<processed>/_logs/ingest``, where a ``warning`` tells what was tried for a missing export.
+    With ``synonyms``, the files are standardized in the same pass.
     """
-    chosen = materialize(latest_exports(channels, read_raw(channels.sparkSession, raw)))
-    pieces = _tagged(parsed(chosen.where(is_csv()))).select(
-        *FILE,
-        F.when(is_broken(), "error").otherwise("ok").alias("status"),
-        "folder",
-        "file_name",
-        F.col("record_count").alias("row_count"),
-        "piece",
-        piece_text().alias("body"),
-    )
+    exports = read_raw(channels.sparkSession, raw)
+    chosen = materialize(latest_exports(channels, exports))
+    files = chosen_files(exports, chosen)
+    if synonyms is None:
+        pieces = parsed(files, tagged).select(*FILE, "record_count", *as_text())
+    else:
+        pieces = standardized(files, synonyms, tagged)
+
+    def write_ingest_log() -> DataFrame:
+        counts = per_file(pieces).select(*FILE, F.col("record_count").alias("row_count"))
+        warnings = unfound_exports(channels, exports, chosen).select(*FILE, warning_text().alias("warning"))
+        found = for_every_dataset(channels, chosen).join(counts, list(FILE), "left").join(warnings, list(FILE), "left")
+        status = F.when(F.isnull("file_name"), "missing").when(F.isnull("row_count"), "error").otherwise("ok")
+        outcome = found.select(*FILE, status.alias("status"), "folder", "file_name", "row_count", "warning")
+        outcome = write_table(outcome, processed, _LOG)
+        warn_of_files("ingest", outcome, "status", "ok")
+        return outcome.drop("warning")
+
     with cached(pieces):
-        write_processed(having(pieces, "body"), processed)
-        found = stack([per_file(pieces).drop("piece", "body"), chosen.where(~is_csv()).select(*FILE, "folder")])
-        outcome = for_every_dataset(channels, found).fillna({"status": "missing"})
-        outcome = write_table(outcome, processed, "_logs/ingest")
-    warn_of_files("ingest", outcome, "status", "ok")
-    return outcome
+        written = having(pieces, "record_count")
+        write_processed(written, processed)
+        other_logs = [] if synonyms is None else [partial(write_standardize_log, written, processed)]
+        return concurrently(channels.sparkSession, [write_ingest_log, *other_logs])[0]
 
 
-def latest_exports(channels: DataFrame, exports: DataFrame) -> DataFrame:
-    """The newest CSV in the folder of each channel's ``dataset``, or any other file if that folder has no CSV.
+def last_ingested(spark: SparkSession, processed: str) -> DataFrame:
+    """The channels and datasets whose files the last ``ingest`` wrote."""
+    outcome = read_table(spark, child(processed, _LOG), "channel_id bigint, dataset string, status string")
+    return outcome.where(F.col("status") == "ok").select(*FILE)
 
-    Folders are chosen from names alone, and each task drops all but its newest file of a folder
-    before the shuffle. Files in a tree are not even read until they have been chosen.
-    """
-    folder = ["channel_id", "folder"]
-    newest_first = [is_csv().desc(), F.col("modified_at").desc(), F.col("file_name").asc()]
-    newest = ranked(exports, folder, newest_first, limit=1).drop("rank")
-    # Going by their compressed size, Spark might otherwise broadcast the files.
-    return newest.join(_dataset_folders(channels, exports.select(*folder).distinct()).hint("merge"), folder)
-
-
-def _dataset_folders(channels: DataFrame, folders: DataFrame) -> DataFrame:
-    patterns = [
-        F.struct(
-            F.lit(name).alias("dataset"),
-            F.lit(preference).alias("preference"),
-            F.concat(F.lit(prefix), "handle").alias("expected"),
-            F.lit(dataset.exact_folder).alias("exact"),
-        )
-        for name, dataset in DATASETS.items()
-        for preference, prefix in enumerate(dataset.folder_prefixes)
-    ]
-    matches = F.when(F.col("exact"), F.col("folder") == F.col("expected")).otherwise(
-        F.lower("folder").startswith(F.lower("expected"))
-    )
-    return (
-        folders.join(channels, "channel_id")
-        .select("channel_id", "folder", F.inline(F.array(*patterns)))
-        .where(matches)
-        .groupBy(*FILE)
-        .agg(F.min(F.struct("preference", "folder"))["folder"].alias("folder"))
-    )
-
-
-def _tagged(pieces: DataFrame) -> DataFrame:
+
+def tagged(pieces: DataFrame) -> DataFrame:
     """Put the folder's name into every record's source column, which is added unless there is one."""
 
     def tag(record: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from viewledger.datasets import COLUMN_TYPES, CONVERTED_COLUMNS
 from viewledger.functions import cells
 from viewledger.functions.csv_text import cell_at
 from viewledger.functions.measures import total_if
-from viewledger.jobs.notices import warn_of_files
+from viewledger.jobs.notices import log, warn_of_files
 from viewledger.operators.csv_files import FILE, is_broken
-from viewledger.operators.rows import dated
+from viewledger.operators.rows import dated, stack
 from viewledger.operators.typed_records import position, typed_files, typed_value, with_day_form, with_positions
+from viewledger.plans.channel_days import channel_days
 from viewledger.plans.files import file_state
 from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
-from viewledger.sources.storage import child, materialize, read_table, write_table
+from viewledger.session import concurrently
+from viewledger.sources.storage import materialize, write_table
 from viewledger.sources.warehouse import Warehouse
 
 _OUTCOMES = ("valid", "empty", "fractional", "invalid")
@@ -35,15 +39,24 @@ def build_warehouse(pieces: DataFrame, warehouse: str, rules: ColumnRules = DEFA
     """
     located = with_positions(pieces, rules.warehouse).withColumn("state", file_state())
     with typed_files(located, about_file=["state"]) as typed:
-        Warehouse(pieces.sparkSession, warehouse).replace(typed.records)
-        outcome = write_table(typed.files, warehouse, "_logs/load")
+        return load_records(typed.files, typed.records, warehouse)
+
+
+def load_records(files: DataFrame, records: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
+    """Like ``build_warehouse``, for records that are typed already and their files."""
+    Warehouse(files.sparkSession, warehouse).replace(records)
+    outcome = write_table(files.select(*FILE, "state"), warehouse, "_logs/load")
     warn_of_files("load", outcome, "state", "ready")
     return outcome
 
 
-def read_load_log(spark: SparkSession, warehouse: str) -> DataFrame:
-    """What the last ``build_warehouse`` returned."""
-    return read_table(spark, child(warehouse, "_logs/load"), "channel_id bigint, dataset string, state string")
+def publish_channel_days(spark: SparkSession, daily: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
+    """Replace the warehouse's table ``channel_days`` and return it. The number of rows without a day is logged."""
+    published = partial(Warehouse(spark, warehouse).publish, "channel_days", channel_days(daily))
+    undated = stack(rows.where(F.isnull("date")).select("report_date") for rows in daily.values())
+    table, dropped = concurrently(spark, [published, undated.count])
+    log.log(logging.WARNING if dropped else logging.INFO, "publish: dropped %d rows without a date", dropped)
+    return table
 
 
 def reload_warehouse(spark: SparkSession, daily: Mapping[str, DataFrame], warehouse: str) -> DataFrame:

@@ -8,9 +8,12 @@ writes, or to get a tree of files, call it from its own module or from the comma
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger.jobs import analyze, document, history, incremental, ingest, load, refresh, standardize, validate
+from viewledger.jobs.scripts import CAMPAIGN_SCRIPT, run_script
 from viewledger.operators.csv_files import open_processed
+from viewledger.operators.rows import stack
 from viewledger.plans.charts import subscriber_breakdown
 from viewledger.sources.reports import Reports
 from viewledger.sources.storage import child, new_run_folder
@@ -51,7 +54,7 @@ def coercion_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write each channel's KPIs, chart series and headlines from its processed files, and return the KPIs."""
     tables = Tables(spark, folder)
-    return analyze.analyze(_processed(tables), new_run_folder(spark, "reports"), tables.rules())
+    return analyze.analyze(_processed(tables), new_run_folder(spark, "reports"), tables.rules(), **tables.names())
 
 
 def data_dictionary_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,14 +79,37 @@ def notebook_questions_run(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the warehouse and the reports, and answer the five campaign questions for every channel."""
     tables = Tables(spark, folder)
     warehouse, reports = new_run_folder(spark, "warehouse"), new_run_folder(spark, "reports")
-    return refresh.campaign_review(spark, tables.location("processed_files"), warehouse, reports, tables.rules())
+    processed = tables.location("processed_files")
+    return refresh.campaign_review(spark, processed, warehouse, reports, tables.rules(), **tables.names())
+
+
+def sql_script_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, run the SQL script of the five campaign questions on it, and return the saved answers."""
+    tables, warehouse = Tables(spark, folder), new_run_folder(spark, "warehouse")
+    load.build_warehouse(_processed(tables), warehouse, tables.rules())
+    script = CAMPAIGN_SCRIPT.read_text(encoding="utf-8")
+    answers = run_script(Warehouse(spark, warehouse), script, new_run_folder(spark, "answers"))
+    return stack(rows.select(F.lit(number).alias("statement"), "*") for number, rows in enumerate(answers, start=1))
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Go all the way from raw exports to reports, and tell what was loaded for each channel and dataset."""
     tables, output = Tables(spark, folder), new_run_folder(spark, "refresh")
     channels, raw = tables.read("channels"), tables.location("export_files")
-    return refresh.full_refresh(channels, raw, output, tables.rules(), packed=True)
+    countries = tables.names().get("country_names")
+    return refresh.full_refresh(channels, raw, output, tables.rules(), country_names=countries, packed=True)
+
+
+def publish_channel_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the dashboard table with each channel's current figures and leaders per day."""
+    return load.publish_channel_days(spark, Tables(spark, folder).all_daily(), new_run_folder(spark, "warehouse"))
+
+
+def input_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Log and return the export folders, files and columns that cannot be found, what was tried and what is there."""
+    tables, logs = Tables(spark, folder), new_run_folder(spark, "logs")
+    raw, processed = tables.location("export_files"), tables.location("processed_files")
+    return validate.check_inputs(tables.read("channels"), raw, processed, logs, tables.rules())
 
 
 def dataset_availability(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,10 +145,10 @@ def upsert_restated_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_traffic_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize the traffic backlog by month, then refresh the summary with the last four weeks' exports."""
-    location = new_run_folder(spark, "traffic")
-    earlier, recent = incremental.earlier_and_recent(Tables(spark, folder).daily("traffic"))
+    location, traffic = new_run_folder(spark, "traffic"), Tables(spark, folder).daily("traffic")
+    earlier, recent = incremental.earlier_and_recent(traffic)
     incremental.refresh_traffic_summary(earlier, location)
-    return incremental.refresh_traffic_summary(recent, location)
+    return incremental.refresh_traffic_summary(traffic, location, delivery=recent)
 
 
 def _processed(tables: Tables) -> DataFrame:

@@ -9,19 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.jobs.analyze import analyze
-from viewledger.jobs.document import write_data_dictionary, write_summaries
-from viewledger.jobs.ingest import ingest
-from viewledger.jobs.load import build_warehouse, read_load_log
+from viewledger.jobs.analyze import typed_leniently, write_analysis
+from viewledger.jobs.document import write_dictionary, write_summaries
+from viewledger.jobs.ingest import ingest, last_ingested
+from viewledger.jobs.load import load_records
 from viewledger.jobs.notices import log
-from viewledger.jobs.standardize import standardize
-from viewledger.operators.csv_files import FILE, open_processed
-from viewledger.plans.files import for_every_dataset
+from viewledger.operators.csv_files import FILE, parsed
+from viewledger.operators.joins import among
+from viewledger.plans.files import for_every_dataset, with_column_types
 from viewledger.plans.questions import channel_answers
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import concurrently
-from viewledger.sources.folders import is_packed
-from viewledger.sources.storage import cached, child, flag_is_set, set_flag
+from viewledger.sources.folders import is_packed, read_processed
+from viewledger.sources.storage import child, flag_is_set, set_flag
 from viewledger.sources.warehouse import Warehouse
 
 
@@ -50,13 +50,20 @@ class Run:
 
 
 def campaign_review(
-    spark: SparkSession, processed: str, warehouse: str, reports: str, rules: ColumnRules = DEFAULT_RULES
+    spark: SparkSession,
+    processed: str,
+    warehouse: str,
+    reports: str,
+    rules: ColumnRules = DEFAULT_RULES,
+    country_names: DataFrame | None = None,
+    channels: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild the warehouse and all reports, then answer the five campaign questions for every channel.
 
     For questions of your own, use ``Warehouse(spark, warehouse).sql``.
     """
-    _publish(Run(spark, reports), processed, warehouse, reports, rules)
+    files, lookups = read_processed(spark, processed), {"country_names": country_names, "channels": channels}
+    _publish(Run(spark, reports), files, warehouse, reports, rules, is_packed(processed), **lookups)
     tables = Warehouse(spark, warehouse)
     log.info("review: the warehouse has the tables %s", ", ".join(tables.table_names()))
     return channel_answers(tables.tables())
@@ -74,7 +81,8 @@ def full_refresh(
 ) -> DataFrame:
     """Fill ``processed``, ``warehouse`` and ``reports`` inside ``output`` from the raw exports.
 
-    Returns what the warehouse then holds for each channel and dataset. After a stop, call it again;
+    Returns what the warehouse then holds for each channel and dataset. Where an export is missing or broken, the
+    processed file of an earlier run stays, but is neither loaded nor reported on. After a stop, call the job again;
     with the same ``run_id`` it goes on from the first unfinished step. With ``packed``, the processed
     files are the rows of one table, ``processed.parquet``.
     """
@@ -82,10 +90,10 @@ def full_refresh(
     processed = child(output, "processed.parquet" if packed else "processed")
     warehouse, reports = child(output, "warehouse"), child(output, "reports")
     run = Run(spark, output, run_id)
-    run.step(ingest, channels, raw, processed)
-    if not skip_standardize:
-        run.step(standardize, spark, processed, rules=rules)
-    _publish(run, processed, warehouse, reports, rules, channels=channels, country_names=country_names)
+    run.step(ingest, channels, raw, processed, None if skip_standardize else rules.standardize)
+    fresh = last_ingested(spark, processed)
+    files = among(fresh)(read_processed(spark, processed))
+    _publish(run, files, warehouse, reports, rules, packed, channels=channels, country_names=country_names)
 
     figures = (
         Warehouse(spark, warehouse)
@@ -93,27 +101,26 @@ def full_refresh(
         .groupBy(*FILE)
         .agg(F.count("*").alias("row_count"), F.sum("views").alias("total_views"))
     )
-    loaded = read_load_log(spark, warehouse).select(*FILE, (F.col("state") != "broken").alias("loaded"))
-    outcome = for_every_dataset(channels, loaded).join(figures, list(FILE), "left")
+    outcome = for_every_dataset(channels, fresh.withColumn("loaded", F.lit(True))).join(figures, list(FILE), "left")
     return outcome.fillna({"loaded": False, "row_count": 0})
 
 
 def _publish(
-    run: Run, processed: str, warehouse: str, reports: str, rules: ColumnRules, **lookups: DataFrame | None
+    run: Run,
+    files: DataFrame,
+    warehouse: str,
+    reports: str,
+    rules: ColumnRules,
+    packed: bool,
+    **lookups: DataFrame | None,
 ) -> None:
-    """The warehouse, the dictionary and the analysis share one reading of the files, and need nothing of each other."""
-    pieces = open_processed(run.spark, processed)
-
-    def analyze_and_summarize() -> None:
-        run.step(analyze, pieces, reports, rules, **lookups)
-        run.step(write_summaries, run.spark, reports, packed=is_packed(processed))
-
-    with cached(pieces):
-        concurrently(
-            run.spark,
-            [
-                analyze_and_summarize,
-                partial(run.step, build_warehouse, pieces, warehouse, rules),
-                partial(run.step, write_data_dictionary, pieces, reports),
-            ],
-        )
+    """The warehouse, the dictionary and the analysis share one pass over the files, and need nothing of each other."""
+    with typed_leniently(with_column_types(parsed(files)), rules, ["columns"], second=rules.warehouse) as typed:
+
+        def analyze_and_summarize() -> None:
+            run.step(write_analysis, typed, reports, rules, **lookups)
+            run.step(write_summaries, run.spark, reports, packed)
+
+        load = partial(run.step, load_records, typed.files, typed.second, warehouse)
+        describe = partial(run.step, write_dictionary, typed.files, reports)
+        concurrently(run.spark, [analyze_and_summarize, load, describe])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from viewledger.functions.cells import number
 from viewledger.functions.csv_text import cell_at, position_of
 from viewledger.functions.headers import for_dataset
 from viewledger.jobs.notices import warn_of_files
-from viewledger.operators.csv_files import FILE, is_broken, parsed, piece_text
+from viewledger.operators.csv_files import FILE, Rewrite, as_text, is_broken, parsed
 from viewledger.operators.rows import computed_once
 from viewledger.operators.typed_records import typed_value, with_day_form
 from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
-from viewledger.sources.folders import read_processed, write_processed
-from viewledger.sources.storage import materialize, write_table
+from viewledger.sources.folders import is_packed, read_processed, write_processed
+from viewledger.sources.storage import cached, materialize, write_table
 
 
 def standardize(
@@ -28,21 +28,29 @@ def standardize(
     whose records cannot be checked. A second run changes nothing. All files are read before the first
     is replaced. The result is also kept in ``_logs/standardize`` beside the written files.
     """
-    pieces = materialize(_standardized(read_processed(spark, processed), rules.standardize))
-    readable = pieces.where(F.col("status") != "error")
-    write_processed(readable if target else readable.where("changed"), target or processed)
+    pieces = standardized(read_processed(spark, processed), rules.standardize)
+    # A packed table keeps its earlier rows, but a retried task must not find a file of a tree already replaced.
+    replaces_input = target in (None, processed) and not is_packed(processed)
+    with nullcontext(materialize(pieces)) if replaces_input else cached(pieces) as pieces:
+        readable = pieces.where(F.col("status") != "error")
+        write_processed(readable if target else readable.where("changed"), target or processed)
+        return write_standardize_log(pieces, target or processed)
+
+
+def write_standardize_log(pieces: DataFrame, processed: str) -> DataFrame:
+    """Store and return what became of each file among ``standardized`` pieces."""
     outcome = pieces.groupBy(*FILE, "status", "header").agg(
         *(F.sum(figure).alias(figure) for figure in ("rows_kept", "rows_dropped", "subs_gained"))
     )
-    outcome = write_table(outcome, target or processed, "_logs/standardize")
+    outcome = write_table(outcome, processed, "_logs/standardize")
     warn_of_files("standardize", outcome, "status", "ok")
     return outcome
 
 
-def _standardized(files: DataFrame, synonyms: Headers) -> DataFrame:
-    """Each piece's new ``body``, with its file's status and header, and what became of its records."""
+def standardized(files: DataFrame, synonyms: Headers, first: Rewrite = lambda pieces: pieces) -> DataFrame:
+    """Each piece's text after ``first`` and this job, its file's status and header, and what became of its records."""
     is_dates, record_count = F.col("dataset") == "dates", F.array_size("records")
-    pieces = parsed(files, rewrite=partial(_renamed, synonyms=synonyms)).withColumns(
+    pieces = parsed(files, lambda pieces: _renamed(first(pieces), synonyms)).withColumns(
         {
             "rows_read": record_count,
             "date_at": F.when(is_dates, position_of(F.col("header"), "date")),
@@ -56,14 +64,14 @@ def _standardized(files: DataFrame, synonyms: Headers) -> DataFrame:
     gain = F.aggregate("records", F.lit(0.0), lambda so_far, record: so_far + cell_at(record, gain_at).cast("double"))
     return pieces.select(
         *FILE,
-        "piece",
+        "record_count",
         F.when(is_broken(), "error").when(is_dates & date_at.isNull(), "no_date").otherwise("ok").alias("status"),
         F.array_join("header", "|").alias("header"),
         record_count.alias("rows_kept"),
         (F.col("rows_read") - record_count).alias("rows_dropped"),
         F.when(gain_at.isNotNull(), gain).alias("subs_gained"),
         (is_dates | F.col("renamed")).alias("changed"),
-        piece_text().alias("body"),
+        *as_text(),
     )
 
 

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from viewledger.datasets import DATASETS
 from viewledger.functions.csv_text import cell_at, named_cells
 from viewledger.functions.headers import first_equal
-from viewledger.operators.csv_files import parsed, records
+from viewledger.jobs.notices import warn_of_files
+from viewledger.operators.csv_files import FILE, inspected, is_broken, parsed, records
 from viewledger.operators.rows import computed_once, having
 from viewledger.operators.typed_records import typed_value, with_day_form
 from viewledger.plans import quality
-from viewledger.plans.files import dataset_availability
-from viewledger.sources.folders import read_processed
-from viewledger.sources.storage import write_table
+from viewledger.plans.exports import latest_exports, unfound_exports, warning_text
+from viewledger.plans.files import dataset_availability, file_state, for_every_dataset
+from viewledger.plans.resolution import unfound_columns
+from viewledger.rules import DEFAULT_RULES, ColumnRules
+from viewledger.sources.folders import read_processed, read_raw
+from viewledger.sources.storage import child, materialize, write_table
 
 # The names of a dates file's day column in lower case, the preferred one first.
 DATE_NAMES = ["date", "day", "report_date", "dt", "timestamp"]
@@ -29,14 +33,35 @@ def register_datasets(channels: DataFrame, processed: str) -> DataFrame:
     ``SELECT cells['Views'] FROM processed_traffic``.
     """
     files = read_processed(channels.sparkSession, processed)
-    pieces = parsed(files).join(channels, "channel_id", "left_semi")
     by_name = named_cells(F.col("header"), F.col("cells"))
-    rows = records(pieces, "dataset", "channel_id", "header").withColumn("cells", by_name).drop("header")
     for dataset in DATASETS:
-        rows.where(F.col("dataset") == dataset).drop("dataset").createOrReplaceTempView(f"processed_{dataset}")
+        pieces = parsed(files.where(F.col("dataset") == dataset)).join(channels, "channel_id", "left_semi")
+        rows = records(pieces, "channel_id", "header").withColumn("cells", by_name).drop("header")
+        rows.createOrReplaceTempView(f"processed_{dataset}")
     return dataset_availability(channels, files)
 
 
+def check_inputs(
+    channels: DataFrame, raw: str, processed: str, logs: str, rules: ColumnRules = DEFAULT_RULES
+) -> DataFrame:
+    """Return each export folder, file and column that cannot be found, with the names ``tried`` and ``available``.
+
+    ``<logs>/warnings`` gets a line of text for each, and for each processed file that is missing or broken.
+    """
+    spark = channels.sparkSession
+    exports = read_raw(spark, raw)
+    found = inspected(read_processed(spark, processed)).withColumn("state", file_state())
+    files = materialize(for_every_dataset(channels, found).fillna({"state": "missing"}))
+    of_exports = unfound_exports(channels, exports, materialize(latest_exports(channels, exports)))
+    unfound = write_table(of_exports.unionByName(unfound_columns(files, rules.resolve)), logs, "unfound")
+
+    unreadable = F.format_string("channel %d, %s: the processed file is %s", *FILE, "state")
+    lines = unfound.select(warning_text().alias("line")).union(files.where(is_broken()).select(unreadable))
+    lines.orderBy("line").write.mode("overwrite").text(child(logs, "warnings"))
+    warn_of_files("check", files, "state", "ready")
+    return unfound
+
+
 def clean_dates(spark: SparkSession, processed: str, output: str) -> DataFrame:
     """Tell the real days in each dates file from its 'Total' lines, repeated headers and impossible dates.
 

@@ -25,15 +25,16 @@ from pyspark.sql import functions as F
 from viewledger.functions import cells
 from viewledger.functions.csv_text import cell_at, cut_file, join_lines, split_file
 from viewledger.session import task_count
-from viewledger.sources.folders import file_size, map_contents, read_processed
+from viewledger.sources.folders import map_contents, read_processed
+from viewledger.sources.storage import file_bytes
 
 FILE = ("channel_id", "dataset")
 
 PIECE_BYTES_SETTING = "spark.viewledger.pieceBytes"
 PIECE_BYTES = 8 << 20
 
-# Less text than this is not worth a task of its own.
-_MIN_TASK_BYTES = 2 << 20
+# Of compressed exports, less than the first size is not worth a task, and Spark itself splits more than the second.
+_MIN_TASK_BYTES, _SPLIT_BYTES = 100 << 10, 1 << 30
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -54,18 +55,10 @@ def open_processed(spark: SparkSession, location: str) -> DataFrame:
 def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFrame:
     """The pieces of files that have a ``body`` or a ``path``. Their other columns must identify them.
 
-    The files' sizes are looked at first, to see whether any has to be cut, and whether a well compressed
-    table has left cores without work. ``rewrite`` may change ``header`` and ``records`` before anything
-    is concluded about a whole file.
+    ``rewrite`` may change ``header`` and ``records`` before anything is concluded about a whole file.
     """
-    sizes = files.select(file_size(files).alias("size"), F.spark_partition_id().alias("task"))
-    longest, text, last_task = (value or 0 for value in sizes.agg(F.max("size"), F.sum("size"), F.max("task")).first())
-
     short, long = _short_and_long(files)
-    useful_tasks = min(files.sparkSession.sparkContext.defaultParallelism, text // _MIN_TASK_BYTES)
-    if last_task + 1 < useful_tasks:
-        short = short.repartition(useful_tasks, *_file_key(files))
-    short = rewrite(map_contents(short, _split, _SPLIT)).withColumns(
+    short = rewrite(map_contents(_spread_if_few(short), _split, _SPLIT)).withColumns(
         {
             "piece": F.lit(0),
             "records_before": F.lit(0).cast("bigint"),
@@ -73,7 +66,7 @@ def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFr
             **{f"{kind}_columns": F.lit(None).cast("array<int>") for kind in _CELL_KINDS},
         }
     )
-    return short if longest <= _piece_bytes(files) else short.unionByName(_pieces(long, rewrite))
+    return short.unionByName(_pieces(long, rewrite))
 
 
 def inspected(files: DataFrame) -> DataFrame:
@@ -127,10 +120,10 @@ def is_numeric(position: Column) -> Column:
     return (F.col("record_count") > 0) & ~column_has("text", position)
 
 
-def piece_text() -> Column:
-    """A piece as CSV text again; the first one begins with the header."""
-    lines = F.when(F.col("piece") == 0, F.concat(F.array("header"), "records")).otherwise(F.col("records"))
-    return F.when(~is_broken(), join_lines(lines))
+def as_text() -> list[Column]:
+    """A ``piece`` as CSV text again, in ``head`` and ``lines``, and whether its file ``is_long``."""
+    texts = join_lines(F.array("header")).alias("head"), join_lines(F.col("records")).alias("lines")
+    return [F.col("piece"), F.col("text_columns").isNotNull().alias("is_long"), *texts]
 
 
 def _piece_bytes(files: DataFrame) -> int:
@@ -138,15 +131,28 @@ def _piece_bytes(files: DataFrame) -> int:
 
 
 def _short_and_long(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_long = file_size(files) > _piece_bytes(files)
+    """Files that carry their ``piece`` or ``size`` are told apart without a look at their bodies."""
+    if "piece" in files.columns:
+        return files.where("piece IS NULL").drop("piece"), files.where("piece IS NOT NULL")
+    is_long = (F.col("size") if "size" in files.columns else F.octet_length("body")) > _piece_bytes(files)
     return files.where(~is_long), files.where(is_long)
 
 
+def _spread_if_few(files: DataFrame) -> DataFrame:
+    """Exports compress so well that a table too small for Spark to split can still be work for every core."""
+    spark, inputs = files.sparkSession, files.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    stored = sum(file_bytes(spark, name) for name in inputs) if len(inputs) < cores else 0
+    tasks = min(cores, stored // _MIN_TASK_BYTES)
+    return files.repartition(tasks, *_file_key(files)) if len(inputs) < tasks and stored < _SPLIT_BYTES else files
+
+
 def _cut_and_spread(files: DataFrame) -> DataFrame:
     """The task that reads a long file only cuts it, and the ``body`` of each ``piece`` is shuffled to another."""
     size = _piece_bytes(files)
-    cut = map_contents(files, lambda stream: enumerate(cut_file(stream, size)), "piece int, body binary")
-    return cut.repartition(task_count(files.sparkSession), *_file_key(files), "piece")
+    if "piece" not in files.columns:
+        files = map_contents(files, lambda stream: enumerate(cut_file(stream, size)), "piece int, body binary")
+    return files.repartition(task_count(files.sparkSession), *_file_key(files), "piece")
 
 
 def _pieces(files: DataFrame, rewrite: Rewrite) -> DataFrame:
@@ -182,7 +188,7 @@ def _piece_has(kind: str, position: Column) -> Column:
 
 
 def _file_key(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name not in ("body", "path", "size")]
+    return [name for name in files.columns if name not in ("body", "path", "size", "piece")]
 
 
 def _split(stream: BinaryIO) -> Iterator[tuple]:

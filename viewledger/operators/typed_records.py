@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,49 +22,57 @@ from viewledger.operators.rows import computed_once
 from viewledger.rules import Headers
 from viewledger.sources.storage import scratch_folder, write_table
 
+_SECOND = "second_"
+
 
 class TypedFiles(NamedTuple):
-    """``files`` has one row per file; ``records`` has each dataset's typed records."""
+    """``files`` has one row per file; ``records`` has each dataset's typed records, as has ``second`` if asked for."""
 
     files: DataFrame
     records: dict[str, DataFrame]
+    second: dict[str, DataFrame]
 
 
-def with_positions(pieces: DataFrame, names: Headers) -> DataFrame:
+def with_positions(pieces: DataFrame, names: Headers, prefix: str = "") -> DataFrame:
     """Add ``positions`` to parsed files: each target at the first of its exact ``names`` that a file has."""
     wanted = headers.for_dataset(names, "array<string>")
     found = F.transform_values(wanted, lambda _, candidates: headers.first_equal(F.col("header"), candidates))
-    return computed_once(pieces, "positions", found)
+    return computed_once(pieces, f"{prefix}positions", found)
 
 
-def position(target: str) -> Column:
+def position(target: str, prefix: str = "") -> Column:
     """Where a logical column stands in a file that has ``positions``."""
-    return F.try_element_at("positions", F.lit(target))
+    return F.try_element_at(f"{prefix}positions", F.lit(target))
 
 
-def with_day_form(pieces: DataFrame, date_position: Column) -> DataFrame:
+def with_day_form(pieces: DataFrame, date_position: Column, prefix: str = "") -> DataFrame:
     """Add ``has_iso_days``. Any ISO day in a file's date column rules out reading month names there."""
-    return computed_once(pieces, "has_iso_days", column_has("iso_day", date_position))
+    return computed_once(pieces, f"{prefix}has_iso_days", column_has("iso_day", date_position))
 
 
-def typed_value(text: Column, kind: str) -> Column:
+def typed_value(text: Column, kind: str, prefix: str = "") -> Column:
     """A cell as a 'bigint', 'double' or 'date', null if it does not fit. Days need ``with_day_form``."""
     if kind == "date":
-        return cells.day_cell(text, F.col("has_iso_days"))
+        return cells.day_cell(text, F.col(f"{prefix}has_iso_days"))
     return {"bigint": cells.whole_number, "double": cells.number}[kind](text)
 
 
 @contextmanager
 def typed_files(
-    pieces: DataFrame, about_file: Sequence[str], keep: Sequence[str] = (), targets: Sequence[str] = tuple(COLUMN_TYPES)
+    pieces: DataFrame,
+    about_file: Sequence[str],
+    keep: Sequence[str] = (),
+    targets: Sequence[str] = tuple(COLUMN_TYPES),
+    second: Headers | None = None,
 ) -> Iterator[TypedFiles]:
     """Type the records of files that have ``positions``, and hold the result as Parquet while a block runs.
 
     Parsing is the costly step, so it happens once however many tables and reports follow. Each file
     gives an extra record number 0, which carries its columns ``about_file``. The columns in ``keep``
-    go to the files and to their records.
+    go to the files and to their records. ``second`` gives exact names for a second reading of the same
+    files; a cell is converted and stored for it only where it takes another column than the first.
     """
-    rows = _typed_records(_with_record_zero(pieces), [*FILE, *keep, *about_file], targets)
+    rows = _typed_records(_with_record_zero(pieces), [*FILE, *keep, *about_file], targets, second)
     is_file_row = F.col("record_no") == 0
     rows = rows.withColumns(
         {
@@ -73,10 +82,14 @@ def typed_files(
     )
     with scratch_folder(pieces.sparkSession) as scratch:
         stored, part = write_table(rows, scratch, "records", "part"), F.col("part")
-        yield TypedFiles(
-            stored.where(part == "files").select(*FILE, *keep, *about_file),
-            {name: stored.where(part == name).drop("dataset", "part", *about_file) for name in DATASETS},
-        )
+        again = {name: F.when(F.col(f"same_{name}"), F.col(name)).otherwise(F.col(_SECOND + name)) for name in targets}
+
+        def by_dataset(rows: DataFrame) -> dict[str, DataFrame]:
+            columns = ["channel_id", *keep, *targets, "record_no"]
+            return {name: rows.where(part == name).select(*columns) for name in DATASETS}
+
+        files = stored.where(part == "files").select(*FILE, *keep, *about_file)
+        yield TypedFiles(files, by_dataset(stored), {} if second is None else by_dataset(stored.withColumns(again)))
 
 
 def _with_record_zero(pieces: DataFrame) -> DataFrame:
@@ -90,12 +103,23 @@ def _with_record_zero(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _typed_records(pieces: DataFrame, keep: Sequence[str], targets: Sequence[str]) -> DataFrame:
-    positions = (position(target).alias(target) for target in targets)
-    rows = records(with_day_form(pieces, position("date")), *keep, "has_iso_days", *positions)
-    rows = rows.withColumns({target: cell_at(F.col("cells"), F.col(target)) for target in targets})
+def _typed_records(pieces: DataFrame, keep: Sequence[str], targets: Sequence[str], second: Headers | None) -> DataFrame:
+    prefixes, found = [""], {target: position(target) for target in targets}
+    if second is not None:
+        prefixes, pieces = ["", _SECOND], with_positions(pieces, second, _SECOND)
+        for target in targets:
+            same = position(target).eqNullSafe(position(target, _SECOND))
+            found |= {f"same_{target}": same, _SECOND + target: F.when(~same, position(target, _SECOND))}
+    for prefix in prefixes:
+        pieces = with_day_form(pieces, found[f"{prefix}date"], prefix)
+
+    day_forms = [f"{prefix}has_iso_days" for prefix in prefixes]
+    rows = records(pieces, *keep, *day_forms, *(column.alias(name) for name, column in found.items()))
+    names = [prefix + target for prefix, target in product(prefixes, targets)]
+    rows = rows.withColumns({name: cell_at(F.col("cells"), F.col(name)) for name in names})
     # In a single projection, the conversions would make a method too long for the JVM to compile.
-    for target in targets:
+    for prefix, target in product(prefixes, targets):
         if target in CONVERTED_COLUMNS:
-            rows = computed_once(rows, target, typed_value(F.col(target), COLUMN_TYPES[target]))
-    return rows.drop("cells", "has_iso_days")
+            value = typed_value(F.col(prefix + target), COLUMN_TYPES[target], prefix)
+            rows = computed_once(rows, prefix + target, value)
+    return rows.drop("cells", *day_forms)

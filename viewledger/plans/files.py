@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.operators.csv_files import FILE, column_has, inspected, is_broken, is_csv, per_file
+from viewledger.operators.csv_files import FILE, column_has, inspected, is_broken, is_csv
 from viewledger.operators.ranking import with_previous
 from viewledger.operators.rows import computed_once, for_each
 
@@ -29,8 +29,8 @@ def dataset_availability(channels: DataFrame, files: DataFrame) -> DataFrame:
     return for_every_dataset(channels, found).fillna({"state": "missing"})
 
 
-def column_types(pieces: DataFrame) -> DataFrame:
-    """One row per column of parsed files with its ``dtype``; a broken file gives one row without a position.
+def with_column_types(pieces: DataFrame) -> DataFrame:
+    """Add ``columns`` to the first piece of each readable file: their ``position``, ``column_name`` and ``dtype``.
 
     The names are those that pandas would infer. As there, integers with gaps count as 'float64'.
     """
@@ -45,8 +45,7 @@ def column_types(pieces: DataFrame) -> DataFrame:
         )
         return F.struct(position.alias("position"), name.alias("column_name"), dtype.alias("dtype"))
 
-    files = computed_once(per_file(pieces), "columns", F.transform("header", described))
-    return files.select(*FILE, F.inline_outer("columns"))
+    return computed_once(pieces, "columns", F.when(F.col("piece") == 0, F.transform("header", described)))
 
 
 def export_schema_drift(exports: DataFrame) -> DataFrame:

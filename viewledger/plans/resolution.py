@@ -34,10 +34,11 @@ def resolved(pieces: DataFrame, candidates: Headers) -> DataFrame:
     return computed_once(pieces, "positions", positions).drop("_names")
 
 
-def resolution_report(files: DataFrame, candidates: Headers) -> DataFrame:
+def resolution_report(files: DataFrame, candidates: Headers, explain: bool = False) -> DataFrame:
     """One row per resolved file and target: the column taken, how it was found, and whether to warn.
 
-    Content is usable with just its views, so its other targets never warn.
+    Content is usable with just its views, so its other targets never warn. To ``explain`` a warning, the names that
+    were ``tried`` and those ``available`` are added as text.
     """
     target, position = F.col("target"), F.col("position")
     names, wanted = F.col("_names"), F.try_element_at(_wanted_names(candidates), target)
@@ -47,15 +48,37 @@ def resolution_report(files: DataFrame, candidates: Headers) -> DataFrame:
         .when(first_overlapping(names, wanted).isNotNull(), "partial")
         .otherwise("fallback")
     )
-    optional = (F.col("dataset") == "content") & (target != "views")
+    lists = {"tried": _tried(candidates), "available": F.col("header")} if explain else {}
     return (
         files.withColumn("_names", simplified(F.col("header")))
         .select(*FILE, "header", "_names", F.explode("positions").alias("target", "position"))
-        .select(*FILE, target, method.alias("method"), F.get("header", position - 1).alias("column_name"), position)
-        .withColumn("warning", F.col("method").isin("fallback", "missing") & ~optional)
+        .withColumns({"method": method, "column_name": F.get("header", position - 1)})
+        .withColumn("warning", F.col("method").isin("fallback", "missing") & _is_needed())
+        .withColumns({name: F.when(F.col("warning"), F.to_json(listed)) for name, listed in lists.items()})
+        .select(*FILE, target, "method", "column_name", position, "warning", *lists)
     )
 
 
+def unfound_columns(files: DataFrame, candidates: Headers) -> DataFrame:
+    """For readable files, each needed ``target`` that no name matches, the names ``tried`` and those ``available``."""
+    names, wanted = simplified(F.col("header")), F.col("wanted")
+    available = F.sort_array(F.array_distinct("header")).alias("available")
+    return (
+        files.where(~is_broken())
+        .select(*FILE, "header", F.explode(_wanted_names(candidates)).alias("target", "wanted"))
+        .where(_is_needed() & ~F.arrays_overlap(names, wanted) & first_overlapping(names, wanted).isNull())
+        .select(*FILE, "target", _tried(candidates).alias("tried"), available)
+    )
+
+
+def _is_needed() -> Column:
+    return (F.col("dataset") != "content") | (F.col("target") == "views")
+
+
+def _tried(candidates: Headers) -> Column:
+    return F.try_element_at(for_dataset(candidates, "array<string>"), F.col("target"))
+
+
 def _wanted_names(candidates: Headers) -> Column:
     simple = {
         dataset: {target: [simplified_name(name) for name in names] for target, names in targets.items()}

@@ -6,9 +6,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-# A settings table larger than this is taken for a wrong path, not for settings.
-MAX_RULES = 10_000
-
 Headers = dict[str, dict[str, list[str]]]
 
 
@@ -27,11 +24,8 @@ class ColumnRules:
     @classmethod
     def from_table(cls, table: DataFrame) -> ColumnRules:
         """Read the settings from a table of priority, stage, dataset, target and header."""
-        rows = table.orderBy("priority").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"the column rules table has more than {MAX_RULES} rows")
         stages: dict[str, Headers] = {"standardize": {}, "warehouse": {}, "resolve": {}}
-        for row in rows:
+        for row in sorted(table.collect(), key=lambda rule: rule.priority):
             if row.stage in stages:
                 stages[row.stage].setdefault(row.dataset, {}).setdefault(row.target, []).append(row.header)
         return cls(**stages)

@@ -19,7 +19,7 @@ import io
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -33,16 +33,18 @@ from viewledger.datasets import DATASETS
 from viewledger.operators.rows import literal_rows
 from viewledger.session import task_count
 from viewledger.sources.storage import child, exists, flag_is_set, materialize, qualified, read_table, set_flag
-from viewledger.sources.stored import StoredTable, by_channel
+from viewledger.sources.stored import Layout, StoredTable
 from viewledger.sources.tables import SCHEMAS
 
 _ENTRY = "path string, is_file boolean, size bigint, modified_micros bigint"
 
 # A task hands on its results whenever it has read this much, so its memory does not grow with its input.
 _BATCH_BYTES = 1 << 20
+_BATCH_ENTRIES = 10_000
 
-# The partitions of a packed table that the jobs write. A large partition has many files, so few are enough.
-_PACKED_BUCKETS = 16
+# In a packed table that the jobs write, a long file is several rows, each a ``piece`` under the file's header.
+_PACKED = "channel_id bigint, dataset string, version int, piece int, body string"
+_OWN_TABLE = "_VERSIONED"
 
 _FILE_SYSTEMS: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -64,8 +66,9 @@ def read_raw(spark: SparkSession, location: str) -> DataFrame:
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
     """All processed files, by ``channel_id`` and ``dataset``."""
     if is_packed(location):
-        own = flag_is_set(spark, child(location, "_BUCKETED"))
-        return _packed_table(spark, location).read() if own else read_table(spark, location, SCHEMAS["processed_files"])
+        if flag_is_set(spark, child(location, _OWN_TABLE)):
+            return _packed_table(spark, location).read().drop("version")
+        return read_table(spark, location, SCHEMAS["processed_files"])
     return (
         _channel_files(spark, location, depth=1)
         .where(_path_part(-1).isin([f"{dataset}.csv" for dataset in DATASETS]))
@@ -73,11 +76,6 @@ def read_processed(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def file_size(files: DataFrame) -> Column:
-    """The size of each of these files in bytes."""
-    return F.col("size") if "size" in files.columns else F.octet_length("body")
-
-
 def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each file's body or path with the rows, of the given schema, that ``read`` makes of its content."""
     content = "body" if "body" in files.columns else "path"
@@ -107,11 +105,12 @@ def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
 
 
 def write_processed(pieces: DataFrame, location: str) -> None:
-    """Write each channel's file for each ``dataset`` that is given, and leave all other files as they are."""
+    """Write the files whose pieces are given as by ``csv_files.as_text``, and leave all others as they are."""
     if is_packed(location):
         _pack(pieces, location)
     else:
-        write_files(pieces, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
+        texts = pieces.withColumn("body", F.concat_ws("", F.when(F.col("piece") == 0, F.col("head")), "lines"))
+        write_files(texts, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
 
 
 def write_files(texts: DataFrame, location: str, name: Column, piece: Column | int = 0) -> int:
@@ -136,17 +135,23 @@ def is_packed(location: str) -> bool:
 
 
 def _packed_table(spark: SparkSession, location: str) -> StoredTable:
-    return StoredTable(spark, location, SCHEMAS["processed_files"], by_channel(_PACKED_BUCKETS))
+    def newest_files(pieces: DataFrame) -> DataFrame:
+        newest = pieces.groupBy("channel_id", "dataset").agg(F.max("version").alias("version"))
+        return pieces.join(newest, newest.columns, "left_semi")
+
+    return StoredTable(spark, location, _PACKED, Layout(F.lit(0)), newest_files)
 
 
 def _pack(pieces: DataFrame, location: str) -> None:
-    spark, key, own = pieces.sparkSession, ["channel_id", "dataset"], child(location, "_BUCKETED")
+    """Append the files as they lie in their tasks, without a shuffle."""
+    spark, own = pieces.sparkSession, child(location, _OWN_TABLE)
     if not exists(spark, location):
         set_flag(spark, own)
     if not flag_is_set(spark, own):
         raise ValueError(f"{location} was not written by these jobs and cannot be changed; give a new location")
-    files = pieces.groupBy(*key).agg(F.expr("listagg(body) WITHIN GROUP (ORDER BY piece)").alias("body"))
-    _packed_table(spark, location).merge(files, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+    table = _packed_table(spark, location)
+    stored = {"piece": F.when(F.col("is_long"), F.col("piece")), "body": F.concat("head", "lines")}
+    table.append(pieces.withColumns({**stored, "version": F.lit(table.next_write())}))
 
 
 def _path_part(position: int) -> Column:
@@ -172,21 +177,19 @@ def _channel_files(spark: SparkSession, location: str, depth: int) -> DataFrame:
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for folder in batch["path"].to_pylist():
-            filesystem, path = locate(folder)
-            rows += (
-                {
-                    "path": f"{folder}/{entry.base_name}",
-                    "is_file": entry.is_file,
-                    "size": entry.size or 0,
-                    "modified_micros": (entry.mtime_ns or 0) // 1000,
-                }
-                for entry in filesystem.get_file_info(fs.FileSelector(path))
-            )
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+    def entries(folder: str) -> Iterator[dict]:
+        filesystem, path = locate(folder)
+        for entry in filesystem.get_file_info(fs.FileSelector(path)):
+            yield {
+                "path": f"{folder}/{entry.base_name}",
+                "is_file": entry.is_file,
+                "size": entry.size or 0,
+                "modified_micros": (entry.mtime_ns or 0) // 1000,
+            }
+
+    rows = (row for batch in batches for folder in batch["path"].to_pylist() for row in entries(folder))
+    while some := list(islice(rows, _BATCH_ENTRIES)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

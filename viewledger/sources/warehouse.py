@@ -13,7 +13,9 @@ from viewledger.datasets import COLUMN_TYPES, DATASETS
 from viewledger.functions.measures import total
 from viewledger.operators.rows import stack
 from viewledger.session import concurrently
-from viewledger.sources.storage import child, make_folder, qualified
+from viewledger.sources.storage import child, make_folder, matching, qualified
+
+_PUBLISHED = "published"
 
 
 class Warehouse:
@@ -34,6 +36,16 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({dataset.schema}) "
                 f"USING parquet LOCATION {_sql_text(child(self.location, name))}"
             )
+        for finished in matching(spark, child(self.location, _PUBLISHED), "*/_SUCCESS"):
+            folder = finished.rpartition("/")[0]
+            table = f"{self.database}.{folder.rpartition('/')[2]}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {_sql_text(folder)}")
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows as a further table, in the place of an earlier one, and return it."""
+        table = f"{self.database}.{name}"
+        rows.write.saveAsTable(table, "parquet", "overwrite", path=child(self.location, _PUBLISHED, name))
+        return self.spark.table(table)
 
     def replace(self, datasets: Mapping[str, DataFrame]) -> None:
         """Replace the rows of the named tables. Columns are matched by name, and extra ones ignored."""
