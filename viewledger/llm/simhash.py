@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.llm.components import components, roots
 from viewledger.llm.corpus import boxed, document_key, one_per_key, unboxed, whole_text
 from viewledger.llm.skew import HotKeys
-from viewledger.operators.components import connected_components
 from viewledger.session import task_count
 from viewledger.sources.storage import materialize
 
@@ -69,7 +69,10 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 
 def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect just those of the stored, distinct fingerprints that chains of links do."""
+    """Pairs ``a``, ``b`` that connect just those of the stored, distinct fingerprints that chains of links do.
+
+    A bucket verifies its distinct colliding pairs and passes on a spanning forest of them, never all pairs of a crowd.
+    """
     ball = _ball(math.ceil(max_distance / 2))
     needed_bits = (fingerprints.count() * len(ball) // _BUCKET_VARIANTS).bit_length()
     bits = min(max(needed_bits, _MIN_BUCKET_BITS), _MAX_BUCKET_BITS)
@@ -84,7 +87,8 @@ def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         flips = ball[np.arange(len(owners)) + np.repeat(firsts[move] - (np.cumsum(sent) - sent), sent)]
         a, b = _collisions(owners, owners ^ flips)
         near = np.bitwise_count(a ^ b) <= max_distance
-        return pa.table([end.view(np.int64) for end in _spanning_forest(a[near], b[near])], names=["a", "b"])
+        nodes, root = roots(a[near].view(np.int64), b[near].view(np.int64))
+        return pa.table({"a": nodes[root], "b": nodes}).filter(nodes[root] != nodes)
 
     parts = (F.shiftrightunsigned("fingerprint", shift) for shift in range(0, 64, bits))
     home = functools.reduce(Column.bitwiseXOR, parts).bitwiseAND((1 << bits) - 1)
@@ -106,8 +110,8 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     different = materialize(
         prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("copies"))
     )
-    components = connected_components(links(different, max_distance).withColumn("graph", F.lit(0)), "graph")
-    linked = materialize(different.join(components.toDF("graph", "fingerprint", "component"), "fingerprint"))
+    connected = components(links(different, max_distance)).withColumnRenamed("node", "fingerprint")
+    linked = materialize(different.join(connected, "fingerprint"))
     leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size")))
     led = HotKeys(leaders, "component", "size").join(linked, leaders, "fingerprint").select("fingerprint", "leader")
     classes = different.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
@@ -149,15 +153,3 @@ def _collisions(owners: np.ndarray, variants: np.ndarray) -> np.ndarray:
     nearest = owners[np.searchsorted(variants, variants)]
     pairs = pa.table({"a": nearest, "b": owners}).filter(nearest != owners)
     return np.array([end.to_numpy() for end in pairs.group_by(["a", "b"], use_threads=False).aggregate([]).columns])
-
-
-def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer pairs than fingerprints that connect the same fingerprints as the given pairs."""
-    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
-    root = np.arange(len(nodes))
-    while ((roots := root[ends.reshape(2, -1)])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    joined = nodes[root] != nodes
-    return nodes[root][joined], nodes[joined]
