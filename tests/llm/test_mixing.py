@@ -35,7 +35,7 @@ def test_classifier_on_held_out_labels(spark, folders):
     tested = tested.select("quality", "toxic", "member.posteriors").toPandas()
     truth = np.where(tested["toxic"] == 1, 2, 1 - tested["quality"])
     errors = np.mean(np.stack(tested["posteriors"]).argmax(axis=1) != truth)
-    assert errors < 0.5 * np.mean(truth != 0)
+    assert errors < 0.05
 
 
 def test_sample_reaches_its_targets(spark, sample):

@@ -16,6 +16,7 @@ from viewledger.llm.tokens import Tokens, slices, tokens_of
 from viewledger.sources.storage import materialize
 
 _BYTE_VALUES = 256
+_STEM_LENGTH = 5
 _STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 150, 0.2, 0.9, 2e-3
 _MIN_SPREAD = 0.02
 
@@ -77,11 +78,11 @@ def train(
 
 
 def _telling_terms(examples: DataFrame, domains: int, limit: int) -> list[str]:
-    """The tokens whose documents are spread over the domains least like all documents, by the G statistic."""
+    """The stems whose documents are spread over the domains least like all documents, by the G statistic."""
 
     def presences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[part] for batch in batches for part in slices(batch["text"])):
-            tokens = tokens_of(batch["text"])
+            tokens = _stems(tokens_of(batch["text"]))
             row, index = _once_per_text(tokens)
             counts = np.bincount(index * domains + batch["domain"].to_numpy()[row])
             cell = np.flatnonzero(counts)
@@ -103,6 +104,12 @@ def _telling_terms(examples: DataFrame, domains: int, limit: int) -> list[str]:
     return [row.term for row in best.take(limit)]
 
 
+def _stems(tokens: Tokens) -> Tokens:
+    """Tokens cut short, which pools the rare forms of a word in any language."""
+    coded = pc.utf8_slice_codeunits(tokens.distinct, 0, _STEM_LENGTH).dictionary_encode()
+    return Tokens(tokens.row, coded.indices.to_numpy()[tokens.index], coded.dictionary)
+
+
 def _once_per_text(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(tokens.row.astype(np.int64) << 32 | tokens.index)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
@@ -115,7 +122,8 @@ def _features(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray
     lengths = np.bincount(tokens.row, minlength=rows)
     variety = np.bincount(_once_per_text(tokens)[0], minlength=rows) / np.maximum(lengths, 1)
 
-    term = pc.index_in(tokens.distinct, pa.array(terms, tokens.distinct.type)).fill_null(-1).to_numpy()[tokens.index]
+    stems = _stems(tokens)
+    term = pc.index_in(stems.distinct, pa.array(terms, stems.distinct.type)).fill_null(-1).to_numpy()[stems.index]
     cells = tokens.row[term >= 0] * len(terms) + term[term >= 0]
     term_counts = np.bincount(cells, minlength=rows * len(terms)).reshape(rows, len(terms))
 
