@@ -73,13 +73,18 @@ def test_odd_rows(spark, model):
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
         assert row.lang_pred in (SYLLABLES if has_letter else ["und"]) and (0 < row.score <= 1) == has_letter
-    assert [(row.lang_pred, round(row.score, 1)) for row in found if row.doc_id == 21][0][1] <= 0.4
+    assert [row.score for row in found if row.doc_id == 21] == pytest.approx([1 / 3], abs=0.02)
 
-    kept = language.keep_identified(docs, model)
+    kept = language.keep_identified(docs, model, min_score=0.5)
     assert kept.columns == ["doc_id", "text", *CLASHING_NAMES]
     assert_rows(kept.select("doc_id", "text"), [(row.doc_id, row.text) for row in found if row.score >= 0.5])
 
 
+def test_a_text_in_two_known_languages_is_kept(spark, model):
+    docs = texts(spark, [(words, f"{prose(1, words)} {prose(2, 100 - words, 'de')}") for words in range(30, 70)])
+    assert language.keep_identified(docs, model).count() == 40
+
+
 def test_empty_tables(spark, model):
     assert language.identify(texts(spark, []), model).collect() == []
     ignorant = language.train(table(spark, [], "text string, lang string"))

@@ -134,8 +134,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unboxed(rows, lang_pred=F.col("guess.lang_pred"), score=F.col("guess.score"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, to which ``identify`` gives a language with at least ``min_score``, which is above 0."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+    """The rows, unchanged, to which ``identify`` gives a language with at least ``min_score``, which is above 0.
+
+    A text that is half in each of two known languages scores a little under 0.5, and stays by default.
+    """
     return docs.where(_guess(docs, model)["score"] >= min_score)
 
 
