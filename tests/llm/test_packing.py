@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models
 
 from tests.llm.support import odd_rows, prose, table, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
@@ -68,6 +69,14 @@ def test_own_clusters_and_token_counts(spark):
     assert_rows(placed.groupBy("bin_id").agg(F.sum("tokens")), [(0, 40), (1, 10), (2, 10)])
 
 
+def test_lengths_by_a_tokenizer(spark, tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    docs = table(spark, [(1, "abba", None), (2, None, None), (3, "ab" * 6, None)], SOURCED)
+    placed = packing.pack(docs, 4, tokens=packing.token_count(str(tmp_path / "tokenizer.json")))
+    assert_rows(placed.select("doc_id", "piece", "tokens"), [(1, 0, 3), (2, 0, 0), (3, 0, 4), (3, 1, 2)])
+
+
 def test_pieces_of_odd_rows_add_up_to_their_texts(spark, monkeypatch):
     monkeypatch.setattr(packing, "_COPIES_PER_TASK", 2)
     rows = odd_rows() + [(20, " " * 3000), (21, "a " * 500 + "b")] + [(22, f"\n{prose(1, 1200)} ")] * 5

@@ -7,13 +7,15 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.llm.corpus import SPACES, WORD, document_key, one_per_key, whole_text
 from viewledger.llm.skew import HotKeys
+from viewledger.session import task_count
 from viewledger.sources.storage import materialize
 
 _COPIES_PER_TASK = 100_000
@@ -67,7 +69,7 @@ def pack(
             "piece",
             F.least(F.col("length") - F.col("piece") * capacity, F.lit(capacity)).alias("tokens"),
             "cluster",
-            F.pmod(F.xxhash64("document", "copy", "piece"), F.lit(groups)).alias("group"),
+            F.pmod(F.xxhash64("document", "copy", "piece"), F.lit(groups)).cast("int").alias("group"),
         )
     )
 
@@ -82,7 +84,25 @@ def pack(
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
     carried = pieces.drop("cluster", "group").schema.toDDL()
-    return pieces.groupBy("group").applyInArrow(pack_group, f"{carried}, bin_id long, offset long")
+    dealt = pieces.repartitionById(min(groups, task_count(docs.sparkSession)), "group")
+    return dealt.groupBy("group").applyInArrow(pack_group, f"{carried}, bin_id long, offset long")
+
+
+def token_count(tokenizer_file: str) -> Column:
+    """The number of tokens in ``text`` by a tokenizer saved in the JSON format of the ``tokenizers`` package."""
+    from tokenizers import Tokenizer
+
+    saved = SparkSession.active().sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = Tokenizer.from_str(saved.value)
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = True
+        for texts in batches:
+            encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+            yield pa.array(list(map(len, encoded)), pa.int64())
+
+    return F.arrow_udf(count, "long")(whole_text())
 
 
 def with_texts(placements: DataFrame, docs: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -149,4 +169,4 @@ def _copies(documents: DataFrame) -> DataFrame:
     last = F.col("copies") - 1
     runs = documents.withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))
     in_run = F.sequence("run", F.least(F.col("run") + _COPIES_PER_TASK - 1, last))
-    return runs.repartition("document", "run").withColumn("copy", F.explode(in_run))
+    return runs.repartition(task_count(runs.sparkSession), "document", "run").withColumn("copy", F.explode(in_run))
