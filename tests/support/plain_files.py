@@ -318,6 +318,20 @@ def full_refresh(tables):
             yield channel_id, dataset, False, 0, None
 
 
+def apply_new_exports(tables):
+    def days_in(csv):
+        names = ("date", "day", "report_date", "dt", "timestamp")
+        columns = [index for index, name in enumerate(csv.header if csv else []) if name.lower() in names]
+        return set(days(csv.column(columns[0]))) - {None} if columns else set()
+
+    earlier = {(channel_id, dataset): csv for channel_id, dataset, csv in readable_files(tables)}
+    for channel_id, dataset, _, file in chosen_exports(tables):
+        old, new = earlier.get((channel_id, dataset)), file and parse(file["body"])
+        action = ("replaced" if old else "added") if new else ("kept" if old else "absent")
+        before, now = days_in(old), days_in(new or old)
+        yield channel_id, dataset, action, len(now - before), len(before - now), max(now, default=None)
+
+
 def sql_script_run(tables):
     columns = defaultdict(list)
     for _, dataset, csv in readable_files(tables):
@@ -429,6 +443,7 @@ RESULTS = {
         data_dictionary_report,
         notebook_questions_run,
         full_refresh,
+        apply_new_exports,
         sql_script_run,
         input_warnings,
         dataset_availability,

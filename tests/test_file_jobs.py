@@ -12,6 +12,7 @@ from tests.support.compare import assert_rows, file_tables, rows_of
 from tests.support.made_up import read_tree, write_tree
 from viewledger.datasets import DATASETS
 from viewledger.jobs import analyze, document, history, ingest, load, refresh, standardize, validate
+from viewledger.jobs.update import update_channels
 from viewledger.operators.csv_files import PIECE_BYTES_SETTING, open_processed
 from viewledger.plans.summaries import KPIS_UNAVAILABLE
 from viewledger.sources.folders import read_processed
@@ -179,6 +180,26 @@ def test_a_second_refresh_does_not_pass_off_earlier_files_as_loaded(spark, chann
     assert_rows(kept.select("dataset", "record_count"), [(row[1], row[3]) for row in LOADED if row[2]])
 
 
+def test_update_redoes_a_channel_from_new_and_kept_files_and_leaves_the_others(spark, channels, tmp_path):
+    traffic = "Date,Traffic source,Views\n2024-03-0{},{},{}\n"
+    files = {"1/traffic.csv": traffic.format(1, "Old", 1), "2/traffic.csv": traffic.format(1, "Feed", 2)}
+    processed = write_tree(tmp_path / "processed", {**files, "1/geography.csv": "Geography,Views\nNA,4\n"})
+    locations = processed, str(tmp_path / "warehouse"), str(tmp_path / "reports")
+    refresh.campaign_review(spark, *locations)
+    (tmp_path / "processed" / "2" / "traffic.csv").write_text(traffic.format(1, "Never loaded", 9), encoding="utf-8")
+    raw = write_tree(tmp_path / "raw", {"1/Traffic Source_Tides/a.csv": traffic.format(2, "Ads", 3)})
+    outcome = update_channels(channels, raw, *locations)
+
+    assert (1, "traffic", "replaced", 1, 1, date(2024, 3, 2)) in rows_of(outcome)
+    tables = Warehouse(spark, locations[1]).tables()
+    assert_rows(tables["traffic"].union(tables["geography"]), [(1, "Ads", 3), (2, "Feed", 2), (1, "NA", 4)])
+    assert sorted(line["headline"] for line in report(tmp_path / "reports", "headlines")) == [
+        "Ads traffic drives 100% of Tide Hour views",
+        "Feed traffic drives 100% of all views",
+        "NA accounts for 100% of attributable views",
+    ]
+
+
 def test_review_names_the_channel_and_the_country_and_keeps_both_readings_of_a_file(spark, channels, tmp_path):
     files = {"1/traffic.csv": "Traffic source,Views\nAds,3\n", "1/geography.csv": "Geography,VIEWS,views\nna,1,20\n"}
     names = spark.createDataFrame([("NA", "Namibia")], SCHEMAS["country_names"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.catalog import QUERIES
 from viewledger.jobs import analyze, document, history, incremental, ingest, load, refresh, standardize, validate
 from viewledger.jobs.scripts import run_script
+from viewledger.jobs.update import update_channels
 from viewledger.operators.csv_files import open_processed
 from viewledger.operators.rows import literal_rows
 from viewledger.rules import DEFAULT_RULES, ColumnRules
@@ -157,6 +158,15 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+@_command(
+    "update", "--channels", "--raw", "--processed", "--warehouse", "--reports", optional=["--rules", "--country-names"]
+)
+def _update(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Lay new exports over the processed files, and redo the warehouse rows and reports of their channels."""
+    locations = {name: vars(options)[name] for name in ("raw", "processed", "warehouse", "reports")}
+    return update_channels(**locations, rules=_rules(spark, options), **_lookups(spark, options))
+
+
 @_command("review", "--processed", "--warehouse", "--reports", optional=["--rules", "--channels", "--country-names"])
 def _review(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load, analyze and document, then answer the five campaign questions for every channel."""

@@ -58,9 +58,10 @@ def write_analysis(
     rules: ColumnRules,
     country_names: DataFrame | None = None,
     channels: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``analyze``, for files that are ``typed_leniently``."""
-    folder = Reports(typed.files.sparkSession, reports)
+    """Like ``analyze``, for files that are ``typed_leniently`` and may be those of ``only`` some channels."""
+    folder = Reports(typed.files.sparkSession, reports, only)
     charted = {dataset: records.where("has_views") for dataset, records in typed.records.items()}
     written = _write_all(
         folder,

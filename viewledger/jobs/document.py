@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewledger.jobs.notices import log, warn_of_files
 from viewledger.operators.csv_files import FILE, per_file
+from viewledger.operators.joins import replacing
 from viewledger.operators.rows import dated, literal_rows
 from viewledger.plans.files import with_column_types
 from viewledger.plans.kpis import KPI_TYPES, kpi_lines, kpi_rows
@@ -17,7 +18,7 @@ from viewledger.plans.summaries import KPIS_UNAVAILABLE, executive_summaries
 from viewledger.session import concurrently
 from viewledger.sources.folders import write_files
 from viewledger.sources.reports import Reports
-from viewledger.sources.storage import materialize, write_table
+from viewledger.sources.storage import child, materialize, read_table, write_table
 
 _HEADLINES = "channel_id bigint, insight string, headline string, subtitle string"
 _KPI_LINES = "kpi string, position int, value double, line string"
@@ -31,9 +32,9 @@ def write_data_dictionary(pieces: DataFrame, reports: str) -> DataFrame:
     return write_dictionary(materialize(with_column_types(per_file(pieces)).select(*FILE, "columns")), reports)
 
 
-def write_dictionary(files: DataFrame, reports: str) -> DataFrame:
-    """Like ``write_data_dictionary``, for stored files ``with_column_types``."""
-    folder = Reports(files.sparkSession, reports)
+def write_dictionary(files: DataFrame, reports: str, only: DataFrame | None = None) -> DataFrame:
+    """Like ``write_data_dictionary``, for stored files ``with_column_types``, perhaps of ``only`` some channels."""
+    folder = Reports(files.sparkSession, reports, only)
     columns = files.select(*FILE, F.inline_outer("columns"))
     readable = F.col("position").isNotNull()
     broken = folder.write("broken_files", columns.where(~readable).select(*FILE, F.lit("broken").alias("state")))
@@ -42,18 +43,22 @@ def write_dictionary(files: DataFrame, reports: str) -> DataFrame:
     return folder.write("data_dictionary", dictionary)
 
 
-def write_summaries(spark: SparkSession, reports: str, packed: bool = False) -> bool:
+def write_summaries(spark: SparkSession, reports: str, packed: bool = False, only: DataFrame | None = None) -> bool:
     """Turn the saved analysis into ``kpi_lines`` and ``summaries/<channel_id>.md``; false if none is saved.
 
-    With ``packed``, the summaries are the rows of ``summaries.parquet`` instead.
+    With ``packed``, the summaries are the rows of ``summaries.parquet`` instead. With ``only``, a table of channel
+    ids, those of other channels stay as they are.
     """
-    folder = Reports(spark, reports)
+    folder = Reports(spark, reports, only)
     if not (folder.has("kpis") and folder.has("headlines")):
         log.warning("document: %s", KPIS_UNAVAILABLE)
         return False
     kpis = _saved_kpis(folder, "kpis", ["channel_id bigint"])
     summaries = executive_summaries(kpis, folder.read("headlines", _HEADLINES))
     if packed:
+        if only is not None:
+            earlier = read_table(spark, child(reports, "summaries.parquet"), summaries.schema)
+            summaries = replacing(earlier, only, summaries)
         write = partial(write_table, summaries, reports, "summaries.parquet")
     else:
         write = partial(write_files, summaries, reports, F.format_string("summaries/%d.md", "channel_id"))

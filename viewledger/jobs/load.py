@@ -15,6 +15,7 @@ from viewledger.functions.csv_text import cell_at
 from viewledger.functions.measures import total_if
 from viewledger.jobs.notices import log, warn_of_files
 from viewledger.operators.csv_files import FILE, is_broken
+from viewledger.operators.joins import replacing
 from viewledger.operators.rows import dated, stack
 from viewledger.operators.typed_records import position, typed_files, typed_value, with_day_form, with_positions
 from viewledger.plans.channel_days import channel_days
@@ -42,9 +43,15 @@ def build_warehouse(pieces: DataFrame, warehouse: str, rules: ColumnRules = DEFA
         return load_records(typed.files, typed.records, warehouse)
 
 
-def load_records(files: DataFrame, records: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
-    """Like ``build_warehouse``, for records that are typed already and their files."""
-    Warehouse(files.sparkSession, warehouse).replace(records)
+def load_records(
+    files: DataFrame, records: Mapping[str, DataFrame], warehouse: str, only: DataFrame | None = None
+) -> DataFrame:
+    """Like ``build_warehouse``, for typed records and their files. These may be of ``only`` some channels."""
+    target = Warehouse(files.sparkSession, warehouse)
+    if only is not None:
+        stored = target.tables().items()
+        records = {name: replacing(table, only, records[name].select(*table.columns)) for name, table in stored}
+    target.replace(records)
     outcome = write_table(files.select(*FILE, "state"), warehouse, "_logs/load")
     warn_of_files("load", outcome, "state", "ready")
     return outcome

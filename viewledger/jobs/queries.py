@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from viewledger.jobs import analyze, document, history, incremental, ingest, load, refresh, standardize, validate
 from viewledger.jobs.scripts import CAMPAIGN_SCRIPT, run_script
-from viewledger.operators.csv_files import open_processed
+from viewledger.jobs.update import update_channels
+from viewledger.operators.csv_files import copy_processed, open_processed
 from viewledger.operators.rows import stack
 from viewledger.plans.charts import subscriber_breakdown
 from viewledger.sources.reports import Reports
@@ -100,6 +101,15 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(channels, raw, output, tables.rules(), country_names=countries, packed=True)
 
 
+def apply_new_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the newest exports over a copy of the processed files, and tell which days each dataset gained and lost."""
+    tables, processed = Tables(spark, folder), _new_processed(spark)
+    copy_processed(spark, tables.location("processed_files"), processed)
+    outputs = processed, new_run_folder(spark, "warehouse"), new_run_folder(spark, "reports")
+    channels, raw, countries = tables.read("channels"), tables.location("export_files"), tables.read("country_names")
+    return update_channels(channels, raw, *outputs, tables.rules(), countries)
+
+
 def publish_channel_days(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the dashboard table with each channel's current figures and leaders per day."""
     return load.publish_channel_days(spark, Tables(spark, folder).all_daily(), new_run_folder(spark, "warehouse"))

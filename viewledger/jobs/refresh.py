@@ -21,6 +21,7 @@ from viewledger.plans.questions import channel_answers
 from viewledger.rules import DEFAULT_RULES, ColumnRules
 from viewledger.session import concurrently
 from viewledger.sources.folders import is_packed, read_processed
+from viewledger.sources.reports import Reports
 from viewledger.sources.storage import child, flag_is_set, set_flag
 from viewledger.sources.warehouse import Warehouse
 
@@ -63,7 +64,7 @@ def campaign_review(
     For questions of your own, use ``Warehouse(spark, warehouse).sql``.
     """
     files, lookups = read_processed(spark, processed), {"country_names": country_names, "channels": channels}
-    _publish(Run(spark, reports), files, warehouse, reports, rules, is_packed(processed), **lookups)
+    publish(Run(spark, reports), files, warehouse, reports, rules, is_packed(processed), **lookups)
     tables = Warehouse(spark, warehouse)
     log.info("review: the warehouse has the tables %s", ", ".join(tables.table_names()))
     return channel_answers(tables.tables())
@@ -93,7 +94,7 @@ def full_refresh(
     run.step(ingest, channels, raw, processed, None if skip_standardize else rules.standardize)
     fresh = last_ingested(spark, processed)
     files = among(fresh)(read_processed(spark, processed))
-    _publish(run, files, warehouse, reports, rules, packed, channels=channels, country_names=country_names)
+    publish(run, files, warehouse, reports, rules, packed, channels=channels, country_names=country_names)
 
     figures = (
         Warehouse(spark, warehouse)
@@ -105,22 +106,26 @@ def full_refresh(
     return outcome.fillna({"loaded": False, "row_count": 0})
 
 
-def _publish(
+def publish(
     run: Run,
     files: DataFrame,
     warehouse: str,
     reports: str,
     rules: ColumnRules,
     packed: bool,
+    only: DataFrame | None = None,
     **lookups: DataFrame | None,
 ) -> None:
-    """The warehouse, the dictionary and the analysis share one pass over the files, and need nothing of each other."""
+    """Write the warehouse, the dictionary and the analysis, for all or ``only`` some channels, from one pass."""
+    folder = Reports(run.spark, reports)
     with typed_leniently(with_column_types(parsed(files)), rules, ["columns"], second=rules.warehouse) as typed:
 
         def analyze_and_summarize() -> None:
-            run.step(write_analysis, typed, reports, rules, **lookups)
-            run.step(write_summaries, run.spark, reports, packed)
+            run.step(write_analysis, typed, reports, rules, only=only, **lookups)
+            run.step(write_summaries, run.spark, reports, packed, only)
 
-        load = partial(run.step, load_records, typed.files, typed.second, warehouse)
-        describe = partial(run.step, write_dictionary, typed.files, reports)
+        load = partial(run.step, load_records, typed.files, typed.second, warehouse, only)
+        describe = partial(run.step, write_dictionary, typed.files, reports, only)
+        folder.mark_complete(False)
         concurrently(run.spark, [analyze_and_summarize, load, describe])
+        folder.mark_complete(True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,9 @@ def write_standardize_log(pieces: DataFrame, processed: str) -> DataFrame:
     return outcome
 
 
-def standardized(files: DataFrame, synonyms: Headers, first: Rewrite = lambda pieces: pieces) -> DataFrame:
+def standardized(
+    files: DataFrame, synonyms: Headers, first: Rewrite = lambda pieces: pieces, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each piece's text after ``first`` and this job, its file's status and header, and what became of its records."""
     is_dates, record_count = F.col("dataset") == "dates", F.array_size("records")
     pieces = parsed(files, lambda pieces: _renamed(first(pieces), synonyms)).withColumns(
@@ -64,6 +67,7 @@ def standardized(files: DataFrame, synonyms: Headers, first: Rewrite = lambda pi
     gain = F.aggregate("records", F.lit(0.0), lambda so_far, record: so_far + cell_at(record, gain_at).cast("double"))
     return pieces.select(
         *FILE,
+        *keep,
         "record_count",
         F.when(is_broken(), "error").when(is_dates & date_at.isNull(), "no_date").otherwise("ok").alias("status"),
         F.array_join("header", "|").alias("header"),

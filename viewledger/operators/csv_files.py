@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from viewledger.functions import cells
 from viewledger.functions.csv_text import cell_at, cut_file, join_lines, split_file
+from viewledger.operators.rows import stack
 from viewledger.session import task_count
-from viewledger.sources.folders import map_contents, read_processed
+from viewledger.sources.folders import append_packed, map_contents, read_processed
 from viewledger.sources.storage import file_bytes
 
 FILE = ("channel_id", "dataset")
@@ -52,6 +53,14 @@ def open_processed(spark: SparkSession, location: str) -> DataFrame:
     return parsed(read_processed(spark, location))
 
 
+def copy_processed(spark: SparkSession, source: str, packed: str) -> None:
+    """Copy processed files, broken ones too, into a packed table that the jobs can write to."""
+    short, long = _short_and_long(read_processed(spark, source))
+    whole = map_contents(short, lambda stream: [(stream.read(),)], "body binary") if "path" in short.columns else short
+    texts = [files.withColumn("body", F.col("body").cast("string")) for files in (whole, _cut_and_spread(long))]
+    append_packed(stack(texts), packed)
+
+
 def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFrame:
     """The pieces of files that have a ``body`` or a ``path``. Their other columns must identify them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.session import task_count
+from viewledger.sources.storage import materialize
 
 # Salts are hashed to tasks, so with only one each, some task would get several and others none.
 _SALTS_PER_TASK = 8
@@ -31,6 +32,11 @@ def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(wanted, same, "left_semi")
 
 
+def replacing(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows with those of some keys replaced. The others are set aside, so the result may overwrite them."""
+    return materialize(stored.join(broadcast_if_small(keys), keys.columns, "left_anti")).unionByName(rows)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Column | str, how: str = "inner"
 ) -> DataFrame:

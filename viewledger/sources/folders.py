@@ -107,12 +107,24 @@ def map_contents(files: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]],
 def write_processed(pieces: DataFrame, location: str) -> None:
     """Write the files whose pieces are given as by ``csv_files.as_text``, and leave all others as they are."""
     if is_packed(location):
-        _pack(pieces, location)
+        stored = {"piece": F.when(F.col("is_long"), F.col("piece")), "body": F.concat("head", "lines")}
+        append_packed(pieces.withColumns(stored), location)
     else:
         texts = pieces.withColumn("body", F.concat_ws("", F.when(F.col("piece") == 0, F.col("head")), "lines"))
         write_files(texts, location, F.format_string("%d/%s.csv", "channel_id", "dataset"), F.col("piece"))
 
 
+def append_packed(files: DataFrame, location: str) -> None:
+    """Put files, each a ``body`` or several numbered by ``piece``, in the place of earlier ones, unshuffled."""
+    spark, own = files.sparkSession, child(location, _OWN_TABLE)
+    if not exists(spark, location):
+        set_flag(spark, own)
+    if not flag_is_set(spark, own):
+        raise ValueError(f"{location} was not written by these jobs and cannot be changed; give a new location")
+    table = _packed_table(spark, location)
+    table.append(files.withColumn("version", F.lit(table.next_write())))
+
+
 def write_files(texts: DataFrame, location: str, name: Column, piece: Column | int = 0) -> int:
     """Write each row's ``body`` to ``<location>/<name>``, pieces of one file in order; return the number of files.
 
@@ -142,18 +154,6 @@ def _packed_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, _PACKED, Layout(F.lit(0)), newest_files)
 
 
-def _pack(pieces: DataFrame, location: str) -> None:
-    """Append the files as they lie in their tasks, without a shuffle."""
-    spark, own = pieces.sparkSession, child(location, _OWN_TABLE)
-    if not exists(spark, location):
-        set_flag(spark, own)
-    if not flag_is_set(spark, own):
-        raise ValueError(f"{location} was not written by these jobs and cannot be changed; give a new location")
-    table = _packed_table(spark, location)
-    stored = {"piece": F.when(F.col("is_long"), F.col("piece")), "body": F.concat("head", "lines")}
-    table.append(pieces.withColumns({**stored, "version": F.lit(table.next_write())}))
-
-
 def _path_part(position: int) -> Column:
     return F.element_at(F.split("path", "/"), position)
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewledger.sources.storage import child, escape_glob, exists
+from viewledger.operators.joins import replacing
+from viewledger.sources.storage import child, escape_glob, exists, flag_is_set, set_flag
 
 # Quotes are doubled, a backslash is plain text and spaces are kept, as spreadsheets expect.
 _DIALECT = {
@@ -23,14 +24,28 @@ _LINE_ORDER = ("dataset", "table_name", "question", "rank", "position", "date")
 
 
 class Reports:
-    """Writes and reads ``<location>/<name>``. Text comes back as it went in, and '' differs from null."""
+    """Writes and reads ``<location>/<name>``. Text comes back as it went in, and '' differs from null.
 
-    def __init__(self, spark: SparkSession, location: str):
+    With ``only``, a table of channel ids, just these channels' lines are read and replaced.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, only: DataFrame | None = None):
         self.spark = spark
         self.location = location
+        self.only = only
+
+    def is_complete(self) -> bool:
+        """Whether the last job that set out to write all reports has finished."""
+        return flag_is_set(self.spark, child(self.location, "_COMPLETE"))
+
+    def mark_complete(self, value: bool) -> None:
+        """Set what ``is_complete`` tells."""
+        set_flag(self.spark, child(self.location, "_COMPLETE"), value)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report and return its rows as read back. A channel's lines stand together and in order."""
+        if self.only is not None:
+            rows = replacing(Reports(self.spark, self.location).read(name, rows.schema), self.only, rows)
         if "channel_id" in rows.columns:
             order = [column for column in _LINE_ORDER if column in rows.columns]
             rows = rows.repartition("channel_id").sortWithinPartitions("channel_id", *order)
@@ -45,7 +60,7 @@ class Reports:
         """A report's rows. Its header must agree with the schema."""
         # An empty cell is always null. A quoted empty cell stays text only if the null marker is something else.
         never_written = uuid.uuid4().hex
-        return self.spark.read.csv(
+        lines = self.spark.read.csv(
             escape_glob(child(self.location, name)),
             schema,
             multiLine=True,
@@ -54,3 +69,4 @@ class Reports:
             nullValue=never_written,
             **_DIALECT,
         )
+        return lines if self.only is None else lines.join(self.only, "channel_id", "left_semi")
