@@ -1,6 +1,6 @@
 """Shards of equal size by histogram sort (Kalé and Krishnan, 1993).
 
-Rounds of exact counts over the keys alone find where to cut. The rows themselves then move once.
+Passes of exact counts over the keys alone find where to cut. The rows themselves then move once.
 """
 
 from __future__ import annotations
