@@ -76,7 +76,8 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
     """Replace the Parquet table ``<folder>/<name>`` and return its rows as stored."""
     location = child(folder, name)
     rows.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", list(partition_by))
-    return read_table(rows.sparkSession, location, rows.schema).select(*rows.columns)
+    stored = read_table(rows.sparkSession, location, rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def shared_folder(spark: SparkSession) -> str:
