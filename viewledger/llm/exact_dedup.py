@@ -12,13 +12,14 @@ from __future__ import annotations
 import itertools
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.corpus import SPACES, whole_text
 from viewledger.llm.skew import HotKeys
+from viewledger.operators.rows import literal_rows
 from viewledger.session import task_count
 from viewledger.sources.storage import child, escape_glob, exists, materialize, new_run_folder, read_table
 
@@ -30,6 +31,7 @@ _ROW_BYTES = 64
 _PAGES_PER_BUCKET = 4
 _ENTRIES = "key long, page int, link int, text string, text_sha256 string, bytes long, doc_ids array<long>"
 _BUCKETS = "bucket int, generation int"
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ class TextIndex:
         )
         total = loads.agg(F.sum("bytes")).first()[0] or 0
         capacity = self._bucket_bytes or min(max(total // task_count(self._spark), MIN_BUCKET_BYTES), MAX_BUCKET_BYTES)
-        directory, changed = _grown_directory(_slots(before), loads, total, capacity)
+        directory, changed = _grown_directory(_directory(before), loads, total, capacity)
         if not changed:
             return
 
@@ -89,10 +91,12 @@ class TextIndex:
         rows = arrivals.unionByName(self._entries(replaced).select(*arrivals.columns))
         # No split can part the copies of one text, so a key with many gets overflow pages instead.
         paged = HotKeys(loads, "key", "bytes", capacity / _PAGES_PER_BUCKET).deal(rows, "doc_ids", "page")
-        entries = _chains(self._sent_to_owners(paged, directory, changed, math.ceil(total / capacity)))
+        tasks = min(math.ceil(total / capacity), task_count(self._spark))
+        entries = _chains(_sent_to_owners(paged, changed, _depth(len(directory)), tasks))
         writer = entries.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._path("entries", generation), "overwrite", "bucket", "zstd")
-        self._table(after, "generation").coalesce(1).write.parquet(self._path("directory", generation), "overwrite")
+        writer = literal_rows(self._spark, after.items(), _BUCKETS).write.option(_MARK_FINISHED, True)
+        writer.parquet(self._path("directory", generation), "overwrite")
 
     def members(self) -> DataFrame:
         """One row per row added: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -137,25 +141,18 @@ class TextIndex:
         paths = [child(self._path("entries", generation), f"bucket={bucket}") for bucket, generation in filled]
         return self._spark.read.schema(_ENTRIES).parquet(*map(escape_glob, paths))
 
-    def _table(self, by_bucket: dict[int, int | None], name: str) -> DataFrame:
-        """A number per bucket as a table that executors can read without starting Python."""
-        pairs = ",".join(f"{bucket}:{value}" for bucket, value in by_bucket.items())
-        rows = self._spark.range(1, numPartitions=1).select(F.explode(F.str_to_map(F.lit(pairs))))
-        return rows.select(F.col("key").cast("int").alias("bucket"), F.col("value").try_cast("int").alias(name))
 
-    def _sent_to_owners(self, rows: DataFrame, directory: list[int], changed: set[int], tasks: int) -> DataFrame:
-        """Give each changed bucket to one task, and its overflow pages to the tasks that follow."""
-        depth = _depth(len(directory))
-        width = F.lit(len(directory)) / F.pow(2, F.length(F.bin("bucket")) - 1)
-        first, last = F.col("bucket") * width - len(directory), (F.col("bucket") + 1) * width - len(directory) - 1
-        owners = self._table({bucket: owner for owner, bucket in enumerate(sorted(changed))}, "owner")
-        by_slot = owners.withColumn("slot", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
-        return (
-            rows.withColumn("slot", _slot(depth))
-            .join(F.broadcast(by_slot), "slot")
-            .withColumn("owner", F.col("owner") + F.col("page"))
-            .repartitionById(max(len(changed), min(tasks, task_count(self._spark))), "owner")
-        )
+def _sent_to_owners(rows: DataFrame, buckets: set[int], depth: int, tasks: int) -> DataFrame:
+    """Give each bucket's range of slots to one task, and its overflow pages to the tasks that follow."""
+    ranges = [(bucket, owner, *_slot_range(bucket, depth)) for owner, bucket in enumerate(sorted(buckets))]
+    owners = literal_rows(rows.sparkSession, ranges, "bucket int, owner int, start long, stop long")
+    by_slot = owners.select("bucket", "owner", F.explode(F.sequence("start", F.col("stop") - 1)).alias("slot"))
+    return (
+        rows.withColumn("slot", _slot(depth))
+        .join(F.broadcast(by_slot), "slot")
+        .withColumn("owner", F.col("owner") + F.col("page"))
+        .repartitionById(max(len(buckets), tasks), "owner")
+    )
 
 
 def _chains(owned: DataFrame) -> DataFrame:
@@ -183,11 +180,18 @@ def _slot(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def _slots(buckets: dict[int, int | None]) -> list[int]:
-    """The directory: for every value of a key's first bits, the bucket that holds it."""
+def _slot_range(bucket: int, depth: int) -> tuple[int, int]:
+    """Where the slots that point at a bucket start and stop, in a directory of some depth."""
+    width = 1 << (depth - _depth(bucket))
+    start = bucket * width - (1 << depth)
+    return start, start + width
+
+
+def _directory(buckets: Collection[int]) -> list[int]:
+    """For every value of a key's first bits, the bucket that holds it."""
     depth = _depth(max(buckets))
-    in_key_order = sorted(buckets, key=lambda bucket: bucket << (depth - _depth(bucket)))
-    return [bucket for bucket in in_key_order for _ in range(1 << (depth - _depth(bucket)))]
+    ranges = sorted((_slot_range(bucket, depth), bucket) for bucket in buckets)
+    return [bucket for slots, bucket in ranges for _ in range(*slots)]
 
 
 def _grown_directory(directory: list[int], loads: DataFrame, total: int, capacity: int) -> tuple[list[int], set[int]]:
