@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 
 _WHOLE_WORD = 0
+# The bytes of text that are scored at once, times the number of languages.
+_SCORED_BYTES = 1 << 24
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # A language that lacks a feature is taken to have it this much more rarely than the model's rarest feature.
 _MISSING_RATIO = 10
@@ -148,7 +150,8 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         languages, tables = shared.value
         local = LanguageModel(languages, {order: _Table(**arrays) for order, arrays in tables.items()})
-        return pa.concat_arrays([local.predict(texts[part]) for part in slices(texts)])
+        parts = slices(texts, _SCORED_BYTES // max(len(languages), 4))
+        return pa.concat_arrays([local.predict(texts[part]) for part in parts])
 
     return F.arrow_udf(guess, "lang_pred string, score double")("text")
 

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 1 << 22
 _ROW_BYTES = 1 << 10
 
 
@@ -29,10 +28,10 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(pc.list_parent_indices(split).filter(present).to_numpy(), coded.indices.to_numpy(), coded.dictionary)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into parts of a few megabytes, which bounds the memory that their tokens take."""
+def slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[slice]:
+    """Cut a batch between texts into parts of about ``size`` bytes, which bounds the memory that their tokens take."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1).tolist(), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 

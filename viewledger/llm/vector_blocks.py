@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from viewledger.sources.storage import materialize
 
+# Long vectors get smaller blocks. So do few vectors, to give every core one, but only down to this share of the size.
+_MAX_BLOCK_VALUES = 1 << 19
 _MIN_BLOCK_SHARE = 1 / 8
 
 
@@ -43,16 +45,16 @@ class VectorBlocks:
         different = materialize(
             vectors.groupBy("digest").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
         )
-        self.total = different.count()
+        magnitude = F.array_max(F.transform("vector", lambda x: F.abs(x)))
+        about = different.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)), F.max(magnitude))
+        self.total, self.dimensions, self.largest = about.first()
+        size = min(size, math.ceil(_MAX_BLOCK_VALUES / self.dimensions))
         cores = min(vectors.sparkSession.sparkContext.defaultParallelism, int(self.total / size / _MIN_BLOCK_SHARE))
         self.count = max(math.ceil(self.total / size), cores, 1)
         block = F.pmod("digest.high", F.lit(self.count))
         position = F.row_number().over(Window.partitionBy(block).orderBy("digest")).cast("long") - 1
         self.rows = materialize(different.withColumn("number", position * self.count + block))
-        magnitude = F.array_max(F.transform("vector", lambda x: F.abs(x)))
-        self.end, self.dimensions, self.largest = self.rows.agg(
-            F.max("number") + 1, F.max(F.size("vector")), F.max(magnitude)
-        ).first()
+        self.end = self.rows.agg(F.max("number") + 1).first()[0]
 
     def sent_home(self, rows: DataFrame) -> DataFrame:
         """Rows with the ``block`` of their ``number``, each block in a partition of its own."""
