@@ -84,7 +84,7 @@ def test_one_delivered_row_costs_one_row_however_full_the_table(spark, folders,
 
 def test_unfinished_writes_are_ignored_and_compaction_changes_no_row(spark, tmp_path):
     schema, folder = "key int, version int", tmp_path / "table [1]"
-    table = StoredTable(spark, str(folder), schema, Layout(F.col("key") % 2), newest(["key"], ["version"]))
+    table = StoredTable(spark, str(folder), schema, Layout("key", F.col("key") % 2), newest(["key"], ["version"]))
     for rows in ([(1, 1), (2, 1), (3, 1)], [(1, 2), (3, 0)], [(1, 9), (2, 9)]):
         table.merge(spark.createDataFrame(rows, schema))
     (folder / "write=2" / "_SUCCESS").unlink()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.measures import month_of, total
 from viewledger.operators.joins import among
 from viewledger.operators.rows import dated, having
-from viewledger.sources.storage import child, write_table
+from viewledger.sources.storage import child, materialize, write_table
 from viewledger.sources.stored import StoredTable, by_month, newest
 
 RECENT_DAYS = 28
@@ -70,7 +70,9 @@ def refresh_traffic_summary(traffic: DataFrame, location: str, delivery: DataFra
     before = table.read().select(*_SOURCE_MONTH, F.col("views").alias("previous_views"))
     rows = _by_month(traffic)
     if delivery is not None:
-        rows = among(_by_month(delivery).select("channel_id", "month"))(rows)
+        touched = materialize(_by_month(delivery).select("channel_id", "month").distinct())
+        first_month = touched.agg(F.min("month").cast("string")).first()[0]
+        rows = among(touched)(rows.where(F.col("report_date") >= first_month))
     sums = rows.groupBy(*_SOURCE_MONTH).agg(total("views").alias("views"), F.count("*").alias("row_count"))
     return before.join(table.append(sums), list(_SOURCE_MONTH), "full").select(
         *_SOURCE_MONTH,

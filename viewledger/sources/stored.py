@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,12 +28,13 @@ Reduction = Callable[[DataFrame], DataFrame]
 
 
 class Layout(NamedTuple):
-    """``partition`` computes a number from a row's key. It must have few values, such as months.
+    """``partition`` computes a number from a ``column`` of the key that is never null. It must have few values.
 
     In a ``scattered`` layout every task has rows for every partition, so they are gathered before a
     write. Otherwise a change touches few partitions, and that shuffle is saved.
     """
 
+    column: str
     partition: Column
     scattered: bool = False
 
@@ -41,14 +44,14 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def by_month(day: Column | str) -> Layout:
+def by_month(day: str) -> Layout:
     """The layout for tables by day."""
-    return Layout(month_number(day))
+    return Layout(day, month_number(day))
 
 
 def by_channel(buckets: int) -> Layout:
     """The layout for tables by channel. The number of buckets must stay the same for a table's life."""
-    return Layout(F.pmod(F.xxhash64("channel_id"), F.lit(buckets)).cast("int"), scattered=True)
+    return Layout("channel_id", F.pmod(F.xxhash64("channel_id"), F.lit(buckets)).cast("int"), scattered=True)
 
 
 def newest(keys: Sequence[str], version: Sequence[str]) -> Reduction:
@@ -75,14 +78,17 @@ class StoredTable:
         return self._current(self._folders().values(), lambda rows: rows)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``keys`` in its columns, which must determine the partition.
+        """The current rows that equal a row of ``keys`` in its columns, among which is the layout's.
 
-        Only the keys' partitions are read, and other rows are dropped before any shuffle.
+        The scan skips what lies outside the keys' range in each partition, and other rows go before any shuffle.
         """
         if not (folders := self._folders()):
             return self._scan([])
-        touched = {row[0] for row in keys.select(self.layout.partition).distinct().collect()}
-        return self._current([folders[part] for part in touched & folders.keys()], among(keys))
+        column, wanted = F.col(self.layout.column), among(keys)
+        ranges = keys.groupBy(self.layout.partition).agg(F.min(column), F.max(column)).toDF(PARTITION, "low", "high")
+        touched = [row for row in ranges.toArrow().to_pylist() if row[PARTITION] in folders]
+        in_range = reduce(or_, (column.between(row["low"], row["high"]) for row in touched), F.lit(False))
+        return self._current([folders[row[PARTITION]] for row in touched], lambda rows: wanted(rows.where(in_range)))
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Store the changes, one row per key, and return these rows."""

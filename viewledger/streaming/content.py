@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.measures import total, utc_day
 from viewledger.operators.rows import having, stack
 from viewledger.sources.storage import cached
-from viewledger.sources.stored import StoredTable, by_channel, by_month, newest
+from viewledger.sources.stored import Layout, StoredTable, by_channel, month_number, newest
 from viewledger.sources.tables import Tables, as_delivered
 from viewledger.streaming.job import Options, StreamJob
 
@@ -37,7 +37,8 @@ class ContentKpis(StreamJob):
             "channel_id bigint, report_date string, video_id string, title string, video_publish_time string, "
             "duration bigint, views bigint, likes bigint, source_folder string, exported_at timestamp, batch bigint"
         )
-        return self._table("seen_rows", schema, by_month(utc_day("exported_at")), _first_seen)
+        layout = Layout("exported_at", month_number(utc_day("exported_at")))
+        return self._table("seen_rows", schema, layout, _first_seen)
 
     @property
     def seen_videos(self) -> StoredTable:

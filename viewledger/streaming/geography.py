@@ -23,7 +23,7 @@ class WeeklyCountryViews(StreamJob):
     def weeks(self) -> StoredTable:
         """One row per week and country; ``late_views`` came more than a week after their day."""
         schema = "week_start date, country string, row_count bigint, views bigint, late_views bigint"
-        return self._table("weeks", schema, Layout(F.year("week_start")), newest(_KEY, ["row_count"]))
+        return self._table("weeks", schema, Layout("week_start", F.year("week_start")), newest(_KEY, ["row_count"]))
 
     def stored(self) -> list[StoredTable]:
         return [self.weeks]
