@@ -8,12 +8,17 @@ Addresses and numbers found by pattern are the protected entities. The *disclosu
 
 from __future__ import annotations
 
+import functools
+import operator
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.corpus import boxed, unboxed, whole_text
+from viewledger.llm.corpus import boxed, unboxed
 from viewledger.llm.skew import HotKeys
 from viewledger.llm.spans import let, matches, replaced
+from viewledger.operators.rows import computed_once
 from viewledger.sources.storage import materialize
 
 # The look-behinds and possessive quantifiers change no match. They keep long runs of letters or digits
@@ -27,6 +32,8 @@ PATTERNS = {
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
+# Every match holds one of these characters, and looking for them is much cheaper than matching.
+_NEEDED = {"email": "@", "ip": string.digits, "card": string.digits, "phone": "+"}
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
@@ -46,8 +53,8 @@ def sanitise(
     are sorted by start, then by kind in the order above. Other columns pass through; one named ``spans`` is
     replaced. An empty table gives an empty table.
     """
-    rows = boxed(docs, digest=F.unhex(F.sha2("text", 256)), mentions=mentions(whole_text()))
-    holders = materialize(rows.where(F.size("mentions") > 0))
+    rows = computed_once(boxed(docs), "mentions", mentions(F.col("row.text")))
+    holders = materialize(rows.where(F.size("mentions") > 0).withColumn("digest", F.unhex(F.sha2("row.text", 256))))
     texts = materialize(_different_texts(holders))
     vocabulary = materialize(_vocabulary(docs, stem_letters))
     hot_terms = HotKeys(vocabulary, "term", "with_term", piece=1000)
@@ -70,8 +77,9 @@ def mentions(text: Column) -> Column:
     """A text's entities as spans with ``kind`` and ``value``, by start and then by kind. Kinds may overlap."""
 
     def of_kind(order: int, kind: str) -> Column:
+        found = F.when(functools.reduce(operator.or_, map(text.contains, _NEEDED[kind])), matches(text, PATTERNS[kind]))
         return F.transform(
-            F.filter(matches(text, PATTERNS[kind]), lambda match: _is_valid(kind, match["value"])),
+            F.filter(found.otherwise(F.array()), lambda match: _is_valid(kind, match["value"])),
             lambda match: F.struct(
                 match["start"].alias("start"),
                 F.lit(order).alias("order"),
@@ -81,8 +89,7 @@ def mentions(text: Column) -> Column:
             ),
         )
 
-    found = F.sort_array(F.concat(*(of_kind(order, kind) for order, kind in enumerate(PATTERNS))))
-    return F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
+    return F.sort_array(F.concat(*(of_kind(order, kind) for order, kind in enumerate(PATTERNS))))
 
 
 def _is_valid(kind: str, value: Column) -> Column:
