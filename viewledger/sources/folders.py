@@ -151,7 +151,7 @@ def _packed_table(spark: SparkSession, location: str) -> StoredTable:
         newest = pieces.groupBy("channel_id", "dataset").agg(F.max("version").alias("version"))
         return pieces.join(newest, newest.columns, "left_semi")
 
-    return StoredTable(spark, location, _PACKED, Layout(F.lit(0)), newest_files)
+    return StoredTable(spark, location, _PACKED, Layout("channel_id", F.lit(0)), newest_files)
 
 
 def _path_part(position: int) -> Column:
