@@ -65,7 +65,7 @@ def test_ingest_tags_the_newest_export_and_keeps_the_earlier_file_of_a_failed_on
     assert (1, "geography", "error", "Geography_Tides", "cut off.csv", None) in outcome
     assert (2, "dates", "missing", "Date_Kites", None, None) in outcome
     assert "ingest: 1 files have status 'error'" in caplog.messages
-    warnings = {row.warning for row in spark.read.parquet(f"{processed}/_logs/ingest").collect()}
+    warnings = {row.warning for row in spark.read.parquet(f"{processed}/_logs/missing_exports").collect()}
     assert 'channel 2, content: found no export folder; tried ["Content_Kites"], available ["Date_Kites"]' in warnings
     assert 'channel 2, dates: found no .csv file; tried ["Date_Kites"], available ["readme.txt"]' in warnings
 

@@ -63,18 +63,19 @@ def write_analysis(
     """Like ``analyze``, for files that are ``typed_leniently`` and may be those of ``only`` some channels."""
     folder = Reports(typed.files.sparkSession, reports, only)
     charted = {dataset: records.where("has_views") for dataset, records in typed.records.items()}
-    written = _write_all(
-        folder,
-        {
-            "kpis": _kpis(typed),
-            **charts.all_series(charted, country_names),
-            "subscriber_breakdown": charts.subscriber_breakdown(charted["subscriptions"]),
-            **_input_reports(typed, _candidates(rules)),
-        },
-    )
-    write_headlines = partial(folder.write, "headlines", headlines.chart_headlines(written, channels))
-    concurrently(folder.spark, [write_headlines, partial(_log_input_reports, written)])
-    return written["kpis"]
+
+    def write_figures() -> DataFrame:
+        breakdown = charts.subscriber_breakdown(charted["subscriptions"])
+        return _write_all(folder, {"kpis": _kpis(typed), "subscriber_breakdown": breakdown})["kpis"]
+
+    def write_charts() -> None:
+        series = _write_all(folder, charts.all_series(charted, country_names))
+        folder.write("headlines", headlines.chart_headlines(series, channels))
+
+    def write_input_reports() -> None:
+        _log_input_reports(_write_all(folder, _input_reports(typed, _candidates(rules))))
+
+    return concurrently(folder.spark, [write_figures, write_charts, write_input_reports])[0]
 
 
 def _candidates(rules: ColumnRules) -> Headers:

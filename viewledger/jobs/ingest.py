@@ -28,7 +28,7 @@ def ingest(channels: DataFrame, raw: str, processed: str, synonyms: Headers | No
 
     Only 'ok' datasets are written; the others keep the processed file they had. A broken export is
     not made up for with an older one, which would pass stale figures off as new. The result is also
-    kept in ``<processed>/_logs/ingest``, where a ``warning`` tells what was tried for a missing export.
+    kept in ``<processed>/_logs/ingest``, and ``_logs/missing_exports`` tells what was tried in vain.
     With ``synonyms``, the files are standardized in the same pass.
     """
     exports = read_raw(channels.sparkSession, raw)
@@ -39,21 +39,24 @@ def ingest(channels: DataFrame, raw: str, processed: str, synonyms: Headers | No
     else:
         pieces = standardized(files, synonyms, tagged)
 
+    def write_warnings() -> None:
+        warnings = unfound_exports(channels, exports, chosen).select(*FILE, warning_text().alias("warning"))
+        write_table(warnings, processed, "_logs/missing_exports")
+
     def write_ingest_log() -> DataFrame:
         counts = per_file(pieces).select(*FILE, F.col("record_count").alias("row_count"))
-        warnings = unfound_exports(channels, exports, chosen).select(*FILE, warning_text().alias("warning"))
-        found = for_every_dataset(channels, chosen).join(counts, list(FILE), "left").join(warnings, list(FILE), "left")
+        found = for_every_dataset(channels, chosen).join(counts, list(FILE), "left")
         status = F.when(F.isnull("file_name"), "missing").when(F.isnull("row_count"), "error").otherwise("ok")
-        outcome = found.select(*FILE, status.alias("status"), "folder", "file_name", "row_count", "warning")
+        outcome = found.select(*FILE, status.alias("status"), "folder", "file_name", "row_count")
         outcome = write_table(outcome, processed, _LOG)
         warn_of_files("ingest", outcome, "status", "ok")
-        return outcome.drop("warning")
+        return outcome
 
     with cached(pieces):
         written = having(pieces, "record_count")
         write_processed(written, processed)
         other_logs = [] if synonyms is None else [partial(write_standardize_log, written, processed)]
-        return concurrently(channels.sparkSession, [write_ingest_log, *other_logs])[0]
+        return concurrently(channels.sparkSession, [write_ingest_log, write_warnings, *other_logs])[0]
 
 
 def last_ingested(spark: SparkSession, processed: str) -> DataFrame:

@@ -75,7 +75,8 @@ def parsed(files: DataFrame, rewrite: Rewrite = lambda pieces: pieces) -> DataFr
             **{f"{kind}_columns": F.lit(None).cast("array<int>") for kind in _CELL_KINDS},
         }
     )
-    return short.unionByName(_pieces(long, rewrite))
+    known_without_bodies = {"piece", "size"} & set(files.columns)
+    return short if known_without_bodies and long.isEmpty() else short.unionByName(_pieces(long, rewrite))
 
 
 def inspected(files: DataFrame) -> DataFrame:

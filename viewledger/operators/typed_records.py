@@ -82,11 +82,11 @@ def typed_files(
     )
     with scratch_folder(pieces.sparkSession) as scratch:
         stored, part = write_table(rows, scratch, "records", "part"), F.col("part")
-        again = {name: F.when(F.col(f"same_{name}"), F.col(name)).otherwise(F.col(_SECOND + name)) for name in targets}
+        again = {name: F.expr(f"if(same_{name}, {name}, {_SECOND}{name})") for name in targets}
 
         def by_dataset(rows: DataFrame) -> dict[str, DataFrame]:
-            columns = ["channel_id", *keep, *targets, "record_no"]
-            return {name: rows.where(part == name).select(*columns) for name in DATASETS}
+            rows = rows.select("channel_id", *keep, *targets, "record_no", "part")
+            return {name: rows.where(part == name).drop("part") for name in DATASETS}
 
         files = stored.where(part == "files").select(*FILE, *keep, *about_file)
         yield TypedFiles(files, by_dataset(stored), {} if second is None else by_dataset(stored.withColumns(again)))
