@@ -95,26 +95,25 @@ def look_up(ranges: DataFrame, folder: str) -> DataFrame:
     segments = spark.sparkContext.broadcast(sorted(map(tuple, segments)))
 
     def segments_of(lows: pa.Array, highs: pa.Array) -> pa.Array:
-        def names(low: str, high: str) -> list[str]:
+        def numbers(low: str, high: str) -> list[int]:
             start = bisect.bisect_left(segments.value, low, key=lambda segment: segment[1])
-            stop = bisect.bisect_right(segments.value, high, key=lambda segment: segment[0])
-            return [name for _, _, name in segments.value[start:stop]]
+            return list(range(start, bisect.bisect_right(segments.value, high, key=lambda segment: segment[0])))
 
-        return pa.array(list(map(names, lows.to_pylist(), highs.to_pylist())), pa.list_(pa.string()))
+        return pa.array(list(map(numbers, lows.to_pylist(), highs.to_pylist())), pa.list_(pa.int32()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for name, of_segment in itertools.groupby(wanted, key=lambda row: row[0]):
-            lines = _search_segment(child(folder, name), (row[1:] for row in of_segment))
+        for number, of_segment in itertools.groupby(wanted, key=lambda row: row[0]):
+            lines = _search_segment(child(folder, segments.value[number][2]), (row[1:] for row in of_segment))
             while found := list(itertools.islice(lines, 10_000)):
                 yield pa.record_batch({"line": found})
 
-    route = F.arrow_udf(segments_of, "array<string>")
+    route = F.arrow_udf(segments_of, "array<int>")
     return (
         ranges.select("low", "high")
         .distinct()
         .select(F.explode(route("low", "high")).alias("segment"), "low", "high")
-        .repartition("segment")
+        .repartitionById(max(len(segments.value), 1), "segment")
         .sortWithinPartitions("segment", "low")
         .mapInArrow(search, "line string")
         .select(F.split("line", " ", 2)[0].alias("key"), F.split("line", " ", 2)[1].alias("capture"))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.llm import capture_index, warc_records
 from viewledger.llm.skew import HotKeys
+from viewledger.session import task_count
 from viewledger.sources.folders import locate
 from viewledger.sources.storage import child, materialize, qualified
 
@@ -27,6 +28,7 @@ _CAPTURE = f"page_id long, record {_PLACE}, payload {_PLACE}"
 _WRITTEN = f"page_id long, key string, content binary, is_revisit boolean, record {_PLACE}"
 _READ = "page_id long, url string, record_type string, refers_to long, payload binary"
 _BATCH_BYTES = 1 << 22
+_STRETCH_BYTES = 1 << 18
 
 
 class WebArchive:
@@ -89,9 +91,10 @@ class WebArchive:
 
     def _fetch(self, ranges: DataFrame) -> DataFrame:
         found = capture_index.look_up(ranges, self._index).select(F.from_json("capture", _CAPTURE).alias("capture"))
-        stretch = F.floor(F.col("record.offset") / _BATCH_BYTES)
-        in_file_order = found.select("capture.*").repartition("record.file", stretch).sortWithinPartitions("record")
-        return _read_records(in_file_order, self._files)
+        # A capture is far smaller than its record, so Spark must not choose the number of tasks by size.
+        stretch = F.floor(F.col("record.offset") / _STRETCH_BYTES)
+        spread = found.select("capture.*").repartition(task_count(ranges.sparkSession), "record.file", stretch)
+        return _read_records(spread.sortWithinPartitions("record"), self._files)
 
 
 def _write_records(records: DataFrame, folder: str, date: str, file_bytes: int) -> DataFrame:
