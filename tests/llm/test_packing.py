@@ -31,7 +31,7 @@ def try_every_bin(pieces: list[tuple], capacity: int, max_per_source: int):
         yield number, -used
 
 
-def assert_valid(placed, capacity: int, max_per_source: int = 2):
+def assert_valid(placed, capacity: int, max_per_source: int = 4):
     for _, held in placed.sort_values("offset").groupby("bin_id"):
         assert (held["offset"] == held["tokens"].cumsum() - held["tokens"]).all() and held["tokens"].sum() <= capacity
         assert held["text_hash"].is_unique and (held["source"].value_counts() <= max_per_source).all()
@@ -58,9 +58,9 @@ def test_sample_is_packed_whole_and_tightly(spark, sample):
 def test_hot_source_and_cluster_in_many_groups_whatever_the_partitions(spark):
     rows = [(n, prose(n % 3 and n, n % 3 and n % 90 or 7), f"s{n % 2 and n % 11}") for n in range(900)]
     docs = table(spark, rows + [rows[0]] * 100, SOURCED)
-    placed = packing.pack(docs, 64, group_pieces=200).toArrow()
-    assert_valid(placed.to_pandas(), 64)
-    assert_rows(packing.pack(docs.repartition(7), 64, group_pieces=200), rows_of(placed))
+    placed = packing.pack(docs, 64, max_per_source=2, group_pieces=200).toArrow()
+    assert_valid(placed.to_pandas(), 64, max_per_source=2)
+    assert_rows(packing.pack(docs.repartition(7), 64, max_per_source=2, group_pieces=200), rows_of(placed))
 
 
 def test_own_clusters_and_token_counts(spark):

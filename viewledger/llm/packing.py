@@ -32,7 +32,7 @@ class _Bin:
 def pack(
     docs: DataFrame,
     capacity: int = 2048,
-    max_per_source: int = 2,
+    max_per_source: int = 4,
     cluster: Column | None = None,
     tokens: Column | None = None,
     group_pieces: int = 4096,
