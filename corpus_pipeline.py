@@ -23,7 +23,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that the corpus has had before, bring ``n_chars`` up to date, and drop documents that lose all text."""
-    cut = remove_repeated_lines(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cut = remove_repeated_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
     left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return unboxed(left, text=F.col("text"), n_chars=n_chars)
