@@ -42,7 +42,8 @@ def pack(
     A bin holds at most one piece of a duplicate ``cluster``, by default a group of equal texts, and at most
     ``max_per_source`` of one ``source``. ``tokens`` is a row's length, by default its words. Only a document longer
     than a bin is cut, into full pieces and a rest. Pieces are dealt by hash into groups of about ``group_pieces``,
-    which spreads every source and cluster. In each group the longest go first, to the fullest bin that may take them.
+    which spreads every source and cluster. In a group each piece goes to the fullest bin that may take it: first those
+    of large clusters, which need a bin each, and among equals the longest.
 
     Returns one row per piece: ``doc_id``, ``text_hash``, ``source``, ``copy``, ``piece``, ``tokens``, ``bin_id`` and
     its ``offset`` in the bin. Null and empty texts give one piece of no tokens, in no bin. A null source or cluster
@@ -75,7 +76,10 @@ def pack(
 
     def pack_group(group: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "text_hash", "source", "cluster", "copy", "piece")]
-        group = group.sort_by([("tokens", "descending"), *ties])
+        clusters = group["cluster"].to_pylist()
+        sizes = Counter(value for value in clusters if value is not None)
+        group = group.append_column("rivals", pa.array([sizes.get(value, 1) for value in clusters]))
+        group = group.sort_by([("rivals", "descending"), ("tokens", "descending"), *ties]).drop_columns("rivals")
         columns = (group[name].to_pylist() for name in ("tokens", "source", "cluster"))
         numbers, offsets = zip(*best_fit(*columns, capacity, max_per_source))
         first_id = group["group"][0].as_py()
