@@ -87,11 +87,13 @@ def train(
 ) -> LanguageModel:
     """Learn from the ``text`` of rows with a non-null ``lang``.
 
-    A language with more rows than ``max_examples`` is sampled by a hash of the row, at the rate that is expected to
-    leave that many. The model, which is broadcast, holds at most ``max_features``: an equal number of the most frequent
-    words and n-grams of each length and language. Without examples it knows no language.
+    A language with more rows than ``max_examples`` is sampled at the rate that is expected to leave that many, by a
+    hash of these columns and of ``doc_id`` if there is one. Extra columns are ignored. The model, which is broadcast,
+    holds at most ``max_features``: an equal number of the most frequent words and n-grams of each length and language.
+    Without examples it knows no language.
     """
-    examples = examples.where(F.col("lang").isNotNull())
+    ids = ["doc_id"] if "doc_id" in examples.columns else []
+    examples = examples.select(*ids, "text", "lang").where(F.col("lang").isNotNull())
     sizes = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
