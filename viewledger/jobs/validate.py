@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from viewledger.plans.exports import latest_exports, unfound_exports, warning_te
 from viewledger.plans.files import dataset_availability, file_state, for_every_dataset
 from viewledger.plans.resolution import unfound_columns
 from viewledger.rules import DEFAULT_RULES, ColumnRules
+from viewledger.session import concurrently
 from viewledger.sources.folders import read_processed, read_raw
 from viewledger.sources.storage import child, materialize, write_table
 
@@ -34,10 +36,13 @@ def register_datasets(channels: DataFrame, processed: str) -> DataFrame:
     """
     files = read_processed(channels.sparkSession, processed)
     by_name = named_cells(F.col("header"), F.col("cells"))
-    for dataset in DATASETS:
+
+    def register(dataset: str) -> None:
         pieces = parsed(files.where(F.col("dataset") == dataset)).join(channels, "channel_id", "left_semi")
         rows = records(pieces, "channel_id", "header").withColumn("cells", by_name).drop("header")
         rows.createOrReplaceTempView(f"processed_{dataset}")
+
+    concurrently(channels.sparkSession, (partial(register, dataset) for dataset in DATASETS))
     return dataset_availability(channels, files)
 
 

@@ -16,7 +16,7 @@ that many tasks share its records. Every piece knows what is true of its whole f
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -176,13 +176,7 @@ def _pieces(files: DataFrame, rewrite: Rewrite) -> DataFrame:
 
 def _about_files(pieces: DataFrame, key: list[str]) -> DataFrame:
     """For each piece, what holds for its file. The windows see a few numbers per piece, not its records."""
-    positions = F.sequence(F.lit(1), F.array_size("header"))
-    findings = pieces.select(
-        *key,
-        "piece",
-        F.array_size("records").alias("count"),
-        *(F.filter(positions, partial(_piece_has, kind)).alias(kind) for kind in _CELL_KINDS),
-    )
+    findings = pieces.select(*key, "piece", *_findings(pieces.sparkSession))
     file = Window.partitionBy(*key)
     return findings.select(
         *key,
@@ -193,6 +187,14 @@ def _about_files(pieces: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _findings(spark: SparkSession) -> tuple[Column, ...]:
+    """A piece's record ``count`` and the columns that hold each kind of cell. Slow to build, so kept for a session."""
+    positions = F.sequence(F.lit(1), F.array_size("header"))
+    kinds = (F.filter(positions, partial(_piece_has, kind)).alias(kind) for kind in _CELL_KINDS)
+    return F.array_size("records").alias("count"), *kinds
+
+
 def _piece_has(kind: str, position: Column) -> Column:
     return F.exists("records", lambda record: _CELL_KINDS[kind](cell_at(record, position)))
 
