@@ -73,6 +73,15 @@ def test_components_of_a_long_chain_a_star_and_separate_keys(spark, max_edges):
     assert sorted((key, sorted(nodes)) for (key, _), nodes in found.items()) == expected
 
 
+def test_components_have_the_same_names_in_any_order_of_the_edges_and_across_batches(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    edges = [(key, node + 1, node) for key in range(20) for node in range(12) if node != 5]
+    expected = [(key, node, 0 if node <= 5 else 6) for key in range(20) for node in range(13)]
+    for seed in range(2):
+        shuffled = spark.createDataFrame(Random(seed).sample(edges, len(edges)), "key int, a long, b long")
+        assert_rows(connected_components(shuffled, "key"), expected)
+
+
 def test_heavy_hitters_stay_within_their_error_with_far_fewer_counters_than_keys(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     random, totals = Random(0), Counter()

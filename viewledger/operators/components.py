@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewledger.operators.joins import salted_join
 from viewledger.sources.storage import materialize, successive_tables
 
 MAX_EDGES_PER_TASK = 500_000
 
+_BATCH_ROWS = 10_000
+
 
 def connected_components(edges: DataFrame, key: str, max_edges: int = MAX_EDGES_PER_TASK, seed: int = 0) -> DataFrame:
     """For edges from ``a`` to ``b``: one row per key and ``node``, with ``component``, one of its component's nodes.
@@ -54,10 +60,22 @@ def _merge_targets(edges: DataFrame, key: str, seed: int) -> DataFrame:
 
 
 def _finished(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(key).applyInArrow(_union_find, edges.toDF(key, "node", "component").schema)
+    """Most graphs have only a few edges, so one Python call streams through all of a task's, holding one at a time."""
+    columns = edges.toDF(key, "node", "component").schema
+    schema = to_arrow_schema(columns)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        graphs = itertools.groupby(rows, key=lambda row: row[0])
+        nodes = ((value, *pair) for value, graph in graphs for pair in _union_find(row[1:] for row in graph))
+        while some := list(itertools.islice(nodes, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    return edges.repartition(key).sortWithinPartitions(key).mapInArrow(finish, columns)
 
 
-def _union_find(edges: pa.Table) -> pa.Table:
+def _union_find(edges: Iterable[tuple]) -> list[tuple]:
+    """Each node with the root of its component."""
     parent = {}
 
     def root(node):
@@ -66,8 +84,8 @@ def _union_find(edges: pa.Table) -> pa.Table:
             node = parent[node]
         return node
 
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        parent[root(a)] = root(b)
-    nodes, kind = list(parent), edges["a"].type
-    columns = [pa.repeat(edges[0][0], len(nodes)), pa.array(nodes, kind), pa.array(map(root, nodes), kind)]
-    return pa.table(columns, names=[edges.column_names[0], "node", "component"])
+    # The smaller root wins, so a task that is run again names its components alike in any order of the edges.
+    for ends in edges:
+        low, high = sorted(map(root, ends))
+        parent[high] = low
+    return [(node, root(node)) for node in parent]
