@@ -200,6 +200,20 @@ def test_update_redoes_a_channel_from_new_and_kept_files_and_leaves_the_others(s
     ]
 
 
+def test_update_without_a_readable_export_rewrites_no_table_or_report(spark, channels, tmp_path):
+    def stored() -> dict:
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*")}
+
+    processed = write_tree(tmp_path / "processed", {"1/traffic.csv": "Traffic source,Views\nAds,3\n"})
+    locations = processed, str(tmp_path / "out" / "warehouse"), str(tmp_path / "out" / "reports")
+    refresh.campaign_review(spark, *locations)
+    # A file that is cut off, made up for the test.
+    before, raw = stored(), write_tree(tmp_path / "raw", {"1/Traffic Source_Tides/a.csv": 'Views\n"cut'})
+
+    assert {row.action for row in update_channels(channels, raw, *locations).collect()} == {"kept", "absent"}
+    assert stored() == before
+
+
 def test_review_names_the_channel_and_the_country_and_keeps_both_readings_of_a_file(spark, channels, tmp_path):
     files = {"1/traffic.csv": "Traffic source,Views\nAds,3\n", "1/geography.csv": "Geography,VIEWS,views\nna,1,20\n"}
     names = spark.createDataFrame([("NA", "Namibia")], SCHEMAS["country_names"])

@@ -52,6 +52,9 @@ def update_channels(
     files, updated = read_processed(spark, processed), None
     if Reports(spark, reports).is_complete():
         updated = outcome.where(F.col("action").isin("added", "replaced")).select("channel_id").distinct()
+        if updated.isEmpty():
+            log.info("update: no channel has a readable export, so the warehouse and the reports stay as they are")
+            return outcome
         files = among(updated)(files)
     lookups = {"channels": channels, "country_names": country_names}
     publish(Run(spark, reports), files, warehouse, reports, rules, is_packed(processed), updated, **lookups)
