@@ -45,7 +45,8 @@ def runs(request, spark, folders):
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        return {(params["name"], params["case"]): pool.submit(run, **params) for params in selected}
+        yield {(params["name"], params["case"]): pool.submit(run, **params) for params in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
