@@ -83,7 +83,7 @@ def test_advice_puts_first_what_sets_a_channel_apart(spark, tmp_path):
     assert finding == "0.5% of impressions lead to a click (network median 5.0%)"
 
 
-def test_advice_merges_and_names_country_codes_and_ignores_the_size_of_a_catalogue(spark, tmp_path):
+def test_advice_merges_and_names_country_codes_and_weighs_old_episodes_too(spark, tmp_path):
     def episode(channel_id: int, month: str, views: int) -> dict:
         day = f"{datetime.strptime(f'{month} 7, 2024', '%b %d, %Y'):%Y-%m-%d}"
         about = dict(video_id=month, video_title=month, video_publish_time=f"{month} 1, 2024")
@@ -97,12 +97,25 @@ def test_advice_merges_and_names_country_codes_and_ignores_the_size_of_a_catalog
         "country_names": [dict(code="US", country_name="Usonia")],
     }
     advice = queries.campaign_recommendations(spark, write_tables(tmp_path, tables))
-    follow_up = "Make a follow-up to 'Jun' and open playlists with it"
+    follow_up = "Make a follow-up to '{}' and open playlists with it"
     country = (1, 60.0, 0.0, "Choose release hours, captions and guests for viewers in Usonia")
-    expected = [(1, 2.5, 0.0, follow_up), (2, 2.5, 0.0, follow_up), country]
+    expected = [(1, 2.5, 0.0, follow_up.format("Jun")), (2, 9000 / (9803 / 8), 1.0, follow_up.format("Jan")), country]
     assert_rows(advice.select("channel_id", "value", "priority", "advice"), expected)
 
 
+def test_a_large_catalogue_needs_a_larger_lead_for_the_same_priority(spark, tmp_path):
+    catalogues = {1: [9000, 1000], 2: [3000] + [1000] * 3, 3: [3000] + [1000] * 39, 4: [21_000] + [1000] * 39}
+    week = dict(video_publish_time="Jan 1, 2024", report_date="2024-01-07")
+    rows = [
+        dict(week, channel_id=key, video_id=f"v{number}", video_title=f"Part {number}", views_from_playlist=views)
+        for key, first_weeks in catalogues.items()
+        for number, views in enumerate(first_weeks)
+    ]
+    advice = queries.campaign_recommendations(spark, write_tables(tmp_path, {"content_daily": rows}))
+    expected = [(3, 3000 / 1050, 0.0), (1, 1.8, 2 / 3), (2, 2.0, 1 / 3), (4, 14.0, 1.0)]
+    assert_rows(advice.select("channel_id", "value", "priority"), expected)
+
+
 def test_advice_on_very_few_views_is_kept_but_counts_for_less(spark, tmp_path):
     views = {1: (7, 0), 2: (9000, 1000), 3: (6000, 4000), 4: (6000, 4000), 5: (5500, 4500)}
     rows = [

@@ -4,6 +4,7 @@ Every topic is one measure per channel. Measures have different units, so they a
 unusual they are: a topic's ``priority`` is the share of other channels in which it is less pronounced.
 A strength is always worth building on; a weakness is raised only if it is worse than the network's median.
 Few views make extreme figures by chance, so for ranking a measure is drawn towards that median the fewer it rests on.
+So does picking the best of many: an episode's lead is ranked against the lead expected in a catalogue of that size.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ TOPICS = (
         "episode",
         "views",
         True,
-        "'%1$s' has %2$s times the playlist views of the average title (network median %3$s)",
+        "'%1$s' has %2$s times the first-week playlist views of the average episode (network median %3$s)",
         "Make a follow-up to '%1$s' and open playlists with it",
     ),
     Topic(
@@ -98,10 +99,11 @@ TOPICS = (
 
 # A weekday needs this many reported days before its mean says anything.
 MIN_DAYS_PER_WEEKDAY = 2
-RECENT_EPISODES = 4
 # A measure that rests on this many views keeps half its distance from the network's median.
 PRIOR_VIEWS = 1000
 
+_EULER_GAMMA = 0.5772156649015329
+
 
 def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: DataFrame | None) -> DataFrame:
     """Each channel's advice from the most pressing, with the finding and the figures behind it."""
@@ -119,9 +121,13 @@ def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: Data
     topics = F.broadcast(literal_rows(measures.sparkSession, TOPICS, schema))
     sign = F.when(F.col("topic").isin([topic.topic for topic in TOPICS if topic.is_strength]), 1).otherwise(-1)
     measures = materialize(having(measures, "value").withColumn("views", F.greatest("evidence", F.lit(0))))
-    medians = measures.groupBy("topic").agg(F.percentile_approx("value", 0.5).alias("network_median"))
+    measures = measures.withColumn("score", F.coalesce("score", "value"))
+    medians = measures.groupBy("topic").agg(
+        F.percentile_approx("value", 0.5).alias("network_median"),
+        F.percentile_approx("score", 0.5).alias("median_score"),
+    )
     trust = F.col("views") / (F.col("views") + PRIOR_VIEWS)
-    degree = sign * trust * (F.col("value") - F.col("network_median"))
+    degree = sign * trust * (F.col("score") - F.col("median_score"))
     raised = (
         with_percentile(measures.join(F.broadcast(medians), "topic").withColumn("degree", degree), "topic", "degree")
         .join(topics, "topic")
@@ -144,23 +150,36 @@ def campaign_recommendations(daily: Mapping[str, DataFrame], country_names: Data
 
 
 def _best_episode(content: DataFrame) -> DataFrame:
-    """The best first week among the latest episodes against their mean, so that neither age nor number counts."""
+    """The best first week of all episodes against their mean, with a ``score`` that allows for their number."""
     age = F.datediff("date", "published")
     episodes = (
         computed_once(having(content, "video_id", "title", "views"), "age", age)
         .where(F.col("age").between(0, FIRST_WEEK_DAYS - 1) & (F.col("title") != ""))
         .groupBy(*VIDEO)
-        .agg(F.sum("views").alias("views"), F.max("age").alias("age"), F.max("date").alias("date"), latest("title"))
-        .toDF(*VIDEO, "views", "age", "date", "title")
+        .agg(F.sum("views").alias("views"), F.max("age").alias("age"), latest("title"))
+        .toDF(*VIDEO, "views", "age", "title")
         .where((F.col("age") == FIRST_WEEK_DAYS - 1) & (F.col("views") >= 0))
     )
     best = (
-        ranked(episodes, ["channel_id"], largest_first("date", "video_id"), RECENT_EPISODES)
-        .groupBy("channel_id")
-        .agg(leader("title").alias("title"), ratio(F.max("views"), F.avg("views")).alias("index"), _evidence())
+        episodes.groupBy("channel_id")
+        .agg(
+            leader("title").alias("title"),
+            ratio(F.max("views"), F.avg("views")).alias("index"),
+            F.count("*").alias("episodes"),
+            _evidence(),
+        )
         .where(F.col("index") > 1)
     )
-    return _measure(best, "episode", F.col("index"), short_title(F.col("title")))
+    score = F.col("index") / _expected_lead(F.col("episodes"))
+    return _measure(best, "episode", F.col("index"), short_title(F.col("title")), score)
+
+
+def _expected_lead(count: Column) -> Column:
+    """The expected ratio of the largest of ``count`` exponential draws to their mean.
+
+    That is the harmonic number, which this series gives to within 0.0005 from two draws on.
+    """
+    return F.log(count) + _EULER_GAMMA + 1 / (2 * count) - 1 / (12 * F.pow(count, 2))
 
 
 def _leaders(daily: Mapping[str, DataFrame], country_names: DataFrame | None) -> list[DataFrame]:
@@ -218,6 +237,9 @@ def _evidence() -> Column:
     return F.sum("views").alias("evidence")
 
 
-def _measure(rows: DataFrame, topic: str, value: Column, subject: Column | str = "") -> DataFrame:
+def _measure(
+    rows: DataFrame, topic: str, value: Column, subject: Column | str = "", score: Column | None = None
+) -> DataFrame:
+    """The ``value`` is shown, and is ranked too unless there is a ``score``."""
     named = F.lit(topic).alias("topic"), value.alias("value"), F.lit(subject).alias("subject")
-    return rows.select("channel_id", *named, F.col("evidence").cast("bigint"))
+    return rows.select("channel_id", *named, F.col("evidence").cast("bigint"), F.lit(score).alias("score"))
