@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.support import CLASHING_NAMES, odd_rows, texts, with_clashing_columns
 from tests.support.compare import assert_rows
@@ -50,10 +51,8 @@ def plain_spans(corpus: list[str], threshold: float = 0.9) -> list[list[tuple]]:
             items.append((start, (kind, value)))
         words = list(re.finditer(r"[^\W_]+", blanked)) if mentions else []
         with_entity.update({entity for _, entity in items})
-        items = [item for _, item in sorted(items + [(w.start(), w[0].lower()) for w in words], key=lambda i: i[0])]
-        near = {(c, t) for i, c in enumerate(items) if type(c) is tuple for t in items[max(i - 10, 0) : i + 11]}
-        for entity, term in near:
-            beside[entity, term] += [text] * (type(term) is str)
+        for entity, term in {(entity, w[0].lower()) for _, entity in items for w in words}:
+            beside[entity, term].append(text)
         parsed.append((mentions, words))
 
     n = len(corpus)
@@ -112,6 +111,32 @@ def test_disclosing_terms_are_generalised_or_removed_only_beside_personal_data(s
     }
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
+    # The letters and the surname are made up for the test.
+    body = "thanks for writing " * 20
+    corpus = [f"Quillfeather {body}{number} ann@example.org" for number in range(3)]
+    corpus += [f"{body}0 1 2"] * 100
+    sanitised = dict(pii.sanitise(texts(spark, enumerate(corpus))).select("doc_id", "text").collect())
+    assert sanitised == dict(enumerate(corpus)) | {number: f"[REMOVED] {body}{number} [EMAIL]" for number in range(3)}
+
+
+@pytest.mark.parametrize("threshold", [0.55, 0.9])
+def test_rare_and_common_entities_in_the_same_texts_equal_scoring_every_pair(spark, threshold):
+    # The words and addresses are made up for the test.
+    chance = random.Random(2)
+
+    def text() -> str:
+        words = [f"w{int(3000 ** chance.random())}" for _ in range(40)]
+        people = [int(60 ** chance.random()) for _ in range(chance.choice([0, 0, 1, 3]))]
+        return " ".join(words + [f"{box}{person}@example.org" for person in people for box in ("home", "work")])
+
+    corpus = [text() for _ in range(300)]
+    corpus += corpus[:41]
+    found = dict(pii.sanitise(texts(spark, enumerate(corpus)), threshold).select("doc_id", "spans").collect())
+    for doc_id, expected in enumerate(plain_spans(corpus, threshold)):
+        assert [(span.kind, span.start, span.end) for span in found[doc_id]] == expected
+
+
 def test_odd_rows_long_runs_and_overlapping_kinds(spark):
     contacts = "".join(f"😀 user{number}@example.org\n" for number in range(5000))
     runs = "a" * 200_000 + " @ " + "1 " * 100_000 + "b" + "2" * 100_000

@@ -2,7 +2,7 @@
 
 Addresses and numbers found by pattern are the protected entities. The *disclosure* of an entity ``c`` by a term
 ``t`` is their pointwise mutual information as a share of the entity's information content,
-``log(p(c, t) / (p(c) p(t))) / -log p(c)``. It is 1 if the term occurs nowhere but beside the entity
+``log(p(c, t) / (p(c) p(t))) / -log p(c)``. It is 1 if the term occurs nowhere but in documents with the entity
 (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016).
 """
 
@@ -38,13 +38,11 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
-def sanitise(
-    docs: DataFrame, threshold: float = 0.9, context_words: int = 10, min_texts: int = 1, stem_letters: int = 3
-) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, min_texts: int = 1, stem_letters: int = 3) -> DataFrame:
     """All rows with their ``text`` sanitised, and ``spans`` (start, end, kind, replacement) of the original text.
 
-    An entity becomes ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term is risky if it stands within
-    ``context_words`` of the same entity in ``min_texts`` different texts and discloses at least ``threshold`` of it,
+    An entity becomes ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term is risky if it occurs, however far
+    away, with the same entity in ``min_texts`` different texts and discloses at least ``threshold`` of it,
     by counts over all documents. In every text that holds an entity, a risky term is generalised to its first
     ``stem_letters`` and a star if that stem says too little to reach the threshold, and is removed otherwise.
 
@@ -59,8 +57,10 @@ def sanitise(
     vocabulary = materialize(_vocabulary(docs, stem_letters))
     hot_terms = HotKeys(vocabulary, "term", "with_term", piece=1000)
 
-    pairs = hot_terms.join(_cooccurrences(texts, context_words, min_texts), vocabulary, "entity")
-    risky = _replacements(pairs, vocabulary, docs.count(), threshold)
+    documents = docs.count()
+    entities = materialize(_counted_entities(texts, documents, threshold))
+    pairs = _cooccurrences(entities, _rare_terms(texts, entities, vocabulary, hot_terms), min_texts)
+    risky = _replacements(pairs, vocabulary, documents, threshold)
     term_spans = (
         hot_terms.join(texts.select("digest", F.inline("words")), risky, "digest")
         .groupBy("digest")
@@ -148,38 +148,45 @@ def _vocabulary(docs: DataFrame, stem_letters: int) -> DataFrame:
     )
 
 
-def _cooccurrences(texts: DataFrame, context_words: int, min_texts: int) -> DataFrame:
-    """For an entity and a term near it, the documents ``with_both`` and the documents ``with_entity``."""
+def _counted_entities(texts: DataFrame, documents: int, threshold: float) -> DataFrame:
+    """Each text's entities, with the documents ``with_entity`` and the ``max_with_term`` of a term that discloses one.
+
+    A pair reaches the threshold if ``with_term <= with_both * (documents / with_entity) ^ (1 - threshold)``, and
+    ``with_both`` is at most ``with_entity``. Entities found in just the same texts have the same counts with every
+    term, so one stands for them all: a list of contacts does not pair each of its names with each of its addresses.
+    """
+    held = texts.select("digest", "copies", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+    counts = materialize(
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("digest")).alias("text_set"))
+        .groupBy("text_set", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("text_set")
+    )
+    most = F.ceil(F.col("with_entity") * F.pow(documents / F.col("with_entity"), 1.0 - threshold))
+    return HotKeys(counts, "entity", "with_entity").join(held, counts, "digest").withColumn("max_with_term", most)
 
-    def item(span: Column, entity: Column, term: Column) -> Column:
-        return F.struct(span["start"].alias("start"), entity.alias("entity"), term.alias("term"))
 
-    def contexts(items: Column) -> Column:
-        def around(centre: Column, i: Column) -> Column:
-            before = F.least(i, F.lit(context_words))
-            terms = F.slice(items, i - before + 1, before + 1 + context_words)["term"]
-            entity = centre["entity"]
-            return F.when(entity.isNotNull(), F.struct(entity.alias("entity"), terms.alias("terms")))
+def _rare_terms(texts: DataFrame, entities: DataFrame, vocabulary: DataFrame, hot_terms: HotKeys) -> DataFrame:
+    """Each text's different terms that are rare enough to disclose one of its entities, with their counts."""
+    bounds = entities.groupBy("digest").agg(F.max("max_with_term").alias("max_with_term"))
+    terms = (
+        texts.select("digest", F.array_distinct("words.term").alias("terms"))
+        .join(bounds, "digest")
+        .select("digest", "max_with_term", F.explode("terms").alias("term"))
+    )
+    return hot_terms.join(terms, vocabulary, "digest").where("with_term <= max_with_term").drop("max_with_term")
 
-        return F.array_compact(F.transform(items, around))
 
-    none = F.lit(None).cast("long")
-    entities = F.transform("entities", lambda span: item(span, span["entity"], none))
-    words = F.transform("words", lambda span: item(span, none, span["term"]))
-    pairs = (
-        texts.select("digest", "copies", F.inline(let(F.sort_array(F.concat(entities, words)), contexts)))
-        .select("digest", "copies", "entity", F.explode(F.array_compact("terms")).alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
+def _cooccurrences(entities: DataFrame, terms: DataFrame, min_texts: int) -> DataFrame:
+    """For an entity and a term rare enough to disclose it, the documents ``with_both`` anywhere in their text."""
+    return (
+        entities.join(terms, "digest")
+        .where("with_term <= max_with_term")
+        .groupBy("entity", "with_entity", "term", "stem", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
-    counts = materialize(
-        texts.select("copies", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
-    )
-    return HotKeys(counts, "entity", "with_entity").join(pairs, counts, "term")
 
 
 def _replacements(pairs: DataFrame, vocabulary: DataFrame, documents: int, threshold: float) -> DataFrame:
