@@ -55,6 +55,25 @@ def test_sample_is_packed_whole_and_tightly(spark, sample):
     assert placed["tokens"].sum() / (2048 * placed["bin_id"].nunique()) > 0.98
 
 
+def test_near_copies_and_respaced_copies_never_share_a_sequence(spark, folder_of):
+    # The texts and their altered copies are made up for the test.
+    text = prose(1, 600)
+    copies = [text, text.replace(" ", " \t"), text.upper(), *(f"{text} {prose(seed, 3)}" for seed in range(2, 7))]
+    folder = folder_of(documents=table(spark, [(number, copy, None) for number, copy in enumerate(copies)], SOURCED))
+    found = queries.simhash_components(spark, folder).toPandas()
+    assert found["component_id"].nunique() == 1 < found["fingerprint"].nunique()
+    placed = queries.packed_sequences(spark, folder).toPandas()
+    assert len(placed) == placed["bin_id"].nunique() == len(copies)
+
+
+def test_clusters_follow_the_texts_where_ids_are_null_or_used_twice(spark, folder_of):
+    rows = [(None, prose(1, 10) + " " * spaces) for spaces in (0, 0, 1)]
+    rows += [(1, prose(seed, 20)) for seed in range(2, 7)]
+    folder = folder_of(documents=table(spark, [(*row, None) for row in rows], SOURCED))
+    placed = queries.packed_sequences(spark, folder)
+    assert_rows(placed.groupBy("bin_id").agg(F.sum("tokens")), [(0, 110), (1, 10), (2, 10)])
+
+
 def test_hot_source_and_cluster_in_many_groups_whatever_the_partitions(spark):
     rows = [(n, prose(n % 3 and n, n % 3 and n % 90 or 7), f"s{n % 2 and n % 11}") for n in range(900)]
     docs = table(spark, rows + [rows[0]] * 100, SOURCED)

@@ -33,7 +33,7 @@ def pack(
     docs: DataFrame,
     capacity: int = 2048,
     max_per_source: int = 4,
-    cluster: Column | None = None,
+    cluster: Column | DataFrame | None = None,
     tokens: Column | None = None,
     group_pieces: int = 4096,
 ) -> DataFrame:
@@ -45,16 +45,18 @@ def pack(
     which spreads every source and cluster. In a group each piece goes to the fullest bin that may take it: first those
     of large clusters, which need a bin each, and among equals the longest.
 
+    ``cluster`` is a column of ``docs``, or a table with one row per ``document`` key and its ``cluster``, as
+    ``simhash.clusters`` gives. The table is joined without moving any text; a document that it lacks has no cluster.
+
     Returns one row per piece: ``doc_id``, ``text_hash``, ``source``, ``copy``, ``piece``, ``tokens``, ``bin_id`` and
     its ``offset`` in the bin. Null and empty texts give one piece of no tokens, in no bin. A null source or cluster
     conflicts with nothing. Repeated rows are numbered in ``copy`` and all placed. Ties go by id, a null id last.
     Extra columns are ignored, and an empty table gives an empty table.
     """
-    cluster = F.xxhash64(whole_text()) if cluster is None else F.when(cluster.isNotNull(), F.xxhash64(cluster))
     length = F.coalesce(F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens, F.lit(0)).cast("long")
+    rows = _clustered(docs, whole_text() if cluster is None else cluster, length)
     documents = materialize(
-        docs.select(document_key().alias("document"), "source", cluster.alias("cluster"), length.alias("length"))
-        .groupBy("document", "source", "cluster", "length")
+        rows.groupBy("document", "source", "cluster", "length")
         .agg(F.count("*").alias("copies"))
         .withColumn("pieces", F.greatest(F.ceil(F.col("length") / capacity), F.lit(1)))
     )
@@ -168,6 +170,18 @@ def _bits(values: Sequence) -> dict:
     return {value: 1 << bit for bit, value in enumerate(repeated)}
 
 
+def _clustered(docs: DataFrame, cluster: Column | DataFrame, length: Column) -> DataFrame:
+    """Each row's ``document`` key, ``source`` and ``length``, and a hash of its ``cluster``."""
+
+    def hashed(name: Column) -> Column:
+        return F.when(name.isNotNull(), F.xxhash64(name)).alias("cluster")
+
+    columns = document_key().alias("document"), "source", length.alias("length")
+    if isinstance(cluster, DataFrame):
+        return docs.select(*columns).join(cluster.select("document", hashed(F.col("cluster"))), "document", "left")
+    return docs.select(*columns, hashed(cluster))
+
+
 def _copies(documents: DataFrame) -> DataFrame:
     """A row for each ``copy``. The copies of one document are numbered in runs, each in a task of its own."""
     last = F.col("copies") - 1

@@ -47,8 +47,9 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return packing.pack(read(spark, sf_dir, "documents"), SEQUENCE_TOKENS)
+    """The training sequence and offset of every piece of every document. Near duplicates never share a sequence."""
+    docs = read(spark, sf_dir, "documents")
+    return packing.pack(docs, SEQUENCE_TOKENS, cluster=simhash.clusters(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE))
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,6 +56,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return unboxed(rows.join(leaders, "document", "semi"))
 
 
+def clusters(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Each ``document`` key once, with its component of ``near_duplicates`` as ``cluster``.
+
+    A cluster is named by its first document key, which tells components apart even where ids are null or used twice.
+    """
+    prints, classes = _classes(docs, shingle_words, max_distance)
+    labelled = HotKeys(classes, "fingerprint", "copies").join(prints.distinct(), classes, "document")
+    return labelled.select("document", F.col("leader").alias("cluster"))
+
+
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     """The SimHash of a text that is not null: the bits set in over half the XXH64 hashes of its word shingles.
 
