@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.events import rows_moved
 from viewledger.llm import queries
 from viewledger.llm.graph_search import VectorIndex
 from viewledger.llm.nn_descent import neighbour_graph
@@ -53,6 +54,16 @@ def test_descent_finds_the_true_neighbours_across_blocks(spark):
     assert np.mean([np.isin(true, found) for true, found in zip(nearest, nodes["neighbours"])]) >= 0.95
 
 
+def test_shuffled_rows_follow_the_vectors_and_not_their_edges(spark, tmp_path):
+    vectors = dict(enumerate(random_vectors(1500, 8).tolist()))
+    asked = {n: vectors[n] for n in range(0, 1500, 20)}
+    with rows_moved(spark, tmp_path / "events") as moved:
+        index = VectorIndex(table(spark, vectors.items(), EMBEDDINGS), block_size=400)
+        found = index.search(table(spark, asked.items(), EMBEDDINGS), k=10).collect()
+    assert recall(found, brute_force(vectors, asked, 10)) >= 0.99
+    assert moved["shuffled"] <= 20 * len(vectors)
+
+
 def test_a_narrow_beam_widens_for_outside_queries_and_uneven_lengths(spark):
     lengths = np.random.default_rng(1).lognormal(0, 0.5, (1200, 1)).astype(np.float32)
     vectors = dict(enumerate((random_vectors(1200, 24) * lengths).tolist()))

@@ -7,6 +7,7 @@ joined with the graph, and their neighbours are scored in the blocks that hold t
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,23 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.nn_descent import neighbour_graph
+from viewledger.llm.parcels import Arrays, Parcel, answered, joined, merged, packed, pending, sent, unpacked
 from viewledger.llm.skew import HotKeys
-from viewledger.llm.vector_blocks import VectorBlocks, best, flat, matrix, nested, parcels, places, usable_vectors
+from viewledger.llm.vector_blocks import VectorBlocks, best, by_block, flat, matrix, narrowed, nested, places, usable_vectors
 from viewledger.sources.storage import materialize, successive_tables
 
 _LOG = logging.getLogger(__name__)
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_WALKS = (
-    "number long, vector array<double>, nodes array<long>, scores array<double>, open array<boolean>, "
-    "frontier array<long>"
-)
-_REQUESTS = "walk long, vector array<double>, floor double, block int, nodes array<long>"
-_ANSWERS = "number long, nodes array<long>, scores array<double>"
-
-_WALKS_PER_BLOCK = 256
-_MAX_FRONTIER = 64
-_PAIRS_AT_ONCE = 2048
+_FOUND = "number long, vector array<double>, nodes array<long>, scores array<double>"
+
+_WALKS_PER_BLOCK = 512
+_MIN_FRONTIER, _MAX_FRONTIER = 64, 256
+_NEARLY_ENDED = 1 / 6
+_MIN_WIDENING, _MAX_WIDENING = 2, 8
 _RECALL_SAMPLE = 200
 
 
@@ -42,16 +40,20 @@ class VectorIndex:
     vectors are read as ending in zeros, and extra columns are ignored.
     """
 
-    def __init__(self, embeddings: DataFrame, degree: int = 32, block_size: int = 8192):
+    def __init__(self, embeddings: DataFrame, degree: int = 32, block_size: int = 32768):
         self._vectors = usable_vectors(embeddings)
         self._nodes = VectorBlocks(self._vectors, block_size)
-        self._graph = neighbour_graph(self._nodes, degree) if self._nodes.total else None
+        if self._nodes.total:
+            dimensions, rows = self._nodes.dimensions, self._nodes.rows.select("number", "vector")
+            self._graph = materialize(packed(self._nodes, neighbour_graph(self._nodes, degree), _adjacency))
+            held = packed(self._nodes, rows, lambda own: [narrowed(matrix(own, "vector", dimensions))])
+            self._held = materialize(held)
 
     def search(self, queries: DataFrame, k: int, beam: int = 160, min_recall: float = 0.93) -> DataFrame:
         """Each usable query's ``k`` nearest found, not counting the row with its own id, nearest first.
 
         Returns ``query_id``, ``rank``, ``vec_id`` and the exact inner product as ``score``. Ties go to the smaller id.
-        Recall is measured against brute force on up to 200 queries, and the beam is doubled until it reaches
+        Recall is measured against brute force on up to 200 queries, and the beam is widened until it reaches
         ``min_recall``. Without queries or rows the result is empty.
         """
         asked = usable_vectors(queries)
@@ -59,90 +61,97 @@ class VectorIndex:
         if not walkers.total or not wanted:
             return queries.sparkSession.createDataFrame([], _RESULT)
 
-        walks, beam = self._start(walkers), max(beam, wanted)
+        beam = max(beam, wanted)
         with successive_tables(queries.sparkSession) as store:
+            walks = store(self._start(walkers))
             while True:
-                walks = store(self._hop(walkers, walks, beam, enter=True))
-                while walks.agg(F.max(F.size("frontier"))).first()[0]:
-                    walks = store(self._hop(walkers, walks, beam, enter=False))
-                recall = self._recall(walkers, walks, wanted)
+                walks = store(self._hop(walkers, walks, beam, _frontier(beam) * walkers.total, enter=True))
+                # The last few open nodes take many hops and hardly change the recall, so the beam is judged first.
+                while (due := pending(walks)) > _NEARLY_ENDED * _frontier(beam) * walkers.total:
+                    walks = store(self._hop(walkers, walks, beam, due))
+                recall = self._recall(walkers, _found(walkers.count, walks, wanted), wanted)
                 _LOG.info("a beam of %d has a recall of %.3f", beam, recall)
                 if recall >= min_recall or beam >= self._nodes.end:
-                    return self._ranked(asked, walkers, materialize(walks.select("number", "nodes", "scores")), k)
-                walks, beam = walks.withColumn("open", F.array_repeat(F.lit(True), F.size("nodes"))), 2 * beam
+                    break
+                beam = min(math.ceil(beam * _widening(recall, min_recall)), self._nodes.end)
+            while due:
+                walks = store(self._hop(walkers, walks, beam, due, keep=wanted))
+                due = pending(walks)
+            return self._ranked(asked, walkers, materialize(_found(walkers.count, walks, wanted).drop("vector")), k)
 
     def _start(self, walkers: VectorBlocks) -> DataFrame:
-        """Walks with empty beams. A query that is in the index sets out from its own node."""
+        """Walks with empty beams. A query that is in the index sets out from its own node.
+
+        Each block of walks has a parcel of its vectors and of its beams' row, node, score and openness. Its frontiers
+        are further parcels, the only pending ones, addressed to the blocks of the graph.
+        """
+        width, blocks = max(self._nodes.dimensions, walkers.dimensions), self._nodes.count
+
+        def start(block: int, own: Arrays) -> Iterator[Parcel]:
+            vectors, row, node = own
+            yield Parcel(block, [vectors, *(np.empty(0, dtype) for dtype in (np.int64, np.int64, np.float64, bool))])
+            yield from _visits(blocks, row, node)
+
         own_nodes = self._nodes.rows.select("digest", F.array("number").alias("frontier"))
-        return walkers.rows.join(own_nodes, "digest", "left").select(
-            "number",
-            "vector",
-            F.array().cast("array<long>").alias("nodes"),
-            F.array().cast("array<double>").alias("scores"),
-            F.array().cast("array<boolean>").alias("open"),
-            F.coalesce("frontier", F.array()).alias("frontier"),
-        )
+        rows = walkers.rows.join(own_nodes, "digest", "left")
+        rows = rows.select("number", "vector", F.coalesce("frontier", F.array()).alias("frontier"))
+        return sent(packed(walkers, rows, lambda own: [matrix(own, "vector", width), *flat(own, "frontier")]), start)
+
+    def _hop(
+        self, walkers: VectorBlocks, walks: DataFrame, beam: int, visits: int, enter: bool = False, keep: int = 0
+    ) -> DataFrame:
+        """Expand the frontiers, in as many tasks as their ``visits`` are worth.
 
-    def _hop(self, walkers: VectorBlocks, walks: DataFrame, beam: int, enter: bool) -> DataFrame:
-        """Expand the frontiers. To ``enter`` the graph, a beam of evenly spaced nodes is scored too."""
-        blocks, end = self._nodes.count, self._nodes.end
+        To ``enter`` the graph, a beam of evenly spaced nodes is scored too and all nodes are opened again.
+        With ``keep``, a walk that has ended holds on to only so many of its best nodes, and their ties.
+        """
+        blocks, end, count = self._nodes.count, self._nodes.end, walkers.count
         entries = np.unique(np.arange(beam if enter else 0) * end // beam)
 
-        def request(own: pa.Table, reached: pa.Table) -> pa.Table:
-            parent, node = flat(reached, "nodes")
-            pairs = reached["position"].to_numpy()[parent] * end + node
-            entered = np.arange(len(own))[:, None] * end + (own["number"].to_numpy()[:, None] + entries) % end
-            pairs = np.sort(np.concatenate([pairs, entered.ravel()]))
-            row, node = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], end)
-            sender, columns = parcels(row, node, blocks, nodes=node)
-
-            scored_row, score = flat(own, "scores")
-            last, floor = places(scored_row) == beam - 1, np.full(len(own), -np.inf)
-            floor[scored_row[last]] = score[last]
-            senders = own.select(["number", "vector"]).take(sender)
-            return pa.table({"walk": senders["number"], "vector": senders["vector"], "floor": floor[sender], **columns})
-
-        def advance(own: pa.Table, answers: pa.Table) -> pa.Table:
-            parent, *found = flat(answers, "nodes", "scores")
-            found = [answers["position"].to_numpy()[parent], *found, np.ones(len(parent), bool)]
-            columns = list(map(np.concatenate, zip(flat(own, "nodes", "scores", "open"), found)))
-            kept = best(*columns[:3], beam)
-            row, node, score, is_open = (column[kept] for column in columns)
-            due = np.flatnonzero(is_open)[places(row[is_open]) < _MAX_FRONTIER]
-            is_open[due] = False
-            lists = nested(row, len(own), nodes=node, scores=score, open=is_open)
-            frontier = nested(row[due], len(own), frontier=node[due])
-            return pa.table({"number": own["number"], "vector": own["vector"], **lists, **frontier})
+        def tasks(most: int) -> int:
+            busy = math.ceil(most * visits / (_MAX_FRONTIER * walkers.total))
+            return min(max(busy, walks.sparkSession.sparkContext.defaultParallelism), most)
 
-        around = self._graph.select(F.col("number").alias("node"), F.array_append("neighbours", F.col("number")))
-        reached = walks.select("number", F.explode("frontier").alias("node")).join(around.toDF("node", "nodes"), "node")
-        requests = walkers.join(walks, reached.drop("node"), request, _REQUESTS)
-        return walkers.join(walks, self._scored(requests, walkers, beam), advance, _WALKS)
+        def request(block: int, own: list[Arrays], reached: list[Arrays]) -> Iterator[Parcel]:
+            vectors, held_row, held_node, score, _ = own[0]
+            rows = np.arange(len(vectors))[:, None]
+            pairs = [(rows * end + (rows * count + block + entries) % end).ravel()]
+            while reached:
+                row, sizes, node = reached.pop()
+                pairs.append(np.repeat(row * end, sizes) + node)
+            pairs = np.concatenate(pairs)
+            pairs = _new_values(pairs, held_row * end + held_node)
 
-    def _scored(self, requests: DataFrame, walkers: VectorBlocks, beam: int) -> DataFrame:
-        """The requested nodes that exist and reach a walk's floor. A task holds its block and streams the requests."""
-        width, blocks = max(self._nodes.dimensions, walkers.dimensions), self._nodes.count
+            floor = _floors(len(vectors), held_row, score, beam)
+            for target, pair in by_block(pairs % end, blocks):
+                row, node = np.divmod(pairs[pair], end)
+                sizes = np.bincount(row)
+                asking = np.flatnonzero(sizes)
+                about = [asking, vectors[asking], floor[asking], sizes[asking]]
+                yield Parcel(target, [*about, node // blocks, np.array([target])])
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vectors = np.empty((0, width))
-            for batch in batches:
-                if batch["walk"].null_count:
-                    vectors = np.vstack([vectors, matrix(batch.filter(batch["walk"].is_null()), "vector", width)])
-                batch = batch.filter(batch["walk"].is_valid())
-                queries, (row, node) = matrix(batch, "vector", width), flat(batch, "nodes")
-                row, node = (column[node // blocks < len(vectors)] for column in (row, node))
-                score = np.empty(len(row))
-                for start in range(0, len(row), _PAIRS_AT_ONCE):
-                    part = slice(start, start + _PAIRS_AT_ONCE)
-                    score[part] = np.vecdot(queries[row[part]], vectors[node[part] // blocks])
-                good = np.flatnonzero(score >= batch["floor"].to_numpy()[row])
-                good = good[best(row[good], node[good], score[good], beam)]
-                lists = nested(row[good], len(batch), nodes=node[good], scores=score[good])
-                yield pa.record_batch({"number": batch["walk"], **lists}).take(np.unique(row[good]))
-
-        held = self._nodes.rows.select("number", "vector", self._nodes.block_of(F.col("number")).alias("block"))
-        together = held.unionByName(requests, allowMissingColumns=True).repartitionById(blocks, "block")
-        return together.sortWithinPartitions(F.asc_nulls_last("number")).mapInArrow(answer, _ANSWERS)
+        def score_nodes(held: Arrays, requested: Arrays) -> Arrays:
+            *asked, block = requested
+            row, position, score = _scored(held[0], *asked)
+            return [row, position * blocks + block, score]
+
+        def advance(block: int, own: list[Arrays], answers: list[Arrays]) -> Iterator[Parcel]:
+            vectors, *held, was_open = own[0]
+            columns = merged([held, *answers])
+            answers.clear()
+            is_open = np.ones(len(columns[0]), bool)
+            is_open[: len(was_open)] = was_open | enter
+            kept = best(*columns, beam)
+            row, node, score, is_open = (column[kept] for column in (*columns, is_open))
+            due = np.flatnonzero(is_open)[places(row[is_open]) < _frontier(beam)]
+            is_open[due] = False
+            needed = np.isin(row, row[due]) | (score >= _floors(len(vectors), row, score, keep or beam)[row])
+            yield Parcel(block, [vectors, *(column[needed] for column in (row, node, score, is_open))])
+            yield from _visits(blocks, row[due], node[due])
+
+        beams, frontiers = walks.where("pending = 0"), walks.where("pending > 0")
+        requests = joined(tasks(count), request, beams, answered(tasks(blocks), self._graph, frontiers, _neighbours))
+        return joined(tasks(count), advance, beams, answered(tasks(blocks), self._held, requests, score_nodes))
 
     def _recall(self, walkers: VectorBlocks, walks: DataFrame, wanted: int) -> float:
         """The share of the truly nearest nodes that the first walks, a sample by hash, have found."""
@@ -189,3 +198,79 @@ class VectorIndex:
             .select("query_id", F.posexplode(others).alias("place", "hit"))
             .selectExpr("query_id", "place + 1 AS rank", "hit.id AS vec_id", "-hit.distance AS score")
         )
+
+
+def _adjacency(own: pa.Table) -> Arrays:
+    """Where each node's list begins, and the lists: a node itself, then its neighbours."""
+    row, neighbour = flat(own, "neighbours")
+    starts = np.searchsorted(row, np.arange(len(own) + 1))
+    return [starts + np.arange(len(starts)), np.insert(neighbour, starts[:-1], own["number"].to_numpy())]
+
+
+def _frontier(beam: int) -> int:
+    """How many nodes a walk expands in one hop."""
+    return min(max(beam // 3, _MIN_FRONTIER), _MAX_FRONTIER)
+
+
+def _floors(walks: int, row: np.ndarray, score: np.ndarray, rank: int) -> np.ndarray:
+    """Each walk's score at a rank from 1, or minus infinity if it has fewer."""
+    last, floors = places(row) == rank - 1, np.full(walks, -np.inf)
+    floors[row[last]] = score[last]
+    return floors
+
+
+def _visits(blocks: int, row: np.ndarray, node: np.ndarray) -> Iterator[Parcel]:
+    for target, due in by_block(node, blocks):
+        yield Parcel(target, [row[due], node[due] // blocks], len(due))
+
+
+def _neighbours(adjacency: Arrays, visits: Arrays) -> Arrays:
+    """For each visit its walk's row and the length of the visited node's list, and these lists."""
+    (starts, lists), (row, position) = adjacency, visits
+    sizes = starts[position + 1] - starts[position]
+    return [row, sizes, lists[np.repeat(starts[position + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]]
+
+
+def _new_values(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The different values that are not known. Sorts ``values`` in place."""
+    values.sort()
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    known = np.sort(known[known <= values.max(initial=-1)])
+    at = np.searchsorted(values, known)
+    new[at[values[at] == known]] = False
+    return values[new]
+
+
+def _scored(
+    vectors: np.ndarray, rows: np.ndarray, queries: np.ndarray, floors: np.ndarray, sizes: np.ndarray, at: np.ndarray
+) -> Arrays:
+    """Row, position and score of the requested vectors that exist and reach a walk's floor."""
+    wishes = zip(queries[:, : vectors.shape[1]], np.split(at, np.cumsum(sizes)[:-1]))
+    score = np.concatenate([np.vecdot(query, vectors.take(some, axis=0, mode="clip")) for query, some in wishes])
+    good = (score >= np.repeat(floors, sizes)) & (at < len(vectors))
+    return [np.repeat(rows, sizes)[good], at[good], score[good]]
+
+
+def _found(count: int, walks: DataFrame, wanted: int) -> DataFrame:
+    """A row per walk, with its ``wanted`` best nodes and those that tie with the last of them."""
+
+    def as_rows(block: int, own: Arrays) -> Iterator[pa.RecordBatch]:
+        vectors, row, node, score, _ = own
+        rows = np.arange(len(vectors))
+        good = score >= _floors(len(rows), row, score, wanted)[row]
+        vector = nested(np.repeat(rows, vectors.shape[1]), len(rows), vector=vectors.ravel())
+        nearest = nested(row[good], len(rows), nodes=node[good], scores=score[good])
+        yield pa.record_batch({"number": rows * count + block, **vector, **nearest})
+
+    return unpacked(walks.where("pending = 0"), as_rows, _FOUND)
+
+
+def _widening(recall: float, min_recall: float) -> float:
+    """By how much to widen a beam. Each try repeats the walks, so a recall far too low takes a larger step.
+
+    This is a guess that the logarithm of the missed share grows as the beam to the power of 0.6.
+    """
+    if recall <= 0 or min_recall >= 1:
+        return _MAX_WIDENING
+    return min(max((math.log1p(-min_recall) / math.log1p(-recall)) ** (1 / 0.6), _MIN_WIDENING), _MAX_WIDENING)

@@ -1,35 +1,38 @@
 """A graph of nearest neighbours by inner product, built by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely a neighbour. From a random graph, each iteration
+A neighbour of a neighbour is likely a neighbour. From a rough first graph, each iteration
 
 1. joins the nodes with the edges that point at them, which gives each its neighbours in both directions;
 2. joins these edges with each other at their common node, the *pivot*, whose *circle* is compared in pairs;
 3. joins the nodes with the pairs proposed for them, and keeps the best.
 
 The joins run block by block, so that a vector is shuffled once per block that needs it and not once per pair.
+
+From random edges alone, a larger graph needs ever more iterations. So the first graph prefers edges within *cells*,
+overlapping groups of vectors that point in a similar direction.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewledger.llm.vector_blocks import VectorBlocks, best, flat, matrix, nested, parcels, places
+from viewledger.llm.parcels import Arrays, Parcel, joined, merged, packed, pending, sent, unpacked
+from viewledger.llm.vector_blocks import VectorBlocks, best, by_block, matrix, nested, places
 from viewledger.sources.storage import materialize, successive_tables
 
-# ``coarse`` is the vector in 16-bit floats. An edge is ``fresh`` until it has been in a circle, and ``mutual`` if its
-# far end is told of it, which each block does for only ``degree`` edges per node so that no hub is flooded.
-_NODES = (
-    "number long, coarse array<short>, neighbours array<long>, scores array<float>, "
-    "fresh array<boolean>, mutual array<boolean>"
-)
-_MEMBERS = "number long, coarse array<short>, floor float, block int, pivots array<long>, fresh array<boolean>"
-_PROPOSALS = "number long, neighbours array<long>, scores array<float>"
-
 _PROPOSALS_PER_CIRCLE = 4
-_CIRCLES_AT_ONCE = 256
+_CIRCLES_AT_ONCE = 64
+
+_CELLS_PER_NODE = 8
+_MAX_CELLS = 4096
+_MAX_CELL_VALUES = 1 << 20
+_CELL_PIECE = 2048
+_NODES_AT_ONCE = 256
 
 
 def neighbour_graph(blocks: VectorBlocks, degree: int, settled: float = 0.05, max_iterations: int = 20) -> DataFrame:
@@ -37,112 +40,186 @@ def neighbour_graph(blocks: VectorBlocks, degree: int, settled: float = 0.05, ma
 
     Iterations end when one has replaced at most the share ``settled`` of all edges.
     """
+    count = blocks.count
+
+    def undirected(block: int, own: list[Arrays], incoming: list[Arrays]) -> Iterator[Parcel]:
+        row, neighbour, _ = _both_directions(own[0], incoming, degree, only_mutual=False)
+        yield Parcel(block, [np.arange(len(own[0][0])) * count + block, row, neighbour])
 
-    def undirected(own: pa.Table, incoming: pa.Table) -> pa.Table:
-        row, neighbour, _ = _both_directions(own, incoming, degree, only_mutual=False)
-        return pa.table({"number": own["number"], **nested(row, len(own), neighbours=neighbour)})
+    def as_rows(_: int, edges: Arrays) -> Iterator[pa.RecordBatch]:
+        numbers, row, neighbour = edges
+        yield pa.record_batch({"number": numbers, **nested(row, len(numbers), neighbours=neighbour)})
 
     with successive_tables(blocks.rows.sparkSession) as store:
-        nodes = store(_random_graph(blocks, degree))
+        nodes = store(_first_graph(blocks, store(_with_cells(blocks)), degree))
         for iteration in range(max_iterations):
-            proposals = _compare_circles(blocks, _circle_members(blocks, nodes, degree), degree, iteration)
-            nodes = store(_accept(blocks, nodes, proposals, degree))
-            replaced = nodes.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0]
-            if replaced <= settled * degree * blocks.total:
+            proposals = _compare_circles(count, _circle_members(count, nodes, degree), degree, iteration)
+            nodes = store(_accept(count, nodes, proposals, degree))
+            if pending(nodes) <= settled * degree * blocks.total:
                 break
-        return materialize(blocks.join(nodes, _reversed(nodes), undirected, "number long, neighbours array<long>"))
+        edges = joined(count, undirected, nodes, _reversed(count, nodes))
+        return materialize(unpacked(edges, as_rows, "number long, neighbours array<long>"))
 
 
-def _random_graph(blocks: VectorBlocks, degree: int) -> DataFrame:
-    end, dimensions, largest = blocks.end, blocks.dimensions, blocks.largest
+def _with_cells(blocks: VectorBlocks) -> DataFrame:
+    """Each block's vectors in 16-bit floats, and their cells. A cell's direction is that of a sampled vector."""
+    dimensions, largest = blocks.dimensions, blocks.largest
+    cells = min(math.ceil(4 * math.sqrt(blocks.total)), _MAX_CELLS, math.ceil(_MAX_CELL_VALUES / dimensions))
+    sample = matrix(blocks.rows.orderBy("number").limit(cells).select("vector").toArrow(), "vector", dimensions)
+    sample /= np.abs(sample).max(axis=1, keepdims=True)
+    directions = (sample / np.linalg.norm(sample, axis=1, keepdims=True)).astype(np.float32)
 
-    def start(own: pa.Table) -> pa.Table:
-        own = own.sort_by("number")
+    def assign(own: pa.Table) -> Arrays:
         scaled = (matrix(own, "vector", dimensions) / largest).astype(np.float32)
-        upper_halves = (scaled.view(np.int32) >> 16).astype(np.int16).ravel()
-        coarse = nested(np.repeat(np.arange(len(own)), dimensions), len(own), coarse=upper_halves)["coarse"]
-        row = np.repeat(np.arange(len(own)), degree)
-        neighbour = np.random.default_rng(own["number"][0].as_py()).integers(end, size=len(row))
+        coarse = (scaled.view(np.int32) >> 16).astype(np.int16)
+        return [coarse, _largest_products(scaled, directions, _CELLS_PER_NODE)[0]]
+
+    return packed(blocks, blocks.rows.select("number", "vector"), assign)
+
+
+def _first_graph(blocks: VectorBlocks, assigned: DataFrame, degree: int) -> DataFrame:
+    """Each node's best others in its cells, filled up with random ones."""
+    count, end = blocks.count, blocks.end
+
+    def start(block: int, own: list[Arrays], proposed: list[Arrays]) -> Iterator[Parcel]:
+        coarse = own[0][0]
+        row = np.repeat(np.arange(len(coarse)), degree)
         unscored = np.full(len(row), -np.inf, np.float32)
-        return _nodes(own.append_column("coarse", coarse), row, neighbour, unscored, np.ones(len(row), bool), degree)
+        random = [row, np.random.default_rng(block).integers(end, size=len(row)), unscored]
+        row, neighbour, score = merged([*proposed, random])
+        proposed.clear()
+        kept = best(row, neighbour, score, degree)
+        yield _nodes(block, coarse, [row[kept], neighbour[kept], score[kept], np.ones(len(kept), bool)], degree)
+
+    return joined(count, start, assigned, _compare_cells(count, assigned, degree))
+
+
+def _compare_cells(count: int, assigned: DataFrame, degree: int) -> DataFrame:
+    """For each node the best others in each of its cells. Crowded cells are dealt into pieces for several tasks."""
+
+    def sizes(_: int, own: Arrays) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(np.unique(own[1], return_counts=True)), names=["cell", "size"])
+
+    totals = unpacked(assigned, sizes, "cell long, size long").groupBy("cell").sum("size").toArrow()
+    pieces = np.ceil(np.bincount(totals[0].to_numpy(), totals[1].to_numpy()) / _CELL_PIECE).astype(np.int64)
+    first_piece = np.cumsum(pieces) - pieces
+
+    def enrol(block: int, own: Arrays) -> Iterator[Parcel]:
+        coarse, cells = own
+        piece = (first_piece[cells] + np.random.default_rng(block).integers(pieces[cells])).ravel()
+        for target, chosen in by_block(piece, count):
+            row = chosen // cells.shape[1]
+            yield Parcel(target, [row * count + block, coarse[row], piece[chosen] // count])
 
-    return blocks.sent_home(blocks.rows.select("number", "vector")).groupBy("block").applyInArrow(start, _NODES)
+    def compare(_: int, members: list[Arrays]) -> Iterator[Parcel]:
+        numbers, coarse, piece = merged(members)
+        members.clear()
 
+        def pairs(seated: np.ndarray) -> Arrays:
+            vectors = _widened(coarse[seated])
+            others, scores = _largest_products(vectors, vectors, degree // 2 + 1)
+            apart = others != np.arange(len(seated))[:, None]
+            return [numbers[seated][np.nonzero(apart)[0]], numbers[seated][others[apart]], scores[apart]]
 
-def _nodes(
-    own: pa.Table, row: np.ndarray, neighbour: np.ndarray, score: np.ndarray, fresh: np.ndarray, degree: int
-) -> pa.Table:
+        return _proposals(count, *merged(pairs(seated) for _, seated in by_block(piece, piece.max() + 1)))
+
+    return joined(count, compare, sent(assigned, enrol))
+
+
+def _largest_products(vectors: np.ndarray, others: np.ndarray, limit: int) -> list[np.ndarray]:
+    """For each vector, the indices and the products of its ``limit`` best others, in no order."""
+    first = max(len(others) - limit, 0)
+
+    def largest(start: int) -> Arrays:
+        products = vectors[start : start + _NODES_AT_ONCE] @ others.T
+        indices = np.argpartition(products, first, axis=1)[:, first:].copy()
+        return [indices, np.take_along_axis(products, indices, axis=1)]
+
+    return merged(map(largest, range(0, len(vectors), _NODES_AT_ONCE)))
+
+
+def _widened(coarse: np.ndarray) -> np.ndarray:
+    return np.left_shift(coarse, 16, dtype=np.int32).view(np.float32)
+
+
+def _nodes(block: int, coarse: np.ndarray, edges: Arrays, degree: int) -> Parcel:
+    """A block's coarse vectors, and its edges' row, neighbour, score, and whether they are fresh and mutual.
+
+    An edge is *fresh* until it has been in a circle, and *mutual* if its far end is told of it, which each block does
+    for only ``degree`` edges per node so that no hub is flooded.
+    """
+    row, neighbour, score, fresh = edges
     mutual = np.zeros(len(row), bool)
     mutual[best(np.unique(neighbour, return_inverse=True)[1], row, score, degree)] = True
-    edges = nested(row, len(own), neighbours=neighbour, scores=score, fresh=fresh, mutual=mutual)
-    return pa.table({"number": own["number"], "coarse": own["coarse"], **edges})
+    return Parcel(block, [coarse, *edges, mutual], np.count_nonzero(fresh))
+
 
+def _reversed(count: int, nodes: DataFrame) -> DataFrame:
+    def tell(block: int, own: Arrays) -> Iterator[Parcel]:
+        _, *edges, mutual = own
+        row, neighbour, score, fresh = (column[mutual] for column in edges)
+        for target, edge in by_block(neighbour, count):
+            yield Parcel(target, [neighbour[edge] // count, row[edge] * count + block, score[edge], fresh[edge]])
 
-def _reversed(nodes: DataFrame) -> DataFrame:
-    edges = nodes.select("number", F.inline(F.arrays_zip("neighbours", "scores", "fresh", "mutual"))).where("mutual")
-    return edges.select(F.col("neighbours").alias("number"), F.col("number").alias("source"), "scores", "fresh")
+    return sent(nodes, tell)
 
 
-def _both_directions(own: pa.Table, incoming: pa.Table, degree: int, only_mutual: bool) -> list[np.ndarray]:
+def _both_directions(own: Arrays, incoming: list[Arrays], degree: int, only_mutual: bool) -> list[np.ndarray]:
     """Row, neighbour and freshness of the nodes' own edges and of their ``degree`` best incoming ones."""
-    *outgoing, mutual = flat(own, "neighbours", "scores", "fresh", "mutual")
-    if only_mutual:
-        outgoing = [column[mutual] for column in outgoing]
-    # The random graph also points at the few numbers that are not in use.
-    incoming = incoming.filter(incoming["position"].to_numpy() < len(own))
-    arriving = [incoming[name].to_numpy() for name in ("position", "source", "scores", "fresh")]
-    kept = best(*arriving[:3], degree)
-    row, neighbour, score, fresh = (np.concatenate([out, into[kept]]) for out, into in zip(outgoing, arriving))
+    coarse, *outgoing, mutual = own
+    edges = [[column[mutual] for column in outgoing] if only_mutual else outgoing]
+    if arriving := merged(incoming):
+        kept = best(*arriving[:3], degree)
+        # Random edges also point at the few numbers that are not in use.
+        kept = kept[arriving[0][kept] < len(coarse)]
+        edges.append([column[kept] for column in arriving])
+    row, neighbour, score, fresh = merged(edges)
     once = best(row, neighbour, score, 2 * degree)
     return [row[once], neighbour[once], fresh[once]]
 
 
-def _circle_members(blocks: VectorBlocks, nodes: DataFrame, degree: int) -> DataFrame:
+def _circle_members(count: int, nodes: DataFrame, degree: int) -> DataFrame:
     """Every node, with the score that a new neighbour must beat, addressed to the circles of its neighbours."""
-    count = blocks.count
 
-    def enrol(own: pa.Table, incoming: pa.Table) -> pa.Table:
-        row, pivot, fresh = _both_directions(own, incoming, degree, only_mutual=True)
-        sender, columns = parcels(row, pivot, count, pivots=pivot, fresh=fresh)
-        scored_row, score = flat(own, "scores")
-        last, floor = places(scored_row) == degree - 1, np.full(len(own), -np.inf, np.float32)
+    def enrol(block: int, own: list[Arrays], incoming: list[Arrays]) -> Iterator[Parcel]:
+        row, pivot, fresh = _both_directions(own[0], incoming, degree, only_mutual=True)
+        coarse, scored_row, _, score, *_ = own[0]
+        last, floor = places(scored_row) == degree - 1, np.full(len(coarse), -np.inf, np.float32)
         floor[scored_row[last]] = score[last]
-        members = own.select(["number", "coarse"]).take(sender)
-        return pa.table({"number": members["number"], "coarse": members["coarse"], "floor": floor[sender], **columns})
+        for target, edge in by_block(pivot, count):
+            member, seats = np.unique(row[edge], return_counts=True)
+            about = [member * count + block, coarse[member], floor[member], seats]
+            yield Parcel(target, [*about, pivot[edge] // count, fresh[edge]])
 
-    return blocks.join(nodes, _reversed(nodes), enrol, _MEMBERS)
+    return joined(count, enrol, nodes, _reversed(count, nodes))
 
 
-def _compare_circles(blocks: VectorBlocks, members: DataFrame, degree: int, seed: int) -> DataFrame:
+def _compare_circles(count: int, members: DataFrame, degree: int, seed: int) -> DataFrame:
     """For each node the best others that it met in a block's circles. Large circles are sampled anew each time."""
-    count, dimensions, width = blocks.count, blocks.dimensions, 2 * degree
-
-    def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by("number")
-        vectors = (matrix(members, "coarse", dimensions).astype(np.int32) << 16).view(np.float32)
-        row, pivot, fresh = flat(members, "pivots", "fresh")
-        seated = best(pivot // count, row, np.random.default_rng(seed).random(len(row)), width)
-        seat = pivot[seated] // count, places(pivot[seated] // count)
+    width = 2 * degree
+
+    def compare(_: int, members: list[Arrays]) -> Iterator[Parcel]:
+        numbers, coarse, floors, seats, pivot, fresh = merged(members)
+        members.clear()
+        row = np.repeat(np.arange(len(numbers)), seats)
+        seated = best(pivot, row, np.random.default_rng(seed).random(len(row)), width)
+        seat = pivot[seated], places(pivot[seated])
         circles, is_fresh = np.full((seat[0][-1] + 1, width), -1), np.zeros((seat[0][-1] + 1, width), bool)
         circles[seat], is_fresh[seat] = row[seated], fresh[seated]
 
-        floors, numbers = members["floor"].to_numpy(), members["number"].to_numpy()
         parts = (slice(start, start + _CIRCLES_AT_ONCE) for start in range(0, len(circles), _CIRCLES_AT_ONCE))
-        pairs = [_promising_pairs(circles[part], is_fresh[part], vectors, floors) for part in parts]
-        node, other, score = map(np.concatenate, zip(*pairs))
+        node, other, score = merged(_promising_pairs(circles[part], is_fresh[part], coarse, floors) for part in parts)
         kept = best(node, other, score, degree)
-        receivers, parent = np.unique(node[kept], return_inverse=True)
-        lists = nested(parent, len(receivers), neighbours=numbers[other[kept]], scores=score[kept])
-        return pa.table({"number": numbers[receivers], **lists})
+        return _proposals(count, numbers[node[kept]], numbers[other[kept]], score[kept])
 
-    return blocks.grouped(members).applyInArrow(compare, _PROPOSALS)
+    return joined(count, compare, members)
 
 
 def _promising_pairs(
-    circles: np.ndarray, fresh: np.ndarray, vectors: np.ndarray, floors: np.ndarray
+    circles: np.ndarray, fresh: np.ndarray, coarse: np.ndarray, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each member's best few others in a circle that beat its floor, unless the two have met there before."""
-    seated = vectors[circles]
+    seated = _widened(coarse.take(circles, axis=0))
     scores = seated @ seated.transpose(0, 2, 1).copy()
     meet = (fresh[:, :, None] | fresh[:, None, :]) & (circles >= 0)[:, None, :] & ~np.eye(circles.shape[1], dtype=bool)
     scores[~meet] = -np.inf
@@ -152,12 +229,17 @@ def _promising_pairs(
     return circles[circle, a], circles[circle, b], scores[circle, a, b]
 
 
-def _accept(blocks: VectorBlocks, nodes: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
-    def accept(own: pa.Table, proposed: pa.Table) -> pa.Table:
-        held, (parent, *offered) = flat(own, "neighbours", "scores"), flat(proposed, "neighbours", "scores")
-        row, neighbour, score = map(np.concatenate, zip(held, [proposed["position"].to_numpy()[parent], *offered]))
+def _proposals(count: int, node: np.ndarray, other: np.ndarray, score: np.ndarray) -> Iterator[Parcel]:
+    for target, pair in by_block(node, count):
+        yield Parcel(target, [node[pair] // count, other[pair], score[pair]])
+
+
+def _accept(count: int, nodes: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
+    def accept(block: int, own: list[Arrays], proposed: list[Arrays]) -> Iterator[Parcel]:
+        coarse, *held = own[0][:4]
+        row, neighbour, score = merged([held, *proposed])
         scored = np.flatnonzero(score > -np.inf)
         kept = scored[best(row[scored], neighbour[scored], score[scored], degree)]
-        return _nodes(own, row[kept], neighbour[kept], score[kept], kept >= len(held[0]), degree)
+        yield _nodes(block, coarse, [row[kept], neighbour[kept], score[kept], kept >= len(held[0])], degree)
 
-    return blocks.join(nodes, proposals, accept, _NODES)
+    return joined(count, accept, nodes, proposals)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.sources.storage import materialize
 
-# Long vectors get smaller blocks. So do few vectors, to give every core one, but only down to this share of the size.
-_MAX_BLOCK_VALUES = 1 << 19
-_MIN_BLOCK_SHARE = 1 / 8
+# Long vectors get smaller blocks. So do few vectors, to give every core one, but only down to these minima.
+_MAX_BLOCK_VALUES = 1 << 21
+_MIN_BLOCK_SHARE, _MIN_BLOCK_ROWS = 1 / 32, 64
+
+# Sorting is several times faster while its arrays fit the processor's cache.
+_SORTED_AT_ONCE = 1 << 14
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ class VectorBlocks:
         about = different.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)), F.max(magnitude))
         self.total, self.dimensions, self.largest = about.first()
         size = min(size, math.ceil(_MAX_BLOCK_VALUES / self.dimensions))
-        cores = min(vectors.sparkSession.sparkContext.defaultParallelism, int(self.total / size / _MIN_BLOCK_SHARE))
+        smallest = max(size * _MIN_BLOCK_SHARE, _MIN_BLOCK_ROWS)
+        cores = min(vectors.sparkSession.sparkContext.defaultParallelism, int(self.total / smallest))
         self.count = max(math.ceil(self.total / size), cores, 1)
         block = F.pmod("digest.high", F.lit(self.count))
         position = F.row_number().over(Window.partitionBy(block).orderBy("digest")).cast("long") - 1
@@ -64,25 +67,6 @@ class VectorBlocks:
         """The block that holds a number."""
         return (number % self.count).cast("int")
 
-    def grouped(self, rows: DataFrame) -> GroupedData:
-        """Rows by the ``block`` that they name."""
-        return rows.repartitionById(self.count, "block").groupBy("block")
-
-    def join(
-        self, states: DataFrame, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Join, block by block, a row per number with the messages for these numbers.
-
-        ``step`` gets the rows in the order of their positions, and the messages with the ``position`` of their row.
-        """
-        count = self.count
-
-        def in_order(own: pa.Table, received: pa.Table) -> pa.Table:
-            return step(own.sort_by("number"), received.append_column("position", pc.divide(received["number"], count)))
-
-        left, right = (self.sent_home(rows.toDF(*rows.columns)).groupBy("block") for rows in (states, messages))
-        return left.cogroup(right).applyInArrow(in_order, schema)
-
 
 def flat(rows: pa.Table, *names: str) -> list[np.ndarray]:
     """For list columns of equal lengths: the row of each element, and then each column's elements."""
@@ -96,16 +80,13 @@ def nested(parents: np.ndarray, rows: int, **columns: np.ndarray) -> dict[str, p
     return {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
 
 
-def parcels(
-    senders: np.ndarray, numbers: np.ndarray, blocks: int, **columns: np.ndarray
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """One row for all that a sender has for the numbers of a ``block``: each row's sender, and the columns."""
-    addresses = senders * blocks + numbers % blocks
-    order = np.argsort(addresses)
-    opens = np.diff(addresses[order], prepend=-1) > 0
-    sender, block = np.divmod(addresses[order][opens], blocks)
-    lists = nested(np.cumsum(opens) - 1, len(sender), **{name: values[order] for name, values in columns.items()})
-    return sender, {"block": pa.array(block, pa.int32()), **lists}
+def by_block(numbers: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of ``count`` blocks that holds some of the numbers, with their ascending indices."""
+    blocks = (numbers % count).astype(np.min_scalar_type(count))
+    order = np.argsort(blocks, kind="stable")
+    for indices in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+        if len(indices):
+            yield int(blocks[indices[0]]), indices
 
 
 def matrix(rows: pa.Table, name: str, width: int) -> np.ndarray:
@@ -116,10 +97,28 @@ def matrix(rows: pa.Table, name: str, width: int) -> np.ndarray:
     return filled
 
 
+def narrowed(array: np.ndarray) -> np.ndarray:
+    """A 64-bit array in fewer bits, if that loses nothing."""
+    if array.dtype == np.int64:
+        return array.astype(np.min_scalar_type(array.max(initial=0)))
+    if array.dtype == np.float64:
+        with np.errstate(over="ignore"):
+            single = array.astype(np.float32)
+        return single if np.array_equal(single, array) else array
+    return array
+
+
 def best(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
     """The indices of each owner's ``limit`` best distinct others, by owner and best first. Of repeats, the first."""
     if not len(owners):
         return np.empty(0, np.int64)
+    count = math.ceil(len(owners) / _SORTED_AT_ONCE)
+    parts = (part for _, part in by_block(owners * count // (owners.max() + 1), count))
+    return np.concatenate([part[_best_at_once(owners[part], others[part], scores[part], limit)] for part in parts])
+
+
+def _best_at_once(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
+    owners = owners - owners.min()
     pairs = owners * (others.max() + 1) + others
     order = np.argsort(pairs)
     once = np.minimum.reduceat(order, np.flatnonzero(np.diff(pairs[order], prepend=-1)))
