@@ -39,6 +39,13 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         totals["written"] += task["Task Metrics"]["Output Metrics"]["Records Written"]
 
 
+def largest_shuffle_read(folder: Path) -> int:
+    """The most rows that one task read from a shuffle, in the block for which ``rows_moved`` filled the folder."""
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 def _scan_metrics(node: dict) -> Iterator[int]:
     if node["nodeName"].startswith("Scan parquet"):
         yield from (metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == "number of output rows")

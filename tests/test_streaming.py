@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import plain_files
 from tests.support.compare import assert_rows, file_tables, sql_rows
-from tests.support.events import rows_moved
+from tests.support.events import largest_shuffle_read, rows_moved
 from tests.support.made_up import NOON, awkward_network, deliver, write_tables
 from viewledger.sources.tables import Tables
 from viewledger.streaming.content import ContentKpis
@@ -73,6 +73,18 @@ def test_a_small_batch_shuffles_and_writes_little_however_much_is_stored(spark,
     assert moved["written"] <= 15 and moved["shuffled"] <= 500
 
 
+def test_content_batches_get_tasks_by_their_size_and_are_shuffled_once(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewledger.sources.stored.MAX_TASK_ROWS", 10_000, raising=False)
+    rows = pq.read_table(f"{folders['sf0.01']}/content_daily.parquet").to_pylist()
+    for number, batch in enumerate([rows[::2], rows]):
+        deliver(tmp_path, "content_daily", batch)
+        with rows_moved(spark, tmp_path / f"events{number}") as moved:
+            result = ContentKpis(spark, str(tmp_path / "job")).catch_up(Tables(spark, tmp_path))
+        assert largest_shuffle_read(tmp_path / f"events{number}") <= 15_000
+    assert moved["shuffled"] <= 2 * len(rows)
+    assert_rows(result, sql_rows("stream_content_kpis", folders["sf0.01"]))
+
+
 def test_a_correction_costs_a_source_the_lead(spark, tmp_path):
     job, tables = TrafficLeaders(spark, str(tmp_path / "job")), Tables(spark, tmp_path)
     deliver(tmp_path, "traffic_daily", [{"traffic_source": "Ads", "views": 5}, {"traffic_source": "Feed", "views": 3}])

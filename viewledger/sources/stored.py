@@ -7,6 +7,7 @@ reduces a key's rows to the current one, but only in partitions that more than o
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
@@ -20,10 +21,16 @@ from pyspark.sql.types import StructType
 
 from viewledger.operators.joins import among
 from viewledger.operators.rows import greatest_per_key
-from viewledger.sources.storage import child, escape_glob, matching, set_flag
+from viewledger.session import task_count
+from viewledger.sources.storage import child, escape_glob, file_bytes, matching, set_flag
 
 PARTITION = "part"
 
+# So many wide rows are reduced and sorted in one task's memory. Fewer are spread over the cores, down to the minimum.
+MAX_TASK_ROWS = 400_000
+_MIN_TASK_ROWS = 25_000
+_PARQUET_ROW_BYTES = 8
+
 Reduction = Callable[[DataFrame], DataFrame]
 
 
@@ -64,14 +71,27 @@ class StoredTable:
 
     ``current`` reduces rows to one per key. It must not depend on their order, on repeats, or on whether some were
     reduced before. Changes may then come in any order, and again after a stop.
+
+    A table of wide rows, most with a key of their own, names ``families``: columns of the key that small groups of
+    similar rows share. Its rows are reduced only after a shuffle by family. Reducing them before it too would spill
+    them all and drop few, and a family's repeated texts compress to little as long as they lie side by side.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, layout: Layout, current: Reduction):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        layout: Layout,
+        current: Reduction,
+        families: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.schema = StructType.fromDDL(schema)
         self.layout = layout
         self.current = current
+        self.families = families
 
     def read(self) -> DataFrame:
         """The current rows as of now; later writes do not change the result."""
@@ -92,7 +112,15 @@ class StoredTable:
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Store the changes, one row per key, and return these rows."""
-        return self.append(self.current(changes.select(*self.schema.names)))
+        return self.append(self.reduced(changes.select(*self.schema.names), _estimated_rows))
+
+    def reduced(self, rows: DataFrame, count: Callable[[DataFrame], int] = lambda rows: rows.count()) -> DataFrame:
+        """One row per key. With families, the number of tasks follows the ``count`` of the rows."""
+        if self.families:
+            size = count(rows)
+            cores = min(self.spark.sparkContext.defaultParallelism, size // _MIN_TASK_ROWS)
+            rows = rows.repartition(max(math.ceil(size / MAX_TASK_ROWS), cores, 1), *self.families)
+        return self.current(rows)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Like ``merge``, for rows that have been reduced already."""
@@ -133,7 +161,7 @@ class StoredTable:
     def _current(self, partitions: Collection[list[str]], wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = wanted(self._scan([folders[0] for folders in partitions if len(folders) == 1]))
         if unsettled := [folder for folders in partitions if len(folders) > 1 for folder in folders]:
-            rows = rows.unionByName(self.current(wanted(self._scan(unsettled))))
+            rows = rows.unionByName(self.reduced(wanted(self._scan(unsettled))))
         return rows
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -141,5 +169,13 @@ class StoredTable:
         return reader.parquet(*map(escape_glob, folders)) if folders else reader.parquet().limit(0)
 
 
+def _estimated_rows(rows: DataFrame) -> int:
+    """About how many rows there are, without computing them: by the size of their files, or enough for every task."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not files:
+        return task_count(spark) * MAX_TASK_ROWS
+    return sum(file_bytes(spark, name) for name in files) // _PARQUET_ROW_BYTES
+
+
 def _number(name: str, path: str) -> int:
     return int(re.findall(rf"/{name}=(\d+)", path)[-1])

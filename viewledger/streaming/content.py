@@ -38,7 +38,7 @@ class ContentKpis(StreamJob):
             "duration bigint, views bigint, likes bigint, source_folder string, exported_at timestamp, batch bigint"
         )
         layout = Layout("exported_at", month_number(utc_day("exported_at")))
-        return self._table("seen_rows", schema, layout, _first_seen)
+        return self._table("seen_rows", schema, layout, _first_seen, families=("channel_id", "video_id", "title"))
 
     @property
     def seen_videos(self) -> StoredTable:
@@ -82,11 +82,9 @@ def _first_seen(rows: DataFrame) -> DataFrame:
 
 def _add_unseen(table: StoredTable, rows: DataFrame, keys: list[str], batch: int) -> DataFrame:
     """Store and return the distinct rows that no earlier batch had, null counting as equal to null."""
-    seen = table.look_up(rows.select(*keys)).where(F.col("batch") < batch).alias("seen")
-    same = [F.expr(f"new.{name} <=> seen.{name}") for name in rows.columns]
-    # Going by their compressed size, Spark might otherwise broadcast millions of seen rows.
-    unseen = rows.distinct().alias("new").join(seen.hint("merge"), same, "left_anti")
-    return table.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")))
+    seen = table.look_up(rows.select(*keys)).where(F.col("batch") < batch)
+    both = rows.withColumn("batch", F.lit(batch).cast("bigint")).unionByName(seen)
+    return table.append(table.reduced(both).where(F.col("batch") == batch))
 
 
 def _added_once(stored: DataFrame, increments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ is what happens after a stop.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,8 +87,10 @@ class StreamJob(ABC):
         """Compact the job's tables between batches, and return the folders that may be deleted."""
         return [folder for table in self.stored() for folder in table.compact()]
 
-    def _table(self, name: str, schema: str, layout: Layout, current: Reduction) -> StoredTable:
-        return StoredTable(self.spark, child(self.location, name), schema, layout, current)
+    def _table(
+        self, name: str, schema: str, layout: Layout, current: Reduction, families: Sequence[str] = ()
+    ) -> StoredTable:
+        return StoredTable(self.spark, child(self.location, name), schema, layout, current, families)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
         """Each use of a stateful batch would load and update the state again. Plain rows are cheaper to read twice."""
