@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of, sql_rows
-from tests.support.events import rows_moved
+from tests.support.events import largest_shuffle_read, rows_moved
 from tests.support.made_up import NOON, deliver
 from viewledger.jobs import incremental, load, validate
 from viewledger.sources.reports import Reports
@@ -44,6 +44,17 @@ def test_content_deliveries_may_come_in_any_order_and_twice(spark, folders, tmp_
     assert unkeyed.count() == content.where("video_id IS NULL OR date IS NULL").count() > 0
 
 
+def test_content_is_merged_and_read_in_tasks_of_bounded_size(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewledger.sources.stored.MAX_TASK_ROWS", 5_000, raising=False)
+    deliveries = incremental.earlier_and_recent(Tables(spark, folders["sf0.01"]).daily("content"))
+    with rows_moved(spark, tmp_path / "events"):
+        for number, delivery in enumerate(deliveries):
+            incremental.merge_content_delivery(delivery, str(tmp_path), number)
+        merged = incremental.current_content(spark, str(tmp_path)).read().toArrow()
+    assert largest_shuffle_read(tmp_path / "events") <= 12_000
+    assert_rows(merged, sql_rows("upsert_restated_content", folders["sf0.01"]))
+
+
 def test_traffic_refresh_writes_only_touched_channel_months_whenever_they_were_exported(spark, tmp_path):
     def refresh(name, week, rows):
         if rows:

@@ -34,6 +34,7 @@ def current_content(spark: SparkSession, location: str) -> StoredTable:
         "exported_at timestamp, first_exported_at timestamp",
         by_month("date"),
         _current_rows,
+        families=("channel_id", "video_id"),
     )
 
 
