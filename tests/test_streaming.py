@@ -85,6 +85,29 @@ def test_content_batches_get_tasks_by_their_size_and_are_shuffled_once(spark, fo
     assert_rows(result, sql_rows("stream_content_kpis", folders["sf0.01"]))
 
 
+def test_traffic_is_checked_by_export_without_shuffling_its_rows_again(spark, folders, tmp_path):
+    folder, (job, sources) = folders["sf0.01"], JOBS["stream_traffic_daily_check"]
+    with rows_moved(spark, tmp_path / "events") as moved:
+        result = job(spark, str(tmp_path / "job")).catch_up(Tables(spark, folder))
+    assert moved["shuffled"] <= 2.5 * sum(pq.read_metadata(f"{folder}/{table}.parquet").num_rows for table in sources)
+    assert_rows(result, sql_rows("stream_traffic_daily_check", folder))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_odd_traffic_rows_are_checked_again_when_their_totals_arrive(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("viewledger.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    job, tables = TrafficDailyCheck(spark, str(tmp_path / "job")), Tables(spark, tmp_path)
+    hour, tick, huge = timedelta(hours=1), timedelta(microseconds=1), {"channel_id": 2, "views": 2**63 - 1}
+    unused = [{"views": 3, column: None} for column in ("channel_id", "report_date", "exported_at", "views")]
+    deliver(tmp_path, "traffic_daily", [*({"views": views} for views in (9, 9, 7, 5, -1)), huge, huge, *unused])
+    deliver(tmp_path, "channel_daily", [huge, {"views": 99, "exported_at": NOON + hour + tick}, *unused])
+    assert_rows(job.catch_up(tables), [(1, 0, 5, 0, 29), (2, 2, 0, 0, 0)])
+
+    deliver(tmp_path, "traffic_daily", [{"views": 9}, {"views": 4, "exported_at": NOON - 3 * hour}])
+    deliver(tmp_path, "channel_daily", [{"views": 2}, {"views": 5, "exported_at": NOON - hour}])
+    assert_rows(job.catch_up(tables), [(1, 6, 1, 4, 4), (2, 2, 0, 0, 0)])
+
+
 def test_a_correction_costs_a_source_the_lead(spark, tmp_path):
     job, tables = TrafficLeaders(spark, str(tmp_path / "job")), Tables(spark, tmp_path)
     deliver(tmp_path, "traffic_daily", [{"traffic_source": "Ads", "views": 5}, {"traffic_source": "Feed", "views": 3}])

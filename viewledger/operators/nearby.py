stream_traffic_daily_check: check traffic by export, not by row

Symptom: The stream shuffled 595 MB for 27 MB of input.
Evidence: The plan had 18 exchanges. A batch looked its own rows up again in the log, where each export is scattered, and sent every traffic row through a salted join whose last stage alone read 147 MB.
Fix: Look up only earlier batches, sum traffic per day and export time as it is delivered, and match these sums with two markers per daily total instead of three. Single rows are joined only where an export's largest row exceeds its total.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 703 s, shuffle 8.52 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.52 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 6942 -> 2776 s, shuffle 54.45 -> 14.83 GB, spill 0.00 -> 0.00 GB, read 17.60 -> 11.28 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1396 -> 924 s, shuffle 8.18 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.69 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -16,31 +16,25 @@ def with_nearby_max(
 ) -> DataFrame:
     """Add ``nearby_max``: the largest ``value`` among the key's ``others`` at most ``within`` away in time.
 
-    A range join would pair every row with every match. Instead, time is cut into slots as long as
-    ``within``. One of the others is in reach from some point in the slot before its own, throughout
-    its own, and up to some point in the slot after, so a running maximum each way through a slot
-    finds all matches in linear time.
+    A range join would pair every row with every match. Instead, time is cut into slots twice as long
+    as ``within``. One of the others is in reach from some point in a slot up to the same point in the
+    next, so a running maximum each way through a slot finds all matches in linear time.
     """
-    width = within // timedelta(microseconds=1)
-    micros = F.unix_micros(time)
+    reach = within // timedelta(microseconds=1)
+    micros, width = F.unix_micros(time), 2 * reach
 
-    def marker(slots_away: int, at: Column, opens: bool) -> Column:
+    def marker(at: Column, opens: bool) -> Column:
         return F.struct(
-            (micros - F.pmod(micros, width) + slots_away * width).alias("_slot"),
-            at.alias("_at"),
+            F.timestamp_micros(at).alias(time),
             F.when(F.lit(opens), F.col(value)).alias("_from_here"),
             F.when(F.lit(not opens), F.col(value)).alias("_until_here"),
         )
 
-    reach = F.array(marker(-1, micros - width, True), marker(0, micros - width, True), marker(1, micros + width, False))
-    timeline = stack(
-        [
-            rows.withColumns({"_slot": micros - F.pmod(micros, width), "_at": micros, "_is_row": F.lit(True)}),
-            others.select(*by, F.inline(reach)),
-        ]
-    )
+    ends = F.array(marker(micros - reach, True), marker(micros + reach, False))
+    timeline = stack([rows.withColumn("_is_row", F.lit(True)), others.select(*by, F.inline(ends))])
+    timeline = timeline.withColumn("_slot", F.call_function("div", micros - F.pmod(micros, width), F.lit(width)))
     slot = Window.partitionBy(*by, "_slot")
-    opened = F.max("_from_here").over(slot.orderBy(F.col("_at").asc()))
-    not_yet_closed = F.max("_until_here").over(slot.orderBy(F.col("_at").desc()))
+    opened = F.max("_from_here").over(slot.orderBy(F.col(time).asc()))
+    not_yet_closed = F.max("_until_here").over(slot.orderBy(F.col(time).desc()))
     matched = timeline.withColumn("nearby_max", F.greatest(opened, not_yet_closed))
     return matched.where("_is_row").select(*rows.columns, "nearby_max")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.measures import total, total_if
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import among, salted_join
 from viewledger.operators.nearby import with_nearby_max
 from viewledger.operators.rows import dated, having, stack
 from viewledger.plans.traffic import traffic_leaders
+from viewledger.sources.storage import scratch_folder, write_table
 from viewledger.sources.stored import StoredTable, by_channel, by_month, newest
 from viewledger.sources.tables import Tables
 from viewledger.streaming.job import Options, StreamJob
@@ -20,6 +21,7 @@ from viewledger.streaming.job import Options, StreamJob
 SAME_RUN = timedelta(hours=1)
 
 _DAY = ("channel_id", "date")
+_EXPORT = (*_DAY, "exported_at")
 _SOURCE = ("channel_id", "traffic_source")
 _CHECK_COUNTS = ("matched_rows", "unmatched_rows", "excess_rows", "unmatched_views")
 
@@ -94,27 +96,52 @@ class TrafficDailyCheck(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         number = F.lit(batch).cast("bigint")
+        earlier = self.arrivals.look_up(rows.select(*_DAY)).where(F.col("batch") < batch)
         arrived = self.arrivals.append(rows.groupBy(*rows.columns).count().withColumn("batch", number))
-        self.checks.append(_daily_checks(self.arrivals.look_up(arrived.select(*_DAY))).withColumn("batch", number))
+        # In the log an export's rows are scattered. As delivered, a task can sum them before the shuffle.
+        delivered, logged = stack([earlier, rows.withColumn("count", F.lit(1))]), stack([earlier, arrived])
+        exports = _matched_exports(_of_dataset(delivered, "traffic"), _of_dataset(logged, "dates"))
+        with scratch_folder(self.spark) as scratch:
+            checks = _daily_checks(write_table(exports, scratch, "exports"), _of_dataset(logged, "traffic"), scratch)
+            self.checks.append(checks.withColumn("batch", number))
 
     def current(self) -> DataFrame:
         return self.checks.read().groupBy("channel_id").agg(*(F.sum(name).alias(name) for name in _CHECK_COUNTS))
 
 
-def _daily_checks(arrivals: DataFrame) -> DataFrame:
-    """Only a day's export times are matched. Their rows, which may be very many, get the result by a salted join."""
-    export, views = [*_DAY, "exported_at"], F.col("views")
-    traffic = arrivals.where(F.col("dataset") == "traffic")
-    totals = arrivals.where(F.col("dataset") == "dates").groupBy(*export).agg(F.max(views).alias("views"))
-    exports = with_nearby_max(traffic.select(*export).distinct(), totals, _DAY, "exported_at", "views", SAME_RUN)
-    unmatched = F.col("nearby_max").isNull()
+def _of_dataset(arrivals: DataFrame, dataset: str) -> DataFrame:
+    return having(arrivals, *_EXPORT).where(F.col("dataset") == dataset).select(*_EXPORT, "views", "count")
+
+
+def _matched_exports(traffic: DataFrame, dates: DataFrame) -> DataFrame:
+    """The traffic per day and export time, beside the largest daily total of the same run as ``nearby_max``."""
+    totals = dates.groupBy(*_EXPORT).agg(F.max("views").alias("views"))
+    exports = traffic.groupBy(*_EXPORT).agg(
+        F.sum("count").alias("row_count"),
+        F.max("views").alias("most_views"),
+        # Only the views of unmatched rows have to add up within 64 bits.
+        F.sum(F.col("views").cast("decimal(19,0)") * F.col("count")).alias("all_views"),
+    )
+    return with_nearby_max(exports, totals, _DAY, "exported_at", "views", SAME_RUN)
+
+
+def _daily_checks(exports: DataFrame, traffic: DataFrame, scratch: str) -> DataFrame:
+    """An export's rows all have a match or none, so single rows matter only where the largest exceeds the total.
+
+    Such an export may have very many rows, which get its total by a salted join.
+    """
+    daily_total = F.col("nearby_max")
+    exceeded = exports.where(F.col("most_views") > daily_total).select(*_EXPORT, daily_total)
+    suspects = write_table(among(exceeded.select(*_EXPORT))(traffic), scratch, "suspects")
+    excess = salted_join(suspects, exceeded, _EXPORT, spread="views").where(F.col("views") > daily_total)
+    unmatched = daily_total.isNull()
     return (
-        salted_join(traffic, exports, export, spread=views)
+        stack([exports, excess.select(*_DAY, F.col("count").alias("excess_rows"))])
         .groupBy(*_DAY)
         .agg(
-            total_if(~unmatched, "count").alias("matched_rows"),
-            total_if(unmatched, "count").alias("unmatched_rows"),
-            total_if(views > F.col("nearby_max"), "count").alias("excess_rows"),
-            total_if(unmatched, views * F.col("count")).alias("unmatched_views"),
+            total_if(~unmatched, "row_count").alias("matched_rows"),
+            total_if(unmatched, "row_count").alias("unmatched_rows"),
+            total("excess_rows").alias("excess_rows"),
+            total_if(unmatched, F.col("all_views").cast("bigint")).alias("unmatched_views"),
         )
     )
