@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of, sql_rows
 from tests.support.events import largest_shuffle_read, rows_moved
-from tests.support.made_up import NOON, deliver
+from tests.support.made_up import NOON, deliver, write_tables
 from viewledger.jobs import incremental, load, validate
+from viewledger.plans.channel_days import channel_days
 from viewledger.sources.reports import Reports
 from viewledger.sources.stored import Layout, StoredTable, newest
 from viewledger.sources.tables import Tables
@@ -119,6 +121,41 @@ def test_channel_days_replace_the_earlier_table_and_are_found_again(spark, folde
     assert_rows(found, sql_rows("publish_channel_days", folders["awkward"]))
 
 
+def test_channel_days_shuffle_each_row_once_into_tasks_of_bounded_size(spark, folders, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("viewledger.plans.channel_days.MAX_TASK_ROWS", 10_000, raising=False)
+    days = channel_days(Tables(spark, folders["sf0.01"]).all_daily())
+    days.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    with rows_moved(spark, tmp_path / "events") as moved:
+        assert_rows(days, sql_rows("publish_channel_days", folders["sf0.01"]))
+    assert moved["shuffled"] <= moved["scanned"] and largest_shuffle_read(tmp_path / "events") <= 20_000
+
+
+def test_a_crowded_channel_day_is_not_left_to_one_task(spark, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr("viewledger.plans.channel_days.MAX_TASK_ROWS", 500, raising=False)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    network = {
+        "content_daily": [{"video_id": f"v{number}", "views_from_playlist": number} for number in range(1200)],
+        "traffic_daily": [{"channel_id": channel, "traffic_source": "Ads", "views": 1} for channel in [2] * 1200 + [3]],
+    }
+    folder = write_tables(tmp_path / "tables", network)
+    with rows_moved(spark, tmp_path / "events"):
+        assert_rows(channel_days(Tables(spark, folder).all_daily()), sql_rows("publish_channel_days", folder))
+    assert largest_shuffle_read(tmp_path / "events") <= 500
+
+
+@pytest.mark.parametrize("task_rows", [6, 1000])
+def test_channel_days_of_null_keys_repeats_and_days_around_1970(spark, tmp_path, monkeypatch, caplog, task_rows):
+    monkeypatch.setattr("viewledger.plans.channel_days.MAX_TASK_ROWS", task_rows, raising=False)
+    odd = [{}, {}, {"views": None, "exported_at": NOON + timedelta(1)}, {"traffic_source": None}, {"channel_id": None}]
+    odd += [{"channel_id": 2, "report_date": day} for day in (None, "Total", "1969-12-31", "1970-01-01")]
+    rows = [{"traffic_source": "Ads", "views": 5, **row} for row in odd]
+    folder = write_tables(tmp_path / "tables", {"traffic_daily": rows, "channel_daily": rows})
+    published = load.publish_channel_days(spark, Tables(spark, folder).all_daily(), str(tmp_path / "warehouse"))
+    assert_rows(published, sql_rows("publish_channel_days", folder))
+    assert "publish: dropped 4 rows without a date" in caplog.messages
+
+
 def test_undated_rows_are_quarantined_with_their_table(spark, folders, tmp_path):
     counts = validate.check_daily_rows(Tables(spark, folders["awkward"]).all_daily(), str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "undated_rows")).groupBy("table_name", "channel_id").count()

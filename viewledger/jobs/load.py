publish_channel_days: shuffle each row once, by channel and week

Symptom: Publishing the dashboard table shuffled 469 MB for 99 MB of input.
Evidence: Picking the latest figures shuffled 222 MB and scattered each day's labels over the tasks, so building the days took another 248 MB of wide rows that had hardly been combined.
Fix: Gather the rows by channel and week and do both steps in place, in a number of tasks that follows the row count. The pass that counts undated rows also sizes the weeks. A channel with a week too large for one task is still reduced by label first, at the cost of one more scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1385 -> 1244 s, shuffle 6.13 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.76 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 7214 -> 6432 s, shuffle 39.62 -> 15.34 GB, spill 5.63 -> 0.00 GB, read 4.85 -> 7.74 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1447 -> 1382 s, shuffle 5.91 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.55 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -16,9 +16,9 @@ from viewledger.functions.measures import total_if
 from viewledger.jobs.notices import log, warn_of_files
 from viewledger.operators.csv_files import FILE, is_broken
 from viewledger.operators.joins import replacing
-from viewledger.operators.rows import dated, stack
+from viewledger.operators.rows import dated
 from viewledger.operators.typed_records import position, typed_files, typed_value, with_day_form, with_positions
-from viewledger.plans.channel_days import channel_days
+from viewledger.plans.channel_days import channel_days, week_sizes
 from viewledger.plans.files import file_state
 from viewledger.rules import DEFAULT_RULES, ColumnRules, Headers
 from viewledger.session import concurrently
@@ -59,9 +59,10 @@ def load_records(
 
 def publish_channel_days(spark: SparkSession, daily: Mapping[str, DataFrame], warehouse: str) -> DataFrame:
     """Replace the warehouse's table ``channel_days`` and return it. The number of rows without a day is logged."""
-    published = partial(Warehouse(spark, warehouse).publish, "channel_days", channel_days(daily))
-    undated = stack(rows.where(F.isnull("date")).select("report_date") for rows in daily.values())
-    table, dropped = concurrently(spark, [published, undated.count])
+    sizes = week_sizes(daily)
+    published = partial(Warehouse(spark, warehouse).publish, "channel_days", channel_days(daily, sizes))
+    undated = sizes.agg(total_if(F.isnull("week_no"), "count"))
+    table, (dropped,) = concurrently(spark, [published, undated.first])
     log.log(logging.WARNING if dropped else logging.INFO, "publish: dropped %d rows without a date", dropped)
     return table
 

@@ -2,32 +2,74 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions.measures import is_subscribed, ratio, total_if
+from viewledger.functions.measures import is_subscribed, ratio, total, total_if
 from viewledger.operators.days import daily_figures
+from viewledger.operators.joins import broadcast_if_small
 from viewledger.operators.rows import dated, greatest_per_key, having, stack
+from viewledger.session import task_count
+from viewledger.sources.storage import materialize
+from viewledger.sources.stored import MAX_TASK_ROWS
 
-_DAY = ["channel_id", "date"]
+_WEEK = ["channel_id", "week_no"]
 
 
-def channel_days(daily: Mapping[str, DataFrame]) -> DataFrame:
+def week_sizes(daily: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``count`` of all datasets' rows per channel and ``week_no``, which is null for rows without a day."""
+    days = stack(rows.select("channel_id", "date") for rows in daily.values())
+    return materialize(_with_week(days).groupBy(*_WEEK).count())
+
+
+def channel_days(daily: Mapping[str, DataFrame], sizes: DataFrame | None = None) -> DataFrame:
     """Each day's views, subscriber gain, leading video, source and country, and the subscribers' share of views.
 
     Every figure is that of its latest export. What a dataset does not report for a day is null.
+
+    One shuffle by channel and week serves all steps. A channel with a week that is too much for one task is
+    reduced by label first, which takes a second shuffle. ``sizes`` are the ``week_sizes``, if they are at hand.
     """
+    # What an export's rows have in common stands together, where it compresses best in a shuffle.
     labelled = stack(
-        having(rows, label).selectExpr(*_DAY, f"'{name}' AS dataset", f"{label} AS label", "exported_at", "views")
+        having(rows, label).selectExpr(
+            "channel_id", "exported_at", f"'{name}' AS dataset", f"{label} AS label", "date", "views"
+        )
         for name, rows in daily.items()
         if (label := DATASETS[name].label)
     )
-    version = ["exported_at", "views", "subs_gained"]
-    totals = greatest_per_key(dated(daily["dates"]).select(*_DAY, *version), _DAY, version)
-    by_label = daily_figures(labelled, ["channel_id", "dataset", "label"])
+    sizes = having(week_sizes(daily) if sizes is None else sizes, "week_no")
+    too_large = F.col("count") > MAX_TASK_ROWS
+    row_count, large_weeks = sizes.agg(total("count"), F.count_if(too_large)).first()
+    tasks = max(task_count(sizes.sparkSession), math.ceil(row_count / MAX_TASK_ROWS))
+    if not large_weeks:
+        return _combined(labelled, daily["dates"], tasks)
+
+    large_channels = broadcast_if_small(sizes.where(too_large).select("channel_id"))
+
+    def part(how: str) -> list[DataFrame]:
+        return [rows.join(large_channels, "channel_id", how) for rows in (labelled, daily["dates"])]
+
+    return stack([_combined(*part("left_anti"), tasks), _combined(*part("left_semi"))])
+
+
+def _with_week(rows: DataFrame) -> DataFrame:
+    """Number the spans of seven days that ``daily_figures`` works in."""
+    return rows.select(F.floor(F.unix_date("date") / 7).alias("week_no"), "*")
+
+
+def _combined(labelled: DataFrame, dates: DataFrame, tasks: int | None = None) -> DataFrame:
+    """With ``tasks``, each channel week is gathered first. Every grouping names the week, so no row moves again."""
+    labelled, dates = (_with_week(dated(rows)) for rows in (labelled, dates))
+    if tasks:
+        labelled, dates = (rows.repartition(tasks, *_WEEK) for rows in (labelled, dates))
+    day, version = [*_WEEK, "date"], ["exported_at", "views", "subs_gained"]
+    totals = greatest_per_key(dates.select(*day, *version), day, version)
+    by_label = daily_figures(labelled, [*_WEEK, "dataset", "label"])
 
     def views_in(dataset: str) -> Column:
         return F.when(F.col("dataset") == dataset, F.col("views"))
@@ -38,7 +80,7 @@ def channel_days(daily: Mapping[str, DataFrame]) -> DataFrame:
     subscribed = total_if(is_subscribed(F.col("label")), views_in("subscriptions"))
     return (
         stack([by_label, totals.withColumn("dataset", F.lit("dates"))])
-        .groupBy(*_DAY)
+        .groupBy(*day)
         .agg(
             F.max(views_in("dates")).alias("views"),
             F.max("subs_gained").alias("subs_gained"),
@@ -48,4 +90,5 @@ def channel_days(daily: Mapping[str, DataFrame]) -> DataFrame:
             top("geography").alias("top_country"),
             ratio(subscribed, F.sum(views_in("subscriptions"))).alias("subscribed_share"),
         )
+        .drop("week_no")
     )
