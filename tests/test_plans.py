@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.events import rows_moved
 from viewledger.catalog import QUERIES
+from viewledger.datasets import DATASETS
 from viewledger.plans import queries
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
@@ -68,6 +69,7 @@ def test_reports_shuffle_sparingly(plan_of, name, shuffles):
         ("next_week_views", {"channel_daily": 1}),
         ("resolve_columns", {"processed_files": 2, "column_rules": 1}),
         ("data_dictionary_report", {"processed_files": 2}),
+        ("daily_row_quality", {dataset.daily_table: 2 for dataset in DATASETS.values()}),
     ],
 )
 def test_passes_over_the_tables_in_all_of_a_querys_jobs(spark, folders, tmp_path, name, passes):

@@ -162,6 +162,30 @@ def test_undated_rows_are_quarantined_with_their_table(spark, folders, tmp_path)
     assert_rows(quarantined, rows_of(counts.where("undated > 0").select("table_name", "channel_id", "undated")))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_every_copy_of_an_odd_row_is_counted_and_quarantined_unchanged(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("viewledger.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    hours = [0.0, -0.0, float("nan"), float("-inf"), 0.1 + 0.2, 5e-324, None]
+    totals = [{"report_date": "Total", "watch_time_hours": value} for value in hours]
+    # Nulls do not change a hash, so the first two rows have the same one without being repeats.
+    content = [{"duration": 7}, {"likes": 7}, *[{"channel_id": None, "video_id": "", "views_from_playlist": -1}] * 3]
+    blank = dict.fromkeys(["channel_id", "report_date", "source_folder", "exported_at"])
+    folder = write_tables(tmp_path, {"channel_daily": totals * 2, "content_daily": content, "traffic_daily": [blank]})
+    deliver(tmp_path, "channel_daily", totals)
+    deliver(tmp_path, "traffic_daily", [blank])
+
+    expected = [
+        ("channel_daily", 1, 21, 21, 0, 21, 0, 15),
+        ("content_daily", 1, 2, 0, 2, 2, 0, 0),
+        ("content_daily", None, 3, 0, 0, 0, 3, 2),
+        ("traffic_daily", None, 2, 2, 2, 2, 0, 1),
+    ]
+    assert_rows(validate.check_daily_rows(Tables(spark, folder).all_daily(), folder), expected)
+    quarantined = spark.read.parquet(f"{folder}/undated_rows").select("table_name", "report_date", "watch_time_hours")
+    delivered = [("channel_daily", "Total", value) for value in hours] * 3 + [("traffic_daily", None, None)] * 2
+    assert sorted(map(repr, rows_of(quarantined))) == sorted(map(repr, delivered))
+
+
 def test_a_report_replaces_the_earlier_one_and_reads_back_unchanged_and_in_order(spark, tmp_path):
     texts = [None, "", " ", "after ", 'a,"b"', "back\\", "two\nlines", "cr\r\nlf", "null", "#é😀", '""', "x" * 50_000]
     rows = [(1, rank, text) for rank, text in enumerate(texts)]

@@ -100,5 +100,6 @@ def clean_dates(spark: SparkSession, processed: str, output: str) -> DataFrame:
 
 def check_daily_rows(daily: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
     """Return the fault counts of the daily tables, and copy the undated rows to ``<quarantine>/undated_rows``."""
-    write_table(quality.undated_rows(daily).hint("rebalance"), quarantine, "undated_rows")
-    return quality.daily_row_quality(daily)
+    tallies = quality.row_tallies(daily)
+    write_table(quality.undated_rows(daily, tallies), quarantine, "undated_rows")
+    return quality.daily_row_quality(daily, tallies)

@@ -25,10 +25,16 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return side.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
-def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows that equal a row of ``keys`` in its columns, null counting as equal to null."""
+def among(keys: DataFrame, mark: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that equal a row of ``keys`` in its columns, null counting as equal to null.
+
+    With ``mark``, all rows stay, and a new column of that name tells which of them these are.
+    """
     wanted = broadcast_if_small(keys.distinct().toDF(*(f"_{number}" for number in range(len(keys.columns)))))
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, wanted.columns)]
+    if mark:
+        marks = wanted.withColumn(mark, F.lit(True))
+        return lambda rows: rows.join(marks, same, "left").drop(*wanted.columns).fillna({mark: False})
     return lambda rows: rows.join(wanted, same, "left_semi")
 
 

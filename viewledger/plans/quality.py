@@ -11,22 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.datasets import DATASETS
-from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, latest, month_of, total
+from viewledger.functions.measures import ON_TIME_DAYS, delivery_delay, latest, month_of, total, total_if
 from viewledger.operators.days import daily_figures
 from viewledger.operators.joins import among
 from viewledger.operators.rows import dated, for_each, having, stack
 from viewledger.sources.storage import materialize
 from viewledger.sources.tables import as_delivered
 
+_TABLE_CHANNEL = ("table_name", "channel_id")
+_FAULTS = ("undated", "null_labels", "null_views", "negative_views")
 
-def daily_row_quality(daily: Mapping[str, DataFrame]) -> DataFrame:
+
+def row_tallies(daily: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``tallies`` with which ``daily_row_quality`` and ``undated_rows`` need not read the tables themselves.
+
+    A first pass shuffles only a hash of each row, to find the few that may be repeats. A second counts rows and
+    faults per table and channel, in a group of its own for each such ``repeated_row`` and each ``undated_row``.
+    """
+    tables = [_faults(dataset, rows) for dataset, rows in daily.items()]
+    repeated = materialize(stack(tables).groupBy("row_hash").count().where("count > 1").drop("count"))
+    marked = among(repeated, mark="repeated")
+    return materialize(stack(_tallied(marked(rows)) for rows in tables))
+
+
+def daily_row_quality(daily: Mapping[str, DataFrame], tallies: DataFrame | None = None) -> DataFrame:
     """Per table and channel: rows without a day, a label or views, with negative views, and exact repeats."""
-    counts = stack([*(_faults(dataset, rows) for dataset, rows in daily.items()), _repeats(daily)])
-    return counts.groupBy("table_name", "channel_id").agg(*(total(name).alias(name) for name in counts.columns[2:]))
+    tallies = row_tallies(daily) if tallies is None else tallies
+    counts = (total(name).alias(name) for name in ("row_count", *_FAULTS))
+    return tallies.groupBy(*_TABLE_CHANNEL).agg(*counts, _repeats().alias("repeats"))
 
 
-def undated_rows(daily: Mapping[str, DataFrame]) -> DataFrame:
+def undated_rows(daily: Mapping[str, DataFrame], tallies: DataFrame | None = None) -> DataFrame:
     """The rows whose ``report_date`` is no real day, with the name of their table."""
+    if tallies is not None:
+        copies = F.explode(F.array_repeat(F.lit(True), F.col("undated").cast("int")))
+        return tallies.withColumn("copy", copies).select("table_name", "undated_row.*")
     return stack(
         as_delivered(rows.where(F.col("date").isNull())).select(_table_name(dataset), "*")
         for dataset, rows in daily.items()
@@ -107,25 +126,42 @@ def restatement_report(dates: DataFrame) -> DataFrame:
 
 
 def _faults(dataset: str, rows: DataFrame) -> DataFrame:
-    label = DATASETS[dataset].label
-    return rows.groupBy(_table_name(dataset), "channel_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull("date")).alias("undated"),
-        F.count_if(F.isnull(label) if label else F.lit(False)).alias("null_labels"),
-        F.count_if(F.isnull("views")).alias("null_views"),
-        F.count_if(F.col("views") < 0).alias("negative_views"),
+    """The rows as delivered, each with its hash and whether it has each of the faults."""
+    label, delivered = DATASETS[dataset].label, as_delivered(rows).columns
+    return rows.select(
+        _table_name(dataset),
+        *delivered,
+        F.xxhash64(*delivered).alias("row_hash"),
+        F.isnull("date").alias("undated"),
+        (F.isnull(label) if label else F.lit(False)).alias("null_labels"),
+        F.isnull("views").alias("null_views"),
+        (F.col("views") < 0).alias("negative_views"),
     )
 
 
-def _repeats(daily: Mapping[str, DataFrame]) -> DataFrame:
-    """Only a hash of each row is shuffled to find the few rows that may be repeats. These are compared exactly."""
-    hashed = stack(
-        as_delivered(rows).select(_table_name(dataset), F.xxhash64("*").alias("row_hash"), "*")
-        for dataset, rows in daily.items()
+def _tallied(rows: DataFrame) -> DataFrame:
+    """One table's tallies. Counting before the tables are stacked spares each row the other tables' columns."""
+    delivered, undated = rows.drop("table_name", "row_hash", "repeated", *_FAULTS), F.col("undated")
+    # Grouping would turn a delivered -0.0 into 0.0, so the doubles of undated rows travel as text.
+    verbatim = (F.col(name).cast("string" if kind == "double" else kind) for name, kind in delivered.dtypes)
+    return (
+        rows.groupBy(
+            *_TABLE_CHANNEL,
+            F.when(F.col("repeated"), F.struct(*delivered.columns)).alias("repeated_row"),
+            F.when(undated, F.struct(*verbatim)).alias("undated_row"),
+            # Copies of an undated row are spelled out again later, so a group holds no more than one task has read.
+            F.when(undated, F.spark_partition_id()).alias("task"),
+        )
+        .agg(F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in _FAULTS))
+        .withColumn("undated_row", F.col("undated_row").cast(delivered.schema.toNullable()))
     )
-    repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
-    copies = among(repeated)(hashed).groupBy(*hashed.columns).count()
-    return copies.select("table_name", "channel_id", (F.col("count") - 1).alias("repeats"))
+
+
+def _repeats() -> Column:
+    """Aggregate over tallies: all copies of rows but the first. Only an undated row can have several tallies."""
+    row, undated = F.col("repeated_row"), F.col("undated") > 0
+    distinct_rows = F.count(F.when(~undated, row)) + F.count_distinct(F.when(undated, row))
+    return total_if(row.isNotNull(), "row_count") - distinct_rows
 
 
 def _table_name(dataset: str) -> Column:
